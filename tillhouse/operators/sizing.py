@@ -1,0 +1,24 @@
+"""Decisions that depend on how large a DataFrame is, taken without running it."""
+
+from pyspark.sql import DataFrame
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to give every core a file split; leave others alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _estimated_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
+        return rows
+    return rows.repartition(cores, *rows.columns)
