@@ -6,8 +6,13 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.comparison import connect
+from tillhouse.check_sql import check_sql
 from tillhouse.session import build_session
+from tillhouse.silver.frames import Silver
+from tillhouse.sources.parquet import ParquetSource
 from tillhouse.storage.location import Location
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -39,6 +44,20 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def silver(spark, medium_data) -> Silver:
+    """The cleaned sample tables."""
+    return Silver(*map(materialize, Silver.cleaned(ParquetSource(spark, medium_data))))
+
+
+@pytest.fixture(scope="session")
+def sample_sql(medium_data):
+    """DuckDB on the same sample, with the cleaned lines and their commodity and brand as `lines`."""
+    connection = connect(medium_data)
+    connection.execute(f"CREATE TABLE lines AS {check_sql('branded_lines')}")
+    return connection
+
+
 @pytest.fixture
 def home(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path)).qualified()

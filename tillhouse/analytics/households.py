@@ -88,7 +88,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     ranked = running_total(histogram, "measure", ["value"], "count")
     today, *bounds = ranked.agg(latest_day, *map(bounds_of, scores)).first()
     grades = (
-        sum(((F.col(measure) > F.lit(bound)).cast("int") for bound in its_bounds), F.lit(1)).alias(score)
+        sum((F.when(F.col(measure) > F.lit(bound), 1).otherwise(0) for bound in its_bounds), F.lit(1)).alias(score)
         for (measure, score), its_bounds in zip(scores.items(), bounds)
     )
     recency = (F.lit(today) - F.col("last_day")).alias("recency_days")

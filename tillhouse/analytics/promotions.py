@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import FIRST_WEEK, LAST_WEEK, in_calendar
-from tillhouse.functions.measures import line_count, or_zero, ratio, total_sales, total_units
+from tillhouse.functions.measures import line_count, or_zero, ratio, sales_or_zero, total_sales, total_units, units_or_zero
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import PROMOTION_KEY
 from tillhouse.silver.products import with_product
@@ -48,7 +48,7 @@ def lift(lines: DataFrame, promotions: DataFrame) -> DataFrame:
         .withColumn("baseline", ratio(plain_units, plain_weeks))
         .where(promoted & F.isnotnull("baseline"))
         .groupBy("feature_desc", "display_desc")
-        .agg(F.count("*").alias("promotions"), total_units(), F.sum("baseline").alias("baseline_units"))
+        .agg(F.count("*").alias("promotions"), units_or_zero(), F.sum("baseline").alias("baseline_units"))
         .withColumn("lift", ratio("units", "baseline_units"))
     )
 
@@ -66,8 +66,8 @@ def spells(lines: DataFrame, promotions: DataFrame) -> DataFrame:
             F.min("week").alias("start_week"),
             F.max("week").alias("end_week"),
             F.count_distinct("feature_desc").alias("features"),
-            total_units(),
-            total_sales(),
+            units_or_zero(),
+            sales_or_zero(),
         )
         .drop("spell")
     )
@@ -93,12 +93,12 @@ def before_and_after(lines: DataFrame, products: DataFrame, promotions: DataFram
     per_product = (
         observations.join(_weekly_sales(lines.where(in_calendar())), _SHELF_WEEK, "left")
         .groupBy("upc", offset)
-        .agg(F.count("*").alias("observations"), total_units())
+        .agg(F.count("*").alias("observations"), units_or_zero())
     )
     return (
         with_product(per_product, products, "commodity")
         .groupBy("commodity", offset)
-        .agg(F.sum("observations").alias("observations"), total_units())
+        .agg(F.sum("observations").alias("observations"), units_or_zero())
         .withColumn("mean_units", ratio("units", "observations"))
     )
 

@@ -18,3 +18,8 @@ def expand(statement: str) -> str:
 def check_sql(name: str) -> str:
     """The self-contained statement that computes `name`."""
     return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def has_check_sql(name: str) -> bool:
+    """Whether SQL can state the result of the query `name`; it cannot for estimates and models."""
+    return name in _FILES

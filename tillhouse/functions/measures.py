@@ -62,9 +62,19 @@ def money_sum(amount: str | Column) -> Column:
 
 def total_sales() -> Column:
     """A group's dollar sales, refunds included."""
-    return money_sum("dollar_sales").alias("dollar_sales")
+    return F.sum("dollar_sales").cast(TOTAL).alias("dollar_sales")
 
 
 def total_units() -> Column:
-    """A group's pieces sold; zero when there are none."""
+    """A group's pieces sold."""
+    return F.sum("units").alias("units")
+
+
+def sales_or_zero() -> Column:
+    """`total_sales` for groups that may have no amounts."""
+    return money_sum("dollar_sales").alias("dollar_sales")
+
+
+def units_or_zero() -> Column:
+    """`total_units` for groups that may have no unit counts."""
     return or_zero(F.sum("units")).alias("units")

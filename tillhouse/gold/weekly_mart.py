@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.functions.measures import coupon_lines, line_count, money_sum, total_sales, total_units
+from tillhouse.functions.measures import coupon_lines, line_count, total_sales, total_units
 from tillhouse.schemas import INT, LONG, TEXT, TOTAL, schema
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse, by_quarter
@@ -44,7 +44,7 @@ def refresh_weekly_mart(mart: Table, lines: Table) -> None:
 
     totals = subtotals.groupBy(*_GROUP.names).agg(
         *(F.sum(valid(name)).alias(name) for name in ("line_count", "coupon_lines", "units")),
-        money_sum(valid("dollar_sales")).alias("dollar_sales"),
+        F.sum(valid("dollar_sales")).cast(TOTAL).alias("dollar_sales"),
         F.max(valid("newest_stamp")).alias("newest_stamp"),
         F.collect_list(valid(F.struct(*_SUBTOTAL.names))).alias("subtotals"),
         F.bool_or(in_changed_slice).alias("touched"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import FIRST_WEEK, LAST_WEEK, WEEKS_PER_YEAR
-from tillhouse.functions.measures import known, or_zero, ratio, total_units
+from tillhouse.functions.measures import known, or_zero, ratio, units_or_zero
 from tillhouse.schemas import COMMODITIES, UNKNOWN
 from tillhouse.silver.products import with_product
 from tillhouse.storage.scratch import materialize
@@ -30,7 +30,7 @@ def weekly_series(lines: DataFrame, products: DataFrame, last_week: int) -> Data
     return (
         with_product(dated.select("store", "upc", "week", "units"), products, "commodity")
         .groupBy("store", "commodity", "week")
-        .agg(total_units())
+        .agg(units_or_zero())
         .groupBy("store", "commodity")
         .agg(F.min("week").alias("first_week"), F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("units"))
     )

@@ -72,7 +72,7 @@ def cleaning_steps(source: Source) -> DataFrame:
     return reduce(DataFrame.unionByName, funnels)
 
 
-def reconcile(raw: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile(raw_lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Where each week's raw lines and their money went: rejected, dropped as repeats, or into the fact.
 
     `fact` needs its lookup values. Nothing was lost or doubled if, in every week,
@@ -89,7 +89,7 @@ def reconcile(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
     in_fact = fact.select("week", "dollar_sales", F.lit(1).alias("in_fact"))
     return (
-        _copies_of_each_line(raw, Means.of(raw))
+        _copies_of_each_line(raw_lines, Means.of(raw_lines))
         .unionByName(in_fact, allowMissingColumns=True)
         .groupBy("week")
         .agg(

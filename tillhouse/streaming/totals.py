@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAYS_PER_QUARTER, block_of, in_calendar
-from tillhouse.functions.measures import coupon_lines, dated_shopper_line, line_count, ratio, total_sales, total_units
+from tillhouse.functions.measures import coupon_lines, dated_shopper_line, line_count, ratio, sales_or_zero, units_or_zero
 from tillhouse.schemas import PROMOTION_KEY, UNKNOWN_ID
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values
 from tillhouse.silver.transactions import is_accepted, read_values
@@ -24,7 +24,7 @@ def daily_store_sales(raw: DataFrame, home: Location) -> StreamJob:
         stream_lines(raw)
         .dropna(subset="day")
         .groupBy("day", "store")
-        .agg(line_count(), coupon_lines(), total_units(), total_sales())
+        .agg(line_count(), coupon_lines(), units_or_zero(), sales_or_zero())
     )
     return upserting(totals, home, ["day", "store"], lambda: as_slice(block_of("day", DAYS_PER_QUARTER)))
 
@@ -37,7 +37,7 @@ def household_profiles(raw: DataFrame, home: Location) -> StreamJob:
         stream_lines(raw)
         .where(dated_shopper_line())
         .groupBy("household")
-        .agg(*days, line_count(), coupon_lines(), total_sales(), last_store)
+        .agg(*days, line_count(), coupon_lines(), sales_or_zero(), last_store)
     )
     return upserting(profiles, home, ["household"])
 
@@ -54,7 +54,7 @@ def promoted_sales(raw_lines: DataFrame, raw_promotions: DataFrame, home: Locati
     totals = (
         lines.unionByName(promotions.withColumn("promotion", F.lit(True)), allowMissingColumns=True)
         .groupBy(*PROMOTION_KEY)
-        .agg(F.count_if(~is_promotion).alias("line_count"), total_units(), total_sales(), F.bool_or(is_promotion).alias("promoted"))
+        .agg(F.count_if(~is_promotion).alias("line_count"), units_or_zero(), sales_or_zero(), F.bool_or(is_promotion).alias("promoted"))
         .where(F.col("promoted") & (F.col("line_count") > 0))
         .drop("promoted")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAYS_PER_QUARTER, MINUTES_PER_DAY, block_of, calendar_minute
-from tillhouse.functions.measures import distinct_known, known, line_count, total_sales
+from tillhouse.functions.measures import distinct_known, known, line_count, sales_or_zero
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sessions import with_session_start
 from tillhouse.schemas import LONG, TOTAL, schema
@@ -35,7 +35,7 @@ def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
     trips = Table(home / "table", _TRIP, _TRIP_KEY, _by_start_quarter)
 
     def add(lines: DataFrame, number: int) -> None:
-        checkouts.land(lines.groupBy(*_VISITOR.names, "minute", "basket").agg(line_count(), total_sales()), str(number))
+        checkouts.land(lines.groupBy(*_VISITOR.names, "minute", "basket").agg(line_count(), sales_or_zero()), str(number))
         _update_trips(trips, checkouts.read().withColumn("is_new", F.col(BATCH) == str(number)))
 
     timed = stream_lines(raw).withColumn("minute", calendar_minute())
@@ -64,7 +64,7 @@ def _update_trips(trips: Table, checkouts: DataFrame) -> None:
         F.max("minute").alias("end_minute"),
         F.sum("line_count").alias("line_count"),
         distinct_known("basket").alias("baskets"),
-        total_sales(),
+        sales_or_zero(),
         F.bool_or("is_new").alias("is_new"),
     )
     not_starts = placed.where(~F.col("is_new") & (F.col("minute") > F.col("start_minute")))
