@@ -62,7 +62,7 @@ def tables(spark):
 def database(spark, tables):
     """The tables in an in-memory Derby, which runs inside this process and opens no port."""
     java, url = spark._jvm.java, "jdbc:derby:memory:source_tests"
-    java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         connection.createStatement().execute(
             "CREATE FUNCTION TO_NUMBER(digits VARCHAR(99)) RETURNS BIGINT LANGUAGE JAVA PARAMETER STYLE JAVA "

@@ -13,7 +13,7 @@ from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 from tillhouse.storage.scratch import materialize, staged
-from tillhouse.storage.warehouse import by_period
+from tillhouse.storage.warehouse import by_quarter_of_day
 
 NOTES = schema(day=INT, note=TEXT)
 
@@ -32,7 +32,7 @@ def failing_rows(spark):
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.gold("notes", NOTES, ["day"], by_period)
+    return warehouse.gold("notes", NOTES, ["day"], by_quarter_of_day)
 
 
 def test_a_batch_is_landed_once_and_earlier_batches_stay(home, notes):

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_calendar, quarter_of_week
-from tillhouse.functions.measures import known, or_zero, ratio, total_sales
+from tillhouse.functions.measures import known, or_zero, paid_line, ratio, total_sales
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import running_total
+from tillhouse.storage.scratch import materialize
 
 # A product is in the first class whose percentage of sales the products before it have not reached.
 CLASS_LIMITS = {"A": 80, "B": 95}
@@ -24,7 +25,8 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
     ranked = running_total(listed, "commodity", [sales.desc(), "upc"], "contribution")
     percent_before = (F.col("running_total") - sales) * 100
     classes = (
-        F.when((sales > 0) & (percent_before < F.col("group_total") * limit), name) for name, limit in CLASS_LIMITS.items()
+        F.when((sales > 0) & (percent_before < F.col("group_total") * limit), name)
+        for name, limit in CLASS_LIMITS.items()
     )
     return ranked.select(
         "upc",
@@ -37,12 +39,12 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def distribution(lines: DataFrame) -> DataFrame:
     """Per product and quarter, the share of active stores that sold it, plain and weighted by store sales."""
-    listings = (
-        lines.where((F.col("dollar_sales") > 0) & known("store") & in_calendar())
+    listings = materialize(
+        lines.where(paid_line() & known("store") & in_calendar())
         .groupBy("upc", "store", quarter_of_week().alias("quarter_no"))
         .agg(total_sales())
     )
-    stores = listings.groupBy("store", "quarter_no").agg(F.sum("dollar_sales").alias("store_sales"))
+    stores = materialize(listings.groupBy("store", "quarter_no").agg(F.sum("dollar_sales").alias("store_sales")))
     # The calendar has eight quarters.
     quarters = F.broadcast(
         stores.groupBy("quarter_no").agg(F.count("*").alias("active_stores"), F.sum("store_sales").alias("chain_sales"))
@@ -50,7 +52,7 @@ def distribution(lines: DataFrame) -> DataFrame:
     return (
         lookup(listings, stores, ["store", "quarter_no"])
         .groupBy("upc", "quarter_no")
-        .agg(F.count("dollar_sales").alias("stores"), F.sum("store_sales").alias("reached_sales"))
+        .agg(F.count("*").alias("stores"), F.sum("store_sales").alias("reached_sales"))
         .join(quarters, "quarter_no")
         .select(
             "upc",

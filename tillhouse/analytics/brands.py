@@ -7,11 +7,11 @@ runs over a household. Even a card that is lent in every store then has one row
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import dated_shopper_line, known, ratio, total_sales
+from tillhouse.functions.measures import dated_shopper_line, known, paid_line, ratio, total_sales
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.markov import steady_state
 from tillhouse.operators.ordered import middle_values
+from tillhouse.operators.totals import with_group_totals
 from tillhouse.silver.products import with_product
 from tillhouse.storage.scratch import materialize
 
@@ -21,26 +21,26 @@ HABIT = 0.85
 
 def dated_purchases(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """The paid lines of known households that have a day: household, day, commodity, brand and `columns`."""
-    paid = lines.where(dated_shopper_line() & (F.col("dollar_sales") > 0))
+    paid = lines.where(dated_shopper_line() & paid_line())
     return with_product(paid.select("upc", "household", "day", *columns), products, "commodity", "brand").drop("upc")
 
 
 def loyalty(lines: DataFrame, products: DataFrame) -> DataFrame:
     """How much of their spending in a commodity a brand's buyers give to it, and how many prefer it."""
-    paid = lines.where(known("household") & (F.col("dollar_sales") > 0)).select("upc", "household", "dollar_sales")
+    paid = lines.where(known("household") & paid_line()).select("upc", "household", "dollar_sales")
     shopper = ["household", "commodity"]
     spending = with_product(paid, products, "commodity", "brand").groupBy(*shopper, "brand").agg(total_sales())
-    requirements = spending.groupBy(shopper).agg(
-        F.sum("dollar_sales").alias("commodity_sales"),
-        F.count("*").alias("brands"),
-        F.min(F.struct(-F.col("dollar_sales"), "brand"))["brand"].alias("first_choice"),
-    )
+    requirements = {
+        "commodity_sales": F.sum("dollar_sales"),
+        "brands": F.count("*"),
+        "favourite": F.min(F.struct((-F.col("dollar_sales")).alias("place"), "brand")),
+    }
     return (
-        lookup(spending, requirements, shopper)
+        with_group_totals(spending, shopper, requirements)
         .groupBy("commodity", "brand")
         .agg(
             F.count("*").alias("buyers"),
-            F.count_if(F.col("brand") == F.col("first_choice")).alias("first_choice_buyers"),
+            F.count_if(F.col("brand") == F.col("favourite.brand")).alias("first_choice_buyers"),
             F.count_if(F.col("brands") == 1).alias("sole_buyers"),
             ratio(F.sum("dollar_sales"), F.sum("commodity_sales")).alias("share_of_requirements"),
         )
@@ -81,18 +81,18 @@ def switching(lines: DataFrame, products: DataFrame) -> DataFrame:
     shopper = ["household", "commodity"]
     spending = dated_purchases(lines, products, "dollar_sales").groupBy(*shopper, "day", "brand").agg(total_sales())
     choices = first_per_key(spending, [*shopper, "day"], [F.desc("dollar_sales"), "brand"])
-    moves = materialize(
+    moves = (
         choices.withColumn("from_brand", F.lag("brand").over(Window.partitionBy(shopper).orderBy("day")))
         .dropna(subset="from_brand")
         .groupBy("commodity", "from_brand", F.col("brand").alias("to_brand"))
         .agg(F.count("*").alias("transitions"), F.count_distinct("household").alias("households"))
     )
-    origin = ["commodity", "from_brand"]
-    departures = moves.groupBy(origin).agg(F.sum("transitions").alias("departures"))
-    return lookup(moves, departures, origin).select(*moves.columns, ratio("transitions", "departures").alias("probability"))
+    counted = with_group_totals(materialize(moves), ["commodity", "from_brand"], {"departures": F.sum("transitions")})
+    return counted.select(*moves.columns, ratio("transitions", "departures").alias("probability"))
 
 
 def long_run_share(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The share of its commodity at which each brand would settle if switching went on as it does now."""
-    moves = switching(lines, products).withColumnsRenamed({"commodity": "chain", "from_brand": "source", "to_brand": "target"})
+    roles = {"commodity": "chain", "from_brand": "source", "to_brand": "target"}
+    moves = switching(lines, products).withColumnsRenamed(roles)
     return steady_state(moves, HABIT).toDF("commodity", "brand", "long_run_share")

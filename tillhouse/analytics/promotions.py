@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import FIRST_WEEK, LAST_WEEK, in_calendar
-from tillhouse.functions.measures import line_count, or_zero, ratio, sales_or_zero, total_sales, total_units, units_or_zero
+from tillhouse.functions.measures import (
+    line_count,
+    or_zero,
+    ratio,
+    sales_or_zero,
+    total_sales,
+    total_units,
+    units_or_zero,
+)
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sessions import with_session_start
 from tillhouse.schemas import PROMOTION_KEY
 from tillhouse.silver.products import with_product
 
@@ -55,21 +64,16 @@ def lift(lines: DataFrame, promotions: DataFrame) -> DataFrame:
 
 def spells(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Campaigns, the unbroken runs of promoted weeks of a product in a store, with what each sold."""
-    # Within an unbroken run, the week and the row number rise together.
-    spell = F.col("week") - F.row_number().over(_by_week())
+    weeks = _placed(promotions).join(_weekly_sales(lines.where(in_calendar())), _SHELF_WEEK, "left")
     return (
-        _placed(promotions)
-        .join(_weekly_sales(lines.where(in_calendar())), _SHELF_WEEK, "left")
-        .withColumn("spell", spell)
-        .groupBy(*_SHELF, "spell")
+        with_session_start(weeks, _SHELF, "week", max_gap=1, name="start_week")
+        .groupBy(*_SHELF, "start_week")
         .agg(
-            F.min("week").alias("start_week"),
             F.max("week").alias("end_week"),
             F.count_distinct("feature_desc").alias("features"),
             units_or_zero(),
             sales_or_zero(),
         )
-        .drop("spell")
     )
 
 

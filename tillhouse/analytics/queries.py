@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import assortment, baskets, brands, coupons, households, pricing, promotions, sales, sketches
 from tillhouse.analytics.trade_areas import trade_areas
 from tillhouse.functions.measures import line_count, total_sales
-from tillhouse.silver.frames import Silver, lines_in, products_in, promotions_in
+from tillhouse.silver.frames import Silver, lines_in, lines_with_repeats_in, products_in, promotions_in, purchases_in
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.storage.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def household_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's household penetration over a moving 13 weeks."""
-    return households.rolling_penetration(lines_in(spark, data_dir), products_in(spark, data_dir))
+    return households.rolling_penetration(purchases_in(spark, data_dir), products_in(spark, data_dir))
 
 
 def household_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a brand's buyers come back, and after how many days."""
-    return brands.repeat_purchase(lines_in(spark, data_dir), products_in(spark, data_dir))
+    return brands.repeat_purchase(lines_with_repeats_in(spark, data_dir), products_in(spark, data_dir))
 
 
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +100,17 @@ def brand_long_run_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commodity_cross_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often buyers of one commodity also buy another, ever and in the same basket."""
-    return baskets.commodity_cross_purchase(lines_in(spark, data_dir), products_in(spark, data_dir))
+    return baskets.commodity_cross_purchase(purchases_in(spark, data_dir), products_in(spark, data_dir))
 
 
 def basket_brand_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands of different commodities that are bought together."""
-    return baskets.brand_affinity(lines_in(spark, data_dir), products_in(spark, data_dir))
+    return baskets.brand_affinity(purchases_in(spark, data_dir), products_in(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products that at least ten baskets hold."""
-    return baskets.frequent_product_sets(lines_in(spark, data_dir))
+    return baskets.frequent_product_sets(purchases_in(spark, data_dir))
 
 
 def coupon_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def coupon_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_trial_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether households that first try a brand with a coupon buy it again."""
-    return coupons.trial_and_repeat(lines_in(spark, data_dir), products_in(spark, data_dir))
+    return coupons.trial_and_repeat(lines_with_repeats_in(spark, data_dir), products_in(spark, data_dir))
 
 
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def promos_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores grouped into trade areas by the shoppers they share."""
-    return trade_areas(lines_in(spark, data_dir))
+    return trade_areas(purchases_in(spark, data_dir))
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Estimates from small, mergeable summaries, for questions too costly to answer exactly every time."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_calendar, quarter_of_week
-from tillhouse.functions.measures import known, line_count, total_sales
+from tillhouse.functions.measures import known, line_count, sums, total_sales
 from tillhouse.schemas import UNKNOWN
 from tillhouse.silver.products import with_product
 
@@ -14,6 +16,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # The reciprocal of the rank error of a percentile.
 PERCENTILE_ACCURACY = 2000
 HEAVY_PERCENT = 1
+TRACKED_VALUES = 20_000
+MERGING_TASKS = 512
 LEADING_BRANDS = 20
 
 
@@ -29,10 +33,11 @@ def weekly_reach_sketches(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def reach_by_quarter(weekly_sketches: DataFrame) -> DataFrame:
     """Estimated households per commodity and quarter, and over each and both (null), from the sketches alone."""
+    households = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         weekly_sketches.withColumn("quarter_no", quarter_of_week())
         .cube("commodity", "quarter_no")
-        .agg(F.sum("line_count").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("households"))
+        .agg(*sums("line_count"), households.alias("households"))
     )
 
 
@@ -44,28 +49,37 @@ def basket_quantiles(lines: DataFrame) -> DataFrame:
         .agg(total_sales())
     )
     quantiles = F.percentile_approx("dollar_sales", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "quantiles")
     return (
         totals.groupBy("geography", "quarter_no")
         .agg(F.count("*").alias("baskets"), quantiles.alias("quantiles"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "quantiles")).alias("percentile", "basket_sales"))
+        .select("*", F.explode(by_percentile).alias("percentile", "basket_sales"))
         .select("geography", "quarter_no", "percentile", "baskets", "basket_sales")
     )
 
 
 def heavy_hitters(lines: DataFrame, percent: float = HEAVY_PERCENT) -> DataFrame:
-    """The households, products and stores that hold at least `percent` of all lines.
+    """The households, products and stores that hold at least `percent` of all lines, with estimated counts.
 
-    A frequent-items sketch, which misses no such value, names a hundred or so suspects per column.
-    Only those are then counted, so neither pass shuffles a row per distinct value.
+    One pass fills a frequent-items sketch per column, so no row is shuffled per distinct value. An estimate
+    is never too low, and too high by less than 0.02% of all lines, so no such value is missed.
     """
     columns = ["household", "upc", "store"]
-    # The sketch guarantees the values strictly above its threshold, so it is asked for a lower one.
-    suspects = lines.stat.freqItems(columns, 0.9 * percent / 100).first()
-    values = (F.when(F.col(name).isin(listed), F.col(name).cast("string")).alias(name) for name, listed in zip(columns, suspects))
-    counts = lines.select(*values).unpivot([], columns, "key_name", "key_value").groupBy("key_name", "key_value").agg(line_count())
+    # The tasks' sketches are merged in two steps, so that no single task has to take in all of them.
+    merged = lines.groupBy(F.spark_partition_id() % MERGING_TASKS).agg(
+        line_count(), *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES})").alias(name) for name in columns)
+    )
+
+    def suspects(name: str) -> Column:
+        sketch = f"approx_top_k_combine({name}, {TRACKED_VALUES})"
+        top = F.expr(f"approx_top_k_estimate({sketch}, {math.ceil(2 * 100 / percent)})")
+        return top.cast("array<struct<key_value: string, line_count: bigint>>").alias(name)
+
     return (
-        counts.withColumn("all_lines", F.sum("line_count").over(Window.partitionBy("key_name")))
-        .where(F.isnotnull("key_value") & (F.col("line_count") * 100 >= F.col("all_lines") * percent))
+        merged.agg(F.sum("line_count").alias("all_lines"), *map(suspects, columns))
+        .unpivot("all_lines", columns, "key_name", "suspects")
+        .select("all_lines", "key_name", F.inline("suspects"))
+        .where(F.col("line_count") * 100 >= F.col("all_lines") * percent)
         .drop("all_lines")
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import known, or_zero
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.keys import top_per_key
+from tillhouse.operators.totals import with_group_totals
 from tillhouse.storage.scratch import materialize
 
 # Two stores are linked by this many shared households or more.
@@ -14,32 +15,36 @@ MIN_SHARED_HOUSEHOLDS = 3
 MAX_STORES_PER_CARD = 20
 
 
+def store_circuits(visits: DataFrame) -> DataFrame:
+    """The `stores` of every household that is no lent card, from distinct household and store rows."""
+    # One store more than allowed is enough to tell a lent card, so no longer list is ever built.
+    telling = top_per_key(visits.where(known("household")), ["household"], ["store"], MAX_STORES_PER_CARD + 1, "place")
+    circuits = telling.groupBy("household").agg(F.collect_list("store").alias("stores"))
+    return circuits.where(F.size("stores") <= MAX_STORES_PER_CARD)
+
+
 def store_links(visits: DataFrame) -> DataFrame:
-    """The linked stores as `node` and `neighbour`, in both directions, from distinct household and store rows."""
-    cards = visits.where(known("household"))
-    own_cards = cards.groupBy("household").count().where(F.col("count").between(2, MAX_STORES_PER_CARD))
-    # Lent cards are removed first, so no list is longer than `MAX_STORES_PER_CARD`.
-    circuits = lookup(cards, own_cards, ["household"], "inner").groupBy("household").agg(F.collect_list("store").alias("stores"))
+    """The linked stores as `node` and `neighbour`, in both directions, with their `shared_households`."""
     return (
-        circuits.select(F.explode("stores").alias("node"), "stores")
+        store_circuits(visits)
+        .select(F.explode("stores").alias("node"), "stores")
         .select("node", F.explode(F.array_remove("stores", F.col("node"))).alias("neighbour"))
         .groupBy("node", "neighbour")
-        .count()
-        .where(F.col("count") >= MIN_SHARED_HOUSEHOLDS)
-        .drop("count")
+        .agg(F.count("*").alias("shared_households"))
+        .where(F.col("shared_households") >= MIN_SHARED_HOUSEHOLDS)
     )
 
 
 def trade_areas(lines: DataFrame) -> DataFrame:
     """Every store's trade area, named by its smallest store, with its size and the store's direct links."""
     visits = materialize(lines.where(known("store")).select("household", "store").distinct())
-    links = materialize(store_links(visits))
+    links = materialize(store_links(visits).select("node", "neighbour"))
     linked = connected_components(links).join(links.groupBy("node").count(), "node").withColumnRenamed("node", "store")
-    stores = materialize(
+    stores = (
         visits.select("store")
         .distinct()
         .join(linked, "store", "left")
         .select("store", F.coalesce("component", "store").alias("component"), or_zero("count").alias("linked_stores"))
     )
-    areas = stores.groupBy("component").agg(F.min("store").alias("area_id"), F.count("*").alias("area_stores"))
-    return lookup(stores, areas, ["component"]).select("store", "area_id", "area_stores", "linked_stores")
+    area = {"area_id": F.min("store"), "area_stores": F.count("*")}
+    return with_group_totals(materialize(stores), ["component"], area).select("store", *area, "linked_stores")

@@ -20,9 +20,14 @@ def dated_shopper_line() -> Column:
     return known("household") & F.col("day").isNotNull()
 
 
+def paid_line() -> Column:
+    """Whether money was paid for a line, unlike refunds and giveaways."""
+    return F.col("dollar_sales") > 0
+
+
 def priced_line() -> Column:
-    """Whether a line has a meaningful unit price, unlike refunds and giveaways."""
-    return (F.col("units") > 0) & (F.col("dollar_sales") > 0)
+    """Whether a line has a meaningful unit price."""
+    return paid_line() & (F.col("units") > 0)
 
 
 def or_zero(column: str | Column) -> Column:
@@ -55,6 +60,11 @@ def distinct_known(column: str) -> Column:
     return F.count_distinct(F.when(known(column), F.col(column)))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under the column's own name, for adding up subtotals."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def money_sum(amount: str | Column) -> Column:
     """The exact sum of amounts; zero when there are none."""
     return or_zero(F.sum(amount)).cast(TOTAL)

@@ -1,5 +1,7 @@
 """Turning the free-text pack sizes of the product list into ounces."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +60,17 @@ def size_label(tidy: Column, size_oz: Column) -> Column:
     return F.coalesce(F.concat(weight, F.lit(" OZ")), text)
 
 
+@cache
+def _steps() -> dict[str, Column]:
+    return {
+        "_tidy": tidy_size(F.col("product_size")),
+        "size_oz": ounces(F.col("_tidy")),
+        "product_size_standardized": size_label(F.col("_tidy"), F.col("size_oz")),
+    }
+
+
 def with_pack_size(rows: DataFrame) -> DataFrame:
     """Add `size_oz` and `product_size_standardized`, both read from `product_size`."""
-    return (
-        rows.withColumn("_tidy", tidy_size(F.col("product_size")))
-        .withColumn("size_oz", ounces(F.col("_tidy")))
-        .withColumn("product_size_standardized", size_label(F.col("_tidy"), F.col("size_oz")))
-        .drop("_tidy")
-    )
+    for name, value in _steps().items():
+        rows = rows.withColumn(name, value)
+    return rows.drop("_tidy")

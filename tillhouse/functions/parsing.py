@@ -15,27 +15,27 @@ UPC_LENGTH = 10
 
 def _read(column: str, pattern: str, kind: DataType) -> Column:
     text = F.col(column)
-    return F.when(text.rlike(rf"\A *{pattern} *\z"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text.try_cast(kind))
 
 
 def read_id(column: str) -> Column:
     """A product, household, store or basket number of up to 18 digits."""
-    return _read(column, "[0-9]{1,18}", LONG)
+    return _read(column, r"\d{1,18}+", LONG)
 
 
 def read_day(column: str = "day") -> Column:
     """A day number of up to nine digits."""
-    return _read(column, "[0-9]{1,9}", INT)
+    return _read(column, r"\d{1,9}+", INT)
 
 
 def read_amount(column: str = "dollar_sales") -> Column:
     """Dollars with at most two decimals, negative for a refund."""
-    return _read(column, r"-?[0-9]{1,9}(?:\.[0-9]{1,2})?", AMOUNT)
+    return _read(column, r"-?\d{1,9}+(?:\.\d\d?)?", AMOUNT)
 
 
 def read_clock(column: str = "time_of_transaction") -> Column:
     """A time of day as the number HHMM; leading zeros are optional."""
-    return _read(column, "(?:[0-9]|(?:[01]?[0-9]|2[0-3])?[0-5][0-9])", INT)
+    return _read(column, r"(?:(?:[01]?\d|2[0-3])?[0-5])?\d", INT)
 
 
 def clock_to_time(clock: Column) -> Column:

@@ -81,6 +81,10 @@ class Dimension:
         """Where the dimension is stored."""
         return warehouse.gold(self.name, schema(schema(**{self.key: LONG}), self.columns), self.natural_key)
 
+    def rows_of(self, silver: Silver) -> DataFrame:
+        """The silver table from which the members come."""
+        return getattr(silver, self.source)
+
     def members(self, rows: DataFrame) -> DataFrame:
         """The members that these silver rows mention, without surrogate keys."""
         return self.derive(rows, self.natural_key).select(self.columns.names)
@@ -140,9 +144,9 @@ def extend_dimensions(warehouse: Warehouse, silver: Silver) -> list[DataFrame]:
     """Add the new members of these silver rows to all five dimensions, side by side, and return them.
 
     `silver` need only hold the rows that arrived since the last call: a member that is not stored
-    yet has all its rows among those.
+    yet has all its rows among those. Repeated lines make no difference.
     """
-    jobs = [partial(dimension.extend, warehouse, getattr(silver, dimension.source)) for dimension in DIMENSIONS]
+    jobs = [partial(dimension.extend, warehouse, dimension.rows_of(silver)) for dimension in DIMENSIONS]
     return in_parallel(warehouse.spark, jobs)
 
 

@@ -19,9 +19,11 @@ from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import clean_promotions
 from tillhouse.silver.queries import silver_products, silver_promotions, silver_transactions
 from tillhouse.silver.refresh import refresh_silver
+from tillhouse.silver.transactions import accepted_lines, clean_transactions
 from tillhouse.sources.frames import FrameSource, split_newest_load
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.sources.source import Source
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -40,10 +42,6 @@ def _build_star(spark: SparkSession, source: Source) -> Warehouse:
     return warehouse
 
 
-def _cleaned_once(source: Source) -> Silver:
-    return Silver.cleaned(source).with_lines_materialized()
-
-
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the time dimension: every day, week and time of day at which something was sold."""
     return _build_dimension(dimensions.TIME_DIMENSION, silver_transactions(spark, data_dir))
@@ -74,7 +72,8 @@ def dimensions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     lists = []
     for run, source in enumerate(split_newest_load(ParquetSource(spark, data_dir)), start=1):
-        for dimension, added in zip(DIMENSIONS, extend_dimensions(warehouse, _cleaned_once(source))):
+        silver = Silver.cleaned(source, accepted_lines(source.transactions()))
+        for dimension, added in zip(DIMENSIONS, extend_dimensions(warehouse, silver)):
             lists.append(dimensions.member_list(dimension, added).withColumn("added_in_run", F.lit(run)))
     return reduce(DataFrame.unionByName, lists)
 
@@ -87,9 +86,11 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest load into the fact of the earlier ones; return it with the run that wrote each row."""
     earlier, newest = split_newest_load(ParquetSource(spark, data_dir))
-    warehouse, increment = in_parallel(spark, [partial(_build_star, spark, earlier), partial(_cleaned_once, newest)])
-    extend_dimensions(warehouse, increment)
-    fact.merge_fact(warehouse, increment.lines, run=2)
+    warehouse, new_lines = in_parallel(
+        spark, [lambda: _build_star(spark, earlier), lambda: materialize(clean_transactions(newest.transactions()))]
+    )
+    extend_dimensions(warehouse, Silver.cleaned(newest, new_lines))
+    fact.merge_fact(warehouse, new_lines, run=2)
     return fact.fact_table(warehouse).read().select(*fact.FACT.names, "written_in_run")
 
 
@@ -119,9 +120,7 @@ def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the till lines load by load, refreshing the weekly store totals each time; return the totals."""
-    warehouse = Warehouse.scratch(spark)
+    raw, warehouse = ParquetSource(spark, data_dir).transactions(), Warehouse.scratch(spark)
     lines, mart = loads.merged_transactions(warehouse), weekly_mart(warehouse)
-    for load, stamp in loads.pending_loads(ParquetSource(spark, data_dir).transactions(), lines):
-        loads.merge_transaction_load(lines, load, stamp)
-        refresh_weekly_mart(mart, lines)
+    loads.merge_pending_transactions(lines, raw, after_each=partial(refresh_weekly_mart, mart, lines))
     return mart.read().drop(*mart.hidden)

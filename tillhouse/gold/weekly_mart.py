@@ -5,14 +5,13 @@ it. A refresh sums only the slices that changed and swaps their subtotals, so it
 rest of silver, and figures that cannot be subtracted, like the newest stamp, stay right.
 """
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.functions.measures import coupon_lines, line_count, total_sales, total_units
+from tillhouse.functions.measures import coupon_lines, line_count, sums, total_sales, total_units
 from tillhouse.schemas import INT, LONG, TEXT, TOTAL, schema
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, by_quarter
+from tillhouse.storage.warehouse import Warehouse
 
 _GROUP = schema(week=INT, store=LONG)
 _FIGURES = schema(line_count=LONG, coupon_lines=LONG, units=LONG, dollar_sales=TOTAL, newest_stamp=TEXT)
@@ -23,30 +22,31 @@ _SILVER_VERSION = "silver_version"
 def weekly_mart(warehouse: Warehouse) -> Table:
     """Where the weekly store totals are stored."""
     columns = schema(_GROUP, _FIGURES, subtotals=ArrayType(_SUBTOTAL))
-    return warehouse.gold("weekly_store_sales", columns, _GROUP.names, by_quarter, hidden=["subtotals"])
+    return warehouse.gold("weekly_store_sales", columns, _GROUP.names, hidden=["subtotals"])
 
 
 def refresh_weekly_mart(mart: Table, lines: Table) -> None:
     """Bring `mart` up to date with the merged till lines, however many loads it is behind."""
     version = lines.snapshot().version
-    changed = lines.slices_changed_since(mart.snapshot().notes.get(_SILVER_VERSION, 0))
+    changed = lines.slices_written_since(mart.snapshot().notes.get(_SILVER_VERSION, 0))
+    if not changed:
+        mart.register()
+        return
+
+    kept = mart.read().select(*_GROUP.names, F.inline("subtotals")).where(~F.col("silver_slice").isin(changed))
     fresh = (
         lines.read(changed)
         .groupBy(*_GROUP.names, lines.slice().alias("silver_slice"))
         .agg(line_count(), coupon_lines(), total_units(), total_sales(), F.max("load_stamp").alias("newest_stamp"))
     )
-    stored = mart.read().select(*_GROUP.names, F.inline("subtotals"))
-    in_changed_slice = F.col("silver_slice").isin(changed)
-    subtotals = fresh.withColumn("valid", F.lit(True)).unionByName(stored.withColumn("valid", ~in_changed_slice))
-
-    def valid(value: str | Column) -> Column:
-        return F.when(F.col("valid"), F.col(value) if isinstance(value, str) else value)
-
-    totals = subtotals.groupBy(*_GROUP.names).agg(
-        *(F.sum(valid(name)).alias(name) for name in ("line_count", "coupon_lines", "units")),
-        F.sum(valid("dollar_sales")).cast(TOTAL).alias("dollar_sales"),
-        F.max(valid("newest_stamp")).alias("newest_stamp"),
-        F.collect_list(valid(F.struct(*_SUBTOTAL.names))).alias("subtotals"),
-        F.bool_or(in_changed_slice).alias("touched"),
+    totals = (
+        fresh.unionByName(kept)
+        .groupBy(_GROUP.names)
+        .agg(
+            *sums("line_count", "coupon_lines", "units"),
+            total_sales(),
+            F.max("newest_stamp").alias("newest_stamp"),
+            F.collect_list(F.struct(_SUBTOTAL.names)).alias("subtotals"),
+        )
     )
-    mart.upsert(totals.where("touched"), delete_when=F.size("subtotals") == 0, notes={_SILVER_VERSION: version})
+    mart.overwrite(totals, notes={_SILVER_VERSION: version})

@@ -9,7 +9,7 @@ from tillhouse.models.coupon_uplift import coupon_uplift
 from tillhouse.models.forecast import forecast_demand
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.segments import segment_households
-from tillhouse.silver.frames import Silver, lines_in, products_in
+from tillhouse.silver.frames import Silver, lines_in, products_in, purchases_in
 from tillhouse.sources.parquet import ParquetSource
 
 
@@ -35,7 +35,7 @@ def coupon_causal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each active household was to buy nothing in the last quarter, predicted from the time before."""
-    return predict_churn(lines_in(spark, data_dir))
+    return predict_churn(purchases_in(spark, data_dir))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +45,4 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for every household that it had not bought before the last quarter."""
-    return recommend_products(lines_in(spark, data_dir))
+    return recommend_products(purchases_in(spark, data_dir))

@@ -11,8 +11,8 @@ class DuplicateKeyError(ValueError):
 
 
 def _keyed_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    theirs = others.select([F.col(name).alias(f"_other_{name}") for name in key])
-    return rows.join(theirs, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    theirs = others.select(*key).toDF(*(f"_other_{name}" for name in key))
+    return rows.join(theirs, [F.equal_null(name, f"_other_{name}") for name in key], how)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,7 +45,6 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
-    """Raise `DuplicateKeyError`, naming an example, if a key occurs twice in `rows`."""
-    example = repeated_keys(rows, key).agg(F.min(F.struct(*key, "source_rows"))).first()[0]
-    if example is not None:
+    """Raise `DuplicateKeyError`, naming the first such key, if a key occurs twice in `rows`."""
+    if example := repeated_keys(rows, key).orderBy(*key).first():
         raise DuplicateKeyError(f"{what} holds a key more than once: {example.asDict()}")

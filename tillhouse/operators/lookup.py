@@ -2,15 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast
-
 # A hot key is cut into shares of which this many fill an average shuffle partition.
 SHARES_PER_PARTITION = 4
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Nothing is computed. The estimate starts from the size of the files that `rows` is read from and
+    takes no credit for filters or aggregation, so it grows with the data.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `members`, which holds each key once or a few times. A null matches nothing.
 
@@ -47,7 +55,7 @@ def _join(rows: DataFrame, members: DataFrame, key: list[str], how: str, profile
     hot = F.broadcast(hot_keys(profile, key))
     shares = F.coalesce("_shares", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 

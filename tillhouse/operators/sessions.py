@@ -5,22 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
-
 
 def with_session_start(rows: DataFrame, key: Sequence[str], position: str, max_gap: int, name: str) -> DataFrame:
-    """Add the column `name`: the first `position` of the row's session. Key and position must not be null.
+    """Add the column `name`: the first `position` of the row's session. The position must not be null.
 
-    Rows in one slot of `max_gap` + 1 positions always share a session, so only the slots are put in
-    order. A key then costs one row per slot in which it is active, however many rows it has.
+    A key's rows meet in one task, so sum them per position first: a key is then no larger than the calendar.
     """
-    slotted = rows.withColumn("_slot", F.floor(F.col(position) / (max_gap + 1)))
-    in_order = Window.partitionBy(*key).orderBy("_slot")
-    continues = F.col("_first") - F.lag("_last").over(in_order) <= max_gap
-    slots = (
-        slotted.groupBy(*key, "_slot")
-        .agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
-        .withColumn("_opening", F.when(continues, None).otherwise(F.col("_first")))
-        .select(*key, "_slot", F.max("_opening").over(in_order).alias(name))
-    )
-    return lookup(slotted, slots, [*key, "_slot"]).select(*rows.columns, name)
+    in_order = Window.partitionBy(*key).orderBy(position)
+    continues = F.col(position) - F.lag(position).over(in_order) <= max_gap
+    opening = F.when(continues, None).otherwise(F.col(position))
+    return rows.withColumn(name, opening).withColumn(name, F.max(name).over(in_order))

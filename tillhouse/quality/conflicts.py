@@ -10,18 +10,19 @@ from tillhouse.functions.measures import (
     distinct_known,
     known,
     line_count,
-    money_sum,
+    or_zero,
     priced_line,
     total_sales,
     unit_price,
 )
 from tillhouse.functions.parsing import read_id, upc_text
 from tillhouse.gold.dimensions import DIMENSIONS, Dimension, latest_geography
-from tillhouse.gold.fact import transaction_key
+from tillhouse.gold.fact import LOOKUP_VALUES, transaction_key
 from tillhouse.operators.keys import repeated_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import middle_values
-from tillhouse.schemas import GEOGRAPHIES, LINE_KEY, PROMOTION_KEY
+from tillhouse.schemas import GEOGRAPHIES, LINE_KEY, PROMOTION_KEY, TOTAL
+from tillhouse.storage.scratch import materialize
 
 # A unit price is an outlier if it is more than this many times above or below the median.
 OUTLIER_FACTOR = 5
@@ -34,7 +35,8 @@ def ambiguous_merge_keys(lines: DataFrame, product_load: DataFrame, promotion_lo
 
     The two loads are raw, so rows that differ only in case or spacing count as different.
     """
-    promotion_keys = promotion_load.distinct().select(read_id("upc").alias("upc"), read_id("store").alias("store"), "week")
+    ids = (read_id(name).alias(name) for name in ("upc", "store"))
+    promotion_keys = promotion_load.distinct().select(*ids, "week")
     checks = {
         "sales_fact": (repeated_keys(lines, LINE_KEY), transaction_key()),
         "products": (repeated_keys(product_load.dropna(subset="upc").distinct(), ["upc"]), F.col("upc").cast("string")),
@@ -72,12 +74,12 @@ def calendar_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def price_outliers(lines: DataFrame) -> DataFrame:
-    """The lines whose unit price is far from the exact median of their product."""
+    """The lines whose unit price is far from the exact median of their product. The lines are read twice."""
     priced = lines.where(priced_line()).select(
         "upc", "store", "day", "basket", "units", "dollar_sales", unit_price().alias("unit_price")
     )
     middles = middle_values(priced.groupBy("upc", "unit_price").count(), ["upc"], "unit_price", "count")
-    medians = middles.select("upc", F.col("lower_middle").alias("median_price"))
+    medians = materialize(middles.select("upc", F.col("lower_middle").alias("median_price")))
     price, median = F.col("unit_price"), F.col("median_price")
     return lookup(priced, medians, ["upc"]).where((price > median * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR < median))
 
@@ -85,19 +87,35 @@ def price_outliers(lines: DataFrame) -> DataFrame:
 def unmatched_keys(fact: DataFrame) -> DataFrame:
     """For each of the five keys, the fact rows, money and lookup values that found no member.
 
-    `fact` needs its lookup values.
+    `fact` needs its lookup values. It is read once: a row is counted under each lookup that failed,
+    and under no key name for the totals.
     """
 
+    def failed_lookup(dimension: Dimension) -> Column:
+        values = (F.when(F.lit(n in dimension.natural_key), F.col(n)).alias(n) for n in LOOKUP_VALUES.names)
+        return F.when(F.isnull(dimension.key), F.struct(F.lit(dimension.key).alias("key_name"), *values))
+
+    def total(column: str | Column, key_name: str | None) -> Column:
+        value = F.col(column) if isinstance(column, str) else column
+        return or_zero(F.sum(F.when(F.col("key_name").eqNullSafe(key_name), value)))
+
     def figures(dimension: Dimension) -> Column:
-        unmatched = F.isnull(dimension.key)
-        unknown = ~unmatched & ~known(dimension.subject) if dimension.subject in _REGIONAL_ENTITIES else F.lit(False)
+        has_unknown = dimension.subject in _REGIONAL_ENTITIES
         return F.struct(
             F.lit(dimension.key).alias("key_name"),
-            F.count("*").alias("fact_rows"),
-            F.count_if(unmatched).alias("unmatched_rows"),
-            money_sum(F.when(unmatched, F.col("dollar_sales"))).alias("unmatched_sales"),
-            F.count_distinct(F.when(unmatched, F.struct(*dimension.natural_key))).alias("unmatched_members"),
-            F.count_if(unknown).alias("unknown_rows"),
+            total("line_count", None).alias("fact_rows"),
+            total("line_count", dimension.key).alias("unmatched_rows"),
+            total("dollar_sales", dimension.key).cast(TOTAL).alias("unmatched_sales"),
+            total(F.lit(1), dimension.key).alias("unmatched_members"),
+            total(f"unknown_{dimension.subject}" if has_unknown else F.lit(0), None).alias("unknown_rows"),
         )
 
-    return fact.agg(F.array(*map(figures, DIMENSIONS)).alias("keys")).select(F.inline("keys"))
+    lookups = F.array_append(F.array_compact(F.array(*map(failed_lookup, DIMENSIONS))), None)
+    unknown = (F.count_if(F.isnotnull(f"{e}_key") & ~known(e)).alias(f"unknown_{e}") for e in _REGIONAL_ENTITIES)
+    return (
+        fact.withColumn("lookup", F.explode(lookups))
+        .groupBy(*(f"lookup.{name}" for name in ("key_name", *LOOKUP_VALUES.names)))
+        .agg(line_count(), total_sales(), *unknown)
+        .agg(F.array(*map(figures, DIMENSIONS)).alias("keys"))
+        .select(F.inline("keys"))
+    )

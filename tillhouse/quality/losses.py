@@ -5,10 +5,10 @@ from functools import reduce
 from itertools import accumulate, pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.watermarks import mark_number, mark_texts
+from tillhouse.bronze.watermarks import saved_marks
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.parsing import read_day
 from tillhouse.schemas import LONG, TILL_LINE
@@ -108,28 +108,25 @@ def reconcile(raw_lines: DataFrame, fact: DataFrame) -> DataFrame:
 
 def late_rows(source: Source, watermark_docs: DataFrame) -> DataFrame:
     """For each load, the rows at or below the mark then in force, which a strict extract never sees."""
-    marks = mark_texts(watermark_docs)
-
-    def timeline(name: str, raw: DataFrame, position: Column, mark: str) -> DataFrame:
-        counts = raw.groupBy("load_stamp", position.alias("position")).count()
-        saves = marks.select(F.col("saved_stamp").alias("load_stamp"), mark_number(F.col(mark)).alias("saved_mark"))
-        return counts.unionByName(saves, allowMissingColumns=True).withColumn("source_name", F.lit(name))
-
-    # The timeline has a row per load and day or week, however many lines there are.
-    events = timeline("transactions", source.transactions(), read_day(), "last_day").unionByName(
-        timeline("promotions", source.promotions(), F.col("week"), "last_week")
-    )
-    loads_before_saves = Window.partitionBy("source_name").orderBy("load_stamp", F.asc_nulls_first("saved_mark"))
-    mark = or_zero(F.last("saved_mark", ignorenulls=True).over(loads_before_saves))
-    lag, count = F.col("mark").cast(LONG) - F.col("position"), F.col("count")
-    return (
-        events.withColumn("mark", mark)
-        .where(count.isNotNull())
-        .groupBy("source_name", "load_stamp", "mark")
-        .agg(
-            F.sum(count).alias("row_count"),
-            or_zero(F.sum(F.when(lag >= 0, count))).alias("late_rows"),
-            or_zero(F.sum(F.when(lag.isNull(), count))).alias("undated_rows"),
-            F.max(F.when(lag >= 0, lag)).alias("max_lag"),
+    history = saved_marks(watermark_docs)
+
+    def audit(name: str, raw: DataFrame, position: Column, mark_name: str) -> DataFrame:
+        # The history is newest first, so the first save that precedes a load is the one in force.
+        saves = (F.when(F.col("load_stamp") > stamp, getattr(marks, mark_name)) for stamp, marks in history)
+        lag, count = F.col("mark").cast(LONG) - position, F.col("count")
+        return (
+            raw.groupBy(raw.columns)
+            .count()
+            .withColumn("mark", F.coalesce(*saves, F.lit(0)))
+            .groupBy(F.lit(name).alias("source_name"), "load_stamp", "mark")
+            .agg(
+                F.sum(count).alias("row_count"),
+                or_zero(F.sum(F.when(lag >= 0, count))).alias("late_rows"),
+                or_zero(F.sum(F.when(lag.isNull(), count))).alias("undated_rows"),
+                F.max(F.when(lag >= 0, lag)).alias("max_lag"),
+            )
         )
-    )
+
+    lines = audit("transactions", source.transactions().select("load_stamp", "day"), read_day(), "last_day")
+    promotions = audit("promotions", source.promotions().select("load_stamp", "week"), F.col("week"), "last_week")
+    return lines.unionByName(promotions)

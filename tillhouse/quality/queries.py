@@ -11,6 +11,7 @@ from tillhouse.silver.transactions import rejected_lines
 from tillhouse.sources.frames import newest_load
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.sources.source import Source
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -88,4 +89,4 @@ def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till lines whose unit price is far from the product's usual one."""
-    return conflicts.price_outliers(lines_in(spark, data_dir))
+    return conflicts.price_outliers(materialize(lines_in(spark, data_dir).drop("household", "time_of_transaction")))

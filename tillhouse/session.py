@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+PARALLEL_JOBS = 8
+
 # Speed only: every job gives the same result in a session with Spark's defaults.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,8 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run `jobs` at once and return their results; a failure is raised when all have ended."""
+    """Run `jobs` side by side and return their results; a failure is raised when all have ended."""
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
         running = [pool.submit(job) for job in jobs]
     return [job.result() for job in running]

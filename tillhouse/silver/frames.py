@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import clean_promotions
-from tillhouse.silver.transactions import clean_transactions
+from tillhouse.silver.transactions import Means, accepted_lines, clean_transactions
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.sources.source import Source
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -23,10 +22,10 @@ class Silver(NamedTuple):
     promotions: DataFrame
 
     @classmethod
-    def cleaned(cls, source: Source) -> Silver:
-        """The source's tables, cleaned without being stored."""
+    def cleaned(cls, source: Source, lines: DataFrame | None = None) -> Silver:
+        """The source's tables, cleaned without being stored. `lines`, if given, take the place of its till lines."""
         return cls(
-            clean_transactions(source.transactions()),
+            clean_transactions(source.transactions()) if lines is None else lines,
             clean_products(source.products()),
             clean_promotions(source.promotions()),
         )
@@ -40,16 +39,23 @@ class Silver(NamedTuple):
             warehouse.silver_promotions.read(),
         )
 
-    def with_lines_materialized(self) -> Silver:
-        """The same tables with the lines cleaned only once, for jobs that read them several times."""
-        return self._replace(lines=materialize(self.lines))
-
 
 def lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned till lines of a data folder."""
     return clean_transactions(ParquetSource(spark, data_dir).transactions())
 
 
+def lines_with_repeats_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`lines_in` without the shuffle that drops repeats, for jobs whose result a repeated line cannot change."""
+    raw = ParquetSource(spark, data_dir).transactions()
+    return accepted_lines(raw, Means.of(raw))
+
+
+def purchases_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who bought what, where and when: `lines_with_repeats_in` without the measures, which saves finding the means."""
+    return accepted_lines(ParquetSource(spark, data_dir).transactions()).drop("dollar_sales", "units")
+
+
 def products_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned products of a data folder."""
     return clean_products(ParquetSource(spark, data_dir).products())

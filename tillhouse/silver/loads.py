@@ -2,21 +2,24 @@
 
 Unlike a refresh, a merge cleans each load on its own and lets it replace what is stored, so a line
 that is sent again with a corrected amount supersedes the first one instead of standing beside it.
+Each table remembers the last load that it took in, so a merge can be started again at any time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.schemas import TEXT, schema
+from tillhouse.session import in_parallel
 from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import clean_promotions
 from tillhouse.silver.transactions import clean_transactions
 from tillhouse.sources.frames import load_stamps
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, by_period, by_quarter
+from tillhouse.storage.warehouse import Warehouse, by_quarter_of_day, by_quarter_of_week
 
 _LAST_LOAD = "last_load"
 
@@ -24,7 +27,7 @@ _LAST_LOAD = "last_load"
 def merged_transactions(warehouse: Warehouse) -> Table:
     """Till lines, each with the stamp of the load that last sent its key."""
     columns = schema(schemas.SILVER_TRANSACTIONS, load_stamp=TEXT)
-    return warehouse.silver("merged_transactions", columns, schemas.LINE_KEY, by_period)
+    return warehouse.silver("merged_transactions", columns, schemas.LINE_KEY, by_quarter_of_day)
 
 
 def merged_products(warehouse: Warehouse) -> Table:
@@ -36,19 +39,32 @@ def merged_products(warehouse: Warehouse) -> Table:
 def merged_promotions(warehouse: Warehouse) -> Table:
     """Promotions, each with the stamps of the first and the last load that held it."""
     columns = schema(schemas.SILVER_PROMOTIONS, inserted_stamp=TEXT, updated_stamp=TEXT)
-    return warehouse.silver("merged_promotions", columns, schemas.PROMOTION_KEY, by_quarter)
+    return warehouse.silver("merged_promotions", columns, schemas.PROMOTION_KEY, by_quarter_of_week)
 
 
-def pending_loads(raw: DataFrame, table: Table) -> Iterator[tuple[DataFrame, str]]:
+def pending_loads(raw: DataFrame, table: Table) -> list[tuple[DataFrame, str]]:
     """The rows and stamp of each load newer than the last one merged into `table`, oldest first."""
     last_merged = table.snapshot().notes.get(_LAST_LOAD)
-    for stamp in load_stamps(raw if last_merged is None else raw.where(F.col("load_stamp") > last_merged)):
-        yield raw.where(F.col("load_stamp") == stamp), stamp
+    stamps = load_stamps(raw if last_merged is None else raw.where(F.col("load_stamp") > last_merged))
+    return [(raw.where(F.col("load_stamp") == stamp), stamp) for stamp in stamps]
+
+
+def _prepare_transaction_load(table: Table, load: DataFrame, stamp: str) -> list[str]:
+    return table.prepare(clean_transactions(load).withColumn("load_stamp", F.lit(stamp)))
 
 
 def merge_transaction_load(table: Table, load: DataFrame, stamp: str) -> None:
     """Let a load's lines replace all stored lines with the same line key."""
-    table.upsert(clean_transactions(load).withColumn("load_stamp", F.lit(stamp)), notes={_LAST_LOAD: stamp})
+    table.commit(_prepare_transaction_load(table, load, stamp), notes={_LAST_LOAD: stamp})
+
+
+def merge_pending_transactions(table: Table, raw: DataFrame, after_each: Callable[[], None] = lambda: None) -> None:
+    """Merge all pending loads. They are cleaned side by side, and then take effect one by one, oldest first."""
+    pending = pending_loads(raw, table)
+    prepared = in_parallel(raw.sparkSession, [partial(_prepare_transaction_load, table, *load) for load in pending])
+    for folders, (_, stamp) in zip(prepared, pending):
+        table.commit(folders, notes={_LAST_LOAD: stamp})
+        after_each()
 
 
 def merge_product_load(table: Table, load: DataFrame, stamp: str) -> None:
@@ -67,4 +83,4 @@ def merge_promotion_load(table: Table, load: DataFrame, stamp: str) -> None:
     stored = table.read().select(key, "inserted_stamp")
     incoming = clean_promotions(load).select("*", key).join(stored, "_key", "left")
     stamped = incoming.fillna({"inserted_stamp": stamp}).withColumn("updated_stamp", F.lit(stamp))
-    table.upsert(stamped, unique=True, notes={_LAST_LOAD: stamp})
+    table.upsert(stamped, notes={_LAST_LOAD: stamp})

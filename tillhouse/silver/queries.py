@@ -38,8 +38,7 @@ def product_size_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the till lines load by load, so that corrections win, and return the final table."""
     table = loads.merged_transactions(Warehouse.scratch(spark))
-    for load, stamp in loads.pending_loads(ParquetSource(spark, data_dir).transactions(), table):
-        loads.merge_transaction_load(table, load, stamp)
+    loads.merge_pending_transactions(table, ParquetSource(spark, data_dir).transactions())
     return table.read()
 
 

@@ -7,6 +7,7 @@ in, saved in the same step as its rows.
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,28 +45,35 @@ class CleaningReport:
     odd_length_codes: int
 
 
+def _profiles(rows: DataFrame, position: Column) -> DataFrame:
+    """For each batch: its rows, its nulls per column, and its first and last position."""
+    nulls = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in rows.drop(BATCH, "load_stamp").columns)
+    return rows.groupBy(BATCH).agg(
+        F.count("*").alias("rows"),
+        F.struct(*nulls).alias("nulls"),
+        F.min(position).alias("first"),
+        F.max(position).alias("last"),
+    )
+
+
+def _profiles_with_totals(rows: DataFrame, position: Column) -> DataFrame:
+    return _profiles(rows, position).join(Means.totals(rows, BATCH), BATCH)
+
+
 class _Backlog:
     """The bronze batches that a table has taken in (`seen`) and has not (`fresh`), with their profiles.
 
     `position` orders the rows such that a row can only affect the cleaning of rows at or after it.
+    Where bronze has no batch names, each load counts as a batch.
     """
 
-    def __init__(self, bronze: DataFrame, table: Table, position: Column, *figures: Column):
+    def __init__(self, bronze: DataFrame, table: Table, position: Column, profile: Callable = _profiles):
         self.bronze = bronze if BATCH in bronze.columns else bronze.withColumn(BATCH, F.col("load_stamp"))
         self.table = table
         self.position = position
         self.seen = table.snapshot().notes
-
-        columns = self.bronze.drop(BATCH, "load_stamp").columns
         unseen = self.bronze.where(~F.col(BATCH).isin(list(self.seen)))
-        profiles = unseen.groupBy(BATCH).agg(
-            F.count("*").alias("rows"),
-            F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in columns)).alias("nulls"),
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
-            *figures,
-        )
-        self.fresh = {profile[BATCH]: profile.asDict(recursive=True) for profile in profiles.collect()}
+        self.fresh = {row[BATCH]: row.asDict(recursive=True) for row in profile(unseen, position).collect()}
         self.profiles = self.seen | self.fresh
 
     def affected_rows(self) -> DataFrame:
@@ -91,9 +99,9 @@ def refresh_transactions(bronze: DataFrame, table: Table) -> CleaningReport:
     """Upsert the till lines of the days that new batches reach.
 
     If the new batches move the means, lines of any day that were filled with them change too, and
-    all of bronze is cleaned. A table without batch names counts each load as a batch.
+    all of bronze is cleaned.
     """
-    backlog = _Backlog(bronze, table, F.coalesce(read_day(), F.lit(_UNDATED)), *Means.totals())
+    backlog = _Backlog(bronze, table, F.coalesce(read_day(), F.lit(_UNDATED)), _profiles_with_totals)
     if backlog.fresh:
         means = Means.from_totals(backlog.profiles.values())
         raw = backlog.affected_rows() if means == Means.from_totals(backlog.seen.values()) else bronze

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import clock_to_time, read_amount, read_clock, read_day, read_id, upc_text
-from tillhouse.operators.sizing import spread_if_small
 from tillhouse.schemas import AMOUNT, GEOGRAPHIES, INT, TILL_LINE, UNKNOWN_ID
 
 _CENT = Decimal("0.01")
-_IDS = ("household", "store", "basket")
+_IDS = ["household", "store", "basket"]
 
 
 @dataclass(frozen=True)
@@ -25,14 +25,18 @@ class Means:
     units: int | None = None
 
     @staticmethod
-    def totals() -> list[Column]:
-        """Aggregates over raw lines from which the means follow. They add up across batches."""
-        return [
-            F.sum(read_amount()).cast("string").alias("amount_sum"),
-            F.count(read_amount()).alias("amount_count"),
-            F.sum("units").alias("units_sum"),
-            F.count("units").alias("units_count"),
-        ]
+    def totals(raw: DataFrame, *groups: str) -> DataFrame:
+        """For each group of raw lines, the sums and counts from which the means follow.
+
+        They add up across batches, and the sums are text so that they stay exact when saved as JSON.
+        """
+        # Prices repeat, so counting the texts first leaves few of them to be read.
+        spellings = raw.groupBy(*groups, "dollar_sales", "units").count()
+        measures, copies = {"amount": _readers()["dollar_sales"], "units": F.col("units")}, F.col("count")
+        return spellings.groupBy(*groups).agg(
+            *(F.sum(value * copies).cast("string").alias(f"{name}_sum") for name, value in measures.items()),
+            *(F.sum(F.when(value.isNotNull(), copies)).alias(f"{name}_count") for name, value in measures.items()),
+        )
 
     @classmethod
     def from_totals(cls, parts: Iterable[Mapping]) -> Means:
@@ -40,7 +44,7 @@ class Means:
         parts = list(parts)
 
         def mean(name: str) -> Decimal | None:
-            count = sum(part[f"{name}_count"] for part in parts)
+            count = sum(part[f"{name}_count"] or 0 for part in parts)
             return sum(Decimal(part[f"{name}_sum"] or 0) for part in parts) / count if count else None
 
         amount, units = mean("amount"), mean("units")
@@ -52,7 +56,26 @@ class Means:
     @classmethod
     def of(cls, raw: DataFrame) -> Means:
         """The means over all readable values of `raw`, repeated and rejected lines included."""
-        return cls.from_totals([raw.agg(*cls.totals()).first()])
+        return cls.from_totals(cls.totals(raw).collect())
+
+
+NO_MEANS = Means()
+
+
+@cache
+def _readers() -> dict[str, Column]:
+    return {
+        **{name: read_id(name) for name in ("upc", *_IDS)},
+        "dollar_sales": read_amount(),
+        "time_of_transaction": read_clock(),
+        "day": read_day(),
+        "coupon": F.col("coupon").cast(INT),
+    }
+
+
+@cache
+def _silver_spellings() -> dict[str, Column]:
+    return {"upc": upc_text(F.col("upc")), "time_of_transaction": clock_to_time(F.col("time_of_transaction"))}
 
 
 def read_values(raw: DataFrame) -> DataFrame:
@@ -60,24 +83,15 @@ def read_values(raw: DataFrame) -> DataFrame:
 
     `upc` and the time stay plain numbers here, which are cheaper to compare and shuffle.
     """
-    return raw.withColumns(
-        {
-            **{name: read_id(name) for name in ("upc", *_IDS)},
-            "dollar_sales": read_amount(),
-            "time_of_transaction": read_clock(),
-            "day": read_day(),
-            "coupon": F.col("coupon").cast(INT),
-        }
-    )
+    return raw.withColumns(_readers())
 
 
 def fill_missing(values: DataFrame, means: Means) -> DataFrame:
     """Put the means in for missing measures, and the unknown id for a missing household, store or basket."""
-    return values.withColumns(
+    return values.fillna(UNKNOWN_ID, _IDS).withColumns(
         {
-            **{name: F.coalesce(name, F.lit(UNKNOWN_ID)) for name in _IDS},
             "dollar_sales": F.coalesce("dollar_sales", F.lit(means.dollar_sales).cast(AMOUNT)),
-            "units": F.coalesce("units", F.lit(means.units).cast(INT)),
+            "units": F.coalesce("units", F.lit(means.units)),
         }
     )
 
@@ -87,35 +101,43 @@ def line_checks(upc: Column | None = None) -> dict[str, Column]:
 
     They apply to read values, or to raw ones if `upc` is given as the expression that reads the code.
     """
-    geography = F.col("geography")
     return {
-        "upc": (F.col("upc") if upc is None else upc).isNotNull(),
-        "coupon": F.col("coupon").isNotNull(),
-        "geography": geography.isNotNull() & geography.isin(*GEOGRAPHIES),
+        "upc": F.isnotnull("upc" if upc is None else upc),
+        "coupon": F.isnotnull("coupon"),
+        "geography": F.isnotnull("geography") & F.col("geography").isin(*GEOGRAPHIES),
     }
 
 
+@cache
 def is_accepted() -> Column:
     """Whether a line of read values passes all checks."""
     has_upc, has_coupon, has_geography = line_checks().values()
     return has_upc & has_coupon & has_geography
 
 
+def _accepted_values(raw: DataFrame, means: Means) -> DataFrame:
+    return fill_missing(read_values(raw), means).where(is_accepted())
+
+
+def accepted_lines(raw: DataFrame, means: Means = NO_MEANS) -> DataFrame:
+    """Every valid row of `raw` in silver's types, with repeats left in and other columns passed through.
+
+    This needs no shuffle, so it suits the jobs that ask only whether something was bought.
+    """
+    return _accepted_values(raw, means).withColumns(_silver_spellings())
+
+
 def clean_transactions(raw: DataFrame, means: Means | None = None) -> DataFrame:
     """The distinct, typed and valid lines of `raw`, which may be a stream if `means` is given.
 
-    Without `means`, those of `raw` itself are measured first.
+    Without `means`, those of `raw` itself are measured first. Each task drops its own repeats before
+    the shuffle, so even a line that is sent a billion times does not pile up anywhere.
     """
-    means = means or Means.of(raw)
-    values = fill_missing(read_values(spread_if_small(raw.select(TILL_LINE.names))), means)
-    return (
-        values.where(is_accepted())
-        .dropDuplicates()
-        .withColumns({"upc": upc_text(F.col("upc")), "time_of_transaction": clock_to_time(F.col("time_of_transaction"))})
-    )
+    values = _accepted_values(raw.select(TILL_LINE.names), means or Means.of(raw))
+    return values.dropDuplicates().withColumns(_silver_spellings())
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that cleaning rejects, unchanged, with the first failed check as `reason`."""
     failures = (F.when(~passes, name) for name, passes in line_checks(read_id("upc")).items())
-    return raw.withColumn("reason", F.coalesce(*failures)).where(F.col("reason").isNotNull())
+    return raw.withColumn("reason", F.coalesce(*failures)).where(F.isnotnull("reason"))

@@ -51,7 +51,7 @@ def conform(rows: DataFrame, declared: StructType, what: str) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatchError(f"{what}: {'; '.join(faults)}")
-    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in declared])
+    return rows if rows.schema == declared else rows.to(declared)
 
 
 def past_day(transactions: DataFrame, mark: int | None) -> DataFrame:

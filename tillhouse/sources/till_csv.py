@@ -43,6 +43,6 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     split = lines.where(~text.isin("", HEADER)).withColumn("_fields", F.when(text.rlike(_RECORD), fields))
     return split.select(
         *lines.columns,
-        F.when(F.col("_fields").isNull(), MALFORMED).otherwise(OK).alias("status"),
+        F.when(text.rlike(_RECORD), OK).otherwise(MALFORMED).alias("status"),
         *(_unquoted(F.col("_fields")[i]).cast(field.dataType).alias(field.name) for i, field in enumerate(TILL_LINE)),
     )

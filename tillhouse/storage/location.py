@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,11 @@ class Location:
         """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
-    @property
+    @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
-    @property
+    @cached_property
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -46,6 +47,10 @@ class Location:
         """Whether a file or folder is here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted entries of this folder, without those that Spark treats as hidden."""
         if not self.exists():

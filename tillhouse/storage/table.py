@@ -1,14 +1,14 @@
-"""A Parquet table that takes upserts and never shows a half-written state.
+"""Upserts on plain Parquet that never show a half-written state.
 
-Plain Parquet has no MERGE, and overwriting a folder exposes readers to partial data. So rows only
-ever go to new folders, and a change takes effect by saving the list of folders that now make up
-the table. Rows are grouped into slices (say, four-week periods) and an upsert rewrites only the
-slices in which it replaces something.
+Parquet has no MERGE, and overwriting a folder exposes readers to partial data. So an upsert is an
+anti-join and two writes into new folders, and takes effect by saving the list of folders that now
+make up the table. Rows are grouped into slices, such as quarters, and an upsert looks only at the
+slices that its rows fall into.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.keys import matching, not_matching, require_unique
+from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.storage.catalog import point_view, quoted
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 
+SMALL_FOLDER_BYTES = 128 * 2**20
+
 _DELETED = "deleted"
 
 
@@ -27,14 +30,27 @@ def _slice_of(folder: str) -> int:
     return int(folder.rpartition("=")[2].removeprefix(_DELETED))
 
 
+def _within(folders: Iterable[str], slices: Collection[int]) -> list[str]:
+    return [folder for folder in folders if _slice_of(folder) in slices]
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """The table at one moment: its folders, and the notes that the writer saved with them."""
+    """The table at one moment. Version 0 is the empty table.
+
+    Attributes:
+        folders: each folder of the table, with the version that brought its newest row.
+        notes: what the writer saved together with the rows.
+    """
 
     version: int
-    folders: list[str]
+    folders: dict[str, int]
     notes: dict
 
+    def folders_since(self, version: int) -> list[str]:
+        """The folders that may hold rows inserted or updated after `version`."""
+        return [folder for folder, newest in self.folders.items() if newest > version]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,6 +61,8 @@ class Table:
         slicing: gives a row's slice, a small non-null number that depends on the key alone.
         name: the catalog name under which the table is registered, if any.
         hidden: bookkeeping columns that the catalog name does not show.
+        small_folder_bytes: an upsert rewrites the smaller folders of its slices without first searching
+            them for its keys. That saves a join and keeps small files from piling up.
     """
 
     location: Location
@@ -53,69 +71,89 @@ class Table:
     slicing: Callable[[], Column] | None = None
     name: str | None = None
     hidden: Sequence[str] = ()
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.location / "_versions")
+    small_folder_bytes: int = SMALL_FOLDER_BYTES
 
     def slice(self) -> Column:
         """The slice in which a row is stored."""
         return self.slicing() if self.slicing else F.lit(0)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The current state, or an earlier one. Version 0 is the empty table."""
-        version = self._journal.version() if version is None else version
+    def group_by_slice(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` so that they make few files: a large slice is split over tasks, small ones share a task."""
+        return rows.withColumn("_slice", self.slice()).hint("rebalance", "_slice").drop("_slice")
+
+    def snapshot(self) -> Snapshot:
+        """The current state."""
+        version = self._journal.version()
         document = self._journal.load(version)
-        return Snapshot(version, document.get("folders", []), document.get("notes", {}))
+        return Snapshot(version, document.get("folders", {}), document.get("notes", {}))
 
-    def read(self, slices: Iterable[int] | None = None) -> DataFrame:
+    def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all slices or the given ones. Later writes do not affect the result."""
         folders = self.snapshot().folders
-        return self._read(folders if slices is None else self._within(folders, slices))
+        return self._read(folders if slices is None else _within(folders, slices))
 
     def written_since(self, version: int) -> DataFrame:
-        """The current rows that were written after `version`: all new and changed ones, and some others."""
-        return self._read(set(self.snapshot().folders) - set(self.snapshot(version).folders))
+        """The rows inserted or updated after `version`, and any older ones that have come to share their folder."""
+        return self._read(self.snapshot().folders_since(version))
 
-    def slices_changed_since(self, version: int) -> set[int]:
-        """The slices that gained or lost rows after `version`."""
-        return {_slice_of(folder) for folder in set(self.snapshot().folders) ^ set(self.snapshot(version).folders)}
+    def slices_written_since(self, version: int) -> set[int]:
+        """The slices that hold the rows of `written_since`."""
+        return set(map(_slice_of, self.snapshot().folders_since(version)))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at the stored ones."""
         before = self.snapshot()
-        self._publish(before, before.folders + self._write(rows), None)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        key: Sequence[str] | None = None,
-        delete_when: Column | None = None,
-        unique: bool = False,
-        notes: dict | None = None,
-    ) -> None:
+        self._publish(before, before.folders, self.prepare(rows), None)
+
+    def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace all stored rows by `rows`, which may be computed from them."""
+        self._publish(self.snapshot(), {}, self.prepare(rows), notes)
+
+    def upsert(self, rows: DataFrame, *, delete_when: Column | None = None, grouped: bool = False, **options) -> None:
         """Replace all stored rows that share a key with one of `rows`, and insert the rest.
 
+        This is `prepare` and `commit` in one step, and takes the options of both.
+        """
+        self.commit(self.prepare(rows, delete_when=delete_when, grouped=grouped), **options)
+
+    def prepare(self, rows: DataFrame, *, delete_when: Column | None = None, grouped: bool = False) -> list[str]:
+        """Write `rows`, computing them exactly once, into folders that no reader sees yet.
+
+        Args:
+            delete_when: rows that meet this will remove their key and not be inserted.
+            grouped: each task holds rows of few slices already, so `group_by_slice` is not needed.
+        """
+        part = self.slice()
+        if delete_when is not None:
+            part = F.concat(F.when(delete_when, _DELETED).otherwise(""), part.cast("string"))
+        if self.slicing and not grouped:
+            rows = self.group_by_slice(rows)
+        placed = rows.select(*self.schema.names, part.alias("slice"))
+        with self.location.working_folder("rows", keep_if_filled=True) as folder:
+            placed.write.parquet(folder.uri, mode="append", partitionBy="slice")
+            return [f"{folder.name}/{name}" for name in folder.names()]
+
+    def commit(
+        self, prepared: list[str], *, key: Sequence[str] | None = None, unique: bool = False, notes: dict | None = None
+    ) -> None:
+        """Let the prepared rows replace the stored rows with the same key.
+
         Args:
-            rows: the incoming rows; they are computed exactly once.
             key: a finer key than the table's own, to replace only some rows of a key.
-            delete_when: incoming rows that meet this remove their key and are not inserted.
-            unique: fail, changing nothing, if two incoming rows claim the same key.
+            unique: fail, changing nothing, if two prepared rows claim the same key.
             notes: state that must change together with the rows, such as what has been consumed.
         """
-        key = list(key or self.key)
-        before = self.snapshot()
-        incoming = self._write(rows, delete_when)
-        claims = self._read(incoming).select(key)
+        key, before = list(key or self.key), self.snapshot()
         if unique:
-            require_unique(claims, key, f"the upsert into {self.name or self.location.uri}")
-
-        nearby = self._within(before.folders, map(_slice_of, incoming))
-        stale = self._within(nearby, self._slices_holding(nearby, claims))
-        survivors = self._write(not_matching(self._read(stale), claims, key)) if stale else []
-        inserted = [folder for folder in incoming if _DELETED not in folder]
-        self._publish(before, [*set(before.folders).difference(stale), *survivors, *inserted], notes)
+            require_unique(self._read(prepared), key, f"the upsert into {self.name or self.location.uri}")
+        kept = dict(before.folders)
+        if nearby := _within(kept, set(map(_slice_of, prepared))):
+            claims = self._read(prepared).select(key)
+            if stale := self._folders_to_rewrite(nearby, claims):
+                newest = max([kept.pop(folder) for folder in stale])
+                survivors = not_matching(self._read(stale), claims, key)
+                kept |= dict.fromkeys(self.prepare(survivors, grouped=fits_broadcast(claims)), newest)
+        self._publish(before, kept, [folder for folder in prepared if _DELETED not in folder], notes)
 
     def register(self) -> None:
         """Point the catalog name at the current rows."""
@@ -132,41 +170,33 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses; they can be cleared when no job is running."""
-        live = set(self.snapshot().folders)
+        live = self.snapshot().folders
         stored = (f"{write}/{part}" for write in self.location.names() for part in (self.location / write).names())
         return [(self.location / folder).uri for folder in stored if folder not in live]
 
-    @staticmethod
-    def _within(folders: Iterable[str], slices: Iterable[int]) -> list[str]:
-        wanted = set(slices)
-        return [folder for folder in folders if _slice_of(folder) in wanted]
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.location / "_versions")
 
-    def _slices_holding(self, folders: list[str], claims: DataFrame) -> list[int]:
-        if not folders:
-            return []
-        replaced = matching(self._read(folders), claims, claims.columns)
-        return [row[0] for row in replaced.select(self.slice()).distinct().collect()]
+    def _folders_to_rewrite(self, folders: list[str], claims: DataFrame) -> list[str]:
+        """The small ones among `folders`, and the large ones that hold a claimed key."""
+        small = [folder for folder in folders if (self.location / folder).size() < self.small_folder_bytes]
+        if len(small) == len(folders):
+            return small
+        folder_of_row = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+        large = self._read(set(folders).difference(small)).select(*claims.columns, folder_of_row.alias("_folder"))
+        holding = matching(large, claims, claims.columns).select("_folder").distinct()
+        return small + [folder for (folder,) in holding.collect()]
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         spark = self.location.spark
         if paths := sorted((self.location / folder).uri for folder in folders):
             return spark.read.schema(self.schema).parquet(*paths)
-        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-
-    def _write(self, rows: DataFrame, delete_when: Column | None = None) -> list[str]:
-        part = self.slice()
-        if delete_when is not None:
-            part = F.concat(F.when(delete_when, _DELETED).otherwise(""), part.cast("string"))
-        placed = rows.select(*self.schema.names, part.alias("slice"))
-        if self.slicing:
-            # Rebalancing splits a large slice over many tasks and packs small ones together.
-            placed = placed.hint("rebalance", "slice")
-        with self.location.working_folder("rows", keep_if_filled=True) as folder:
-            placed.write.parquet(folder.uri, mode="append", partitionBy="slice")
-            return [f"{folder.name}/{name}" for name in folder.names()]
+        return spark.sql("SELECT 1 WHERE false").to(self.schema)
 
-    def _publish(self, before: Snapshot, folders: list[str], notes: dict | None) -> None:
-        document = {"folders": sorted(folders), "notes": before.notes if notes is None else notes}
-        if document != {"folders": before.folders, "notes": before.notes}:
-            self._journal.save(document, after=before.version)
+    def _publish(self, before: Snapshot, kept: dict[str, int], added: list[str], notes: dict | None) -> None:
+        folders = kept | dict.fromkeys(added, before.version + 1)
+        notes = before.notes if notes is None else notes
+        if (folders, notes) != (before.folders, before.notes):
+            self._journal.save({"folders": folders, "notes": notes}, after=before.version)
         self.register()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.calendar import period_of_day, quarter_of_week
+from tillhouse.functions.calendar import quarter_of_day, quarter_of_week
 from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.catalog import create_schema, save_as_table
 from tillhouse.storage.location import Location, unique_name
@@ -26,12 +26,12 @@ def as_slice(number: Column) -> Column:
     return F.pmod(F.coalesce(number, F.lit(0)), F.lit(MAX_SLICES))
 
 
-def by_period() -> Column:
-    """Slices of four weeks, by the column `day`."""
-    return as_slice(period_of_day())
+def by_quarter_of_day() -> Column:
+    """Slices of 13 weeks, by the column `day`."""
+    return as_slice(quarter_of_day())
 
 
-def by_quarter() -> Column:
+def by_quarter_of_week() -> Column:
     """Slices of 13 weeks, by the column `week`."""
     return as_slice(quarter_of_week())
 
@@ -45,7 +45,9 @@ class Warehouse:
     gold_schema: str
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, silver_schema: str = "silver", gold_schema: str = "gold") -> Warehouse:
+    def open(
+        cls, spark: SparkSession, root: str, silver_schema: str = "silver", gold_schema: str = "gold"
+    ) -> Warehouse:
         """The warehouse at `root`, empty or not. Its catalog schemas are created if absent."""
         location = Location(spark, root).qualified()
         create_schema(silver_schema, location / "silver")
@@ -96,6 +98,11 @@ class Warehouse:
         """Till lines as extracted, a batch per run."""
         return self.bronze("transactions", schemas.RAW_TRANSACTIONS)
 
+    @property
+    def bronze_csv_transactions(self) -> BatchFolder:
+        """Well-formed till lines from CSV files, a batch per delivery."""
+        return self.bronze("csv_transactions", schemas.CSV_TRANSACTIONS)
+
     @property
     def bronze_products(self) -> BatchFolder:
         """The product list as extracted, a batch per full copy."""
@@ -109,7 +116,7 @@ class Warehouse:
     @property
     def silver_transactions(self) -> Table:
         """Cleaned till lines."""
-        return self.silver("transactions", schemas.SILVER_TRANSACTIONS, schemas.LINE_KEY, by_period)
+        return self.silver("transactions", schemas.SILVER_TRANSACTIONS, schemas.LINE_KEY, by_quarter_of_day)
 
     @property
     def silver_products(self) -> Table:
@@ -119,4 +126,4 @@ class Warehouse:
     @property
     def silver_promotions(self) -> Table:
         """Cleaned promotions."""
-        return self.silver("promotions", schemas.SILVER_PROMOTIONS, schemas.PROMOTION_KEY, by_quarter)
+        return self.silver("promotions", schemas.SILVER_PROMOTIONS, schemas.PROMOTION_KEY, by_quarter_of_week)

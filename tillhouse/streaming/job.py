@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,9 +21,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system Hadoop keeps checksums of its own, and the default manager starts a
+# process for every rename, which takes a fifth of a small batch's time.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+FILES_PER_BATCH = 1000
+
+_starting = Lock()
 
 
-def read_inbox(inbox: Location, schema: StructType, files_per_batch: int) -> DataFrame:
+def read_inbox(inbox: Location, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive anywhere under `inbox`, as a stream."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
@@ -30,14 +42,16 @@ def read_inbox(inbox: Location, schema: StructType, files_per_batch: int) -> Dat
 
 @contextmanager
 def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if name not in spark.conf.getAll]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Set the options that the user has not set, just long enough for a starting stream to copy them."""
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -57,7 +71,8 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with the given trigger, such as `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", (self.home / "checkpoint").uri).trigger(**trigger)
-        with _with_defaults(self.home.spark, STATE_SETTINGS):
+        mounted = self.home.qualified().uri.startswith("file:")
+        with _with_defaults(self.home.spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if mounted else {})):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -7,13 +7,20 @@ with a third of all lines reaches the state as one row per task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import DAYS_PER_QUARTER, block_of, in_calendar
-from tillhouse.functions.measures import coupon_lines, dated_shopper_line, line_count, ratio, sales_or_zero, units_or_zero
+from tillhouse.functions.calendar import in_calendar
+from tillhouse.functions.measures import (
+    coupon_lines,
+    dated_shopper_line,
+    line_count,
+    ratio,
+    sales_or_zero,
+    units_or_zero,
+)
 from tillhouse.schemas import PROMOTION_KEY, UNKNOWN_ID
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values
 from tillhouse.silver.transactions import is_accepted, read_values
 from tillhouse.storage.location import Location
-from tillhouse.storage.warehouse import as_slice, by_quarter
+from tillhouse.storage.warehouse import as_slice, by_quarter_of_day, by_quarter_of_week
 from tillhouse.streaming.job import StreamJob, upserting
 from tillhouse.streaming.layers import stream_lines
 
@@ -26,7 +33,7 @@ def daily_store_sales(raw: DataFrame, home: Location) -> StreamJob:
         .groupBy("day", "store")
         .agg(line_count(), coupon_lines(), units_or_zero(), sales_or_zero())
     )
-    return upserting(totals, home, ["day", "store"], lambda: as_slice(block_of("day", DAYS_PER_QUARTER)))
+    return upserting(totals, home, ["day", "store"], by_quarter_of_day)
 
 
 def household_profiles(raw: DataFrame, home: Location) -> StreamJob:
@@ -54,11 +61,16 @@ def promoted_sales(raw_lines: DataFrame, raw_promotions: DataFrame, home: Locati
     totals = (
         lines.unionByName(promotions.withColumn("promotion", F.lit(True)), allowMissingColumns=True)
         .groupBy(*PROMOTION_KEY)
-        .agg(F.count_if(~is_promotion).alias("line_count"), units_or_zero(), sales_or_zero(), F.bool_or(is_promotion).alias("promoted"))
+        .agg(
+            F.count_if(~is_promotion).alias("line_count"),
+            units_or_zero(),
+            sales_or_zero(),
+            F.bool_or(is_promotion).alias("promoted"),
+        )
         .where(F.col("promoted") & (F.col("line_count") > 0))
         .drop("promoted")
     )
-    return upserting(totals, home, PROMOTION_KEY, by_quarter)
+    return upserting(totals, home, PROMOTION_KEY, by_quarter_of_week)
 
 
 def quality_counts(raw: DataFrame, home: Location) -> StreamJob:

@@ -5,11 +5,11 @@ extend a stored trip or join two of them, so the checkouts are kept in a table a
 each batch's lines are worked out again from those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAYS_PER_QUARTER, MINUTES_PER_DAY, block_of, calendar_minute
-from tillhouse.functions.measures import distinct_known, known, line_count, sales_or_zero
+from tillhouse.functions.measures import known, line_count, sales_or_zero, sums
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sessions import with_session_start
 from tillhouse.schemas import LONG, TOTAL, schema
@@ -26,6 +26,7 @@ MAX_GAP_MINUTES = 30
 _VISITOR = schema(household=LONG, store=LONG)
 _CHECKOUT = schema(_VISITOR, minute=LONG, basket=LONG, line_count=LONG, dollar_sales=TOTAL)
 _TRIP = schema(_VISITOR, start_minute=LONG, end_minute=LONG, line_count=LONG, baskets=LONG, dollar_sales=TOTAL)
+_CHECKOUT_KEY = [*_VISITOR.names, "minute", "basket"]
 _TRIP_KEY = [*_VISITOR.names, "start_minute"]
 
 
@@ -35,38 +36,59 @@ def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
     trips = Table(home / "table", _TRIP, _TRIP_KEY, _by_start_quarter)
 
     def add(lines: DataFrame, number: int) -> None:
-        checkouts.land(lines.groupBy(*_VISITOR.names, "minute", "basket").agg(line_count(), sales_or_zero()), str(number))
-        _update_trips(trips, checkouts.read().withColumn("is_new", F.col(BATCH) == str(number)))
+        checkouts.land(lines.groupBy(_CHECKOUT_KEY).agg(line_count(), sales_or_zero()), str(number))
+        if str(number) in checkouts.batches():
+            flagged = checkouts.read().withColumn("is_new", F.col(BATCH) == str(number))
+            trips.upsert(_trip_changes(_around_new(flagged, trips.read())), delete_when=F.isnull("end_minute"))
 
     timed = stream_lines(raw).withColumn("minute", calendar_minute())
     timed = timed.where(known("household") & known("store") & F.isnotnull("minute"))
-    return per_batch(timed.select(*_VISITOR.names, "minute", "basket", "dollar_sales"), home, "append", add, trips.read)
+    return per_batch(timed.select(*_CHECKOUT_KEY, "dollar_sales"), home, "append", add, trips.read)
 
 
 def _by_start_quarter() -> Column:
     return as_slice(block_of("start_minute", DAYS_PER_QUARTER * MINUTES_PER_DAY))
 
 
-def _update_trips(trips: Table, checkouts: DataFrame) -> None:
-    """Store the trips that hold a new checkout, and remove the trips that those have absorbed."""
+def _around_new(checkouts: DataFrame, stored_trips: DataFrame) -> DataFrame:
+    """The new checkouts, and all older ones that can share a trip with them."""
     new = checkouts.where("is_new")
     first, last = new.agg(F.min("minute"), F.max("minute")).first()
-    if first is None:
-        return
     # A changed trip consists of new checkouts and of stored trips within one gap of them.
     in_reach = (F.col("end_minute") >= first - MAX_GAP_MINUTES) & (F.col("start_minute") <= last + MAX_GAP_MINUTES)
     span = F.least(F.min("start_minute"), F.lit(first)), F.greatest(F.max("end_minute"), F.lit(last))
-    nearby = checkouts.where(F.col("minute").between(*trips.read().where(in_reach).agg(*span).first()))
-    nearby = lookup(nearby, new.select(_VISITOR.names).distinct(), _VISITOR.names, "inner")
-
-    placed = with_session_start(nearby, _VISITOR.names, "minute", MAX_GAP_MINUTES, "start_minute")
-    changed = placed.groupBy(_TRIP_KEY).agg(
-        F.max("minute").alias("end_minute"),
-        F.sum("line_count").alias("line_count"),
-        distinct_known("basket").alias("baskets"),
-        sales_or_zero(),
-        F.bool_or("is_new").alias("is_new"),
+    nearby = checkouts.where(F.col("minute").between(*stored_trips.where(in_reach).agg(*span).first()))
+    return lookup(nearby, new.select(_VISITOR.names).distinct(), _VISITOR.names, "left_semi")
+
+
+def _trip_changes(checkouts: DataFrame) -> DataFrame:
+    """The trips that hold a new checkout, and, without an end, the keys of the trips that they may have absorbed.
+
+    Checkouts are summed per minute before they are put in order, so a lent card costs a row per minute
+    rather than per basket. A basket counts for a trip unless it was last seen within that same trip.
+    """
+    same_basket = Window.partitionBy(*_VISITOR.names, "basket").orderBy("minute")
+    minutes = (
+        checkouts.withColumn("last_seen", F.lag("minute").over(same_basket))
+        .groupBy(*_VISITOR.names, "minute", "last_seen", "is_new")
+        .agg(*sums("line_count"), sales_or_zero(), F.count_if(known("basket")).alias("baskets"))
+    )
+    placed = with_session_start(minutes, _VISITOR.names, "minute", MAX_GAP_MINUTES, "start_minute")
+    start = F.col("start_minute")
+    changed = (
+        placed.groupBy(_TRIP_KEY)
+        .agg(
+            F.max("minute").alias("end_minute"),
+            *sums("line_count"),
+            F.sum(F.when(F.col("last_seen") >= start, 0).otherwise(F.col("baskets"))).alias("baskets"),
+            sales_or_zero(),
+            F.bool_or("is_new").alias("is_new"),
+            F.collect_set(F.when(~F.col("is_new") & (F.col("minute") > start), F.col("minute"))).alias("absorbed"),
+        )
+        .where("is_new")
+        .withColumn("key_minute", F.explode(F.array_append("absorbed", start)))
+    )
+    key_minute = F.col("key_minute")
+    return changed.withColumns(
+        {"start_minute": key_minute, "end_minute": F.when(key_minute == start, F.col("end_minute"))}
     )
-    not_starts = placed.where(~F.col("is_new") & (F.col("minute") > F.col("start_minute")))
-    absorbed = not_starts.select(*_VISITOR.names, F.col("minute").alias("start_minute")).distinct()
-    trips.upsert(changed.where("is_new").unionByName(absorbed, allowMissingColumns=True), delete_when=F.isnull("end_minute"))
