@@ -1,5 +1,6 @@
 """Builders for small tables. Every value here is made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.sources.frames import FrameSource
+from tillhouse.storage.table import Table
 
 LOAD_1, LOAD_2, LOAD_3 = "20230101000000", "20230201000000", "20230301000000"
 
@@ -103,6 +105,11 @@ def source(spark: SparkSession, line_rows=({},), product_rows=({},), promotion_r
     )
 
 
+def as_large(table: Table) -> Table:
+    """`table`, handled as if each of its days filled a large folder."""
+    return replace(table, folder_bytes=0, small_folder_bytes=0)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows, nulls first: tuples, or bare values for a single column."""
     found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]

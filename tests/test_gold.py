@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from tests.rows import LOAD_1, LOAD_2, LOAD_3, code, lines, products, promotions, raw_lines, values
+from tests.rows import LOAD_1, LOAD_2, LOAD_3, as_large, code, lines, products, promotions, raw_lines, values
 from tillhouse.gold import dimensions, fact
 from tillhouse.gold.weekly_mart import refresh_weekly_mart, weekly_mart
 from tillhouse.operators.keys import DuplicateKeyError
@@ -104,8 +104,10 @@ def test_repair_fills_late_keys_and_touches_nothing_else(spark, warehouse):
     assert table.snapshot() == before
 
 
-def test_the_mart_follows_lines_that_corrections_move_to_another_week(spark, warehouse):
+@pytest.mark.parametrize("large", [False, True], ids=["one folder", "a folder per day"])
+def test_the_mart_follows_lines_that_corrections_move_to_another_week(spark, warehouse, large):
     table, mart = loads.merged_transactions(warehouse), weekly_mart(warehouse)
+    table = as_large(table) if large else table
     moving, far_away = {"basket": "200", "coupon": True}, {"day": "300"}
     sent = {
         LOAD_1: [{}, far_away, {"store": "4", "week": 9}],

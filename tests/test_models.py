@@ -61,7 +61,7 @@ def test_coupon_propensity_beats_the_overall_share(silver, sample_sql):
     found = predict_coupon_use(silver.lines, silver.products).toPandas()
     overall, later_lines = sample_sql.sql(
         "SELECT avg(coupon) FILTER (day <= 637), count(*) FILTER (day > 637) FROM lines WHERE household <> -1"
-    ).fetchone()
+    ).fetchall()[0]
 
     def log_loss(chance):
         return -(found.coupon_lines * np.log(chance) + (found.line_count - found.coupon_lines) * np.log(1 - chance)).sum()
@@ -138,7 +138,7 @@ def test_recommendations_hit_more_often_than_best_sellers(silver, sample_sql):
         SELECT (SELECT count(*) FROM recommended SEMI JOIN later USING (household, upc)),
                (SELECT count(*) FROM popular SEMI JOIN later USING (household, upc)),
                (SELECT count(*) FROM recommended JOIN own USING (household, upc)),
-               (SELECT count(*) FROM popular) - (SELECT count(DISTINCT (household, upc)) FROM recommended)""").fetchone()
+               (SELECT count(*) FROM popular) - (SELECT count(DISTINCT (household, upc)) FROM recommended)""").fetchall()[0]
     assert hits > popular_hits
     assert owned == incomplete == 0
 

@@ -13,10 +13,11 @@ from tests.rows import frame, values
 from tillhouse.operators import keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.lookup import hot_keys, lookup, lookup_all
+from tillhouse.operators.lookup import hot_buckets, lookup, lookup_all
 from tillhouse.operators.markov import steady_state
 from tillhouse.operators.ordered import middle_values, number_rows, running_total
 from tillhouse.operators.sessions import with_session_start
+from tillhouse.operators.totals import with_group_totals
 from tillhouse.session import in_parallel
 
 
@@ -60,11 +61,26 @@ def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
 
 def test_salted_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, no_broadcast, many_partitions):
     rows, members = skewed_rows(spark), spark.range(9000).select(F.col("id").alias("key"), F.col("id").alias("v"))
-    assert {row[0].key for row in hot_keys(rows, ["key"]).collect()} == {0, None}
+    hot = values(hot_buckets(rows, ["key"]), "_bucket")
+    assert len(hot) == 2 and hot == values(hot_buckets(rows.where("coalesce(key, 0) = 0"), ["key"]), "_bucket")
     per_task = lookup(rows, members, ["key"]).groupBy(F.spark_partition_id()).count()
     assert max(values(per_task, "count")) < 9000 / 4
 
 
+def test_salted_lookup_matches_keys_of_another_width(spark, no_broadcast):
+    rows, members = skewed_rows(spark), frame(spark, "key int, v int", [(0, 1), (4, 2)])
+    assert values(lookup(rows, members, ["key"], "inner")) == values(rows.join(members, "key"))
+
+
+def test_group_totals_of_a_hot_group_are_not_gathered_in_one_task(spark, many_partitions):
+    rows = skewed_rows(spark).fillna(1)
+    found = with_group_totals(rows, ["key"], {"total": F.sum("id")})
+    expected = rows.join(rows.groupBy("key").agg(F.sum("id").alias("total")), "key")
+    assert values(found, "id", "total") == values(expected, "id", "total")
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
+    assert max(values(per_task, "rows")) < 9000 / 4
+
+
 def test_lookup_in_several_tables_matches_no_null(spark, no_broadcast):
     rows = frame(spark, "a int, b string", [(1, "x"), (None, "x"), (1, None)])
     first, second = frame(spark, "a int, p int", [(1, 10), (None, 11)]), frame(spark, "b string, q int", [("x", 20)])

@@ -6,14 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import frame, values
+from tests.rows import as_large, frame, values
 from tillhouse.operators.keys import DuplicateKeyError
+from tillhouse.operators.sizes import input_bytes
 from tillhouse.schemas import INT, TEXT, schema
 from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 from tillhouse.storage.scratch import materialize, staged
-from tillhouse.storage.warehouse import by_quarter_of_day
+from tillhouse.storage.table import DAY_CYCLE, days_of
 
 NOTES = schema(day=INT, note=TEXT)
 
@@ -31,8 +32,19 @@ def failing_rows(spark):
 
 
 @pytest.fixture
-def table(warehouse):
-    return warehouse.gold("notes", NOTES, ["day"], by_quarter_of_day)
+def small_table(warehouse):
+    return warehouse.gold("notes", NOTES, ["day"], day="day")
+
+
+@pytest.fixture
+def large_table(small_table):
+    """A table that is handled like one of many terabytes: a folder per day, each searched before it is rewritten."""
+    return as_large(small_table)
+
+
+@pytest.fixture(params=["small_table", "large_table"])
+def table(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_a_batch_is_landed_once_and_earlier_batches_stay(home, notes):
@@ -71,15 +83,46 @@ def test_repeating_an_upsert_changes_no_row(table, notes):
     assert values(table.read()) == [(1, "a"), (1, "b"), (40, "c")]
 
 
-def test_upsert_rewrites_only_the_slices_in_which_it_replaces_a_row(table, notes):
-    table.upsert(notes((1, "a"), (2, "b"), (40, "c"), (80, "d")))
-    version = table.snapshot().version
-    table.upsert(notes((1, "corrected"), (41, "inserted")))
+def test_upsert_rewrites_only_the_large_folders_in_which_it_replaces_a_row(large_table, notes):
+    large_table.upsert(notes((1, "a"), (1, "b"), (40, "c"), (80, "d")))
+    version = large_table.snapshot().version
+    large_table.upsert(notes((1, "a"), (40, "inserted"), (41, "inserted")), key=["day", "note"])
+
+    assert values(large_table.written_since(version), "day") == [1, 40, 41]
+    assert days_of(large_table.snapshot().folders_since(version)) == {1, 40, 41}
+    assert values(large_table.read_days({1, 40}), "note") == ["a", "b", "c", "inserted"]
+    assert [folder.rpartition("/")[2] for folder in large_table.retired_folders()] == ["from_day=1"]
+
+
+def test_folders_cover_fewer_days_as_the_table_grows(spark, small_table):
+    rows = materialize(spark.range(728).selectExpr("CAST(id AS INT) AS day", "sha1(CAST(id AS STRING)) AS note"))
+    small_table.upsert(rows)
+    assert len(small_table.snapshot().folders) == 1
+
+    grown = replace(small_table, folder_bytes=input_bytes(rows) // 4)
+    grown.upsert(rows.where("day = 5").withColumn("note", F.lit("corrected")))
+    assert all(100 < len(folder.days) <= 182 for folder in grown.snapshot().folders)
+    assert values(grown.read(), "day") == list(range(728))
+    assert values(grown.read_days({5}).where("day = 5"), "note") == ["corrected"]
+
+
+def test_absurd_days_are_filed_within_the_cycle(large_table, notes):
+    days = [None, -(2**31), -1, 7, 7 + DAY_CYCLE, 2**31 - 1]
+    for note in ("old", "new"):
+        large_table.upsert(notes(*((day, note) for day in days)))
+    assert values(large_table.read()) == [(day, "new") for day in days]
+    assert days_of(large_table.snapshot().folders) == {0, 7, DAY_CYCLE - 1}
+
+
+def test_compaction_merges_small_folders_and_changes_no_row(small_table, notes, warehouse):
+    for day in range(3):
+        small_table.append(notes((day, "a")))
+    version = small_table.snapshot().version
+    small_table.compact()
 
-    assert values(table.written_since(version), "day") == [1, 2, 41]
-    assert table.slices_changed_since(version) == {1, 2}
-    assert values(table.read(slices=[2]), "day") == [40, 41]
-    assert [folder.rpartition("/")[2] for folder in table.retired_folders()] == ["slice=1"]
+    assert len(small_table.read().inputFiles()) == 1
+    assert values(warehouse.read_gold("notes"), "day") == [0, 1, 2]
+    assert small_table.written_since(version).isEmpty()
 
 
 def test_upsert_can_delete_down_to_an_empty_table(table, notes, warehouse):

@@ -1,21 +1,23 @@
 """A stored table of weekly store totals that follows new, late and corrected lines.
 
-Each row of the mart keeps, unregistered, the subtotal that every slice of silver contributes to
-it. A refresh sums only the slices that changed and swaps their subtotals, so it never reads the
-rest of silver, and figures that cannot be subtracted, like the newest stamp, stay right.
+Each row of the mart keeps, unregistered, the subtotal that every seven days of silver
+contribute to it; there can be several, as a line's week may contradict its day. A refresh sums only
+the days that changed and swaps their subtotals, so it never reads the rest of silver, and figures
+that cannot be subtracted, like the newest stamp, stay right.
 """
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.functions.calendar import DAYS_PER_WEEK
 from tillhouse.functions.measures import coupon_lines, line_count, sums, total_sales, total_units
 from tillhouse.schemas import INT, LONG, TEXT, TOTAL, schema
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, days_of
 from tillhouse.storage.warehouse import Warehouse
 
 _GROUP = schema(week=INT, store=LONG)
 _FIGURES = schema(line_count=LONG, coupon_lines=LONG, units=LONG, dollar_sales=TOTAL, newest_stamp=TEXT)
-_SUBTOTAL = schema(_FIGURES, silver_slice=INT)
+_SUBTOTAL = schema(_FIGURES, block=LONG)
 _SILVER_VERSION = "silver_version"
 
 
@@ -27,16 +29,20 @@ def weekly_mart(warehouse: Warehouse) -> Table:
 
 def refresh_weekly_mart(mart: Table, lines: Table) -> None:
     """Bring `mart` up to date with the merged till lines, however many loads it is behind."""
-    version = lines.snapshot().version
-    changed = lines.slices_written_since(mart.snapshot().notes.get(_SILVER_VERSION, 0))
+    silver = lines.snapshot()
+    news = silver.folders_since(mart.snapshot().notes.get(_SILVER_VERSION, 0))
+    changed = {day // DAYS_PER_WEEK for day in days_of(news)}
     if not changed:
         mart.register()
         return
 
-    kept = mart.read().select(*_GROUP.names, F.inline("subtotals")).where(~F.col("silver_slice").isin(changed))
+    is_changed = F.expr(f"block IN ({', '.join(map(str, changed))})")
+    kept = mart.read().select(*_GROUP.names, F.inline("subtotals")).where(~is_changed)
     fresh = (
-        lines.read(changed)
-        .groupBy(*_GROUP.names, lines.slice().alias("silver_slice"))
+        lines.read_days({block * DAYS_PER_WEEK + day for block in changed for day in range(DAYS_PER_WEEK)})
+        .withColumn("block", F.floor(lines.filing_day() / DAYS_PER_WEEK))
+        .where(is_changed)
+        .groupBy(*_GROUP.names, "block")
         .agg(line_count(), coupon_lines(), total_units(), total_sales(), F.max("load_stamp").alias("newest_stamp"))
     )
     totals = (
@@ -49,4 +55,4 @@ def refresh_weekly_mart(mart: Table, lines: Table) -> None:
             F.collect_list(F.struct(_SUBTOTAL.names)).alias("subtotals"),
         )
     )
-    mart.overwrite(totals, notes={_SILVER_VERSION: version})
+    mart.overwrite(totals, notes={_SILVER_VERSION: silver.version})

@@ -5,18 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A hot key is cut into shares of which this many fill an average shuffle partition.
-SHARES_PER_PARTITION = 4
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+from tillhouse.operators.sizes import fits_broadcast
 
-    Nothing is computed. The estimate starts from the size of the files that `rows` is read from and
-    takes no credit for filters or aggregation, so it grows with the data.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+# The rows of a hot key are cut into shares of which this many fill an average shuffle partition.
+SHARES_PER_PARTITION = 4
+# Keys are counted in this many hash buckets per share. The members that are copied because they lie
+# in a hot bucket then come to about a sixteenth of all members at most.
+BUCKETS_PER_SHARE = 16
 
 
 def lookup(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,27 +31,37 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]
     return joined
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys (`_key`) too large for one share of a partition, and how many shares (`_shares`) each needs.
+def hot_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hash buckets (`_bucket`) too full for one share of a partition, and the `_shares` that each needs.
 
-    However large `rows` is, there are fewer such keys than shares, so the result is safe to broadcast.
+    Counting buckets rather than keys shuffles next to nothing. However large `rows` is, there are
+    fewer hot buckets than shares, so the result is safe to broadcast.
     """
-    shares = SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    needed = F.ceil(F.col("_rows") / total * shares).cast("int")
-    return counts.select(F.struct(*key).alias("_key"), needed.alias("_shares")).where(F.col("_shares") > 1)
+    counts = rows.groupBy(_bucket(rows, rows, key)).count()
+    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * _all_shares(rows))
+    return counts.select("_bucket", needed.cast("int").alias("_shares")).where(F.col("_shares") > 1)
+
+
+def _all_shares(rows: DataFrame) -> int:
+    return SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bucket(side: DataFrame, rows: DataFrame, key: Sequence[str]) -> Column:
+    """The bucket of a key of `side`. A hash depends on the type, so both sides hash in the types of `rows`."""
+    own, wanted = dict(side.dtypes), dict(rows.dtypes)
+    values = (F.col(name) if own[name] == wanted[name] else F.col(name).try_cast(wanted[name]) for name in key)
+    return F.pmod(F.xxhash64(*values), F.lit(BUCKETS_PER_SHARE * _all_shares(rows))).alias("_bucket")
 
 
 def _join(rows: DataFrame, members: DataFrame, key: list[str], how: str, profile: DataFrame) -> DataFrame:
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), key, how)
 
-    hot = F.broadcast(hot_keys(profile, key))
+    hot = F.broadcast(hot_buckets(profile, key))
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
+        marked = side.select("*", _bucket(side, rows, key)).join(hot, "_bucket", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # Both parts of the salt are the same when a lost task is computed again.

@@ -18,8 +18,8 @@ from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import clean_promotions
 from tillhouse.silver.transactions import clean_transactions
 from tillhouse.sources.frames import load_stamps
-from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, by_quarter_of_day, by_quarter_of_week
+from tillhouse.storage.table import Folder, Table
+from tillhouse.storage.warehouse import WEEK_END, Warehouse
 
 _LAST_LOAD = "last_load"
 
@@ -27,7 +27,7 @@ _LAST_LOAD = "last_load"
 def merged_transactions(warehouse: Warehouse) -> Table:
     """Till lines, each with the stamp of the load that last sent its key."""
     columns = schema(schemas.SILVER_TRANSACTIONS, load_stamp=TEXT)
-    return warehouse.silver("merged_transactions", columns, schemas.LINE_KEY, by_quarter_of_day)
+    return warehouse.silver("merged_transactions", columns, schemas.LINE_KEY, day="day")
 
 
 def merged_products(warehouse: Warehouse) -> Table:
@@ -39,7 +39,7 @@ def merged_products(warehouse: Warehouse) -> Table:
 def merged_promotions(warehouse: Warehouse) -> Table:
     """Promotions, each with the stamps of the first and the last load that held it."""
     columns = schema(schemas.SILVER_PROMOTIONS, inserted_stamp=TEXT, updated_stamp=TEXT)
-    return warehouse.silver("merged_promotions", columns, schemas.PROMOTION_KEY, by_quarter_of_week)
+    return warehouse.silver("merged_promotions", columns, schemas.PROMOTION_KEY, day=WEEK_END)
 
 
 def pending_loads(raw: DataFrame, table: Table) -> list[tuple[DataFrame, str]]:
@@ -49,7 +49,7 @@ def pending_loads(raw: DataFrame, table: Table) -> list[tuple[DataFrame, str]]:
     return [(raw.where(F.col("load_stamp") == stamp), stamp) for stamp in stamps]
 
 
-def _prepare_transaction_load(table: Table, load: DataFrame, stamp: str) -> list[str]:
+def _prepare_transaction_load(table: Table, load: DataFrame, stamp: str) -> list[Folder]:
     return table.prepare(clean_transactions(load).withColumn("load_stamp", F.lit(stamp)))
 
 

@@ -7,7 +7,7 @@ in, saved in the same step as its rows.
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,21 +45,18 @@ class CleaningReport:
     odd_length_codes: int
 
 
-def _profiles(rows: DataFrame, position: Column) -> DataFrame:
-    """For each batch: its rows, its nulls per column, and its first and last position."""
+def _profiles(rows: DataFrame, position: Column, totals: Sequence[Column]) -> DataFrame:
+    """For each batch: its rows, its nulls per column, its first and last position, and `totals`."""
     nulls = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in rows.drop(BATCH, "load_stamp").columns)
     return rows.groupBy(BATCH).agg(
         F.count("*").alias("rows"),
         F.struct(*nulls).alias("nulls"),
         F.min(position).alias("first"),
         F.max(position).alias("last"),
+        *totals,
     )
 
 
-def _profiles_with_totals(rows: DataFrame, position: Column) -> DataFrame:
-    return _profiles(rows, position).join(Means.totals(rows, BATCH), BATCH)
-
-
 class _Backlog:
     """The bronze batches that a table has taken in (`seen`) and has not (`fresh`), with their profiles.
 
@@ -67,13 +64,13 @@ class _Backlog:
     Where bronze has no batch names, each load counts as a batch.
     """
 
-    def __init__(self, bronze: DataFrame, table: Table, position: Column, profile: Callable = _profiles):
+    def __init__(self, bronze: DataFrame, table: Table, position: Column, totals: Sequence[Column] = ()):
         self.bronze = bronze if BATCH in bronze.columns else bronze.withColumn(BATCH, F.col("load_stamp"))
         self.table = table
         self.position = position
         self.seen = table.snapshot().notes
         unseen = self.bronze.where(~F.col(BATCH).isin(list(self.seen)))
-        self.fresh = {row[BATCH]: row.asDict(recursive=True) for row in profile(unseen, position).collect()}
+        self.fresh = {row[BATCH]: row.asDict(recursive=True) for row in _profiles(unseen, position, totals).collect()}
         self.profiles = self.seen | self.fresh
 
     def affected_rows(self) -> DataFrame:
@@ -101,7 +98,7 @@ def refresh_transactions(bronze: DataFrame, table: Table) -> CleaningReport:
     If the new batches move the means, lines of any day that were filled with them change too, and
     all of bronze is cleaned.
     """
-    backlog = _Backlog(bronze, table, F.coalesce(read_day(), F.lit(_UNDATED)), _profiles_with_totals)
+    backlog = _Backlog(bronze, table, F.coalesce(read_day(), F.lit(_UNDATED)), Means.totals())
     if backlog.fresh:
         means = Means.from_totals(backlog.profiles.values())
         raw = backlog.affected_rows() if means == Means.from_totals(backlog.seen.values()) else bronze

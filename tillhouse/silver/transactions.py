@@ -25,18 +25,16 @@ class Means:
     units: int | None = None
 
     @staticmethod
-    def totals(raw: DataFrame, *groups: str) -> DataFrame:
-        """For each group of raw lines, the sums and counts from which the means follow.
+    def totals(copies: Column | int = 1) -> list[Column]:
+        """The sums and counts from which the means follow, over raw lines that each stand for `copies` lines.
 
         They add up across batches, and the sums are text so that they stay exact when saved as JSON.
         """
-        # Prices repeat, so counting the texts first leaves few of them to be read.
-        spellings = raw.groupBy(*groups, "dollar_sales", "units").count()
-        measures, copies = {"amount": _readers()["dollar_sales"], "units": F.col("units")}, F.col("count")
-        return spellings.groupBy(*groups).agg(
+        measures = {"amount": _readers()["dollar_sales"], "units": F.col("units")}
+        return [
             *(F.sum(value * copies).cast("string").alias(f"{name}_sum") for name, value in measures.items()),
             *(F.sum(F.when(value.isNotNull(), copies)).alias(f"{name}_count") for name, value in measures.items()),
-        )
+        ]
 
     @classmethod
     def from_totals(cls, parts: Iterable[Mapping]) -> Means:
@@ -56,7 +54,9 @@ class Means:
     @classmethod
     def of(cls, raw: DataFrame) -> Means:
         """The means over all readable values of `raw`, repeated and rejected lines included."""
-        return cls.from_totals(cls.totals(raw).collect())
+        # Prices repeat, so counting the texts first leaves few of them to be read.
+        spellings = raw.groupBy("dollar_sales", "units").count()
+        return cls.from_totals(spellings.agg(*cls.totals(F.col("count"))).collect())
 
 
 NO_MEANS = Means()

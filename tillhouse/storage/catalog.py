@@ -1,6 +1,9 @@
 """Making stored data reachable by name in the session's catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.storage.location import Location
 
@@ -16,10 +19,19 @@ def create_schema(name: str, location: Location) -> None:
     location.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{uri}'")
 
 
-def point_view(spark: SparkSession, name: str, query: str) -> None:
-    """Make `name` stand for `query`. An existing view is altered, so the name never vanishes."""
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS {query}")
+def register_folders(name: str, location: Location, folders: Sequence[str], shown: StructType) -> None:
+    """Make `name` stand for the `shown` columns of these Parquet folders under `location`.
+
+    The name is a view, because altering a view swaps all its folders in one step.
+    """
+    if folders:
+        files = quoted(location.uri + "/{" + ",".join(folders) + "}")
+        query = f"SELECT {', '.join(map(quoted, shown.names))} FROM parquet.{files}"
+    else:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in shown)
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+    verb = "ALTER" if location.spark.catalog.tableExists(name) else "CREATE"
+    location.spark.sql(f"{verb} VIEW {name} AS {query}")
 
 
 def save_as_table(rows: DataFrame, name: str, location: Location) -> DataFrame:

@@ -2,54 +2,75 @@
 
 Parquet has no MERGE, and overwriting a folder exposes readers to partial data. So an upsert is an
 anti-join and two writes into new folders, and takes effect by saving the list of folders that now
-make up the table. Rows are grouped into slices, such as quarters, and an upsert looks only at the
-slices that its rows fall into.
+make up the table. Each folder covers a span of days, the shorter the larger the table is, and an
+upsert looks only at the folders whose span its rows fall into.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.calendar import LAST_DAY
 from tillhouse.operators.keys import matching, not_matching, require_unique
-from tillhouse.operators.lookup import fits_broadcast
-from tillhouse.storage.catalog import point_view, quoted
+from tillhouse.operators.sizes import input_bytes
+from tillhouse.storage.catalog import register_folders
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 
-SMALL_FOLDER_BYTES = 128 * 2**20
+FOLDER_BYTES = 2**30
+SMALL_FOLDER_BYTES = 2**27
 
-_DELETED = "deleted"
+# Day numbers wrap around after eleven years, so absurd ones cannot create folders without end.
+DAY_CYCLE = 4096
 
+_DELETES = "deletes_"
 
-def _slice_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2].removeprefix(_DELETED))
 
+@dataclass(frozen=True)
+class Folder:
+    """Parquet files that were written together and never change.
+
+    Attributes:
+        version: the version of the table that brought the newest row in this folder.
+    """
+
+    path: str
+    first_day: int
+    last_day: int
+    size: int
+    version: int = 0
 
-def _within(folders: Iterable[str], slices: Collection[int]) -> list[str]:
-    return [folder for folder in folders if _slice_of(folder) in slices]
+    @property
+    def days(self) -> range:
+        """The days that its rows may have."""
+        return range(self.first_day, self.last_day + 1)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The table at one moment. Version 0 is the empty table.
-
-    Attributes:
-        folders: each folder of the table, with the version that brought its newest row.
-        notes: what the writer saved together with the rows.
-    """
+    """The table at one moment, with the `notes` that its writer saved. Version 0 is the empty table."""
 
     version: int
-    folders: dict[str, int]
+    folders: list[Folder]
     notes: dict
 
-    def folders_since(self, version: int) -> list[str]:
+    def folders_since(self, version: int) -> list[Folder]:
         """The folders that may hold rows inserted or updated after `version`."""
-        return [folder for folder, newest in self.folders.items() if newest > version]
+        return [folder for folder in self.folders if folder.version > version]
+
+    def folders_of(self, days: set[int]) -> list[Folder]:
+        """The folders that may hold rows of these days."""
+        return [folder for folder in self.folders if not days.isdisjoint(folder.days)]
+
+
+def days_of(folders: Iterable[Folder]) -> set[int]:
+    """All days that these folders cover."""
+    return {day for folder in folders for day in folder.days}
 
 
 @dataclass(frozen=True)
@@ -58,83 +79,88 @@ class Table:
 
     Attributes:
         key: the columns on which upserts match rows, nulls being equal.
-        slicing: gives a row's slice, a small non-null number that depends on the key alone.
+        day: a SQL expression for the day under which a row is filed. Rows of one key must agree in it.
         name: the catalog name under which the table is registered, if any.
         hidden: bookkeeping columns that the catalog name does not show.
-        small_folder_bytes: an upsert rewrites the smaller folders of its slices without first searching
+        folder_bytes: a write cuts its rows into spans of days that hold about this much of the table.
+        small_folder_bytes: an upsert rewrites the smaller folders of its days without first searching
             them for its keys. That saves a join and keeps small files from piling up.
     """
 
     location: Location
     schema: StructType
     key: Sequence[str]
-    slicing: Callable[[], Column] | None = None
+    day: str | None = None
     name: str | None = None
     hidden: Sequence[str] = ()
+    folder_bytes: int = FOLDER_BYTES
     small_folder_bytes: int = SMALL_FOLDER_BYTES
 
-    def slice(self) -> Column:
-        """The slice in which a row is stored."""
-        return self.slicing() if self.slicing else F.lit(0)
-
-    def group_by_slice(self, rows: DataFrame) -> DataFrame:
-        """Shuffle `rows` so that they make few files: a large slice is split over tasks, small ones share a task."""
-        return rows.withColumn("_slice", self.slice()).hint("rebalance", "_slice").drop("_slice")
+    def filing_day(self) -> Column:
+        """The day under which a row is filed: never null, and within the cycle."""
+        return F.expr(f"pmod(coalesce({self.day or 0}, 0), {DAY_CYCLE})")
 
     def snapshot(self) -> Snapshot:
         """The current state."""
         version = self._journal.version()
-        document = self._journal.load(version)
-        return Snapshot(version, document.get("folders", {}), document.get("notes", {}))
+        saved = self._journal.load(version)
+        return Snapshot(version, [Folder(**folder) for folder in saved.get("folders", [])], saved.get("notes", {}))
 
-    def read(self, slices: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all slices or the given ones. Later writes do not affect the result."""
-        folders = self.snapshot().folders
-        return self._read(folders if slices is None else _within(folders, slices))
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the result."""
+        return self._read(self.snapshot().folders)
+
+    def read_days(self, days: set[int]) -> DataFrame:
+        """The folders that cover these filing days, so at least the current rows of those days."""
+        return self._read(self.snapshot().folders_of(days))
 
     def written_since(self, version: int) -> DataFrame:
         """The rows inserted or updated after `version`, and any older ones that have come to share their folder."""
         return self._read(self.snapshot().folders_since(version))
 
-    def slices_written_since(self, version: int) -> set[int]:
-        """The slices that hold the rows of `written_since`."""
-        return set(map(_slice_of, self.snapshot().folders_since(version)))
-
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at the stored ones."""
         before = self.snapshot()
-        self._publish(before, before.folders, self.prepare(rows), None)
+        self._publish(before, before.folders, self.prepare(rows))
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all stored rows by `rows`, which may be computed from them."""
-        self._publish(self.snapshot(), {}, self.prepare(rows), notes)
+        self._publish(self.snapshot(), [], self.prepare(rows), notes)
 
-    def upsert(self, rows: DataFrame, *, delete_when: Column | None = None, grouped: bool = False, **options) -> None:
+    def upsert(self, rows: DataFrame, *, delete_when: Column | None = None, **options) -> None:
         """Replace all stored rows that share a key with one of `rows`, and insert the rest.
 
         This is `prepare` and `commit` in one step, and takes the options of both.
         """
-        self.commit(self.prepare(rows, delete_when=delete_when, grouped=grouped), **options)
+        self.commit(self.prepare(rows, delete_when=delete_when), **options)
 
-    def prepare(self, rows: DataFrame, *, delete_when: Column | None = None, grouped: bool = False) -> list[str]:
+    def prepare(self, rows: DataFrame, *, delete_when: Column | None = None) -> list[Folder]:
         """Write `rows`, computing them exactly once, into folders that no reader sees yet.
 
-        Args:
-            delete_when: rows that meet this will remove their key and not be inserted.
-            grouped: each task holds rows of few slices already, so `group_by_slice` is not needed.
+        Rows that meet `delete_when` will remove their key and not be inserted.
         """
-        part = self.slice()
-        if delete_when is not None:
-            part = F.concat(F.when(delete_when, _DELETED).otherwise(""), part.cast("string"))
-        if self.slicing and not grouped:
-            rows = self.group_by_slice(rows)
-        placed = rows.select(*self.schema.names, part.alias("slice"))
-        with self.location.working_folder("rows", keep_if_filled=True) as folder:
-            placed.write.parquet(folder.uri, mode="append", partitionBy="slice")
-            return [f"{folder.name}/{name}" for name in folder.names()]
+        span = self._days_per_folder(rows)
+        first_day = F.floor(self.filing_day() / span) * span if span < DAY_CYCLE else F.lit(0)
+        kind = F.lit("") if delete_when is None else F.when(delete_when, _DELETES).otherwise("")
+        filed = rows.select(*self.schema.names, F.concat(kind, first_day.cast("string")).alias("from_day"))
+        if span < DAY_CYCLE:
+            # Makes few files per folder, and splits a day with many rows over several tasks.
+            filed = filed.hint("rebalance", "from_day")
+        with self.location.working_folder("rows", keep_if_filled=True) as written:
+            filed.write.parquet(written.uri, mode="append", partitionBy="from_day")
+            starts = {name: int(name.removeprefix("from_day=").removeprefix(_DELETES)) for name in written.names()}
+        return [
+            Folder(f"{written.name}/{name}", start, start + span - 1, (written / name).size())
+            for name, start in starts.items()
+        ]
 
     def commit(
-        self, prepared: list[str], *, key: Sequence[str] | None = None, unique: bool = False, notes: dict | None = None
+        self,
+        prepared: list[Folder],
+        *,
+        key: Sequence[str] | None = None,
+        unique: bool = False,
+        notes: dict | None = None,
     ) -> None:
         """Let the prepared rows replace the stored rows with the same key.
 
@@ -146,57 +172,67 @@ class Table:
         key, before = list(key or self.key), self.snapshot()
         if unique:
             require_unique(self._read(prepared), key, f"the upsert into {self.name or self.location.uri}")
-        kept = dict(before.folders)
-        if nearby := _within(kept, set(map(_slice_of, prepared))):
+        kept = before.folders
+        if nearby := before.folders_of(days_of(prepared)):
             claims = self._read(prepared).select(key)
             if stale := self._folders_to_rewrite(nearby, claims):
-                newest = max([kept.pop(folder) for folder in stale])
-                survivors = not_matching(self._read(stale), claims, key)
-                kept |= dict.fromkeys(self.prepare(survivors, grouped=fits_broadcast(claims)), newest)
-        self._publish(before, kept, [folder for folder in prepared if _DELETED not in folder], notes)
+                kept = self._rewrite(before, stale, not_matching(self._read(stale), claims, key))
+        self._publish(before, kept, [folder for folder in prepared if _DELETES not in folder.path], notes)
+
+    def compact(self) -> None:
+        """Merge the small folders that many small writes leave behind. No row changes."""
+        before = self.snapshot()
+        small = [folder for folder in before.folders if folder.size < self.small_folder_bytes]
+        if len(small) > 1:
+            self._publish(before, self._rewrite(before, small, self._read(small).hint("rebalance")), [])
 
     def register(self) -> None:
         """Point the catalog name at the current rows."""
-        if self.name is None:
-            return
-        shown = [field for field in self.schema if field.name not in self.hidden]
-        if folders := self.snapshot().folders:
-            columns = ", ".join(quoted(field.name) for field in shown)
-            query = f"SELECT {columns} FROM parquet.{quoted(self.location.uri + '/{' + ','.join(folders) + '}')}"
-        else:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in shown)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        point_view(self.location.spark, self.name, query)
+        if self.name is not None:
+            shown = StructType([field for field in self.schema if field.name not in self.hidden])
+            register_folders(self.name, self.location, [folder.path for folder in self.snapshot().folders], shown)
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses; they can be cleared when no job is running."""
-        live = self.snapshot().folders
+        live = {folder.path for folder in self.snapshot().folders}
         stored = (f"{write}/{part}" for write in self.location.names() for part in (self.location / write).names())
-        return [(self.location / folder).uri for folder in stored if folder not in live]
+        return [(self.location / path).uri for path in stored if path not in live]
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.location / "_versions")
 
-    def _folders_to_rewrite(self, folders: list[str], claims: DataFrame) -> list[str]:
+    def _days_per_folder(self, rows: DataFrame) -> int:
+        if self.day is None:
+            return DAY_CYCLE
+        size = max(input_bytes(rows), sum(folder.size for folder in self.snapshot().folders))
+        return DAY_CYCLE if size <= self.folder_bytes else max(LAST_DAY * self.folder_bytes // size, 1)
+
+    def _folders_to_rewrite(self, folders: list[Folder], claims: DataFrame) -> list[Folder]:
         """The small ones among `folders`, and the large ones that hold a claimed key."""
-        small = [folder for folder in folders if (self.location / folder).size() < self.small_folder_bytes]
-        if len(small) == len(folders):
+        large = {folder.path: folder for folder in folders if folder.size >= self.small_folder_bytes}
+        small = [folder for folder in folders if folder.path not in large]
+        if not large:
             return small
-        folder_of_row = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
-        large = self._read(set(folders).difference(small)).select(*claims.columns, folder_of_row.alias("_folder"))
-        holding = matching(large, claims, claims.columns).select("_folder").distinct()
-        return small + [folder for (folder,) in holding.collect()]
+        path = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("_path")
+        holding = matching(self._read(large.values()).select(*claims.columns, path), claims, claims.columns)
+        return small + [large[row["_path"]] for row in holding.select("_path").distinct().collect()]
+
+    def _rewrite(self, before: Snapshot, stale: Collection[Folder], rows: DataFrame) -> list[Folder]:
+        """The folders of `before`, with `rows` in place of the stale ones. They do not count as newly written."""
+        stale, version = set(stale), max(folder.version for folder in stale)
+        untouched = [folder for folder in before.folders if folder not in stale]
+        return untouched + [replace(folder, version=version) for folder in self.prepare(rows)]
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
+    def _read(self, folders: Iterable[Folder]) -> DataFrame:
         spark = self.location.spark
-        if paths := sorted((self.location / folder).uri for folder in folders):
+        if paths := [(self.location / folder.path).uri for folder in folders]:
             return spark.read.schema(self.schema).parquet(*paths)
         return spark.sql("SELECT 1 WHERE false").to(self.schema)
 
-    def _publish(self, before: Snapshot, kept: dict[str, int], added: list[str], notes: dict | None) -> None:
-        folders = kept | dict.fromkeys(added, before.version + 1)
+    def _publish(self, before: Snapshot, kept: list[Folder], added: list[Folder], notes: dict | None = None) -> None:
+        folders = kept + [replace(folder, version=before.version + 1) for folder in added]
         notes = before.notes if notes is None else notes
         if (folders, notes) != (before.folders, before.notes):
-            self._journal.save({"folders": folders, "notes": notes}, after=before.version)
+            self._journal.save({"folders": list(map(asdict, folders)), "notes": notes}, after=before.version)
         self.register()

@@ -1,39 +1,23 @@
-"""The layout of a warehouse: which tables it has, where they lie and how they are sliced."""
+"""The layout of a warehouse: which tables it has, where they lie and by which day they are filed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.calendar import quarter_of_day, quarter_of_week
+from tillhouse.functions.calendar import DAYS_PER_WEEK
 from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.catalog import create_schema, save_as_table
 from tillhouse.storage.location import Location, unique_name
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import Table
 
-# Slice numbers wrap around, so absurd days or weeks cannot create folders without end.
-MAX_SLICES = 128
-
-
-def as_slice(number: Column) -> Column:
-    """Any whole number, or null, as a slice number."""
-    return F.pmod(F.coalesce(number, F.lit(0)), F.lit(MAX_SLICES))
-
-
-def by_quarter_of_day() -> Column:
-    """Slices of 13 weeks, by the column `day`."""
-    return as_slice(quarter_of_day())
-
-
-def by_quarter_of_week() -> Column:
-    """Slices of 13 weeks, by the column `week`."""
-    return as_slice(quarter_of_week())
+# The day under which the rows of a weekly table are filed.
+WEEK_END = f"CAST(week AS BIGINT) * {DAYS_PER_WEEK}"
 
 
 @dataclass(frozen=True)
@@ -68,22 +52,15 @@ class Warehouse:
         """An append-only table in the bronze layer."""
         return BatchFolder(self.root / "bronze" / name, schema)
 
-    def silver(
-        self, name: str, schema: StructType, key: Sequence[str], slicing: Callable[[], Column] | None = None
-    ) -> Table:
+    def silver(self, name: str, schema: StructType, key: Sequence[str], day: str | None = None) -> Table:
         """An upsertable table, registered in the silver schema."""
-        return Table(self.root / "silver" / name, schema, key, slicing, f"{self.silver_schema}.{name}")
+        return Table(self.root / "silver" / name, schema, key, day, f"{self.silver_schema}.{name}")
 
     def gold(
-        self,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        slicing: Callable[[], Column] | None = None,
-        hidden: Sequence[str] = (),
+        self, name: str, schema: StructType, key: Sequence[str], day: str | None = None, hidden: Sequence[str] = ()
     ) -> Table:
         """An upsertable table, registered in the gold schema."""
-        return Table(self.root / "gold" / name, schema, key, slicing, f"{self.gold_schema}.{name}", hidden)
+        return Table(self.root / "gold" / name, schema, key, day, f"{self.gold_schema}.{name}", hidden)
 
     def read_gold(self, name: str) -> DataFrame:
         """A gold table by its registered name, as a reporting tool sees it."""
@@ -116,14 +93,14 @@ class Warehouse:
     @property
     def silver_transactions(self) -> Table:
         """Cleaned till lines."""
-        return self.silver("transactions", schemas.SILVER_TRANSACTIONS, schemas.LINE_KEY, by_quarter_of_day)
+        return self.silver("transactions", schemas.SILVER_TRANSACTIONS, schemas.LINE_KEY, day="day")
 
     @property
     def silver_products(self) -> Table:
-        """Cleaned products. Every load restates nearly all of them, so slices would save nothing."""
+        """Cleaned products. Every load restates nearly all of them, so they are not filed by day."""
         return self.silver("products", schemas.SILVER_PRODUCTS, ["upc"])
 
     @property
     def silver_promotions(self) -> Table:
         """Cleaned promotions."""
-        return self.silver("promotions", schemas.SILVER_PROMOTIONS, schemas.PROMOTION_KEY, by_quarter_of_week)
+        return self.silver("promotions", schemas.SILVER_PROMOTIONS, schemas.PROMOTION_KEY, day=WEEK_END)

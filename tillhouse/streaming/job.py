@@ -112,9 +112,9 @@ def upserting(
     totals: DataFrame,
     home: Location,
     key: Sequence[str],
-    slicing: Callable[[], Column] | None = None,
+    day: str | None = None,
     delete_when: Column | None = None,
 ) -> StreamJob:
     """Keep a table equal to a streaming aggregate, by upserting the groups that each batch changes."""
-    table = Table(home / "table", totals.schema.toNullable(), key, slicing)
+    table = Table(home / "table", totals.schema.toNullable(), key, day)
     return per_batch(totals, home, "update", lambda batch, _: table.upsert(batch, delete_when=delete_when), table.read)

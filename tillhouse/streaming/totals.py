@@ -20,7 +20,7 @@ from tillhouse.schemas import PROMOTION_KEY, UNKNOWN_ID
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values
 from tillhouse.silver.transactions import is_accepted, read_values
 from tillhouse.storage.location import Location
-from tillhouse.storage.warehouse import as_slice, by_quarter_of_day, by_quarter_of_week
+from tillhouse.storage.warehouse import WEEK_END
 from tillhouse.streaming.job import StreamJob, upserting
 from tillhouse.streaming.layers import stream_lines
 
@@ -33,7 +33,7 @@ def daily_store_sales(raw: DataFrame, home: Location) -> StreamJob:
         .groupBy("day", "store")
         .agg(line_count(), coupon_lines(), units_or_zero(), sales_or_zero())
     )
-    return upserting(totals, home, ["day", "store"], by_quarter_of_day)
+    return upserting(totals, home, ["day", "store"], day="day")
 
 
 def household_profiles(raw: DataFrame, home: Location) -> StreamJob:
@@ -70,7 +70,7 @@ def promoted_sales(raw_lines: DataFrame, raw_promotions: DataFrame, home: Locati
         .where(F.col("promoted") & (F.col("line_count") > 0))
         .drop("promoted")
     )
-    return upserting(totals, home, PROMOTION_KEY, by_quarter_of_week)
+    return upserting(totals, home, PROMOTION_KEY, day=WEEK_END)
 
 
 def quality_counts(raw: DataFrame, home: Location) -> StreamJob:
@@ -91,4 +91,5 @@ def quality_counts(raw: DataFrame, home: Location) -> StreamJob:
         )
         .withColumn("rejected_share", ratio("rejected_rows", "row_count"))
     )
-    return upserting(counts, home, ["load_stamp", "store"], lambda: as_slice(F.hash("load_stamp")))
+    # A load has no trading day, so each is filed under one that its stamp picks.
+    return upserting(counts, home, ["load_stamp", "store"], day="hash(load_stamp)")

@@ -5,10 +5,10 @@ extend a stored trip or join two of them, so the checkouts are kept in a table a
 each batch's lines are worked out again from those.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import DAYS_PER_QUARTER, MINUTES_PER_DAY, block_of, calendar_minute
+from tillhouse.functions.calendar import MINUTES_PER_DAY, calendar_minute
 from tillhouse.functions.measures import known, line_count, sales_or_zero, sums
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sessions import with_session_start
@@ -16,7 +16,6 @@ from tillhouse.schemas import LONG, TOTAL, schema
 from tillhouse.storage.batches import BATCH, BatchFolder
 from tillhouse.storage.location import Location
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import as_slice
 from tillhouse.streaming.job import StreamJob, per_batch
 from tillhouse.streaming.layers import stream_lines
 
@@ -33,7 +32,7 @@ _TRIP_KEY = [*_VISITOR.names, "start_minute"]
 def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
     """Keep every trip of a known household to a known store, including those still going on."""
     checkouts = BatchFolder(home / "checkouts", _CHECKOUT)
-    trips = Table(home / "table", _TRIP, _TRIP_KEY, _by_start_quarter)
+    trips = Table(home / "table", _TRIP, _TRIP_KEY, day=f"start_minute div {MINUTES_PER_DAY}")
 
     def add(lines: DataFrame, number: int) -> None:
         checkouts.land(lines.groupBy(_CHECKOUT_KEY).agg(line_count(), sales_or_zero()), str(number))
@@ -46,10 +45,6 @@ def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
     return per_batch(timed.select(*_CHECKOUT_KEY, "dollar_sales"), home, "append", add, trips.read)
 
 
-def _by_start_quarter() -> Column:
-    return as_slice(block_of("start_minute", DAYS_PER_QUARTER * MINUTES_PER_DAY))
-
-
 def _around_new(checkouts: DataFrame, stored_trips: DataFrame) -> DataFrame:
     """The new checkouts, and all older ones that can share a trip with them."""
     new = checkouts.where("is_new")
