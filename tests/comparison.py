@@ -45,3 +45,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """`result` equals what `statement` gives on the tables of `data_dir`."""
     assert_same_table(result.toArrow(), connect(data_dir).sql(statement).to_arrow_table())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """What `rows.explain("formatted")` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -111,7 +111,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
 
     till_lines = [till_line(rng.randint(1, 150)) for _ in range(1500)]
     resent = [line | {"load_stamp": LOAD_3} for line in rng.sample(till_lines, 100)]
-    corrected = [line | {"dollar_sales": "9.99", "week": 7, "load_stamp": LOAD_3} for line in rng.sample(till_lines, 50)]
+    correction = {"dollar_sales": "9.99", "week": 7, "load_stamp": LOAD_3}
+    corrected = [line | correction for line in rng.sample(till_lines, 50)]
     listed = [product() for _ in range(200)]
     relisted = [row | {"load_stamp": load} for row in listed[:40] for load in LOADS]
     documents = {"20220101000000": "{broken", LOAD_1: _document(" 92", "14"), LOAD_2: _document("0499", "53")}
@@ -119,7 +120,9 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "raw_transactions": till_lines + till_lines[:100] + resent + corrected,
         "raw_products": listed + relisted,
         "raw_promotions": [promotion() for _ in range(400)],
-        "raw_csv_lines": [{"line_id": i, "file_name": "till.csv", "line_text": text} for i, text in enumerate(CSV_LINES)],
+        "raw_csv_lines": [
+            {"line_id": i, "file_name": "till.csv", "line_text": text} for i, text in enumerate(CSV_LINES)
+        ],
         "watermark_docs": [{"saved_stamp": stamp, "doc_json": text} for stamp, text in documents.items()],
     }
 

@@ -1,10 +1,12 @@
-"""Every query with an exact result is compared with its DuckDB statement."""
+"""Every query with an exact result is compared with its DuckDB statement, and every plan is inspected."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
-from tests.comparison import assert_same_table, connect
+from tests.comparison import assert_same_table, connect, plan_of
 from tests.odd_tables import odd_rows, write_tables
 from tillhouse.check_sql import check_sql, has_check_sql
 from tillhouse.queries import all_queries
@@ -12,39 +14,67 @@ from tillhouse.queries import all_queries
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_check_sql(name)]
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-def run_all(spark, names, data_dir: str) -> dict[str, Future]:
-    """On tables this small a query mostly waits, so several run at once."""
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda name: QUERIES[name](spark, data_dir).toArrow(), name) for name in names}
+
+class Runs:
+    """The queries run on one data folder. On tables this small a query mostly waits, so several run at once."""
+
+    def __init__(self, spark, data_dir: str, names: Iterable[str] = QUERIES):
+        def run(name: str) -> tuple[str, pa.Table]:
+            result = QUERIES[name](spark, data_dir)
+            return plan_of(result), result.toArrow()
+
+        self.data_dir = data_dir
+        with ThreadPoolExecutor(6) as pool:
+            self._outcomes = {name: pool.submit(run, name) for name in names}
+
+    def plan(self, name: str) -> str:
+        return self._outcomes[name].result()[0]
+
+    def rows(self, name: str) -> pa.Table:
+        return self._outcomes[name].result()[1]
 
 
 @pytest.fixture(scope="module")
-def sample(spark, small_data):
-    return small_data, run_all(spark, EXACT, small_data)
+def sample(spark, small_data) -> Runs:
+    return Runs(spark, small_data, EXACT)
 
 
 @pytest.fixture(scope="module")
-def odd(spark, tmp_path_factory):
-    data_dir = write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
-    return data_dir, run_all(spark, QUERIES, data_dir)
+def odd(spark, tmp_path_factory) -> Runs:
+    """Nothing counts as small enough to broadcast here, so the joins take the way they take on a large cluster."""
+    spark.conf.set(BROADCAST_LIMIT, "-1")
+    try:
+        return Runs(spark, write_tables(tmp_path_factory.mktemp("odd"), odd_rows()))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT)
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    data_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
-    return data_dir, run_all(spark, QUERIES, data_dir)
+def empty(spark, tmp_path_factory) -> Runs:
+    return Runs(spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_query_equals_its_sql(request, tables, name):
-    data_dir, results = request.getfixturevalue(tables)
-    assert_same_table(results[name].result(), connect(data_dir).sql(check_sql(name)).to_arrow_table())
+    runs = request.getfixturevalue(tables)
+    assert_same_table(runs.rows(name), connect(runs.data_dir).sql(check_sql(name)).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT))
 def test_estimates_and_models_cope_with_odd_and_empty_tables(odd, empty, name):
-    on_odd, on_empty = odd[1][name].result(), empty[1][name].result()
+    on_odd, on_empty = odd.rows(name), empty.rows(name)
     assert on_empty.num_rows == 0
     assert (on_empty.schema.names, on_empty.schema.types) == (on_odd.schema.names, on_odd.schema.types)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_has_a_cross_join_a_row_udf_or_a_window_over_everything(odd, name):
+    plan = odd.plan(name)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    # A window lists its partition columns first, then its order, then its frame.
+    firsts = [window.split(", ")[0] for window in plan.split("windowspecdefinition(")[1:]]
+    assert not [first for first in firsts if " NULLS " in first or first.startswith("specifiedwindowframe")]

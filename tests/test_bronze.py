@@ -8,8 +8,10 @@ import pytest
 from tests.rows import LOAD_1, LOAD_2, frame, raw_lines, raw_promotions, source, values
 from tillhouse.bronze import extract
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
+from tillhouse.bronze.landed import landed_loads
 from tillhouse.bronze.watermarks import Marks, WatermarkStore, advance, marks_in_force
 from tillhouse.schemas import RAW_CSV_LINES
+from tillhouse.stamps import run_stamp
 
 
 def documents(spark, *rows):
@@ -17,10 +19,10 @@ def documents(spark, *rows):
 
 
 def test_run_stamps_always_rise():
-    stamp = extract.run_stamp()
+    stamp = run_stamp()
     assert re.fullmatch(r"\d{14}", stamp)
-    assert extract.run_stamp(after=stamp) > stamp
-    assert extract.run_stamp(after="29991231235959") == "30000101000000"
+    assert run_stamp(after=stamp) > stamp
+    assert run_stamp(after="29991231235959") == "30000101000000"
 
 
 def test_the_last_saved_document_is_in_force(spark):
@@ -57,11 +59,12 @@ def test_marks_are_saved_as_one_document_of_strings(home):
 
 
 def test_extracting_again_under_the_same_stamp_adds_nothing(spark, warehouse):
-    tables = source(spark, [{"day": "99"}, {"day": "100"}, {"day": "100"}], [{}, {"load_stamp": LOAD_2}], [{}, {"week": 105}])
+    days = [{"day": "99"}, {"day": "100"}, {"day": "100"}]
+    tables = source(spark, days, [{}, {"load_stamp": LOAD_2}], [{}, {"week": 105}])
     for _ in range(2):
         extract.extract_all(tables, warehouse, LOAD_2, Marks(last_day=99, last_week=1))
     assert warehouse.bronze_products.batches() == [f"full_load_{LOAD_1}", f"full_load_{LOAD_2}"]
-    assert values(extract.landed_loads(warehouse)) == [
+    assert values(landed_loads(warehouse)) == [
         ("products", LOAD_1, 1, None, None),
         ("products", LOAD_2, 1, None, None),
         ("promotions", LOAD_1, 1, 105, 105),

@@ -1,6 +1,7 @@
 """The command line, and the reports on a loaded warehouse."""
 
 import inspect
+from urllib.parse import urlparse
 
 import pytest
 
@@ -35,7 +36,18 @@ def test_load_registers_the_star(spark, storage, small_data):
     assert_matches_sql(spark.table("cli_gold.sales_fact"), check_sql("sales_fact"), small_data)
 
 
-@pytest.mark.parametrize("name", ["layer_reconciliation", "fact_unmatched_keys", "promo_before_after"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "layer_reconciliation",
+        "fact_unmatched_keys",
+        "promo_before_after",
+        "null_counts",
+        "transactions_quarantine",
+        "product_history",
+        "star_flat_export",
+    ],
+)
 def test_a_report_on_the_warehouse_equals_the_query_on_the_source(spark, storage, small_data, tmp_path, name):
     main(["report", name, *storage, "--output", str(tmp_path / "result")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), check_sql(name), small_data)
@@ -48,6 +60,20 @@ def test_every_report_needs_only_stored_tables():
         assert {p.name for p in parameters if p.default is p.empty} <= INPUTS.keys(), name
 
 
+def test_merge_keeps_the_merged_tables_and_the_weekly_totals(spark, storage, small_data):
+    main(["merge", "--data", small_data, *storage])
+    for table in ("transactions", "products", "promotions"):
+        assert_matches_sql(spark.table(f"cli_silver.merged_{table}"), check_sql(f"silver_{table}_merge"), small_data)
+    assert_matches_sql(spark.table("cli_gold.weekly_store_sales"), check_sql("weekly_mart_refresh"), small_data)
+
+
+def test_compact_lists_only_folders_that_no_table_reads(spark, storage, capsys):
+    main(["compact", *storage])
+    unused = capsys.readouterr().out.split()
+    read = [urlparse(file).path for file in spark.table("cli_silver.promotions").inputFiles()]
+    assert unused and not [file for file in read for folder in unused if file.startswith(urlparse(folder).path + "/")]
+
+
 def test_query_shows_a_preview(spark, small_data, capsys):
     main(["query", "watermark_advance", "--data", small_data])
     assert "last_full_load" in capsys.readouterr().out

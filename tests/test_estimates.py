@@ -17,7 +17,8 @@ def many_lines(spark, count, **columns):
     """Usual lines, except for the given SQL expressions over their `id`."""
     usual = {name: F.lit(str(value)) for name, value in LINE.items()}
     chosen = usual | {name: F.expr(expression) for name, expression in columns.items()}
-    rows = spark.range(count).select([chosen[field.name].cast(field.dataType).alias(field.name) for field in SILVER_TRANSACTIONS])
+    columns = [chosen[field.name].cast(field.dataType).alias(field.name) for field in SILVER_TRANSACTIONS]
+    rows = spark.range(count).select(columns)
     return rows.withColumn("upc", upc_text(F.col("upc").cast("bigint")))
 
 
@@ -53,7 +54,8 @@ def test_basket_percentiles_are_within_half_a_point_of_their_rank(silver, sample
 
 def test_percentiles_of_a_few_baskets_are_exact(spark):
     bought = many_lines(spark, 4, basket="id - 1", dollar_sales="id * 1.01 - 2")
-    assert [float(row[-1]) for row in values(sketches.basket_quantiles(bought))] == [-0.99, -0.99, 0.02, 1.03, 1.03, 1.03]
+    quantiles = values(sketches.basket_quantiles(bought))
+    assert [float(row[-1]) for row in quantiles] == [-0.99, -0.99, 0.02, 1.03, 1.03, 1.03]
 
 
 def test_heavy_hitters_include_a_value_with_exactly_one_percent(spark):
@@ -68,7 +70,8 @@ def test_heavy_hitters_include_a_value_with_exactly_one_percent(spark):
 def test_brand_overlap_is_within_five_percent_for_the_leading_brands(spark):
     # Alba sells to households 0 to 59,999, Brio to 40,000 to 99,999, and the other two to a few of their own.
     bought = many_lines(spark, 120_000, upc="1 + id div 60000", household="id - 20000 * (id div 60000)")
-    others = [{"upc": code(upc), "household": household} for upc, household in ((3, 10**6), (4, 10**7), (4, -1), (5, 1))]
+    purchases = (3, 10**6), (4, 10**7), (4, -1), (5, 1)
+    others = [{"upc": code(upc), "household": household} for upc, household in purchases]
     listed = products(spark, *({"upc": code(n), "brand": b} for n, b in enumerate(["Alba", "Brio", "Cora", "Dune"], 1)))
 
     found = values(sketches.brand_overlap(bought.union(lines(spark, *others)), listed, brands=3))
@@ -98,7 +101,8 @@ def test_long_run_shares_are_the_steady_state_of_switching(silver, sample_sql):
     expected = {}
     for commodity, moves in sample_sql.sql(check_sql("brand_switching")).df().groupby("commodity"):
         names = sorted({*moves.from_brand, *moves.to_brand})
-        step = moves.pivot(index="from_brand", columns="to_brand", values="probability").reindex(columns=names).fillna(0)
+        step = moves.pivot(index="from_brand", columns="to_brand", values="probability")
+        step = step.reindex(columns=names).fillna(0)
         step = 0.85 * step.reindex(names).fillna(1 / len(names)).to_numpy() + 0.15 / len(names)
         expected |= {(commodity, name): share for name, share in zip(names, np.linalg.matrix_power(step, 512)[0])}
     assert found == pytest.approx(expected, abs=1e-11)

@@ -66,7 +66,8 @@ def test_calendar_blocks_start_at_one(spark):
 
 
 def test_unit_price_takes_half_cents_up_and_division_by_zero_is_null(spark, either_mode):
-    rows = frame(spark, "dollar_sales decimal(12,2), units int", [(Decimal("0.05"), 2), (Decimal(1), 3), (Decimal(1), 0)])
+    sold = [(Decimal("0.05"), 2), (Decimal(1), 3), (Decimal(1), 0)]
+    rows = frame(spark, "dollar_sales decimal(12,2), units int", sold)
     found = rows.select(unit_price(), ratio("dollar_sales", "units")).collect()
     assert [tuple(row) for row in found] == [(Decimal("0.03"), 0.025), (Decimal("0.33"), 1 / 3), (None, None)]
 

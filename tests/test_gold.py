@@ -22,7 +22,8 @@ def load_star(spark, warehouse, *line_rows, run=1):
 def test_new_members_are_numbered_on_and_stored_ones_never_change(spark, warehouse):
     dimension = dimensions.HOUSEHOLD_DIMENSION
     dimension.extend(warehouse, lines(spark, {"household": 20}, {"household": 5}))
-    added = dimension.extend(warehouse, lines(spark, {"household": 5, "geography": 2}, {"household": 9}, {"household": -1}))
+    later = lines(spark, {"household": 5, "geography": 2}, {"household": 9}, {"household": -1})
+    added = dimension.extend(warehouse, later)
     assert values(added, "household") == [-1, 9]
     assert values(warehouse.read_gold("dim_household")) == [(1, 5, 1), (2, 20, 1), (3, -1, 1), (4, 9, 1)]
 
@@ -45,7 +46,8 @@ def test_a_store_gets_the_region_of_its_latest_lines(spark):
 def test_the_transaction_key_hashes_the_line_key_and_skips_nulls(spark):
     rows = lines(spark, {}, {"day": None, "time_of_transaction": None, "household": -1})
     texts = ["1-1970-01-01 09:30:00-3-7-100-0000000001", "3--1-100-0000000001"]
-    assert [row[0] for row in rows.select(fact.transaction_key()).collect()] == [sha256(t.encode()).hexdigest() for t in texts]
+    keys = [key for (key,) in rows.select(fact.transaction_key()).collect()]
+    assert keys == [sha256(text.encode()).hexdigest() for text in texts]
 
 
 @pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
@@ -74,7 +76,8 @@ def test_a_merge_replaces_by_transaction_key_and_can_be_repeated(spark, warehous
     load_star(spark, warehouse, {}, {"units": 2}, {"basket": 101})
     for _ in range(2):
         fact.merge_fact(warehouse, lines(spark, corrected), run=2)
-        assert values(table.read(), "basket", "dollar_sales", "written_in_run") == [(100, 9, 2), (101, Decimal("2.5"), 1)]
+        stored = values(table.read(), "basket", "dollar_sales", "written_in_run")
+        assert stored == [(100, 9, 2), (101, Decimal("2.5"), 1)]
 
     before = table.snapshot()
     fact.merge_fact(warehouse, lines(spark), run=3)
@@ -89,7 +92,8 @@ def test_repair_fills_late_keys_and_touches_nothing_else(spark, warehouse):
     late_trades = dimensions.TRADE_DIMENSION.extend(warehouse, promotions(spark, {"week": 2}))
 
     repaired = fact.repair_late_keys(warehouse, late_products, late_trades)
-    assert values(repaired, "upc", "product_repaired", "trade_repaired") == [(code(1), False, True), (code(2), True, False)]
+    gains = values(repaired, "upc", "product_repaired", "trade_repaired")
+    assert gains == [(code(1), False, True), (code(2), True, False)]
     assert values(table.read(), "transaction_key", "dollar_sales", "time_key") == measures
     assert values(table.read(), "upc", "week", "product_key", "trade_key") == [
         (code(1), 1, 1, 1),

@@ -50,10 +50,11 @@ def test_the_classifier_ignores_case_and_the_labels_of_held_out_products(spark):
         5: ("THIN NOODLES", "pancake mixes"),
         10: ("THIN NOODLES", "pancake mixes"),
     }
-    listed = products(spark, *({"upc": code(n), "product_description": t, "commodity": c} for n, (t, c) in listings.items()))
+    rows = ({"upc": code(n), "product_description": text, "commodity": c} for n, (text, c) in listings.items())
+    listed = products(spark, *rows)
     found = [row[1:] for row in values(classify_products(listed), "upc", "split_name", "predicted_commodity")]
     assert found.pop(3) in {("unlabelled", "pasta"), ("unlabelled", "syrups")}
-    assert found == [("train", "pasta"), ("train", "syrups"), ("unlabelled", "syrups"), ("test", "pasta"), ("test", "pasta")]
+    assert found == [("train", "pasta"), ("train", "syrups"), ("unlabelled", "syrups"), *[("test", "pasta")] * 2]
     assert values(classify_products(listed.where("commodity = 'Unknown'")), "predicted_commodity") == [None, None]
 
 
@@ -64,7 +65,8 @@ def test_coupon_propensity_beats_the_overall_share(silver, sample_sql):
     ).fetchall()[0]
 
     def log_loss(chance):
-        return -(found.coupon_lines * np.log(chance) + (found.line_count - found.coupon_lines) * np.log(1 - chance)).sum()
+        plain_lines = found.line_count - found.coupon_lines
+        return -(found.coupon_lines * np.log(chance) + plain_lines * np.log(1 - chance)).sum()
 
     assert found.line_count.sum() == later_lines
     assert log_loss(found.probability) <= 0.95 * log_loss(overall)
@@ -115,10 +117,12 @@ def test_the_forecast_beats_repeating_the_last_week_and_does_not_peek(silver, sa
 
 def test_forecasts_of_steady_negative_and_unstarted_series(spark):
     steady = [{"week": week, "units": 4} for week in range(1, 97)]
-    odd = [{"store": 4, "upc": code(9), "week": 96, "units": -5}, {"store": 5, "week": 97}, {"store": -1}, {"week": None}]
+    refund = {"store": 4, "upc": code(9), "week": 96, "units": -5}
+    odd = [refund, {"store": 5, "week": 97}, {"store": -1}, {"week": None}]
     found = values(forecast_demand(lines(spark, *steady, *odd), products(spark, {})))
     series = [(3, "pasta", pytest.approx(4)), (4, "Unknown", 0)]
-    assert found == [(store, commodity, week, 0, level) for store, commodity, level in series for week in range(97, 105)]
+    weeks = range(97, 105)
+    assert found == [(store, commodity, week, 0, level) for store, commodity, level in series for week in weeks]
 
 
 def test_the_season_repeats_yearly_and_is_flat_without_data():
@@ -138,7 +142,8 @@ def test_recommendations_hit_more_often_than_best_sellers(silver, sample_sql):
         SELECT (SELECT count(*) FROM recommended SEMI JOIN later USING (household, upc)),
                (SELECT count(*) FROM popular SEMI JOIN later USING (household, upc)),
                (SELECT count(*) FROM recommended JOIN own USING (household, upc)),
-               (SELECT count(*) FROM popular) - (SELECT count(DISTINCT (household, upc)) FROM recommended)""").fetchall()[0]
+               (SELECT count(*) FROM popular)
+                   - (SELECT count(DISTINCT (household, upc)) FROM recommended)""").fetchall()[0]
     assert hits > popular_hits
     assert owned == incomplete == 0
 
@@ -159,8 +164,13 @@ def test_recommendations_equal_scoring_every_product(spark):
         return sorted(everything - bought[household], key=order)[:5]
 
     history = [{"household": h, "store": homes[h], "upc": upc} for h in bought for upc in bought[h]]
-    ignored = [{"household": 1, "upc": code(70), "day": 638}, {"household": -1, "upc": code(71)}, {"household": 50, "day": None}]
-    found = values(recommend_products(lines(spark, *history, *ignored), count=5), "household", "recommendation_rank", "upc")
+    ignored = [
+        {"household": 1, "upc": code(70), "day": 638},
+        {"household": -1, "upc": code(71)},
+        {"household": 50, "day": None},
+    ]
+    recommended = recommend_products(lines(spark, *history, *ignored), count=5)
+    found = values(recommended, "household", "recommendation_rank", "upc")
     assert found == [(h, rank, upc) for h in sorted(bought) for rank, upc in enumerate(best(h), 1)]
 
 

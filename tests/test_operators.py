@@ -55,7 +55,8 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
-    rows, members = skewed_rows(spark), spark.range(0, 9000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("v"))
+    rows = skewed_rows(spark)
+    members = spark.range(0, 9000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("v"))
     assert values(lookup(rows, members, ["key"], how)) == values(rows.join(members, "key", how))
 
 
@@ -97,9 +98,12 @@ def test_rows_are_numbered_densely_across_ranges(spark, many_partitions, rng):
 def test_running_totals_carry_across_ranges(spark, many_partitions, rng):
     groups = {"hot": [rng.randint(-5, 9) for _ in range(600)], "single": [4], "small": [1, 2, 3]}
     rows = [(name, place, amount) for name, amounts in groups.items() for place, amount in enumerate(amounts)]
-    totals = running_total(frame(spark, "g string, place int, amount int", rng.sample(rows, len(rows))), "g", ["place"], "amount")
+    shuffled = frame(spark, "g string, place int, amount int", rng.sample(rows, len(rows)))
+    totals = running_total(shuffled, "g", ["place"], "amount")
     assert values(totals, "g", "place", "running_total", "group_total") == [
-        (name, place, total, sum(amounts)) for name, amounts in groups.items() for place, total in enumerate(accumulate(amounts))
+        (name, place, total, sum(amounts))
+        for name, amounts in groups.items()
+        for place, total in enumerate(accumulate(amounts))
     ]
 
 
@@ -120,6 +124,11 @@ def test_sessions_end_only_at_gaps_beyond_the_limit(spark, rng):
     assert values(with_session_start(rows, ["key"], "at", 30, "start")) == expected
 
 
+def test_a_long_stretch_bridges_the_gaps_between_the_rows_inside_it(spark):
+    rows = frame(spark, "key int, at int, until int", [(1, 0, 100), (1, 5, 6), (1, 110, 111), (1, 122, 122)])
+    assert values(with_session_start(rows, ["key"], "at", 10, "start", "until"), "start") == [0, 0, 0, 122]
+
+
 def itemsets_of(spark, baskets, *arguments, **options) -> dict:
     contents = frame(spark, "basket int, item int", [(n, item) for n, items in enumerate(baskets) for item in items])
     return {tuple(items): count for items, count in frequent_itemsets(contents, *arguments, **options).collect()}
@@ -160,7 +169,8 @@ def test_steady_state_solves_the_balance_equations(spark, follow, block_moves):
     shares = np.linalg.solve(np.eye(5) - follow * step.T, np.full(5, (1 - follow) / 5))
 
     rows = [("big", str(source), str(target), chance) for source, target, chance in moves] + [("lone", "0", "0", 1.0)]
-    found = steady_state(frame(spark, "chain string, source string, target string, probability double", rows), follow, block_moves)
+    chains = frame(spark, "chain string, source string, target string, probability double", rows)
+    found = steady_state(chains, follow, block_moves)
     assert values(found, "chain", "state") == [*(("big", str(state)) for state in range(5)), ("lone", "0")]
     assert [row[2] for row in values(found)] == pytest.approx([*shares, 1.0], abs=1e-12)
 

@@ -124,7 +124,8 @@ def test_a_corrected_line_replaces_the_stored_ones_but_a_rejected_one_does_not(s
 def test_product_merges_stamp_only_real_changes(spark, warehouse):
     later = [{"upc": 1}, {"upc": 2, "brand": "Brio"}, {"upc": 4}]
     raw = raw_products(spark, {}, {"upc": 2}, {"upc": 3}, *(row | {"load_stamp": LOAD_2} for row in later))
-    assert merged(raw, loads.merged_products(warehouse), loads.merge_product_load, "upc", "inserted_stamp", "changed_stamp") == [
+    table = loads.merged_products(warehouse)
+    assert merged(raw, table, loads.merge_product_load, "upc", "inserted_stamp", "changed_stamp") == [
         (code(1), LOAD_1, LOAD_1),
         (code(2), LOAD_1, LOAD_2),
         (code(3), LOAD_1, LOAD_1),
@@ -152,7 +153,8 @@ def test_a_product_that_leaves_and_returns_keeps_its_version(spark):
         (LOAD_2, code(2), "changed", "brand,product_size"),
         (LOAD_3, code(1), "added", None),
     ]
-    assert values(product_changes.history_with_lines(raw, sold), "upc", "version_no", "valid_from", "valid_to", "raw_lines") == [
+    history = product_changes.history_with_lines(raw, sold)
+    assert values(history, "upc", "version_no", "valid_from", "valid_to", "raw_lines") == [
         (code(1), 1, LOAD_1, None, 0),
         (code(2), 1, LOAD_1, LOAD_2, 1),
         (code(2), 2, LOAD_2, None, 2),

@@ -1,6 +1,7 @@
 """Schema checks, CSV parsing and the database reader. The malformed lines are made up for the tests."""
 
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +39,12 @@ def test_each_table_is_split_at_its_own_newest_load(spark):
 
 def test_csv_files_are_parsed_strictly(spark, tmp_path):
     good = '"1","2,49",1,"",1,001,"say ""hi""", 3 ,,1,1'
-    malformed = ["1,2,1,9,1,1,7,3,100,1", '1,2"4,1,9,1,1,7,3,100,1,0', "1,2,x,9,1,1,7,3,100,1,0", "1,2,1,9,1,1,7,3,100,1,2"]
+    malformed = [
+        "1,2,1,9,1,1,7,3,100,1",
+        '1,2"4,1,9,1,1,7,3,100,1,0',
+        "1,2,x,9,1,1,7,3,100,1,0",
+        "1,2,1,9,1,1,7,3,100,1,2",
+    ]
     (tmp_path / "till.csv").write_text("\n".join([HEADER, good, "", *malformed]))
 
     parsed = parse_csv_lines(read_csv_files(spark, str(tmp_path))).orderBy("line_id").drop("line_id").collect()
@@ -79,6 +85,12 @@ def test_parallel_readers_return_every_row_once(database, tables):
     assert values(database.promotions()) == values(tables.promotions())
 
 
+def test_rows_of_a_table_without_load_stamps_get_that_of_the_extract(database, tables):
+    tables.products().drop("load_stamp").coalesce(1).write.jdbc(database.url, "product_list")
+    unstamped = replace(database, products_table="product_list", load_stamp=LOAD_3)
+    assert values(unstamped.products()) == values(tables.products().withColumn("load_stamp", F.lit(LOAD_3)))
+
+
 def test_one_day_is_shared_among_all_readers(database):
     assert database.transactions(after_day=99).select(F.spark_partition_id()).distinct().count() == 4
 

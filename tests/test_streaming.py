@@ -1,13 +1,16 @@
 """The streaming jobs under chosen orders of arrival, restarts and replayed batches."""
 
+import os
+import random
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import LOAD_1, LOAD_2, LOAD_3, code, raw_lines, raw_promotions, source, values
+from tests.rows import LOAD_1, LOAD_2, LOAD_3, RAW_LINE, arrow_table, code, raw_lines, raw_promotions, source, values
 from tillhouse.gold.dimensions import extend_dimensions
 from tillhouse.schemas import RAW_PROMOTIONS, RAW_TRANSACTIONS
 from tillhouse.silver.frames import Silver
@@ -50,9 +53,24 @@ def test_bronze_keeps_repeats_and_a_restart_without_files_lands_nothing(spark, h
     assert (home / "job" / "table").names() == [f"load_stamp={LOAD_1}", f"load_stamp={LOAD_2}"]
 
 
+def test_a_file_written_long_before_it_arrives_is_not_skipped(spark, home, tmp_path):
+    rig = Rig(home, layers.bronze_ingest)
+    rig.deliver(raw_lines(spark, {}))
+    held_up = tmp_path / "inbox_0" / "held_up.parquet"
+    pq.write_table(arrow_table(RAW_TRANSACTIONS, [{"day": "2"}], RAW_LINE), held_up)
+    os.utime(held_up, (0, 0))
+    assert values(rig.deliver(), "day") == ["1", "2"]
+
+
 @pytest.mark.parametrize(
     "define",
-    [layers.bronze_ingest, layers.silver_transactions, layers.sales_fact, totals.daily_store_sales, trips.shopping_trips],
+    [
+        layers.bronze_ingest,
+        layers.silver_transactions,
+        layers.sales_fact,
+        totals.daily_store_sales,
+        trips.shopping_trips,
+    ],
 )
 def test_a_replayed_batch_changes_nothing(spark, home, warehouse, define):
     if define is layers.sales_fact:
@@ -91,13 +109,36 @@ def test_lines_and_promotions_match_whichever_comes_first(spark, home):
 
 def test_late_lines_extend_and_join_stored_trips(spark, home):
     def checkouts(*times):
-        return raw_lines(spark, *({"day": day, "time_of_transaction": time, "basket": basket} for day, time, basket in times))
+        return raw_lines(spark, *(dict(zip(("day", "time_of_transaction", "basket"), row)) for row in times))
 
     rig, midnight = Rig(home, trips.shopping_trips), 91 * 1440
     columns = "start_minute", "end_minute", "line_count", "baskets"
-    first = checkouts(("91", "2230", "1"), ("91", "2300", "1"), ("91", "2330", "2"), ("92", "30", "2"), ("92", "101", "3"))
+    evening = ("91", "2230", "1"), ("91", "2300", "1"), ("91", "2330", "2")
+    first = checkouts(*evening, ("92", "30", "2"), ("92", "101", "3"))
     assert [trip[0] - midnight for trip in values(rig.deliver(first), *columns)] == [-90, 30, 61]
 
     rig.deliver(checkouts(("92", "0", None)))
     stored = rig.deliver(checkouts(("91", "2200", "4")))
     assert values(stored, *columns) == [(midnight - 120, midnight + 30, 6, 3), (midnight + 61, midnight + 61, 1, 1)]
+
+
+def test_trips_of_a_busy_card_do_not_depend_on_the_order_of_arrival(spark, home):
+    rng = random.Random(5)
+    rung = [(rng.randrange(3 * 1440), rng.randrange(6)) for _ in range(300)]
+    expected = []
+    for minute, basket in sorted(rung):
+        if not expected or minute - expected[-1][-1][0] > trips.MAX_GAP_MINUTES:
+            expected.append([])
+        expected[-1].append((minute, basket))
+
+    def line(number: int, minute: int, basket: int) -> dict:
+        day, clock = divmod(minute, 1440)
+        time = f"{clock // 60}{clock % 60:02d}"
+        return {"upc": str(number), "day": str(day + 1), "time_of_transaction": time, "basket": str(basket)}
+
+    rows, rig = [line(number, *checkout) for number, checkout in enumerate(rung)], Rig(home, trips.shopping_trips)
+    for delivery in (rows[:150], rows[150:297], rows[297:]):
+        stored = rig.deliver(raw_lines(spark, *delivery))
+    assert values(stored, "start_minute", "end_minute", "line_count", "baskets") == [
+        (trip[0][0], trip[-1][0], len(trip), len({basket for _, basket in trip})) for trip in expected
+    ]

@@ -79,7 +79,8 @@ def frequent_product_sets(
     lines: DataFrame, min_baskets: int = MIN_PRODUCT_SET_BASKETS, max_size: int = MAX_PRODUCT_SET_SIZE
 ) -> DataFrame:
     """The sets of products that many baskets hold entirely, with their share of all baskets."""
-    contents = materialize(lines.where(known("basket")).select("basket", F.col("upc").cast(LONG).alias("item")).distinct())
+    item = F.col("upc").cast(LONG).alias("item")
+    contents = materialize(lines.where(known("basket")).select("basket", item).distinct())
     return frequent_itemsets(contents, min_baskets, max_size).select(
         F.array_join(F.array_sort(F.transform("items", upc_text)), ",").alias("upcs"),
         F.size("items").alias("set_size"),

@@ -44,11 +44,11 @@ def trial_and_repeat(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Trials too late to be followed for a whole quarter are left out.
     """
-    buyer = ["commodity", "brand", "household"]
+    buyer, coupon = ["commodity", "brand", "household"], F.col("coupon") == 1
     days = (
         dated_purchases(lines, products, "coupon")
         .groupBy(*buyer, "day")
-        .agg(F.bool_or(F.col("coupon") == 1).alias("used_coupon"), F.bool_or(F.col("coupon") == 0).alias("paid_in_full"))
+        .agg(F.bool_or(coupon).alias("used_coupon"), F.bool_or(~coupon).alias("paid_in_full"))
         .withColumn("trial_day", F.min("day").over(Window.partitionBy(buyer)))
         .where(F.col("trial_day") <= CUTOFF_DAY)
     )

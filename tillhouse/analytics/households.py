@@ -97,9 +97,11 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Of the households that first bought in a four-week period, how many buy in each later one."""
-    activity = lines.where(dated_shopper_line()).groupBy("household", period_of_day().alias("period")).agg(total_sales())
     return (
-        activity.withColumn("cohort", F.min("period").over(Window.partitionBy("household")))
+        lines.where(dated_shopper_line())
+        .groupBy("household", period_of_day().alias("period"))
+        .agg(total_sales())
+        .withColumn("cohort", F.min("period").over(Window.partitionBy("household")))
         .groupBy("cohort", (F.col("period") - F.col("cohort")).alias("periods_since"))
         .agg(F.count("*").alias("active_households"), total_sales())
         .withColumn("cohort_size", F.max("active_households").over(Window.partitionBy("cohort")))

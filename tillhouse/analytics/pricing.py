@@ -1,10 +1,21 @@
 """What shoppers pay, and how demand answers to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import known, priced_line, ratio, total_sales, total_units, unit_price
+from tillhouse.functions.calendar import WEEKS_PER_PERIOD, WEEKS_PER_YEAR, block_of, in_calendar
+from tillhouse.functions.measures import (
+    known,
+    money_sum,
+    or_zero,
+    priced_line,
+    ratio,
+    total_sales,
+    total_units,
+    unit_price,
+)
 from tillhouse.functions.pack_size import with_pack_size
+from tillhouse.silver.products import with_product
 
 # The fewest store weeks from which an elasticity is fitted.
 MIN_OBSERVATIONS = 10
@@ -22,8 +33,9 @@ def price_per_ounce(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("units") * F.col("size_oz")).alias("ounces"), total_sales())
         .withColumn("price_per_ounce", ratio("dollar_sales", "ounces"))
     )
+    usual = ratio(F.sum("dollar_sales"), F.sum("ounces")).alias("usual")
     # Cleaning leaves five commodities.
-    commodities = F.broadcast(brands.groupBy("commodity").agg(ratio(F.sum("dollar_sales"), F.sum("ounces")).alias("usual")))
+    commodities = F.broadcast(brands.groupBy("commodity").agg(usual))
     index = ratio("price_per_ounce", "usual").alias("price_index")
     return brands.join(commodities, "commodity").select(*brands.columns, index)
 
@@ -49,3 +61,60 @@ def price_elasticity(lines: DataFrame) -> DataFrame:
         .where((F.col("observations") >= MIN_OBSERVATIONS) & F.col("price_varies"))
         .drop("price_varies")
     )
+
+
+def price_index(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each commodity's price level per four-week period, as a chained Fisher index that starts at 100.
+
+    The mean price also moves when shoppers merely pick dearer products. So each `link` compares only
+    the products sold in both a period and the one before; it is null, and the index stands still, without any.
+    """
+    sold = (
+        lines.where(priced_line() & in_calendar())
+        .groupBy("upc", block_of("week", WEEKS_PER_PERIOD).alias("period"))
+        .agg(total_units(), ratio(F.sum("dollar_sales"), F.sum("units")).alias("price"))
+    )
+    last_sold = F.lag(F.struct("period", "units", "price")).over(Window.partitionBy("upc").orderBy("period"))
+    matched = sold.withColumn("before", F.when(last_sold["period"] == F.col("period") - 1, last_sold))
+
+    def price_change(units: Column) -> Column:
+        now = F.when(F.isnotnull("before"), units * F.col("price"))
+        return ratio(F.sum(now), F.sum(units * F.col("before.price")))
+
+    link = F.sqrt(price_change(F.col("before.units")) * price_change(F.col("units")))
+    chain = F.product(F.coalesce("link", F.lit(1.0))).over(Window.partitionBy("commodity").orderBy("period"))
+    return (
+        with_product(matched, products, "commodity")
+        .groupBy("commodity", "period")
+        .agg(F.count("before").alias("matched_products"), link.alias("link"))
+        .withColumn("price_index", 100 * chain)
+    )
+
+
+def sales_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each brand's sales changed from the first year to the second.
+
+    The four effects add up to the change: for the products sold in both years, more or fewer units at
+    the old price (`volume_effect`) and the new price on the new units (`price_effect`); and the sales of
+    the products sold in one year only (`new_products`, `lost_products`).
+    """
+
+    def in_year(year: int, column: str) -> Column:
+        return F.sum(F.when(block_of("week", WEEKS_PER_YEAR) == year, F.col(column))).alias(f"{column}_{year}")
+
+    yearly = (in_year(year, column) for year in (1, 2) for column in ("units", "dollar_sales"))
+    per_product = lines.where(priced_line() & in_calendar()).groupBy("upc").agg(*yearly)
+    old, new = F.col("dollar_sales_1"), F.col("dollar_sales_2")
+    at_old_price = ratio(old, "units_1") * F.col("units_2")
+    return (
+        with_product(per_product, products, "commodity", "brand")
+        .groupBy("commodity", "brand")
+        .agg(
+            money_sum(old).alias("sales_year_1"),
+            or_zero(F.sum(at_old_price - old)).alias("volume_effect"),
+            or_zero(F.sum(new - at_old_price)).alias("price_effect"),
+            money_sum(F.when(old.isNull(), new)).alias("new_products"),
+            money_sum(F.when(new.isNull(), -old)).alias("lost_products"),
+            money_sum(new).alias("sales_year_2"),
+        )
+    )

@@ -40,7 +40,8 @@ def _weekly_sales(lines: DataFrame) -> DataFrame:
 
 def _shelf_weeks(weekly_sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Every week in which a product was sold or `promoted` in a store."""
-    return weekly_sales.join(_placed(promotions), _SHELF_WEEK, "full").withColumn("promoted", F.isnotnull("feature_desc"))
+    weeks = weekly_sales.join(_placed(promotions), _SHELF_WEEK, "full")
+    return weeks.withColumn("promoted", F.isnotnull("feature_desc"))
 
 
 def _by_week() -> Window:

@@ -1,11 +1,23 @@
 """The reports, run on the tables in a data folder, which are cleaned on the fly.
 
-To run one on a loaded warehouse instead, pass `Silver.stored(warehouse)` to the function it calls.
+`tillhouse.plans.reports` runs the same reports on the stored tables of a loaded warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import assortment, baskets, brands, coupons, households, pricing, promotions, sales, sketches
+from tillhouse.analytics import (
+    assortment,
+    baskets,
+    brands,
+    coupons,
+    households,
+    pricing,
+    promotions,
+    refunds,
+    sales,
+    sketches,
+    successions,
+)
 from tillhouse.analytics.trade_areas import trade_areas
 from tillhouse.functions.measures import line_count, total_sales
 from tillhouse.silver.frames import Silver, lines_in, lines_with_repeats_in, products_in, promotions_in, purchases_in
@@ -58,6 +70,21 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_elasticity(lines_in(spark, data_dir))
 
 
+def commodity_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commodity's price level per four-week period, free of changes in the product mix."""
+    return pricing.price_index(lines_in(spark, data_dir), products_in(spark, data_dir))
+
+
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's change in sales between the two years, split into volume, price and range."""
+    return pricing.sales_bridge(lines_in(spark, data_dir), products_in(spark, data_dir))
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the day of the purchase it undoes, or without one if there was none."""
+    return refunds.match_refunds(lines_in(spark, data_dir))
+
+
 def household_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all households that bought each commodity and each brand."""
     return households.penetration(lines_in(spark, data_dir), products_in(spark, data_dir))
@@ -148,6 +175,11 @@ def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_areas(purchases_in(spark, data_dir))
 
 
+def store_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's trading period, and the new number under which it reopened, if any."""
+    return successions.store_successions(lines_in(spark, data_dir))
+
+
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of basket totals per region and quarter."""
     return sketches.basket_quantiles(lines_in(spark, data_dir))

@@ -41,7 +41,8 @@ def weekly_trend(lines: DataFrame) -> DataFrame:
 
 def rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by commodity, brand and region; `rollup_level` counts the columns summed over."""
-    sold = with_product(lines.select("upc", "geography", "basket", "units", "dollar_sales"), products, "commodity", "brand")
+    needed = lines.select("upc", "geography", "basket", "units", "dollar_sales")
+    sold = with_product(needed, products, "commodity", "brand")
     levels = ["commodity", "brand", "geography"]
     level = F.bit_count(F.grouping_id()).alias("rollup_level")
     totals = sold.rollup(levels).agg(level, line_count(), total_units(), total_sales(), _baskets())

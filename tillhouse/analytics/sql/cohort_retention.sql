@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT household, dollar_sales, (day + 27) // 28 AS period_no, min((day + 27) // 28) OVER (PARTITION BY household) AS cohort
+    SELECT household, dollar_sales, (day + 27) // 28 AS period_no,
+           min((day + 27) // 28) OVER (PARTITION BY household) AS cohort
     FROM {{silver_transactions}}
     WHERE household <> -1 AND day IS NOT NULL
 ),

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT commodity, brand, household, day - lag(day) OVER (PARTITION BY commodity, brand, household ORDER BY day) AS gap
+    SELECT commodity, brand, household,
+           day - lag(day) OVER (PARTITION BY commodity, brand, household ORDER BY day) AS gap
     FROM {{branded_lines}}
     WHERE dollar_sales > 0 AND household <> -1 AND day IS NOT NULL
     GROUP BY commodity, brand, household, day

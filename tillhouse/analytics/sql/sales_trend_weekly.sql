@@ -6,7 +6,8 @@ WITH weekly AS (
     GROUP BY week
 )
 SELECT *,
-       (SELECT avg(o.dollar_sales) FROM weekly o WHERE w.week::BIGINT - o.week BETWEEN 0 AND 3)::DOUBLE AS moving_avg_sales,
+       (SELECT avg(o.dollar_sales) FROM weekly o WHERE w.week::BIGINT - o.week BETWEEN 0 AND 3)::DOUBLE
+           AS moving_avg_sales,
        (dollar_sales - (SELECT o.dollar_sales FROM weekly o WHERE o.week = w.week::BIGINT - 1))::DECIMAL(22, 2)
            AS sales_change
 FROM weekly w

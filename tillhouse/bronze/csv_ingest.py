@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import RAW_CSV_LINES, TILL_LINE
 from tillhouse.session import in_parallel
 from tillhouse.sources.till_csv import MALFORMED, OK, parse_csv_lines
-from tillhouse.storage.batches import BATCH
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -27,12 +26,3 @@ def ingest_csv_lines(lines: DataFrame, warehouse: Warehouse, stamp: str) -> Data
     good = accepted.read_batch(stamp).withColumn("status", F.lit(OK))
     bad = quarantine.read_batch(stamp).withColumn("status", F.lit(MALFORMED))
     return good.unionByName(bad, allowMissingColumns=True).select("line_id", "file_name", "status", *TILL_LINE.names)
-
-
-def all_bronze_lines(warehouse: Warehouse) -> DataFrame:
-    """The extracted till lines together with those from CSV files, of which each delivery counts as a load."""
-    extracted, deliveries = warehouse.bronze_transactions.read(), warehouse.bronze_csv_transactions
-    if not deliveries.batches():
-        return extracted
-    names = {"load_stamp": F.col(BATCH), BATCH: F.concat(F.lit("csv_"), BATCH)}
-    return extracted.unionByName(deliveries.read().withColumns(names).select(extracted.columns))

@@ -8,6 +8,7 @@ from tillhouse.bronze.csv_ingest import ingest_csv_lines
 from tillhouse.functions.parsing import read_day
 from tillhouse.sources.frames import newest_stamp
 from tillhouse.sources.parquet import ParquetSource
+from tillhouse.stamps import run_stamp
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ def bronze_transactions_extract(spark: SparkSession, data_dir: str) -> DataFrame
     """Copy the till lines past the saved day mark into bronze, and return the written batch."""
     source, bronze = ParquetSource(spark, data_dir), Warehouse.scratch(spark).bronze_transactions
     _, marks = watermarks.marks_in_force(source.watermark_docs())
-    stamp = extract.run_stamp()
+    stamp = run_stamp()
     extract.extract_transactions(source, bronze, stamp, marks.last_day)
     return bronze.read_batch(stamp).drop("load_stamp")
 
@@ -25,7 +26,7 @@ def bronze_promotions_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the promotion rows past the saved week mark into bronze, and return the written batch."""
     source, bronze = ParquetSource(spark, data_dir), Warehouse.scratch(spark).bronze_promotions
     _, marks = watermarks.marks_in_force(source.watermark_docs())
-    stamp = extract.run_stamp()
+    stamp = run_stamp()
     extract.extract_promotions(source, bronze, stamp, marks.last_week)
     return bronze.read_batch(stamp).drop("load_stamp")
 
@@ -42,7 +43,7 @@ def bronze_lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     source, bronze = ParquetSource(spark, data_dir), Warehouse.scratch(spark).bronze_transactions
     saved_stamp, marks = watermarks.marks_in_force(source.watermark_docs())
     earlier = source.transactions().where(F.col("load_stamp") <= saved_stamp)
-    stamp = extract.run_stamp()
+    stamp = run_stamp()
     extract.extract_with_lookback(source, bronze, stamp, marks.last_day, landed_elsewhere=earlier)
     return bronze.read_batch(stamp).drop("load_stamp").withColumn("is_late", read_day() <= marks.last_day)
 
@@ -54,7 +55,7 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, old = watermarks.marks_in_force(documents)
     new = watermarks.advance(old, source.transactions(), source.promotions(), newest_stamp(source.products()))
     store = watermarks.WatermarkStore(scratch_folder(spark, "watermarks"))
-    store.save(new, extract.run_stamp())
+    store.save(new, run_stamp())
 
     def by_name(document: DataFrame, value: str) -> DataFrame:
         return document.unpivot([], list(watermarks.MARK_NAMES), "mark_name", value)
@@ -65,4 +66,4 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV till lines into bronze, and return each with its status."""
-    return ingest_csv_lines(ParquetSource(spark, data_dir).csv_lines(), Warehouse.scratch(spark), extract.run_stamp())
+    return ingest_csv_lines(ParquetSource(spark, data_dir).csv_lines(), Warehouse.scratch(spark), run_stamp())

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
-from tillhouse.bronze.extract import run_stamp
-from tillhouse.plans.inventory import table_sizes
+from tillhouse.plans.inventory import compact_tables, table_sizes
+from tillhouse.plans.load_merge import merge_loads
 from tillhouse.plans.reports import REPORTS, run_report
 from tillhouse.plans.scheduled_run import STAGES, ScheduledRun
 from tillhouse.queries import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.database import DatabaseSource
 from tillhouse.sources.parquet import ParquetSource
+from tillhouse.sources.source import Source
 from tillhouse.sources.till_csv import read_csv_files
+from tillhouse.stamps import run_stamp
 from tillhouse.storage.location import Location
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import layers, totals, trips
-from tillhouse.streaming.job import read_inbox
+from tillhouse.streaming.job import FILES_PER_BATCH, read_inbox
 
 # Each streaming job, with the raw tables that it reads.
 STREAMS = {
@@ -51,19 +53,31 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _open_source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.database:
-        source = DatabaseSource(spark, **json.loads(Path(options.database).read_text(encoding="utf-8")))
-    else:
-        source = ParquetSource(spark, options.data)
+        return DatabaseSource(spark, **json.loads(Path(options.database).read_text(encoding="utf-8")))
+    return ParquetSource(spark, options.data)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _open_warehouse(spark, options)
-    ScheduledRun(source, warehouse, options.lookback_days).run(options.stop_after)
+    ScheduledRun(_open_source(spark, options), warehouse, options.lookback_days).run(options.stop_after)
     table_sizes(warehouse).show()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    merge_loads(_open_source(spark, options), _open_warehouse(spark, options))
+
+
 def _ingest_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = read_csv_files(spark, options.files)
-    ingest_csv_lines(lines, _open_warehouse(spark, options), options.batch or run_stamp()).groupBy("status").count().show()
+    stored = ingest_csv_lines(lines, _open_warehouse(spark, options), options.batch or run_stamp())
+    stored.groupBy("status").count().show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in compact_tables(_open_warehouse(spark, options)):
+        print(folder)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,6 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     storage.add_argument("--storage", required=True, help="root folder of the warehouse")
     storage.add_argument("--silver-schema", default="silver", help="catalog schema of the silver tables")
     storage.add_argument("--gold-schema", default="gold", help="catalog schema of the gold tables")
+    source = argparse.ArgumentParser(add_help=False)
+    origin = source.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help="folder with the source tables as Parquet")
+    origin.add_argument("--database", help="JSON file with the arguments of DatabaseSource")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is shown")
 
@@ -99,19 +117,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries with their purposes")
 
-    load = commands.add_parser("load", parents=[storage], help="bring a warehouse up to date with its source")
-    origin = load.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--data", help="folder with the source tables as Parquet")
-    origin.add_argument("--database", help="JSON file with the arguments of DatabaseSource")
+    load = commands.add_parser("load", parents=[storage, source], help="bring a warehouse up to date with its source")
     load.add_argument("--lookback-days", type=int, default=0, help="days before the mark to search for late lines")
     load.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="last stage to run")
     load.set_defaults(run=_load)
 
+    merge = commands.add_parser("merge", parents=[storage, source], help="merge new loads so that corrections win")
+    merge.set_defaults(run=_merge)
+
     ingest = commands.add_parser("ingest-csv", parents=[storage], help="load CSV till files into bronze")
     ingest.add_argument("--files", required=True, help="folder or glob of the CSV files")
     ingest.add_argument("--batch", help="name of the batch, which is landed only once; by default the UTC time")
     ingest.set_defaults(run=_ingest_csv)
 
+    compact = commands.add_parser("compact", parents=[storage], help="merge small files and list the unused folders")
+    compact.set_defaults(run=_compact)
+
     report = commands.add_parser("report", parents=[storage, output], help="run a report on a loaded warehouse")
     report.add_argument("name", choices=REPORTS, metavar="name")
     report.set_defaults(run=_report)
@@ -124,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", parents=[storage], help="keep a table current from arriving files")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with the subfolders transactions and promotions")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help='interval such as "1 minute"; without it, the job catches up and stops')
     stream.set_defaults(run=_stream)
     return parser

@@ -37,11 +37,6 @@ def period_of_day(day: str = "day") -> Column:
     return block_of(day, DAYS_PER_PERIOD)
 
 
-def quarter_of_day(day: str = "day") -> Column:
-    """The quarter that a day belongs to."""
-    return block_of(day, DAYS_PER_QUARTER)
-
-
 def quarter_of_week(week: str = "week") -> Column:
     """The quarter that a week belongs to."""
     return block_of(week, WEEKS_PER_QUARTER)

@@ -12,15 +12,25 @@ from tillhouse.schemas import AMOUNT, INT, LONG, TEXT, TIME
 
 UPC_LENGTH = 10
 
+_ID = r"\d{1,18}+"
+
+
+def _has_shape(column: str, pattern: str) -> Column:
+    return F.col(column).rlike(rf"\A *+{pattern} *+\z")
+
 
 def _read(column: str, pattern: str, kind: DataType) -> Column:
-    text = F.col(column)
-    return F.when(text.rlike(rf"\A *+{pattern} *+\z"), text.try_cast(kind))
+    return F.when(_has_shape(column, pattern), F.col(column).try_cast(kind))
+
+
+def is_id(column: str) -> Column:
+    """Whether `read_id` can read the text; never null."""
+    return F.isnotnull(column) & _has_shape(column, _ID)
 
 
 def read_id(column: str) -> Column:
     """A product, household, store or basket number of up to 18 digits."""
-    return _read(column, r"\d{1,18}+", LONG)
+    return _read(column, _ID, LONG)
 
 
 def read_day(column: str = "day") -> Column:

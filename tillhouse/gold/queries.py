@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.gold import dimensions, fact, star
 from tillhouse.gold.dimensions import DIMENSIONS, Dimension, extend_dimensions
-from tillhouse.gold.weekly_mart import refresh_weekly_mart, weekly_mart
+from tillhouse.gold.weekly_mart import weekly_mart
+from tillhouse.plans.load_merge import merge_lines_and_totals
 from tillhouse.session import in_parallel
-from tillhouse.silver import loads
 from tillhouse.silver.frames import Silver
 from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import clean_promotions
 from tillhouse.silver.queries import silver_products, silver_promotions, silver_transactions
-from tillhouse.silver.refresh import refresh_silver
-from tillhouse.silver.transactions import accepted_lines, clean_transactions
+from tillhouse.silver.transactions import clean_transactions
 from tillhouse.sources.frames import FrameSource, split_newest_load
 from tillhouse.sources.parquet import ParquetSource
-from tillhouse.sources.source import Source
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
@@ -33,15 +31,6 @@ def _build_dimension(dimension: Dimension, stored_silver: DataFrame) -> DataFram
     return dimension.table(warehouse).read()
 
 
-def _build_star(spark: SparkSession, source: Source) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    refresh_silver(source, warehouse)
-    silver = Silver.stored(warehouse)
-    extend_dimensions(warehouse, silver)
-    fact.merge_fact(warehouse, silver.lines, run=1)
-    return warehouse
-
-
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the time dimension: every day, week and time of day at which something was sold."""
     return _build_dimension(dimensions.TIME_DIMENSION, silver_transactions(spark, data_dir))
@@ -72,22 +61,25 @@ def dimensions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     lists = []
     for run, source in enumerate(split_newest_load(ParquetSource(spark, data_dir)), start=1):
-        silver = Silver.cleaned(source, accepted_lines(source.transactions()))
-        for dimension, added in zip(DIMENSIONS, extend_dimensions(warehouse, silver)):
+        for dimension, added in zip(DIMENSIONS, extend_dimensions(warehouse, Silver.members_of(source))):
             lists.append(dimensions.member_list(dimension, added).withColumn("added_in_run", F.lit(run)))
     return reduce(DataFrame.unionByName, lists)
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, the dimensions and the fact, and return the fact."""
-    return _build_star(spark, ParquetSource(spark, data_dir)).read_gold(fact.FACT_NAME)
+    return star.build_star(ParquetSource(spark, data_dir), Warehouse.scratch(spark)).read_gold(fact.FACT_NAME)
 
 
 def sales_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest load into the fact of the earlier ones; return it with the run that wrote each row."""
     earlier, newest = split_newest_load(ParquetSource(spark, data_dir))
     warehouse, new_lines = in_parallel(
-        spark, [lambda: _build_star(spark, earlier), lambda: materialize(clean_transactions(newest.transactions()))]
+        spark,
+        [
+            lambda: star.build_star(earlier, Warehouse.scratch(spark)),
+            lambda: materialize(clean_transactions(newest.transactions())),
+        ],
     )
     extend_dimensions(warehouse, Silver.cleaned(newest, new_lines))
     fact.merge_fact(warehouse, new_lines, run=2)
@@ -98,7 +90,8 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact before the newest products and promotions arrive, repair it, and return what changed."""
     source = ParquetSource(spark, data_dir)
     earlier, newest = split_newest_load(source)
-    warehouse = _build_star(spark, FrameSource(source.transactions(), earlier.products(), earlier.promotions()))
+    lagging = FrameSource(source.transactions(), earlier.products(), earlier.promotions())
+    warehouse = star.build_star(lagging, Warehouse.scratch(spark))
     products, trades = in_parallel(
         spark,
         [
@@ -114,13 +107,13 @@ def fact_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and export it as one wide table for reporting tools."""
-    warehouse = _build_star(spark, ParquetSource(spark, data_dir))
+    warehouse = star.build_star(ParquetSource(spark, data_dir), Warehouse.scratch(spark))
     return warehouse.export("sales_flat", star.flat_sales(warehouse))
 
 
 def weekly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the till lines load by load, refreshing the weekly store totals each time; return the totals."""
-    raw, warehouse = ParquetSource(spark, data_dir).transactions(), Warehouse.scratch(spark)
-    lines, mart = loads.merged_transactions(warehouse), weekly_mart(warehouse)
-    loads.merge_pending_transactions(lines, raw, after_each=partial(refresh_weekly_mart, mart, lines))
+    warehouse = Warehouse.scratch(spark)
+    merge_lines_and_totals(ParquetSource(spark, data_dir).transactions(), warehouse)
+    mart = weekly_mart(warehouse)
     return mart.read().drop(*mart.hidden)

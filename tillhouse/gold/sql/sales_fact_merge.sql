@@ -11,7 +11,8 @@ newest_lines AS (
 )
 SELECT *, 1 AS written_in_run FROM first_fact ANTI JOIN newest_lines USING (transaction_key)
 UNION ALL
-SELECT transaction_key, time_key, product_key, household_key, store_key, trade_key, dollar_sales, units, coupon, basket, 2
+SELECT transaction_key, time_key, product_key, household_key, store_key, trade_key,
+       dollar_sales, units, coupon, basket, 2
 FROM newest_lines
 LEFT JOIN {{extended_dim_time}} t USING (day, week, time_of_transaction)
 LEFT JOIN {{extended_dim_product}} p USING (upc)

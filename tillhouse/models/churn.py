@@ -13,7 +13,8 @@ from tillhouse.functions.calendar import CUTOFF_DAY, DAYS_PER_QUARTER
 from tillhouse.functions.measures import dated_shopper_line
 from tillhouse.storage.scratch import materialize
 
-# A household is active if it bought within the last `ACTIVE_DAYS`, and lapses by buying nothing in the next `HORIZON_DAYS`.
+# A household is active if it bought within the last `ACTIVE_DAYS`.
+# It lapses by buying nothing in the next `HORIZON_DAYS`.
 ACTIVE_DAYS = 2 * DAYS_PER_QUARTER
 HORIZON_DAYS = DAYS_PER_QUARTER
 
@@ -54,8 +55,8 @@ def household_snapshots(lines: DataFrame, days: list[int]) -> DataFrame:
 def predict_churn(lines: DataFrame, cutoff_day: int = CUTOFF_DAY) -> DataFrame:
     """The households active at `cutoff_day`, with the predicted `probability` of lapsing and what they really did."""
     snapshots = materialize(household_snapshots(lines, [cutoff_day - HORIZON_DAYS, cutoff_day]))
-    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": F.col("lapsed").cast("double")})
-    training, current = snapshots.where(F.col("as_of") < cutoff_day), snapshots.where(F.col("as_of") == cutoff_day)
+    examples = snapshots.withColumns({"features": array_to_vector("features"), "label": F.col("lapsed").cast("double")})
+    training, current = examples.where(F.col("as_of") < cutoff_day), examples.where(F.col("as_of") == cutoff_day)
 
     households, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if 0 < lapsed < households:

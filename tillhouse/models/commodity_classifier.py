@@ -34,7 +34,7 @@ def _split_name() -> Column:
 def classify_products(products: DataFrame) -> DataFrame:
     """Every product with the commodity that naive Bayes reads from its description, brand and size."""
     shown = ["upc", "commodity", "split_name"]
-    examples = materialize(products.select("upc", "commodity", _split_name().alias("split_name"), _terms().alias("terms")))
+    examples = materialize(products.withColumn("split_name", _split_name()).select(*shown, _terms().alias("terms")))
     training = examples.where(F.col("split_name") == "train")
     if training.isEmpty():
         return examples.select(*shown, F.lit(None).cast(TEXT).alias("predicted_commodity"))

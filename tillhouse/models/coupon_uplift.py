@@ -24,7 +24,13 @@ from tillhouse.storage.scratch import materialize
 
 # Variation in coupon use below this is numerical noise, and gives no estimate.
 _MIN_VARIATION = 1e-9
-_MOMENTS = (("coupon", "coupon"), ("coupon", "promoted"), ("promoted", "promoted"), ("coupon", "amount"), ("promoted", "amount"))
+_MOMENTS = (
+    ("coupon", "coupon"),
+    ("coupon", "promoted"),
+    ("promoted", "promoted"),
+    ("coupon", "amount"),
+    ("promoted", "amount"),
+)
 
 
 def _household_moments(lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -49,7 +55,8 @@ def _fit(moments: DataFrame) -> DataFrame:
     """The coefficients of each commodity, with the promotion first taken out of the coupon."""
     overlap = or_zero(ratio(F.sum("coupon_promoted"), F.sum("promoted_promoted")))
     variation = F.sum("coupon_coupon") - overlap * F.sum("coupon_promoted")
-    uplift = F.when(variation > _MIN_VARIATION, ratio(F.sum("coupon_amount") - overlap * F.sum("promoted_amount"), variation))
+    covariation = F.sum("coupon_amount") - overlap * F.sum("promoted_amount")
+    uplift = F.when(variation > _MIN_VARIATION, ratio(covariation, variation))
     promotion_effect = ratio(F.sum("promoted_amount") - uplift * F.sum("coupon_promoted"), F.sum("promoted_promoted"))
     return moments.groupBy("commodity").agg(
         overlap.alias("overlap"),

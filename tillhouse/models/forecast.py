@@ -27,12 +27,13 @@ SEASON_RADIUS = 4
 def weekly_series(lines: DataFrame, products: DataFrame, last_week: int) -> DataFrame:
     """One row per store and commodity: its `first_week`, and `units` as a map by week up to `last_week`."""
     dated = lines.where(known("store") & F.col("week").between(FIRST_WEEK, last_week))
+    units_by_week = F.map_from_entries(F.collect_list(F.struct("week", "units")))
     return (
         with_product(dated.select("store", "upc", "week", "units"), products, "commodity")
         .groupBy("store", "commodity", "week")
         .agg(units_or_zero())
         .groupBy("store", "commodity")
-        .agg(F.min("week").alias("first_week"), F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("units"))
+        .agg(F.min("week").alias("first_week"), units_by_week.alias("units"))
     )
 
 
@@ -50,8 +51,9 @@ class _Forecaster:
 
     def __init__(self, chain_units: dict[tuple[str, int], int], origin: int):
         self.origin = origin
+        weeks = range(FIRST_WEEK, origin + 1)
         seasons = {
-            commodity: seasonal_index(np.array([chain_units.get((commodity, w), 0) for w in range(FIRST_WEEK, origin + 1)]))
+            commodity: seasonal_index(np.array([chain_units.get((commodity, week), 0) for week in weeks]))
             for commodity in (*COMMODITIES, UNKNOWN)
         }
         self._seasons = F.from_json(F.lit(json.dumps(seasons, default=list)), "map<string,array<double>>")

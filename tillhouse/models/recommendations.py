@@ -33,7 +33,8 @@ def _rankings(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     buyers = F.count("*").cast("double")
     in_stores = purchases.where(known("store")).groupBy("store", "upc").agg(buyers.alias("score"))
     in_chain = owned.groupBy(F.lit(_CHAIN).cast(LONG).alias("store"), "upc").agg((buyers / (buyers + 1)).alias("score"))
-    ranked = running_total(in_stores.unionByName(in_chain).withColumn("one", F.lit(1)), "store", [F.desc("score"), "upc"], "one")
+    scored = in_stores.unionByName(in_chain).withColumn("one", F.lit(1))
+    ranked = running_total(scored, "store", [F.desc("score"), "upc"], "one")
     return ranked.select("store", F.col("running_total").alias("place"), "upc", "score")
 
 

@@ -38,6 +38,6 @@ def segment_households(lines: DataFrame, products: DataFrame, segments: int = SE
     features = array_to_vector(F.array(*SHARES))
     mixes = households.groupBy(*SHARES).count().withColumn("features", features)
     # The default block solver fails when there are fewer distinct mixes than segments.
-    kmeans = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=1e-3, solver="row")
-    model = kmeans.fit(mixes)
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=1e-3, solver="row")
+    model = kmeans.setPredictionCol("segment").fit(mixes)
     return model.transform(households.withColumn("features", features)).drop("features")

@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = steps.pop() if steps else links.select("node", F.col("node").alias("component"))
     for groups in reversed(steps):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("later"))
-        labels = lookup(groups, later, ["component"]).select("node", F.coalesce("later", "component").alias("component"))
+        final_label = F.coalesce("later", "component").alias("component")
+        labels = lookup(groups, later, ["component"]).select("node", final_label)
     return labels
 
 
@@ -35,7 +36,8 @@ def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), column)
 
     best = F.min_by("neighbour", rank("neighbour"))
-    return links.groupBy("node").agg(F.when(rank(best) < rank("node"), best).otherwise(F.col("node")).alias("component"))
+    group = F.when(rank(best) < rank("node"), best).otherwise(F.col("node"))
+    return links.groupBy("node").agg(group.alias("component"))
 
 
 def _links_between(links: DataFrame, groups: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ BLOCK_MOVES = 1_000_000
 TOLERANCE = 1e-13
 
 
-def steady_state(moves: DataFrame, follow: float, block_moves: int = BLOCK_MOVES, tolerance: float = TOLERANCE) -> DataFrame:
+def steady_state(
+    moves: DataFrame, follow: float, block_moves: int = BLOCK_MOVES, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The long-run `share` of each `state` of each `chain`.
 
     Args:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_session_start(rows: DataFrame, key: Sequence[str], position: str, max_gap: int, name: str) -> DataFrame:
-    """Add the column `name`: the first `position` of the row's session. The position must not be null.
+def with_session_start(
+    rows: DataFrame, key: Sequence[str], position: str, max_gap: int, name: str, until: str | None = None
+) -> DataFrame:
+    """Add the column `name`: the first `position` of the row's session. Positions must not be null.
 
-    A key's rows meet in one task, so sum them per position first: a key is then no larger than the calendar.
+    With `until`, a row stands for the whole stretch from `position` to that column. A key's rows meet
+    in one task, so sum them per position or stretch first: a key is then no larger than the calendar.
     """
     in_order = Window.partitionBy(*key).orderBy(position)
-    continues = F.col(position) - F.lag(position).over(in_order) <= max_gap
-    opening = F.when(continues, None).otherwise(F.col(position))
+    reached = F.max(until or position).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col(position) - reached <= max_gap, None).otherwise(F.col(position))
     return rows.withColumn(name, opening).withColumn(name, F.max(name).over(in_order))

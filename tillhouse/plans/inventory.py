@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.gold.dimensions import DIMENSIONS
 from tillhouse.gold.fact import FACT_NAME, fact_table
 from tillhouse.schemas import TOTAL
+from tillhouse.session import in_parallel
 from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -29,11 +30,25 @@ def stored_tables(warehouse: Warehouse) -> dict[str, BatchFolder | Table]:
     }
 
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Register the silver and gold tables, for a session whose catalog does not know them yet."""
-    for table in stored_tables(warehouse).values():
-        if isinstance(table, Table):
-            table.register()
+def _silver_and_gold(warehouse: Warehouse) -> list[Table]:
+    return [table for table in stored_tables(warehouse).values() if isinstance(table, Table)]
+
+
+def register_tables(warehouse: Warehouse) -> Warehouse:
+    """Register the silver and gold tables, for a session whose catalog does not know them; returns `warehouse`."""
+    for table in _silver_and_gold(warehouse):
+        table.register()
+    return warehouse
+
+
+def compact_tables(warehouse: Warehouse) -> list[str]:
+    """Merge the small folders of the silver and gold tables, and return all folders that are no longer used.
+
+    Nothing is deleted, as a running report may still be reading those.
+    """
+    tables = _silver_and_gold(warehouse)
+    in_parallel(warehouse.spark, [table.compact for table in tables])
+    return [folder for table in tables for folder in table.retired_folders()]
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

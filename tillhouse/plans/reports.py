@@ -10,8 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import assortment, baskets, brands, coupons, households, pricing, promotions, sales, sketches
+from tillhouse.analytics.refunds import match_refunds
+from tillhouse.analytics.successions import store_successions
 from tillhouse.analytics.trade_areas import trade_areas
+from tillhouse.bronze.landed import bronze_as_raw
 from tillhouse.gold.fact import fact_table
+from tillhouse.gold.star import flat_sales
 from tillhouse.models.churn import predict_churn
 from tillhouse.models.commodity_classifier import classify_products
 from tillhouse.models.coupon_propensity import predict_coupon_use
@@ -19,21 +23,42 @@ from tillhouse.models.coupon_uplift import coupon_uplift
 from tillhouse.models.forecast import forecast_demand
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.segments import segment_households
-from tillhouse.quality import conflicts, losses
+from tillhouse.plans.inventory import register_tables
+from tillhouse.quality import conflicts, feeds, losses, profiles, star_checks
+from tillhouse.silver.frames import Silver
+from tillhouse.silver.product_changes import history_with_lines, snapshot_changes
+from tillhouse.silver.transactions import rejected_lines
 from tillhouse.storage.warehouse import Warehouse
 
 # A report's parameter names say which stored tables it reads.
 INPUTS = {
-    "raw_lines": lambda warehouse: warehouse.bronze_transactions,
-    "lines": lambda warehouse: warehouse.silver_transactions,
-    "products": lambda warehouse: warehouse.silver_products,
-    "promotions": lambda warehouse: warehouse.silver_promotions,
-    "fact": fact_table,
+    "warehouse": register_tables,
+    "source": bronze_as_raw,
+    "raw_lines": lambda warehouse: bronze_as_raw(warehouse).transactions(),
+    "raw_products": lambda warehouse: bronze_as_raw(warehouse).products(),
+    "silver": Silver.stored,
+    "lines": lambda warehouse: warehouse.silver_transactions.read(),
+    "products": lambda warehouse: warehouse.silver_products.read(),
+    "promotions": lambda warehouse: warehouse.silver_promotions.read(),
+    "fact": lambda warehouse: fact_table(warehouse).read(),
 }
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "product_snapshot_changes": snapshot_changes,
+    "product_history": history_with_lines,
+    "star_flat_export": flat_sales,
+    "null_counts": profiles.nulls_before_and_after,
+    "upc_length_audit": profiles.upc_lengths,
+    "distinct_value_profile": profiles.standardized_values,
+    "transactions_quarantine": rejected_lines,
+    "merge_ambiguous_keys": conflicts.ambiguous_merge_keys,
+    "cleaning_step_counts": losses.cleaning_steps,
     "layer_reconciliation": losses.reconcile,
     "fact_unmatched_keys": conflicts.unmatched_keys,
+    "star_key_integrity": star_checks.key_integrity,
+    "dimension_drift": star_checks.attribute_drift,
+    "store_feed_gaps": feeds.feed_gaps,
+    "line_corrections": feeds.line_corrections,
     "geography_conflicts": conflicts.geography_conflicts,
     "calendar_conflicts": conflicts.calendar_conflicts,
     "price_outliers": conflicts.price_outliers,
@@ -46,6 +71,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "product_distribution": assortment.distribution,
     "price_per_ounce": pricing.price_per_ounce,
     "price_elasticity": pricing.price_elasticity,
+    "commodity_price_index": pricing.price_index,
+    "sales_bridge": pricing.sales_bridge,
+    "refund_matching": match_refunds,
     "household_penetration": households.penetration,
     "rolling_penetration": households.rolling_penetration,
     "household_rfm": households.rfm_scores,
@@ -64,6 +92,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "promo_before_after": promotions.before_and_after,
     "promos_without_sales": promotions.without_sales,
     "store_trade_areas": trade_areas,
+    "store_successions": store_successions,
     "approx_basket_quantiles": sketches.basket_quantiles,
     "approx_heavy_hitters": sketches.heavy_hitters,
     "approx_brand_overlap": sketches.brand_overlap,
@@ -81,4 +110,4 @@ def run_report(name: str, warehouse: Warehouse) -> DataFrame:
     """The report `name`, computed from the warehouse's stored tables."""
     report = REPORTS[name]
     tables = INPUTS.keys() & inspect.signature(report).parameters.keys()
-    return report(**{table: INPUTS[table](warehouse).read() for table in tables})
+    return report(**{table: INPUTS[table](warehouse) for table in tables})

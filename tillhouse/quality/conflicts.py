@@ -22,6 +22,8 @@ from tillhouse.operators.keys import repeated_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import middle_values
 from tillhouse.schemas import GEOGRAPHIES, LINE_KEY, PROMOTION_KEY, TOTAL
+from tillhouse.sources.frames import newest_load
+from tillhouse.sources.source import Source
 from tillhouse.storage.scratch import materialize
 
 # A unit price is an outlier if it is more than this many times above or below the median.
@@ -30,11 +32,12 @@ OUTLIER_FACTOR = 5
 _REGIONAL_ENTITIES = ("household", "store")
 
 
-def ambiguous_merge_keys(lines: DataFrame, product_load: DataFrame, promotion_load: DataFrame) -> DataFrame:
+def ambiguous_merge_keys(lines: DataFrame, source: Source) -> DataFrame:
     """The merge keys that several different incoming rows claim, for the fact, products and promotions.
 
-    The two loads are raw, so rows that differ only in case or spacing count as different.
+    The last two are checked on their newest raw load, where a difference in case or spacing counts.
     """
+    product_load, promotion_load = newest_load(source.products()), newest_load(source.promotions())
     ids = (read_id(name).alias(name) for name in ("upc", "store"))
     promotion_keys = promotion_load.distinct().select(*ids, "week")
     checks = {

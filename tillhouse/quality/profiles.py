@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, ratio
 from tillhouse.functions.parsing import UPC_LENGTH, read_id
+from tillhouse.silver.frames import Silver
+from tillhouse.sources.source import Source
+
+
+def _raw_tables(source: Source) -> dict[str, DataFrame]:
+    return {"transactions": source.transactions(), "products": source.products(), "promotions": source.promotions()}
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,19 +28,26 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
             for column in table.columns
         )
-        return table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        counted = table.agg(F.array(*columns).alias("columns"))
+        return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return reduce(DataFrame.unionByName, (profile(name, table) for name, table in tables.items()))
 
 
-def upc_lengths(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How long the product codes of each source are as written, and how many of them are no numbers."""
-    codes = reduce(
-        DataFrame.unionByName,
-        (raw.select(F.lit(name).alias("source_name"), F.col("upc").cast("string")) for name, raw in raw_tables.items()),
-    )
+def nulls_before_and_after(source: Source, silver: Silver) -> DataFrame:
+    """The `null_counts` of the three raw tables and of the three cleaned ones."""
+    raw = _raw_tables(source)
+    before = {f"raw_{name}": table.drop("load_stamp") for name, table in raw.items()}
+    return null_counts(before | {f"silver_{name}": table for name, table in zip(raw, silver)})
+
+
+def upc_lengths(source: Source) -> DataFrame:
+    """How long the product codes of each raw table are as written, and how many of them are no numbers."""
+    code = F.col("upc").cast("string")
+    codes = (raw.select(F.lit(name).alias("source_name"), code) for name, raw in _raw_tables(source).items())
     return (
-        codes.groupBy("source_name", "upc")
+        reduce(DataFrame.unionByName, codes)
+        .groupBy("source_name", "upc")
         .count()
         .groupBy("source_name", F.length("upc").alias("upc_length"))
         .agg(
@@ -55,3 +68,9 @@ def value_frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     table_rows = counts.agg(F.sum("row_count") / len(columns)).scalar()
     return counts.withColumn("row_share", ratio("row_count", table_rows))
+
+
+def standardized_values(products: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The `value_frequencies` of the columns that cleaning standardizes, in which a missed spelling stands out."""
+    of_products = value_frequencies(products, ["commodity", "product_size_standardized"])
+    return of_products.unionByName(value_frequencies(promotions, ["feature_desc", "display_desc"]))

@@ -2,42 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.bronze.extract import run_stamp
+from tillhouse.gold.dimensions import extend_dimensions
 from tillhouse.gold.fact import trial_fact
-from tillhouse.quality import conflicts, losses, profiles
+from tillhouse.gold.star import build_star
+from tillhouse.quality import conflicts, feeds, losses, profiles, star_checks
 from tillhouse.schemas import RAW_TRANSACTIONS, TEXT, schema
 from tillhouse.silver.frames import Silver, lines_in, products_in, promotions_in
 from tillhouse.silver.transactions import rejected_lines
-from tillhouse.sources.frames import newest_load
+from tillhouse.sources.frames import split_newest_load
 from tillhouse.sources.parquet import ParquetSource
-from tillhouse.sources.source import Source
+from tillhouse.stamps import run_stamp
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
-def _raw_tables(source: Source) -> dict[str, DataFrame]:
-    return {"transactions": source.transactions(), "products": source.products(), "promotions": source.promotions()}
-
-
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the three tables, before and after cleaning."""
     source = ParquetSource(spark, data_dir)
-    raw = _raw_tables(source)
-    before = {f"raw_{name}": table.drop("load_stamp") for name, table in raw.items()}
-    after = {f"silver_{name}": table for name, table in zip(raw, Silver.cleaned(source))}
-    return profiles.null_counts(before | after)
+    return profiles.nulls_before_and_after(source, Silver.cleaned(source))
 
 
 def upc_length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How product codes are written in each source, by length."""
-    return profiles.upc_lengths(_raw_tables(ParquetSource(spark, data_dir)))
+    return profiles.upc_lengths(ParquetSource(spark, data_dir))
 
 
 def distinct_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the standardized text columns, with their frequencies."""
-    products = profiles.value_frequencies(products_in(spark, data_dir), ["commodity", "product_size_standardized"])
-    promotions = profiles.value_frequencies(promotions_in(spark, data_dir), ["feature_desc", "display_desc"])
-    return products.unionByName(promotions)
+    return profiles.standardized_values(products_in(spark, data_dir), promotions_in(spark, data_dir))
 
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +59,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several different rows would claim in the next upserts."""
-    source = ParquetSource(spark, data_dir)
-    products, promotions = newest_load(source.products()), newest_load(source.promotions())
-    return conflicts.ambiguous_merge_keys(lines_in(spark, data_dir), products, promotions)
+    return conflicts.ambiguous_merge_keys(lines_in(spark, data_dir), ParquetSource(spark, data_dir))
 
 
 def fact_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +67,29 @@ def fact_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.unmatched_keys(trial_fact(Silver.cleaned(ParquetSource(spark, data_dir))))
 
 
+def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and check that its surrogate keys are unique, dense and never orphaned."""
+    return star_checks.key_integrity(build_star(ParquetSource(spark, data_dir), Warehouse.scratch(spark)))
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dimensions before the newest load, and list the attributes that this load outdates."""
+    source, warehouse = ParquetSource(spark, data_dir), Warehouse.scratch(spark)
+    earlier, _ = split_newest_load(source)
+    extend_dimensions(warehouse, Silver.members_of(earlier))
+    return star_checks.attribute_drift(warehouse, Silver.members_of(source))
+
+
+def store_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a store sent no lines although it usually would have."""
+    return feeds.feed_gaps(lines_in(spark, data_dir))
+
+
+def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The till lines that a later load restated, with their figures before and after."""
+    return feeds.line_corrections(ParquetSource(spark, data_dir).transactions())
+
+
 def geography_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households and stores seen in both regions."""
     return conflicts.geography_conflicts(lines_in(spark, data_dir))

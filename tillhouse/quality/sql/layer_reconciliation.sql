@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, accepted AND row_number() OVER (
-        PARTITION BY upc, dollar_sales, units, time_of_transaction, geography, week, household, store, basket, day, coupon
+        PARTITION BY upc, dollar_sales, units, time_of_transaction, geography, week,
+                     household, store, basket, day, coupon
     ) > 1 AS is_repeat
     FROM {{filled_lines}}
 ),

@@ -4,7 +4,8 @@ WITH counted AS (
     UNION ALL BY NAME
     SELECT 'raw_products' AS table_name, count(*) AS row_count, count(COLUMNS(* EXCLUDE (load_stamp))) FROM raw_products
     UNION ALL BY NAME
-    SELECT 'raw_promotions' AS table_name, count(*) AS row_count, count(COLUMNS(* EXCLUDE (load_stamp))) FROM raw_promotions
+    SELECT 'raw_promotions' AS table_name, count(*) AS row_count, count(COLUMNS(* EXCLUDE (load_stamp)))
+    FROM raw_promotions
     UNION ALL BY NAME
     SELECT 'silver_transactions' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM {{silver_transactions}}
     UNION ALL BY NAME

@@ -4,7 +4,9 @@ WITH priced AS (
     FROM {{silver_transactions}}
     WHERE units > 0 AND dollar_sales > 0
 ),
-medians AS (SELECT upc, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price FROM priced GROUP BY upc)
+medians AS (
+    SELECT upc, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price FROM priced GROUP BY upc
+)
 SELECT *
 FROM priced JOIN medians USING (upc)
 WHERE unit_price > 5 * median_price OR 5 * unit_price < median_price

@@ -23,13 +23,18 @@ class Silver(NamedTuple):
 
     @classmethod
     def cleaned(cls, source: Source, lines: DataFrame | None = None) -> Silver:
-        """The source's tables, cleaned without being stored. `lines`, if given, take the place of its till lines."""
+        """The source's tables, cleaned without being stored. `lines`, if given, replace its till lines."""
         return cls(
             clean_transactions(source.transactions()) if lines is None else lines,
             clean_products(source.products()),
             clean_promotions(source.promotions()),
         )
 
+    @classmethod
+    def members_of(cls, source: Source) -> Silver:
+        """As much cleaning as the dimensions need: repeated lines stay and measures are not filled."""
+        return cls.cleaned(source, accepted_lines(source.transactions()))
+
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Silver:
         """The warehouse's silver tables."""

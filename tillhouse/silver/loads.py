@@ -76,6 +76,12 @@ def merge_product_load(table: Table, load: DataFrame, stamp: str) -> None:
     table.upsert(stamped, unique=True, notes={_LAST_LOAD: stamp})
 
 
+def merge_pending_products(table: Table, raw: DataFrame) -> None:
+    """Merge all pending copies of the product list, oldest first."""
+    for load, stamp in pending_loads(raw, table):
+        merge_product_load(table, load, stamp)
+
+
 def merge_promotion_load(table: Table, load: DataFrame, stamp: str) -> None:
     """Insert or update a load's valid promotions; nothing is deleted."""
     # Structs compare their nulls as equal, which a key with an unreadable part needs.
@@ -84,3 +90,9 @@ def merge_promotion_load(table: Table, load: DataFrame, stamp: str) -> None:
     incoming = clean_promotions(load).select("*", key).join(stored, "_key", "left")
     stamped = incoming.fillna({"inserted_stamp": stamp}).withColumn("updated_stamp", F.lit(stamp))
     table.upsert(stamped, notes={_LAST_LOAD: stamp})
+
+
+def merge_pending_promotions(table: Table, raw: DataFrame) -> None:
+    """Merge all pending loads of promotions, oldest first."""
+    for load, stamp in pending_loads(raw, table):
+        merge_promotion_load(table, load, stamp)

@@ -62,14 +62,14 @@ def product_versions(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def history_with_lines(raw_products: DataFrame, raw_transactions: DataFrame) -> DataFrame:
+def history_with_lines(raw_products: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """The product versions, each with the number of raw till lines that arrived while it was current.
 
     Lines are counted per product and load before the join, so a best seller is a few rows there.
     """
     versions = product_versions(raw_products)
     arrivals = (
-        raw_transactions.groupBy(read_id("upc").alias("number"), "load_stamp")
+        raw_lines.groupBy(read_id("upc").alias("number"), "load_stamp")
         .count()
         .select(upc_text(F.col("number")).alias("upc"), "load_stamp", "count")
     )

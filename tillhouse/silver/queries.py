@@ -45,16 +45,14 @@ def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_products_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the product list load by load, and return the final table."""
     table = loads.merged_products(Warehouse.scratch(spark))
-    for load, stamp in loads.pending_loads(ParquetSource(spark, data_dir).products(), table):
-        loads.merge_product_load(table, load, stamp)
+    loads.merge_pending_products(table, ParquetSource(spark, data_dir).products())
     return table.read()
 
 
 def silver_promotions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the promotions load by load, and return the final table."""
     table = loads.merged_promotions(Warehouse.scratch(spark))
-    for load, stamp in loads.pending_loads(ParquetSource(spark, data_dir).promotions(), table):
-        loads.merge_promotion_load(table, load, stamp)
+    loads.merge_pending_promotions(table, ParquetSource(spark, data_dir).promotions())
     return table.read()
 
 

@@ -4,6 +4,7 @@ WITH versions AS (
     FROM {{product_versions}}
     WINDOW by_load AS (PARTITION BY upc ORDER BY load_stamp)
 )
-SELECT v.*, count(l.upc) FILTER (l.load_stamp >= valid_from AND (valid_to IS NULL OR l.load_stamp < valid_to)) AS raw_lines
+SELECT v.*,
+       count(l.upc) FILTER (l.load_stamp >= valid_from AND (valid_to IS NULL OR l.load_stamp < valid_to)) AS raw_lines
 FROM versions v LEFT JOIN {{read_lines}} l ON l.upc = v.upc
 GROUP BY ALL

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import clock_to_time, read_amount, read_clock, read_day, read_id, upc_text
-from tillhouse.schemas import AMOUNT, GEOGRAPHIES, INT, TILL_LINE, UNKNOWN_ID
+from tillhouse.functions.parsing import clock_to_time, is_id, read_amount, read_clock, read_day, read_id, upc_text
+from tillhouse.schemas import AMOUNT, GEOGRAPHIES, INT, LONG, TILL_LINE, UNKNOWN_ID
 
 _CENT = Decimal("0.01")
 _IDS = ["household", "store", "basket"]
@@ -96,27 +97,25 @@ def fill_missing(values: DataFrame, means: Means) -> DataFrame:
     )
 
 
-def line_checks(upc: Column | None = None) -> dict[str, Column]:
-    """The tests that a line must pass, in order, by name. None of them is ever null.
-
-    They apply to read values, or to raw ones if `upc` is given as the expression that reads the code.
-    """
+def line_checks(raw: bool = False) -> dict[str, Column]:
+    """The tests that a line of read values, or a `raw` one, must pass, in order, by name. None is ever null."""
     return {
-        "upc": F.isnotnull("upc" if upc is None else upc),
+        "upc": is_id("upc") if raw else F.isnotnull("upc"),
         "coupon": F.isnotnull("coupon"),
         "geography": F.isnotnull("geography") & F.col("geography").isin(*GEOGRAPHIES),
     }
 
 
 @cache
-def is_accepted() -> Column:
-    """Whether a line of read values passes all checks."""
-    has_upc, has_coupon, has_geography = line_checks().values()
-    return has_upc & has_coupon & has_geography
+def is_accepted(raw: bool = False) -> Column:
+    """Whether a line of read values, or a `raw` one, passes all checks."""
+    return reduce(and_, line_checks(raw).values())
 
 
 def _accepted_values(raw: DataFrame, means: Means) -> DataFrame:
-    return fill_missing(read_values(raw), means).where(is_accepted())
+    # The checks have matched the code against its pattern already, so a bare cast reads it.
+    values = raw.where(is_accepted(raw=True)).withColumns(_readers() | {"upc": F.col("upc").try_cast(LONG)})
+    return fill_missing(values, means)
 
 
 def accepted_lines(raw: DataFrame, means: Means = NO_MEANS) -> DataFrame:
@@ -137,7 +136,7 @@ def clean_transactions(raw: DataFrame, means: Means | None = None) -> DataFrame:
     return values.dropDuplicates().withColumns(_silver_spellings())
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
+def rejected_lines(raw_lines: DataFrame) -> DataFrame:
     """The raw lines that cleaning rejects, unchanged, with the first failed check as `reason`."""
-    failures = (F.when(~passes, name) for name, passes in line_checks(read_id("upc")).items())
-    return raw.withColumn("reason", F.coalesce(*failures)).where(F.isnotnull("reason"))
+    failures = (F.when(~passes, name) for name, passes in line_checks(raw=True).items())
+    return raw_lines.withColumn("reason", F.coalesce(*failures)).where(F.isnotnull("reason"))

@@ -36,7 +36,8 @@ _starting = Lock()
 
 def read_inbox(inbox: Location, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive anywhere under `inbox`, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    # By default Spark silently skips a file that was written a week or more before the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
     return inbox.spark.readStream.schema(schema).options(**options).parquet(inbox.uri)
 
 
@@ -68,16 +69,24 @@ class StreamJob:
     home: Location
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start the stream with the given trigger, such as `processingTime="1 minute"`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the stream with the given trigger, such as `processingTime="1 minute"`.
+
+        The first start fixes the number of state partitions for good. It is `spark.sql.shuffle.partitions`
+        if the session sets that, and otherwise `state_partitions`, if given.
+        """
+        settings = dict(STATE_SETTINGS)
+        if self.home.qualified().uri.startswith("file:"):
+            settings |= MOUNTED_FOLDER_SETTINGS
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer.option("checkpointLocation", (self.home / "checkpoint").uri).trigger(**trigger)
-        mounted = self.home.qualified().uri.startswith("file:")
-        with _with_defaults(self.home.spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if mounted else {})):
+        with _with_defaults(self.home.spark, settings):
             return writer.start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process every file that has arrived, batch by batch, and stop."""
-        query = self.start(availableNow=True)
+        query = self.start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:

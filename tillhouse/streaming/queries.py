@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.gold.dimensions import extend_dimensions
 from tillhouse.silver.frames import Silver
-from tillhouse.silver.transactions import accepted_lines
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import layers, totals, trips
@@ -31,7 +30,7 @@ def stream_promotions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five dimensions, then turn arriving till lines into fact rows."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.scratch(spark)
-    extend_dimensions(warehouse, Silver.cleaned(source, accepted_lines(source.transactions())))
+    extend_dimensions(warehouse, Silver.members_of(source))
     return replay(partial(layers.sales_fact, warehouse=warehouse), source.transactions())
 
 

@@ -3,7 +3,9 @@ WITH timed AS (
     FROM {{stream_silver_transactions}}
     WHERE day IS NOT NULL AND time_of_transaction IS NOT NULL AND household <> -1 AND store <> -1
 ),
-gapped AS (SELECT *, at_minute - lag(at_minute) OVER (PARTITION BY household, store ORDER BY at_minute) AS gap FROM timed),
+gapped AS (
+    SELECT *, at_minute - lag(at_minute) OVER (PARTITION BY household, store ORDER BY at_minute) AS gap FROM timed
+),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY household, store ORDER BY at_minute) AS trip FROM gapped
 )

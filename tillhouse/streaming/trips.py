@@ -3,9 +3,13 @@
 Spark's session windows need a watermark and drop what comes after it. Here a line of any age may
 extend a stored trip or join two of them, so the checkouts are kept in a table and the trips around
 each batch's lines are worked out again from those.
+
+Time is cut into slots as long as the longest pause within a trip, so no trip can end inside a slot.
+Lines are summed per slot before they are put in order, and even a card that is lent all day costs
+48 rows a day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import MINUTES_PER_DAY, calendar_minute
@@ -22,68 +26,86 @@ from tillhouse.streaming.layers import stream_lines
 # A longer pause between two checkouts ends a trip.
 MAX_GAP_MINUTES = 30
 
-_VISITOR = schema(household=LONG, store=LONG)
-_CHECKOUT = schema(_VISITOR, minute=LONG, basket=LONG, line_count=LONG, dollar_sales=TOTAL)
-_TRIP = schema(_VISITOR, start_minute=LONG, end_minute=LONG, line_count=LONG, baskets=LONG, dollar_sales=TOTAL)
-_CHECKOUT_KEY = [*_VISITOR.names, "minute", "basket"]
-_TRIP_KEY = [*_VISITOR.names, "start_minute"]
+_VISITOR = ["household", "store"]
+_STRETCH = schema(household=LONG, store=LONG, start_minute=LONG, end_minute=LONG, line_count=LONG)
+_CHECKOUT = schema(_STRETCH, basket=LONG, dollar_sales=TOTAL)
+_TRIP = schema(_STRETCH, baskets=LONG, dollar_sales=TOTAL)
 
 
 def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
     """Keep every trip of a known household to a known store, including those still going on."""
     checkouts = BatchFolder(home / "checkouts", _CHECKOUT)
-    trips = Table(home / "table", _TRIP, _TRIP_KEY, day=f"start_minute div {MINUTES_PER_DAY}")
+    trips = Table(home / "table", _TRIP, [*_VISITOR, "start_minute"], day=f"start_minute div {MINUTES_PER_DAY}")
 
     def add(lines: DataFrame, number: int) -> None:
-        checkouts.land(lines.groupBy(_CHECKOUT_KEY).agg(line_count(), sales_or_zero()), str(number))
+        checkouts.land(_checkouts(lines), str(number))
         if str(number) in checkouts.batches():
             flagged = checkouts.read().withColumn("is_new", F.col(BATCH) == str(number))
             trips.upsert(_trip_changes(_around_new(flagged, trips.read())), delete_when=F.isnull("end_minute"))
 
     timed = stream_lines(raw).withColumn("minute", calendar_minute())
     timed = timed.where(known("household") & known("store") & F.isnotnull("minute"))
-    return per_batch(timed.select(*_CHECKOUT_KEY, "dollar_sales"), home, "append", add, trips.read)
+    return per_batch(timed.select(*_VISITOR, "minute", "basket", "dollar_sales"), home, "append", add, trips.read)
+
+
+def _slot(minute: str) -> Column:
+    return F.floor(F.col(minute) / MAX_GAP_MINUTES)
+
+
+def _stretch(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("start_minute"), F.max(last).alias("end_minute")]
+
+
+def _checkouts(lines: DataFrame) -> DataFrame:
+    """The lines summed per basket and slot."""
+    per_slot = lines.groupBy(*_VISITOR, "basket", _slot("minute"))
+    return per_slot.agg(*_stretch("minute", "minute"), line_count(), sales_or_zero())
 
 
 def _around_new(checkouts: DataFrame, stored_trips: DataFrame) -> DataFrame:
     """The new checkouts, and all older ones that can share a trip with them."""
     new = checkouts.where("is_new")
-    first, last = new.agg(F.min("minute"), F.max("minute")).first()
+    first, last = new.agg(*_stretch("start_minute", "end_minute")).first()
     # A changed trip consists of new checkouts and of stored trips within one gap of them.
     in_reach = (F.col("end_minute") >= first - MAX_GAP_MINUTES) & (F.col("start_minute") <= last + MAX_GAP_MINUTES)
     span = F.least(F.min("start_minute"), F.lit(first)), F.greatest(F.max("end_minute"), F.lit(last))
-    nearby = checkouts.where(F.col("minute").between(*stored_trips.where(in_reach).agg(*span).first()))
-    return lookup(nearby, new.select(_VISITOR.names).distinct(), _VISITOR.names, "left_semi")
+    nearby = checkouts.where(F.col("start_minute").between(*stored_trips.where(in_reach).agg(*span).first()))
+    return lookup(nearby, new.select(_VISITOR).distinct(), _VISITOR, "left_semi")
+
+
+def _slots(checkouts: DataFrame) -> DataFrame:
+    """The checkouts summed per slot, kept apart by the slot in which their basket was `last_seen` before."""
+    same_basket = Window.partitionBy(*_VISITOR, "basket").orderBy("start_minute")
+    return (
+        checkouts.withColumn("last_seen", F.lag(_slot("start_minute")).over(same_basket))
+        .groupBy(*_VISITOR, _slot("start_minute").alias("slot"), "last_seen", "is_new")
+        .agg(
+            *_stretch("start_minute", "end_minute"),
+            *sums("line_count"),
+            F.count_if(known("basket")).alias("baskets"),
+            sales_or_zero(),
+        )
+    )
 
 
 def _trip_changes(checkouts: DataFrame) -> DataFrame:
     """The trips that hold a new checkout, and, without an end, the keys of the trips that they may have absorbed.
 
-    Checkouts are summed per minute before they are put in order, so a lent card costs a row per minute
-    rather than per basket. A basket counts for a trip unless it was last seen within that same trip.
+    A basket counts for a trip unless it was last seen within that same trip.
     """
-    same_basket = Window.partitionBy(*_VISITOR.names, "basket").orderBy("minute")
-    minutes = (
-        checkouts.withColumn("last_seen", F.lag("minute").over(same_basket))
-        .groupBy(*_VISITOR.names, "minute", "last_seen", "is_new")
-        .agg(*sums("line_count"), sales_or_zero(), F.count_if(known("basket")).alias("baskets"))
-    )
-    placed = with_session_start(minutes, _VISITOR.names, "minute", MAX_GAP_MINUTES, "start_minute")
-    start = F.col("start_minute")
-    changed = (
-        placed.groupBy(_TRIP_KEY)
+    placed = with_session_start(_slots(checkouts), _VISITOR, "start_minute", MAX_GAP_MINUTES, "trip", "end_minute")
+    trip, start = F.col("trip"), F.col("start_minute")
+    return (
+        placed.groupBy(*_VISITOR, trip)
         .agg(
-            F.max("minute").alias("end_minute"),
+            F.max("end_minute").alias("end_minute"),
             *sums("line_count"),
-            F.sum(F.when(F.col("last_seen") >= start, 0).otherwise(F.col("baskets"))).alias("baskets"),
+            F.sum(F.when(F.col("last_seen") >= _slot("trip"), 0).otherwise(F.col("baskets"))).alias("baskets"),
             sales_or_zero(),
             F.bool_or("is_new").alias("is_new"),
-            F.collect_set(F.when(~F.col("is_new") & (F.col("minute") > start), F.col("minute"))).alias("absorbed"),
+            F.collect_set(F.when(~F.col("is_new") & (start > trip), start)).alias("absorbed"),
         )
         .where("is_new")
-        .withColumn("key_minute", F.explode(F.array_append("absorbed", start)))
-    )
-    key_minute = F.col("key_minute")
-    return changed.withColumns(
-        {"start_minute": key_minute, "end_minute": F.when(key_minute == start, F.col("end_minute"))}
+        .withColumn("start_minute", F.explode(F.array_append("absorbed", trip)))
+        .withColumn("end_minute", F.when(start == trip, F.col("end_minute")))
     )
