@@ -84,6 +84,19 @@ def test_lookback_lands_late_and_corrected_lines_once(spark, warehouse):
     assert bronze.batches() == ["1", "2"]
 
 
+def test_lookback_compares_with_every_batch_that_reaches_into_its_days(spark, warehouse):
+    bronze, store = warehouse.bronze_transactions, WatermarkStore.of(warehouse)
+    days = {"1": 86, "2": 87, "3": 100}
+    for stamp, day in days.items():
+        bronze.land(raw_lines(spark, {"day": str(day)}), stamp)
+        store.save(Marks(day), stamp)
+    assert [store.last_run_up_to(day) for day in (85, 86, 99, 100)] == ["", "1", "2", "3"]
+
+    tables = source(spark, [{"day": str(day)} for day in (*days.values(), 90)])
+    extract.extract_all(tables, warehouse, "4", store.load(), lookback_days=14)
+    assert values(bronze.read_batch("4"), "day") == ["90"]
+
+
 def test_malformed_csv_lines_go_to_quarantine_with_their_text(spark, warehouse):
     texts = [(1, "a.csv", "1,2.49,1,930,1,1,7,3,100,1,0"), (2, "a.csv", "1;2.49")]
     stored = ingest_csv_lines(frame(spark, "line_id bigint, file_name string, line_text string", texts), warehouse, "1")

@@ -75,7 +75,7 @@ def test_a_refresh_writes_only_new_days_and_reports_on_everything(spark, warehou
     report = refresh.refresh_transactions(bronze.read(), table)
 
     assert values(table.written_since(1), "day") == [2]
-    assert (report.rows_before, report.rows_after, report.odd_length_codes) == (4, 2, 1)
+    assert (report.rows_before, report.rows_after, report.odd_length_codes) == (4, 2, None)
     assert report.null_counts == dict.fromkeys(LINE, 0) | {"upc": 1, "household": 1}
 
     before = table.snapshot()
@@ -83,6 +83,13 @@ def test_a_refresh_writes_only_new_days_and_reports_on_everything(spark, warehou
     assert table.snapshot() == before
 
 
+def test_products_and_promotions_report_their_overlong_codes(spark, warehouse):
+    listed = refresh.refresh_products(raw_products(spark, {}, {}, {"upc": 10**11}), warehouse.silver_products)
+    promoted = raw_promotions(spark, {}, {"upc": "1" * 12}, {"upc": "x"})
+    for report in (listed, refresh.refresh_promotions(promoted, warehouse.silver_promotions)):
+        assert (report.rows_before, report.odd_length_codes) == (3, 1)
+
+
 def test_an_old_product_copy_that_lands_late_does_not_win(spark, warehouse):
     bronze, table = warehouse.bronze_products, warehouse.silver_products
     for stamp, rows in ((LOAD_2, [{"brand": "New"}]), (LOAD_1, [{"brand": "Old"}, {"upc": 2}])):

@@ -43,8 +43,8 @@ def bronze_lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     source, bronze = ParquetSource(spark, data_dir), Warehouse.scratch(spark).bronze_transactions
     saved_stamp, marks = watermarks.marks_in_force(source.watermark_docs())
     earlier = source.transactions().where(F.col("load_stamp") <= saved_stamp)
-    stamp = run_stamp()
-    extract.extract_with_lookback(source, bronze, stamp, marks.last_day, landed_elsewhere=earlier)
+    landed, stamp = earlier.unionByName(bronze.read().select(earlier.columns)), run_stamp()
+    extract.extract_with_lookback(source, bronze, stamp, marks.last_day, landed=landed)
     return bronze.read_batch(stamp).drop("load_stamp").withColumn("is_late", read_day() <= marks.last_day)
 
 

@@ -3,7 +3,7 @@
 Most products are stocked in a few neighbouring stores only, so what others buy in a household's own
 store predicts far better than what is popular across the chain. A product's score is its number of
 buyers in the household's home store. Products not sold there follow, with scores below 1, in the
-order of their buyers in the whole chain.
+order of their buyers summed over all stores.
 
 The top of that order is exact without scoring every product for every household: one that owns
 `n` products finds its best `k` new ones within the first `n + k` places of a ranking.
@@ -17,7 +17,8 @@ from tillhouse.functions.measures import known, or_zero
 from tillhouse.operators.keys import top_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import running_total
-from tillhouse.schemas import LONG, UNKNOWN_ID
+from tillhouse.operators.sizes import shuffle_partitions
+from tillhouse.schemas import UNKNOWN_ID
 from tillhouse.storage.scratch import materialize
 
 RECOMMENDATIONS = 10
@@ -28,30 +29,37 @@ _CHAIN = UNKNOWN_ID
 _PAGE = 4096
 
 
-def _rankings(purchases: DataFrame, owned: DataFrame) -> DataFrame:
+def _rankings(purchases: DataFrame) -> DataFrame:
     """The `place` and `score` of each product in each `store` and in the chain."""
-    buyers = F.count("*").cast("double")
-    in_stores = purchases.where(known("store")).groupBy("store", "upc").agg(buyers.alias("score"))
-    in_chain = owned.groupBy(F.lit(_CHAIN).cast(LONG).alias("store"), "upc").agg((buyers / (buyers + 1)).alias("score"))
-    scored = in_stores.unionByName(in_chain).withColumn("one", F.lit(1))
+    in_chain, buyers = F.grouping("store") == 1, F.sum("count").cast("double")
+    scored = (
+        purchases.groupBy("store", "upc")
+        .count()
+        .groupingSets([["store", "upc"], ["upc"]], "store", "upc")
+        .agg(F.when(in_chain, buyers / (buyers + 1)).otherwise(buyers).alias("score"), F.lit(1).alias("one"))
+        .where(F.isnull("store") | known("store"))
+        .fillna({"store": _CHAIN})
+    )
     ranked = running_total(scored, "store", [F.desc("score"), "upc"], "one")
-    return ranked.select("store", F.col("running_total").alias("place"), "upc", "score")
+    return materialize(ranked.select("store", F.col("running_total").alias("place"), "upc", "score"))
 
 
-def _places_to_read(purchases: DataFrame, owned: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+def _places_to_read(purchases: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """For each household, the places of its home store's ranking, and if that runs out the chain's, that matter."""
-    at_home = F.max(F.struct(known("store"), "count", "store"))["store"]
-    homes = purchases.groupBy("household", "store").count().groupBy("household").agg(at_home.alias("store"))
-    depths = owned.groupBy("household").agg((F.count("*") + count).alias("depth"))
+    home = F.max(F.struct(known("store"), "count", "store"))["store"].alias("store")
+    # A product bought in two stores counts twice, which only reads further than needed.
+    depth = (F.sum("count") + count).alias("depth")
+    households = purchases.groupBy("household", "store").count().groupBy("household").agg(home, depth)
     lengths = rankings.where(known("store")).groupBy("store").agg(F.count("*").alias("length"))
     runs_out = or_zero("length") < F.col("depth")
     stores = F.array_distinct(F.array("store", F.when(runs_out, _CHAIN).otherwise(F.col("store"))))
     first = F.col("first_place")
     return (
-        lookup(homes.join(depths, "household"), lengths, ["store"])
+        lookup(households, lengths, ["store"])
         .withColumn("store", F.explode(stores))
         .withColumn("first_place", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
-        .repartition("household", "store", first)
+        # Pages are small until they are unfolded, so Spark must not merge their partitions by size.
+        .repartition(shuffle_partitions(purchases), "household", "store", first)
         .select("household", "store", F.explode(F.sequence(first, F.least(first + _PAGE - 1, "depth"))).alias("place"))
     )
 
@@ -60,13 +68,13 @@ def recommend_products(lines: DataFrame, cutoff_day: int = CUTOFF_DAY, count: in
     """The `count` best products that each household had not bought by `cutoff_day`, judged by the lines until then."""
     history = lines.where(known("household") & (F.col("day") <= cutoff_day))
     purchases = materialize(history.select("household", "store", "upc").distinct())
-    owned = purchases.select("household", "upc").distinct()
-    rankings = _rankings(purchases, owned)
+    rankings = _rankings(purchases)
     candidates = (
-        lookup(_places_to_read(purchases, owned, rankings, count), rankings, ["store", "place"], "inner")
+        lookup(_places_to_read(purchases, rankings, count), rankings, ["store", "place"], "inner")
+        .unionByName(purchases, allowMissingColumns=True)
         .groupBy("household", "upc")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["household", "upc"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
+        .where(~F.col("owned"))
     )
     best = top_per_key(candidates, ["household"], [F.desc("score"), "upc"], count, "recommendation_rank")
     return best.select("household", "recommendation_rank", "upc", "score")

@@ -1,24 +1,25 @@
 """Exact counts of the sets of items that many baskets hold.
 
-Sets grow one item at a time (Agrawal and Srikant 1994; Zaki 2000): within a basket, two frequent
-sets that differ only in their last item propose their union. Three things keep a huge basket from
-proposing every pair of its items:
+MLlib's FP-growth needs each basket as one array and cannot stop at a set size, so a few huge
+baskets make it run for ever. Here sets grow one item at a time (Agrawal and Srikant 1994; Zaki 2000):
+within a basket, two frequent sets that differ only in their last item propose their union. Three
+things keep a huge basket from proposing every pair of its items:
 
 * Only frequent items and frequent sets take part, rarest item first, so few sets share a prefix.
 * The widest baskets propose nothing. Fewer of them are set aside than a set needs, so every
   frequent set is still proposed by another basket; a bit mask per item adds their share back.
-* The work of any other wide basket is cut into tiles that run as separate tasks.
+* Any other wide basket is cut into tiles of bounded size, which are spread over the tasks.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
-# The most items of one basket that a tile holds.
+# About so many items of one basket make a tile.
 TILE_ITEMS = 256
 _MASK_BITS = 63
 
@@ -34,17 +35,15 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
     """
     holdings = _frequent_items_by_basket(contents, min_baskets, tile_items)
     levels = []
-    for size in range(2, max_size + 1):
-        proposals = _proposals(holdings)
-        frequent = (
+    for _ in range(2, max_size + 1):
+        proposals = _proposals(materialize(_siblings(holdings)))
+        frequent = materialize(
             proposals.groupBy("prefix", "item", "mask")
             .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        if size < max_size:
-            frequent = materialize(frequent)
-            holdings = materialize(lookup(proposals, frequent.select("prefix", "item"), ["prefix", "item"], "inner"))
         levels.append(frequent.select(F.array_sort(F.array_append("prefix", F.col("item"))).alias("items"), "baskets"))
+        holdings = lookup(proposals, frequent.select("prefix", "item"), ["prefix", "item"], "inner")
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -54,7 +53,7 @@ def _frequent_items_by_basket(contents: DataFrame, min_baskets: int, tile_items:
     widest = wide.orderBy(F.desc("count"), "basket").limit(min(min_baskets - 1, _MASK_BITS))
     set_aside = [row.basket for row in widest.collect()]
     bits = (F.when(F.col("basket") == basket, 1 << place) for place, basket in enumerate(set_aside))
-    items = (
+    items = materialize(
         contents.groupBy("item")
         .agg(F.count("*").alias("popularity"), F.bit_or(F.coalesce(*bits, F.lit(0)).cast("long")).alias("mask"))
         .where(F.col("popularity") >= min_baskets)
@@ -62,32 +61,37 @@ def _frequent_items_by_basket(contents: DataFrame, min_baskets: int, tile_items:
     proposing = lookup(contents.where(~F.col("basket").isin(set_aside)), items, ["item"], "inner")
     tiles = F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1)).cast("int")
     no_items = F.slice(F.array("item"), 1, 0)
-    return materialize(
-        lookup(proposing, wide, ["basket"]).select(
-            "basket", tiles.alias("tiles"), no_items.alias("prefix"), "item", "popularity", "mask"
-        )
+    return lookup(proposing, wide, ["basket"]).select(
+        "basket", tiles.alias("tiles"), no_items.alias("prefix"), "popularity", "item", "mask"
     )
 
 
-def _proposals(holdings: DataFrame) -> DataFrame:
-    """The sets, one item longer, that each basket's sets propose."""
-    first = holdings.select(
-        "basket",
-        "prefix",
-        F.pmod(F.hash("item"), "tiles").alias("tile"),
-        *(F.col(name).alias(f"first_{name}") for name in ("item", "popularity", "mask")),
+def _siblings(holdings: DataFrame) -> DataFrame:
+    """The last items, rarest first, of a basket's sets with the same prefix: those of one tile, or `across` two."""
+    tiles = F.least("tile", "other_tile").alias("low"), F.greatest("tile", "other_tile").alias("high")
+    return (
+        holdings.withColumn("tile", F.pmod(F.hash("item"), "tiles"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("basket", "tiles", "prefix", *tiles)
+        .agg(F.sort_array(F.collect_list(F.struct("popularity", "item", "mask", "tile"))).alias("siblings"))
+        .where(F.size("siblings") > 1)
+        .select("basket", "tiles", "prefix", "siblings", (F.col("low") != F.col("high")).alias("across"))
+    )
+
+
+def _proposals(siblings: DataFrame) -> DataFrame:
+    """The sets, one item longer, that the siblings propose; each once per basket."""
+    more_popular = F.slice("siblings", F.col("place") + 2, F.size("siblings"))
+    return (
+        siblings.select("*", F.posexplode("siblings").alias("place", "first"))
+        .withColumn("second", F.explode(more_popular))
+        .where((F.col("first.tile") != F.col("second.tile")) == F.col("across"))
+        .select(
+            "basket",
+            "tiles",
+            F.array_append("prefix", F.col("first.item")).alias("prefix"),
+            "second.popularity",
+            "second.item",
+            F.col("first.mask").bitwiseAND(F.col("second.mask")).alias("mask"),
+        )
     )
-    second = holdings.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    # Both sides are as large as the data, so neither may be broadcast on a low estimate.
-    paired = first.join(second.hint("merge"), ["basket", "prefix", "tile"]).where(_first_is_rarer())
-    return paired.withColumns(
-        {
-            "prefix": F.array_append("prefix", F.col("first_item")),
-            "mask": F.col("mask").bitwiseAND(F.col("first_mask")),
-        }
-    ).select(holdings.columns)
-
-
-def _first_is_rarer() -> Column:
-    first, second = F.col("first_popularity"), F.col("popularity")
-    return (first < second) | ((first == second) & (F.col("first_item") < F.col("item")))

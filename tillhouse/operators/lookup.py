@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.operators.sizes import fits_broadcast, shuffle_partitions
 
 # The rows of a hot key are cut into shares of which this many fill an average shuffle partition.
 SHARES_PER_PARTITION = 4
@@ -43,7 +43,7 @@ def hot_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _all_shares(rows: DataFrame) -> int:
-    return SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SHARES_PER_PARTITION * shuffle_partitions(rows)
 
 
 def _bucket(side: DataFrame, rows: DataFrame, key: Sequence[str]) -> Column:

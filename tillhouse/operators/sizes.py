@@ -1,4 +1,4 @@
-"""What can be told about the size of a DataFrame without computing it."""
+"""What can be told about the size of a DataFrame, and of its shuffles, without computing it."""
 
 from pyspark.sql import DataFrame
 
@@ -17,3 +17,8 @@ def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that `rows` is computed from."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions with which a shuffle of `rows` starts."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -36,13 +36,14 @@ class CleaningReport:
         rows_before: the rows in bronze.
         rows_after: the rows in silver.
         null_counts: the nulls in each source column of bronze.
-        odd_length_codes: the silver rows whose product code is not ten characters long.
+        odd_length_codes: the silver rows whose product code is not ten characters long. This is
+            None for till lines, of which every run would have to read all just to count them.
     """
 
     rows_before: int
     rows_after: int
     null_counts: dict[str, int]
-    odd_length_codes: int
+    odd_length_codes: int | None
 
 
 def _profiles(rows: DataFrame, position: Column, totals: Sequence[Column]) -> DataFrame:
@@ -81,12 +82,13 @@ class _Backlog:
         reaching = [name for name, profile in self.profiles.items() if profile["last"] >= first]
         return self.bronze.where(F.col(BATCH).isin(reaching) & (self.position >= first))
 
-    def report(self) -> CleaningReport:
+    def report(self, check_codes: bool = True) -> CleaningReport:
         """Measure the table as it is now, and log the result."""
         nulls = Counter()
         for profile in self.profiles.values():
             nulls.update(profile["nulls"])
-        rows, odd = self.table.read().agg(F.count("*"), F.count_if(F.length("upc") != UPC_LENGTH)).first()
+        odd_codes = F.count_if(F.length("upc") != UPC_LENGTH) if check_codes else F.lit(None)
+        rows, odd = self.table.read().agg(F.count("*"), odd_codes).first()
         report = CleaningReport(sum(profile["rows"] for profile in self.profiles.values()), rows, dict(nulls), odd)
         log.info("%s: %s", self.table.name, report)
         return report
@@ -105,7 +107,7 @@ def refresh_transactions(bronze: DataFrame, table: Table) -> CleaningReport:
         table.upsert(clean_transactions(raw, means), notes=backlog.profiles)
     else:
         table.register()
-    return backlog.report()
+    return backlog.report(check_codes=False)
 
 
 def refresh_products(bronze: DataFrame, table: Table) -> CleaningReport:

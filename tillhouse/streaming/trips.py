@@ -95,17 +95,16 @@ def _trip_changes(checkouts: DataFrame) -> DataFrame:
     """
     placed = with_session_start(_slots(checkouts), _VISITOR, "start_minute", MAX_GAP_MINUTES, "trip", "end_minute")
     trip, start = F.col("trip"), F.col("start_minute")
+    keys = F.when(F.col("is_new") | (start == trip), F.array(trip)).otherwise(F.array(trip, start))
     return (
-        placed.groupBy(*_VISITOR, trip)
+        placed.withColumn("start_minute", F.explode(keys))
+        .groupBy(*_VISITOR, trip, start)
         .agg(
-            F.max("end_minute").alias("end_minute"),
+            F.when(start == trip, F.max("end_minute")).alias("end_minute"),
             *sums("line_count"),
             F.sum(F.when(F.col("last_seen") >= _slot("trip"), 0).otherwise(F.col("baskets"))).alias("baskets"),
             sales_or_zero(),
             F.bool_or("is_new").alias("is_new"),
-            F.collect_set(F.when(~F.col("is_new") & (start > trip), start)).alias("absorbed"),
         )
-        .where("is_new")
-        .withColumn("start_minute", F.explode(F.array_append("absorbed", trip)))
-        .withColumn("end_minute", F.when(start == trip, F.col("end_minute")))
+        .where(F.col("is_new") | (start != trip))
     )
