@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.sources.frames import FrameSource
 from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Warehouse
 
 LOAD_1, LOAD_2, LOAD_3 = "20230101000000", "20230201000000", "20230301000000"
 
@@ -105,9 +106,9 @@ def source(spark: SparkSession, line_rows=({},), product_rows=({},), promotion_r
     )
 
 
-def as_large(table: Table) -> Table:
-    """`table`, handled as if each of its days filled a large folder."""
-    return replace(table, folder_bytes=0, small_folder_bytes=0)
+def as_large(stored: Table | Warehouse) -> Table | Warehouse:
+    """The same table or warehouse, handled as if each of its days filled a large folder."""
+    return replace(stored, folder_bytes=0)
 
 
 def values(rows: DataFrame, *columns: str) -> list:

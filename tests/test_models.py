@@ -180,7 +180,7 @@ def test_uplift_recovers_a_planted_effect_that_the_naive_difference_misses(spark
     household = rng.integers(0, 60, 4000)
     thrifty, promoted = household < 30, rng.random(4000) < 0.3
     coupon = rng.random(4000) < 0.1 + 0.4 * thrifty + 0.3 * promoted
-    amount = (12 - 6 * thrifty + 1.0 * coupon + 2.0 * promoted + rng.normal(0, 0.5, 4000)).round(2)
+    amount = np.exp(2.4 - 0.6 * thrifty + 0.1 * coupon + 0.2 * promoted + rng.normal(0, 0.05, 4000)).round(2)
     rows = [
         {"household": int(h), "coupon": int(c), "week": 1 if p else 2, "dollar_sales": Decimal(f"{a:.2f}")}
         for h, c, p, a in zip(household, coupon, promoted, amount)
@@ -190,9 +190,10 @@ def test_uplift_recovers_a_planted_effect_that_the_naive_difference_misses(spark
     unknown, pasta = found.orderBy(F.col("commodity")).collect()
 
     design = np.column_stack([coupon, promoted, np.eye(60)[household]])
-    coefficients = np.linalg.lstsq(design, amount)[0]
-    influence = np.bincount(household, np.linalg.pinv(design)[0] * (amount - design @ coefficients))
+    coefficients = np.linalg.lstsq(design, np.log(amount))[0]
+    influence = np.bincount(household, np.linalg.pinv(design)[0] * (np.log(amount) - design @ coefficients))
     assert (pasta.uplift, pasta.promotion_effect) == pytest.approx(coefficients[:2])
     assert pasta.standard_error == pytest.approx(np.linalg.norm(influence))
-    assert pasta.naive_difference < 0 and pasta.uplift == pytest.approx(1.0, abs=3 * pasta.standard_error)
+    assert pasta.naive_difference < 0 and pasta.uplift == pytest.approx(0.1, abs=3 * pasta.standard_error)
+    assert pasta.extra_sales == pytest.approx(amount[coupon].sum() * (1 - np.exp(-pasta.uplift)))
     assert (unknown.line_count, unknown.uplift, unknown.standard_error) == (1, None, None)

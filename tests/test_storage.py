@@ -14,7 +14,7 @@ from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 from tillhouse.storage.scratch import materialize, staged
-from tillhouse.storage.table import DAY_CYCLE, days_of
+from tillhouse.storage.table import DAY_CYCLE, days_of, retired_folders
 
 NOTES = schema(day=INT, note=TEXT)
 
@@ -91,7 +91,7 @@ def test_upsert_rewrites_only_the_large_folders_in_which_it_replaces_a_row(large
     assert values(large_table.written_since(version), "day") == [1, 40, 41]
     assert days_of(large_table.snapshot().folders_since(version)) == {1, 40, 41}
     assert values(large_table.read_days({1, 40}), "note") == ["a", "b", "c", "inserted"]
-    assert [folder.rpartition("/")[2] for folder in large_table.retired_folders()] == ["from_day=1"]
+    assert [folder.rpartition("/")[2] for folder in retired_folders(large_table.location)] == ["from_day=1"]
 
 
 def test_folders_cover_fewer_days_as_the_table_grows(spark, small_table):
@@ -186,6 +186,13 @@ def test_the_second_of_two_writers_fails(home):
     assert (journal.version(), journal.load()) == (1, {"writer": "first"})
 
 
+def test_the_last_saved_document_is_found_among_many(home):
+    journal = Journal(home)
+    for version in range(1, 20):
+        journal.save({"number": version}, after=version - 1)
+        assert (journal.version(), journal.load()) == (version, {"number": version})
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark, notes):
     stored = materialize(notes((1, "a")))
     root = Location(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
-from tillhouse.plans.inventory import compact_tables, table_sizes
+from tillhouse.plans.inventory import compact_tables, table_sizes, unused_folders
 from tillhouse.plans.load_merge import merge_loads
 from tillhouse.plans.reports import REPORTS, run_report
 from tillhouse.plans.scheduled_run import STAGES, ScheduledRun
@@ -76,7 +76,9 @@ def _ingest_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in compact_tables(_open_warehouse(spark, options)):
+    warehouse = _open_warehouse(spark, options)
+    compact_tables(warehouse)
+    for folder in unused_folders(warehouse):
         print(folder)
 
 
@@ -93,7 +95,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, inbox = _open_warehouse(spark, options), Location(spark, options.inbox)
     streams = [read_inbox(inbox / table, _INBOX_SCHEMAS[table], options.files_per_batch) for table in tables]
     dimensions = [warehouse] if define is layers.sales_fact else []
-    job = define(*streams, warehouse.root / "streams" / options.name, *dimensions)
+    job = define(*streams, warehouse.stream_home(options.name), *dimensions)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:

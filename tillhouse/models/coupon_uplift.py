@@ -3,11 +3,12 @@
 Comparing coupon lines with the others misleads twice: coupon users are a different kind of shopper,
 and coupons coincide with adverts and displays. So for each commodity this fits
 
-    line amount = household's own level + uplift * coupon + promotion_effect * promoted + noise
+    log(line amount) = household's own level + uplift * coupon + promotion_effect * promoted + noise
 
-by least squares within households, which compares every household only with itself. The standard
-error is clustered by household. The estimate is causal as far as nothing else that varies from line
-to line drives both coupon use and spending.
+by least squares within households, which compares every household only with itself. Without the
+logarithm, the few amounts that are keyed in a hundred times too high would drown the effect. The
+standard error is clustered by household. The estimate is causal as far as nothing else that varies
+from line to line drives both coupon use and spending.
 
 The lines are reduced to five co-moments per household and commodity in one aggregation, and the
 fit follows from sums of those.
@@ -16,7 +17,7 @@ fit follows from sums of those.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import coupon_lines, known, line_count, or_zero, ratio
+from tillhouse.functions.measures import coupon_lines, known, line_count, or_zero, paid_line, ratio
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import PROMOTION_KEY
 from tillhouse.silver.products import with_product
@@ -34,18 +35,18 @@ _MOMENTS = (
 
 
 def _household_moments(lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
-    paid = lines.where(known("household") & (F.col("dollar_sales") > 0)).select(
-        "household", *PROMOTION_KEY, "coupon", F.col("dollar_sales").cast("double").alias("amount")
-    )
+    paid = lines.where(known("household") & paid_line()).select("household", *PROMOTION_KEY, "coupon", "dollar_sales")
     flagged = lookup(paid, promotions.select(*PROMOTION_KEY, F.lit(1).alias("promoted")), PROMOTION_KEY)
     return (
         with_product(flagged.fillna({"promoted": 0}), products, "commodity")
+        .withColumn("amount", F.log("dollar_sales"))
         .groupBy("commodity", "household")
         .agg(
             line_count(),
             coupon_lines(),
-            F.sum("amount").alias("sales"),
-            F.sum(F.col("amount") * F.col("coupon")).alias("coupon_sales"),
+            F.sum(F.when(F.col("coupon") == 0, F.col("amount"))).alias("plain_amounts"),
+            F.sum(F.when(F.col("coupon") == 1, F.col("amount"))).alias("coupon_amounts"),
+            F.sum(F.when(F.col("coupon") == 1, F.col("dollar_sales"))).alias("coupon_sales"),
             *((F.covar_pop(a, b) * F.count("*")).alias(f"{a}_{b}") for a, b in _MOMENTS),
         )
     )
@@ -67,10 +68,11 @@ def _fit(moments: DataFrame) -> DataFrame:
 
 
 def coupon_uplift(lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Per commodity, the dollars that a coupon adds to a line (`uplift`), beside the naive difference in means.
+    """Per commodity, how much a coupon raises a line's amount (`uplift`), beside the naive difference in means.
 
-    `extra_sales` is the uplift over all coupon lines. The estimates are null where no household
-    bought both with and without a coupon.
+    Both are differences of logarithms, so 0.05 is about 5%. `extra_sales` is the part of the coupon lines'
+    dollars that the coupons caused. The estimates are null where no household bought both with and
+    without a coupon.
     """
     moments = materialize(_household_moments(lines, products, promotions))
 
@@ -80,8 +82,8 @@ def coupon_uplift(lines: DataFrame, products: DataFrame, promotions: DataFrame)
         return F.col(f"{regressor}_amount") - with_coupon - with_promotion
 
     influence = ratio(residual_moment("coupon") - F.col("overlap") * residual_moment("promoted"), "variation")
-    with_coupon, coupon_sales = F.sum("coupon_lines"), F.sum("coupon_sales")
-    naive = ratio(coupon_sales, with_coupon) - ratio(F.sum("sales") - coupon_sales, F.sum("line_count") - with_coupon)
+    with_coupon, plain = F.sum("coupon_lines"), F.sum("line_count") - F.sum("coupon_lines")
+    naive = ratio(F.sum("coupon_amounts"), with_coupon) - ratio(F.sum("plain_amounts"), plain)
     # Cleaning leaves five commodities, and there is one fit for each.
     return (
         moments.join(F.broadcast(_fit(moments)), "commodity")
@@ -94,6 +96,6 @@ def coupon_uplift(lines: DataFrame, products: DataFrame, promotions: DataFrame)
             F.first("uplift").alias("uplift"),
             F.sqrt(F.sum(influence**2)).alias("standard_error"),
             F.first("promotion_effect").alias("promotion_effect"),
-            (F.first("uplift") * with_coupon).alias("extra_sales"),
+            (F.sum("coupon_sales") * -F.expm1(-F.first("uplift"))).alias("extra_sales"),
         )
     )

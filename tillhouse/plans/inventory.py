@@ -10,7 +10,7 @@ from tillhouse.gold.fact import FACT_NAME, fact_table
 from tillhouse.schemas import TOTAL
 from tillhouse.session import in_parallel
 from tillhouse.storage.batches import BatchFolder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import VERSIONS, Table, retired_folders
 from tillhouse.storage.warehouse import Warehouse
 
 _WITH_AMOUNTS = ("silver_transactions", FACT_NAME)
@@ -41,14 +41,20 @@ def register_tables(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def compact_tables(warehouse: Warehouse) -> list[str]:
-    """Merge the small folders of the silver and gold tables, and return all folders that are no longer used.
+def compact_tables(warehouse: Warehouse) -> None:
+    """Merge the small folders that the scheduled runs have added to the silver and gold tables."""
+    in_parallel(warehouse.spark, [table.compact for table in _silver_and_gold(warehouse)])
 
-    Nothing is deleted, as a running report may still be reading those.
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that upserts, those of merges and streams included, have left behind.
+
+    They are listed and not deleted, as a running report may still be reading them.
     """
-    tables = _silver_and_gold(warehouse)
-    in_parallel(warehouse.spark, [table.compact for table in tables])
-    return [folder for table in tables for folder in table.retired_folders()]
+    root = warehouse.root
+    tables = [root / layer / name for layer in ("silver", "gold") for name in (root / layer).names()]
+    tables += [warehouse.stream_home(name) / "table" for name in (root / "streams").names()]
+    return [folder for table in tables if (table / VERSIONS).exists() for folder in retired_folders(table)]
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ def feed_gaps(lines: DataFrame, min_expected_lines: int = MIN_EXPECTED_LINES) ->
     Lines are counted per store and day first, so the window over a store holds one row per day.
     """
     store, day = Window.partitionBy("store"), F.col("day")
+    all_lines = F.sum("line_count").over(store)
     days_open = F.max(day).over(store) - F.min(day).over(store) + 1
     missing_days = day - F.lag(day).over(store.orderBy(day)) - 1
     return (
@@ -28,7 +29,7 @@ def feed_gaps(lines: DataFrame, min_expected_lines: int = MIN_EXPECTED_LINES) ->
             "store",
             (day - missing_days).alias("first_day"),
             (day - 1).alias("last_day"),
-            ratio(missing_days * F.sum("line_count").over(store), days_open).alias("expected_lines"),
+            ratio(missing_days.cast("double") * all_lines, days_open).alias("expected_lines"),
         )
         .where(F.col("expected_lines") >= min_expected_lines)
     )

@@ -72,10 +72,11 @@ def cleaning_steps(source: Source) -> DataFrame:
     return reduce(DataFrame.unionByName, funnels)
 
 
-def reconcile(raw_lines: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile(raw_lines: DataFrame, fact: DataFrame, means: Means | None = None) -> DataFrame:
     """Where each week's raw lines and their money went: rejected, dropped as repeats, or into the fact.
 
-    `fact` needs its lookup values. Nothing was lost or doubled if, in every week,
+    `fact` needs its lookup values, and `means` saves measuring those of the raw lines again.
+    Nothing was lost or doubled if, in every week,
     raw_rows = rejected_rows + duplicate_rows + fact_rows, and
     raw_sales + filled_sales = rejected_sales + duplicate_sales + fact_sales.
     """
@@ -89,7 +90,7 @@ def reconcile(raw_lines: DataFrame, fact: DataFrame) -> DataFrame:
 
     in_fact = fact.select("week", "dollar_sales", F.lit(1).alias("in_fact"))
     return (
-        _copies_of_each_line(raw_lines, Means.of(raw_lines))
+        _copies_of_each_line(raw_lines, means or Means.of(raw_lines))
         .unionByName(in_fact, allowMissingColumns=True)
         .groupBy("week")
         .agg(

@@ -8,7 +8,7 @@ from tillhouse.gold.star import build_star
 from tillhouse.quality import conflicts, feeds, losses, profiles, star_checks
 from tillhouse.schemas import RAW_TRANSACTIONS, TEXT, schema
 from tillhouse.silver.frames import Silver, lines_in, products_in, promotions_in
-from tillhouse.silver.transactions import rejected_lines
+from tillhouse.silver.transactions import Means, clean_transactions, rejected_lines
 from tillhouse.sources.frames import split_newest_load
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.stamps import run_stamp
@@ -54,7 +54,9 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the proof that no till line is lost or doubled between bronze and the fact."""
     source = ParquetSource(spark, data_dir)
-    return losses.reconcile(source.transactions(), trial_fact(Silver.cleaned(source)))
+    raw = source.transactions()
+    means = Means.of(raw)
+    return losses.reconcile(raw, trial_fact(Silver.cleaned(source, clean_transactions(raw, means))), means)
 
 
 def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ class BatchFolder:
         """The names of the landed batches, ascending."""
         return [name.removeprefix(f"{BATCH}=") for name in self.location.names()]
 
+    def has_batch(self, name: str) -> bool:
+        """Whether a batch of this name has landed."""
+        return (self.location / f"{BATCH}={name}").exists()
+
     def land(self, rows: DataFrame, name: str | Column) -> None:
         """Append `rows` under `name`, skipping batches that are already there.
 

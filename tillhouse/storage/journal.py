@@ -1,6 +1,7 @@
 """A small piece of saved state, kept as numbered JSON documents of which the last is in force."""
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from tillhouse.storage.location import Location
@@ -17,8 +18,15 @@ class Journal:
     location: Location
 
     def version(self) -> int:
-        """The number of the document in force."""
-        return max((int(name.removesuffix(".json")) for name in self.location.names()), default=0)
+        """The number of the document in force. A stream saves one per batch, so they are searched, not listed."""
+
+        def is_free(version: int) -> bool:
+            return not (self.location / _file_name(version)).exists()
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
 
     def load(self, version: int | None = None) -> dict:
         """The document in force, or an earlier one."""

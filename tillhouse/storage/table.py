@@ -23,11 +23,14 @@ from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 
 FOLDER_BYTES = 2**30
-SMALL_FOLDER_BYTES = 2**27
+# An upsert rewrites the folders below this share of the usual size without first searching them for
+# its keys. That saves a join and keeps small files from piling up.
+SMALL_FOLDER_SHARE = 1 / 8
 
 # Day numbers wrap around after eleven years, so absurd ones cannot create folders without end.
 DAY_CYCLE = 4096
 
+VERSIONS = "_versions"
 _DELETES = "deletes_"
 
 
@@ -59,6 +62,14 @@ class Snapshot:
     folders: list[Folder]
     notes: dict
 
+    @classmethod
+    def current(cls, table: Location) -> Snapshot:
+        """The snapshot in force for the table at this location."""
+        journal = Journal(table / VERSIONS)
+        version = journal.version()
+        saved = journal.load(version)
+        return cls(version, [Folder(**folder) for folder in saved.get("folders", [])], saved.get("notes", {}))
+
     def folders_since(self, version: int) -> list[Folder]:
         """The folders that may hold rows inserted or updated after `version`."""
         return [folder for folder in self.folders if folder.version > version]
@@ -73,6 +84,13 @@ def days_of(folders: Iterable[Folder]) -> set[int]:
     return {day for folder in folders for day in folder.days}
 
 
+def retired_folders(table: Location) -> list[str]:
+    """The folders that the table at this location no longer uses; they can be cleared when no job is running."""
+    live = {folder.path for folder in Snapshot.current(table).folders}
+    stored = (f"{write}/{part}" for write in table.names() for part in (table / write).names())
+    return [(table / path).uri for path in stored if path not in live]
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table with one writer at a time.
@@ -83,8 +101,6 @@ class Table:
         name: the catalog name under which the table is registered, if any.
         hidden: bookkeeping columns that the catalog name does not show.
         folder_bytes: a write cuts its rows into spans of days that hold about this much of the table.
-        small_folder_bytes: an upsert rewrites the smaller folders of its days without first searching
-            them for its keys. That saves a join and keeps small files from piling up.
     """
 
     location: Location
@@ -94,7 +110,6 @@ class Table:
     name: str | None = None
     hidden: Sequence[str] = ()
     folder_bytes: int = FOLDER_BYTES
-    small_folder_bytes: int = SMALL_FOLDER_BYTES
 
     def filing_day(self) -> Column:
         """The day under which a row is filed: never null, and within the cycle."""
@@ -102,9 +117,7 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """The current state."""
-        version = self._journal.version()
-        saved = self._journal.load(version)
-        return Snapshot(version, [Folder(**folder) for folder in saved.get("folders", [])], saved.get("notes", {}))
+        return Snapshot.current(self.location)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the result."""
@@ -182,7 +195,7 @@ class Table:
     def compact(self) -> None:
         """Merge the small folders that many small writes leave behind. No row changes."""
         before = self.snapshot()
-        small = [folder for folder in before.folders if folder.size < self.small_folder_bytes]
+        small = [folder for folder in before.folders if self._is_small(folder)]
         if len(small) > 1:
             self._publish(before, self._rewrite(before, small, self._read(small).hint("rebalance")), [])
 
@@ -192,15 +205,8 @@ class Table:
             shown = StructType([field for field in self.schema if field.name not in self.hidden])
             register_folders(self.name, self.location, [folder.path for folder in self.snapshot().folders], shown)
 
-    def retired_folders(self) -> list[str]:
-        """Folders that the table no longer uses; they can be cleared when no job is running."""
-        live = {folder.path for folder in self.snapshot().folders}
-        stored = (f"{write}/{part}" for write in self.location.names() for part in (self.location / write).names())
-        return [(self.location / path).uri for path in stored if path not in live]
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.location / "_versions")
+    def _is_small(self, folder: Folder) -> bool:
+        return folder.size < self.folder_bytes * SMALL_FOLDER_SHARE
 
     def _days_per_folder(self, rows: DataFrame) -> int:
         if self.day is None:
@@ -210,7 +216,7 @@ class Table:
 
     def _folders_to_rewrite(self, folders: list[Folder], claims: DataFrame) -> list[Folder]:
         """The small ones among `folders`, and the large ones that hold a claimed key."""
-        large = {folder.path: folder for folder in folders if folder.size >= self.small_folder_bytes}
+        large = {folder.path: folder for folder in folders if not self._is_small(folder)}
         small = [folder for folder in folders if folder.path not in large]
         if not large:
             return small
@@ -234,5 +240,6 @@ class Table:
         folders = kept + [replace(folder, version=before.version + 1) for folder in added]
         notes = before.notes if notes is None else notes
         if (folders, notes) != (before.folders, before.notes):
-            self._journal.save({"folders": list(map(asdict, folders)), "notes": notes}, after=before.version)
+            document = {"folders": list(map(asdict, folders)), "notes": notes}
+            Journal(self.location / VERSIONS).save(document, after=before.version)
         self.register()

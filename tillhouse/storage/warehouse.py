@@ -14,7 +14,7 @@ from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.catalog import create_schema, save_as_table
 from tillhouse.storage.location import Location, unique_name
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import FOLDER_BYTES, Table
 
 # The day under which the rows of a weekly table are filed.
 WEEK_END = f"CAST(week AS BIGINT) * {DAYS_PER_WEEK}"
@@ -22,11 +22,16 @@ WEEK_END = f"CAST(week AS BIGINT) * {DAYS_PER_WEEK}"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A storage root with `bronze`, `silver` and `gold` folders, and the catalog schemas of the last two."""
+    """A storage root with `bronze`, `silver` and `gold` folders, and the catalog schemas of the last two.
+
+    Attributes:
+        folder_bytes: about how much of a table an upsert must rewrite to replace one row, but at least a day.
+    """
 
     root: Location
     silver_schema: str
     gold_schema: str
+    folder_bytes: int = FOLDER_BYTES
 
     @classmethod
     def open(
@@ -54,13 +59,19 @@ class Warehouse:
 
     def silver(self, name: str, schema: StructType, key: Sequence[str], day: str | None = None) -> Table:
         """An upsertable table, registered in the silver schema."""
-        return Table(self.root / "silver" / name, schema, key, day, f"{self.silver_schema}.{name}")
+        location = self.root / "silver" / name
+        return Table(location, schema, key, day, f"{self.silver_schema}.{name}", folder_bytes=self.folder_bytes)
 
     def gold(
         self, name: str, schema: StructType, key: Sequence[str], day: str | None = None, hidden: Sequence[str] = ()
     ) -> Table:
         """An upsertable table, registered in the gold schema."""
-        return Table(self.root / "gold" / name, schema, key, day, f"{self.gold_schema}.{name}", hidden)
+        location = self.root / "gold" / name
+        return Table(location, schema, key, day, f"{self.gold_schema}.{name}", hidden, self.folder_bytes)
+
+    def stream_home(self, name: str) -> Location:
+        """The folder for the table, the progress and the state of a streaming job."""
+        return self.root / "streams" / name
 
     def read_gold(self, name: str) -> DataFrame:
         """A gold table by its registered name, as a reporting tool sees it."""

@@ -39,7 +39,7 @@ def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
 
     def add(lines: DataFrame, number: int) -> None:
         checkouts.land(_checkouts(lines), str(number))
-        if str(number) in checkouts.batches():
+        if checkouts.has_batch(str(number)):
             flagged = checkouts.read().withColumn("is_new", F.col(BATCH) == str(number))
             trips.upsert(_trip_changes(_around_new(flagged, trips.read())), delete_when=F.isnull("end_minute"))
 
