@@ -67,6 +67,11 @@ def test_heavy_hitters_include_a_value_with_exactly_one_percent(spark):
     ]
 
 
+def test_heavy_hitters_cope_with_tasks_that_get_no_lines(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert values(sketches.heavy_hitters(lines(spark, {})), "line_count") == [1, 1, 1]
+
+
 def test_brand_overlap_is_within_five_percent_for_the_leading_brands(spark):
     # Alba sells to households 0 to 59,999, Brio to 40,000 to 99,999, and the other two to a few of their own.
     bought = many_lines(spark, 120_000, upc="1 + id div 60000", household="id - 20000 * (id div 60000)")

@@ -2,6 +2,7 @@
 
 import re
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -30,6 +31,14 @@ def test_ids_are_plain_ascii_digits(spark, either_mode):
     assert evaluate(spark, parsing.read_id("x"), expected) == expected
 
 
+@pytest.mark.parametrize(("read", "digits"), [(parsing.read_id, 18), (parsing.read_day, 9)])
+def test_every_short_text_and_every_length_is_read_as_its_number_or_as_null(spark, either_mode, read, digits):
+    texts = ["".join(letters) for size in range(5) for letters in product("019 \n\0-+.eL５", repeat=size)]
+    texts += [digit + rest * size for size in range(21) for digit, rest in ("10", "99", "01", "1 ")]
+    expected = {text: int(text) if re.fullmatch(f" *[0-9]{{1,{digits}}} *", text) else None for text in texts}
+    assert evaluate(spark, read("x"), expected) == expected
+
+
 def test_amounts_have_at_most_two_decimals(spark, either_mode):
     expected = {"3": Decimal(3), " -2.5 ": Decimal("-2.5"), "999999999.99": Decimal("999999999.99")} | dict.fromkeys(
         [None, "", "2.", ".5", "2.495", "$2.49", "2,49", "1.23E+09", "NaN", "1234567890"]

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.rows import as_large, frame, values
 from tillhouse.operators.keys import DuplicateKeyError
-from tillhouse.operators.sizes import input_bytes
+from tillhouse.operators.sizes import fits_broadcast, input_bytes
 from tillhouse.schemas import INT, TEXT, schema
 from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 from tillhouse.storage.scratch import materialize, staged
 from tillhouse.storage.table import DAY_CYCLE, days_of, retired_folders
+from tillhouse.storage.warehouse import Warehouse
 
 NOTES = schema(day=INT, note=TEXT)
 
@@ -171,6 +172,15 @@ def test_hidden_columns_are_stored_but_not_registered(table, notes, warehouse):
     assert values(table.read()) == [(1, "a")]
 
 
+def test_another_session_sees_each_upsert_by_name_wherever_the_table_lies(spark, home, notes):
+    warehouse = Warehouse.open(spark, (home / "Jo's 100% shop").uri, "odd_path_silver", "odd_path_gold")
+    table, reader = warehouse.gold("notes", NOTES, ["day"]), spark.newSession()
+    for note in ("old", "new"):
+        table.upsert(notes((1, note)))
+        assert values(reader.table(table.name)) == [(1, note)]
+    assert fits_broadcast(reader.table(table.name))
+
+
 def test_an_export_never_replaces_an_earlier_one(warehouse, notes):
     assert values(warehouse.export("notes", notes((1, "a")))) == [(1, "a")]
     with pytest.raises(FileExistsError):

@@ -75,8 +75,10 @@ def heavy_hitters(lines: DataFrame, percent: float = HEAVY_PERCENT) -> DataFrame
         top = F.expr(f"approx_top_k_estimate({sketch}, {math.ceil(2 * 100 / percent)})")
         return top.cast("array<struct<key_value: string, line_count: bigint>>").alias(name)
 
+    # Without a grouping key, a task that gets no sketch would still emit one, and Spark fails on that.
     return (
-        merged.agg(F.sum("line_count").alias("all_lines"), *map(suspects, columns))
+        merged.groupBy(F.lit("all"))
+        .agg(F.sum("line_count").alias("all_lines"), *map(suspects, columns))
         .unpivot("all_lines", columns, "key_name", "suspects")
         .select("all_lines", "key_name", F.inline("suspects"))
         .where(F.col("line_count") * 100 >= F.col("all_lines") * percent)

@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType
 from tillhouse.schemas import AMOUNT, INT, LONG, TEXT, TIME
 
 UPC_LENGTH = 10
-
-_ID = r"\d{1,18}+"
+ID_DIGITS = 18
+DAY_DIGITS = 9
 
 
 def _has_shape(column: str, pattern: str) -> Column:
@@ -23,19 +23,30 @@ def _read(column: str, pattern: str, kind: DataType) -> Column:
     return F.when(_has_shape(column, pattern), F.col(column).try_cast(kind))
 
 
+def _is_whole_number(column: str, max_digits: int) -> Column:
+    # A number with as many digits as its text has bytes leaves no room for any other character.
+    # That settles most texts at a fraction of the pattern's cost.
+    smallest = ", ".join(str(10**place) for place in range(max_digits))
+    only_digits = F.expr(
+        f"{column} >= '1' AND {column} < ':' "
+        f"AND try_cast({column} AS BIGINT) >= get(array({smallest}), octet_length({column}) - 1)"
+    )
+    return only_digits | _has_shape(column, rf"\d{{1,{max_digits}}}+")
+
+
 def is_id(column: str) -> Column:
     """Whether `read_id` can read the text; never null."""
-    return F.isnotnull(column) & _has_shape(column, _ID)
+    return F.coalesce(_is_whole_number(column, ID_DIGITS), F.lit(False))
 
 
 def read_id(column: str) -> Column:
     """A product, household, store or basket number of up to 18 digits."""
-    return _read(column, _ID, LONG)
+    return F.when(_is_whole_number(column, ID_DIGITS), F.col(column).try_cast(LONG))
 
 
 def read_day(column: str = "day") -> Column:
     """A day number of up to nine digits."""
-    return _read(column, r"\d{1,9}+", INT)
+    return F.when(_is_whole_number(column, DAY_DIGITS), F.col(column).try_cast(INT))
 
 
 def read_amount(column: str = "dollar_sales") -> Column:

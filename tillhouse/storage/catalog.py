@@ -8,30 +8,36 @@ from pyspark.sql.types import StructType
 from tillhouse.storage.location import Location
 
 
-def quoted(name: str) -> str:
-    """`name` as one SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_schema(name: str, location: Location) -> None:
     """Create a catalog schema at `location` unless it exists."""
-    uri = location.uri.replace("\\", "\\\\").replace("'", "\\'")
-    location.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{uri}'")
+    location.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(location.uri)}")
 
 
-def register_folders(name: str, location: Location, folders: Sequence[str], shown: StructType) -> None:
-    """Make `name` stand for the `shown` columns of these Parquet folders under `location`.
+def register_folders(
+    name: str, location: Location, schema: StructType, folders: Sequence[str], hidden: Sequence[str] = ()
+) -> None:
+    """Make `name` stand for these Parquet folders under `location`, without the `hidden` columns.
 
-    The name is a view, because altering a view swaps all its folders in one step.
+    Each folder becomes a partition of the external table `<name>_folders`, which keeps retired ones
+    too. `name` is a view of the current ones, because altering a view swaps them all in one step.
     """
+    spark, table = location.spark, f"{name}_folders"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY (folder STRING) LOCATION {_literal(location.uri)}"
+    )
+    current = "false"
     if folders:
-        files = quoted(location.uri + "/{" + ",".join(folders) + "}")
-        query = f"SELECT {', '.join(map(quoted, shown.names))} FROM parquet.{files}"
-    else:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in shown)
-        query = f"SELECT {', '.join(nulls)} WHERE false"
-    verb = "ALTER" if location.spark.catalog.tableExists(name) else "CREATE"
-    location.spark.sql(f"{verb} VIEW {name} AS {query}")
+        partitions = (f"PARTITION (folder = {_literal(f)}) LOCATION {_literal((location / f).uri)}" for f in folders)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        current = f"folder IN ({', '.join(map(_literal, folders))})"
+    shown = ", ".join(f"`{column}`" for column in schema.names if column not in hidden)
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT {shown} FROM {table} WHERE {current}")
 
 
 def save_as_table(rows: DataFrame, name: str, location: Location) -> DataFrame:

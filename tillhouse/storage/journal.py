@@ -13,7 +13,7 @@ def _file_name(version: int) -> str:
 
 @dataclass(frozen=True)
 class Journal:
-    """Version 0 is the empty document that holds before anything is saved."""
+    """Version 0 is the empty document that holds before anything is saved. Earlier documents must be kept."""
 
     location: Location
 

@@ -202,8 +202,8 @@ class Table:
     def register(self) -> None:
         """Point the catalog name at the current rows."""
         if self.name is not None:
-            shown = StructType([field for field in self.schema if field.name not in self.hidden])
-            register_folders(self.name, self.location, [folder.path for folder in self.snapshot().folders], shown)
+            paths = [folder.path for folder in self.snapshot().folders]
+            register_folders(self.name, self.location, self.schema, paths, self.hidden)
 
     def _is_small(self, folder: Folder) -> bool:
         return folder.size < self.folder_bytes * SMALL_FOLDER_SHARE
