@@ -23,14 +23,23 @@ MIN_OBSERVATIONS = 10
 
 def price_per_ounce(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The price paid per ounce of each brand, and its index against the whole commodity."""
-    weighed = with_pack_size(products).where(F.col("size_oz") > 0).select("upc", "commodity", "brand", "size_oz")
+    sizes = with_pack_size(products).select("upc", "commodity", "brand", "size_oz")
+
+    # As a filter, this condition would be pushed down with a copy of all size rules, too long to compile.
+    def where_weighed(value: Column) -> Column:
+        return F.when(F.col("size_oz") > 0, value)
+
     brands = (
         lines.where(priced_line())
         .groupBy("upc")
         .agg(total_units(), total_sales())
-        .join(weighed, "upc")
+        .join(sizes, "upc")
         .groupBy("commodity", "brand")
-        .agg(F.sum(F.col("units") * F.col("size_oz")).alias("ounces"), total_sales())
+        .agg(
+            F.sum(where_weighed(F.col("units") * F.col("size_oz"))).alias("ounces"),
+            money_sum(where_weighed(F.col("dollar_sales"))).alias("dollar_sales"),
+        )
+        .dropna(subset="ounces")
         .withColumn("price_per_ounce", ratio("dollar_sales", "ounces"))
     )
     usual = ratio(F.sum("dollar_sales"), F.sum("ounces")).alias("usual")

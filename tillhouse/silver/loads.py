@@ -69,7 +69,8 @@ def merge_pending_transactions(table: Table, raw: DataFrame, after_each: Callabl
 
 def merge_product_load(table: Table, load: DataFrame, stamp: str) -> None:
     """Insert a load's new products and update the changed ones. The unchanged majority is not upserted."""
-    values = F.struct(*schemas.SILVER_PRODUCTS.names)
+    # The standardized size follows from the size text, so it needs no comparing.
+    values = F.struct(*schemas.PRODUCT_ATTRIBUTES.names)
     stored = table.read().select("upc", "inserted_stamp", values.alias("_stored"))
     changes = clean_products(load).join(stored, "upc", "left").where(~values.eqNullSafe(F.col("_stored")))
     stamped = changes.fillna({"inserted_stamp": stamp}).withColumn("changed_stamp", F.lit(stamp))
