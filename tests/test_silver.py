@@ -67,6 +67,26 @@ def test_refreshing_batch_by_batch_equals_cleaning_all_of_bronze(spark, warehous
         assert values(table.read()) == values(clean_transactions(bronze.read())), name
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
+def test_a_moved_mean_rewrites_only_the_keys_that_were_filled_with_it(spark, warehouse, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    bronze, table = warehouse.bronze_transactions, warehouse.silver_transactions
+    # Filled with the first mean, the second line is a repeat of the first one; with the next mean it is not.
+    undated = {"day": None, "time_of_transaction": None}
+    first = [undated, undated | {"dollar_sales": None}, {"upc": "2"}, {"upc": "3", "units": None}]
+    for name, rows in (("1", first), ("2", [{"upc": "4", "day": "2", "dollar_sales": "12.50", "units": 5}])):
+        bronze.land(raw_lines(spark, *rows), name)
+        refresh.refresh_transactions(bronze.read(), table)
+
+    assert values(table.read()) == values(clean_transactions(bronze.read()))
+    assert values(table.written_since(1), "upc", "dollar_sales", "units") == [
+        (code(1), Decimal("2.5"), 1),
+        (code(1), Decimal(5), 1),
+        (code(3), Decimal("2.5"), 2),
+        (code(4), Decimal("12.5"), 5),
+    ]
+
+
 def test_a_refresh_writes_only_new_days_and_reports_on_everything(spark, warehouse):
     bronze, table = warehouse.bronze_transactions, warehouse.silver_transactions
     bronze.land(raw_lines(spark, {}, {}, {"upc": None}), "1")

@@ -17,7 +17,7 @@ from tillhouse.functions.parsing import UPC_LENGTH, read_day
 from tillhouse.session import in_parallel
 from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values, winning_rows
-from tillhouse.silver.transactions import Means, clean_transactions
+from tillhouse.silver.transactions import Means, clean_transactions, refilled_lines
 from tillhouse.sources.source import Source
 from tillhouse.storage.batches import BATCH
 from tillhouse.storage.table import Table
@@ -74,14 +74,23 @@ class _Backlog:
         self.fresh = {row[BATCH]: row.asDict(recursive=True) for row in _profiles(unseen, position, totals).collect()}
         self.profiles = self.seen | self.fresh
 
+    @property
+    def first_position(self) -> int | str:
+        """The first position that the fresh batches reach."""
+        return min(profile["first"] for profile in self.fresh.values())
+
     def affected_rows(self) -> DataFrame:
         """The rows of any batch from the first position of the fresh batches on."""
         if not self.seen:
             return self.bronze
-        first = min(profile["first"] for profile in self.fresh.values())
+        first = self.first_position
         reaching = [name for name, profile in self.profiles.items() if profile["last"] >= first]
         return self.bronze.where(F.col(BATCH).isin(reaching) & (self.position >= first))
 
+    def earlier_rows(self) -> DataFrame:
+        """All other rows."""
+        return self.bronze.where(self.position < self.first_position)
+
     def report(self, check_codes: bool = True) -> CleaningReport:
         """Measure the table as it is now, and log the result."""
         nulls = Counter()
@@ -97,14 +106,16 @@ class _Backlog:
 def refresh_transactions(bronze: DataFrame, table: Table) -> CleaningReport:
     """Upsert the till lines of the days that new batches reach.
 
-    If the new batches move the means, lines of any day that were filled with them change too, and
-    all of bronze is cleaned.
+    If the new batches move the means, the lines of earlier days that were filled with them are
+    upserted too, which takes a search of all of bronze.
     """
     backlog = _Backlog(bronze, table, F.coalesce(read_day(), F.lit(_UNDATED)), Means.totals())
     if backlog.fresh:
         means = Means.from_totals(backlog.profiles.values())
-        raw = backlog.affected_rows() if means == Means.from_totals(backlog.seen.values()) else bronze
-        table.upsert(clean_transactions(raw, means), notes=backlog.profiles)
+        lines = clean_transactions(backlog.affected_rows(), means)
+        if backlog.seen and means != Means.from_totals(backlog.seen.values()):
+            lines = lines.unionByName(refilled_lines(backlog.earlier_rows(), means))
+        table.upsert(lines, notes=backlog.profiles)
     else:
         table.register()
     return backlog.report(check_codes=False)

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import clock_to_time, is_id, read_amount, read_clock, read_day, read_id, upc_text
-from tillhouse.schemas import AMOUNT, GEOGRAPHIES, INT, LONG, TILL_LINE, UNKNOWN_ID
+from tillhouse.operators.lookup import lookup
+from tillhouse.schemas import AMOUNT, GEOGRAPHIES, INT, LINE_KEY, LONG, TILL_LINE, UNKNOWN_ID
+from tillhouse.storage.scratch import materialize
 
 _CENT = Decimal("0.01")
 _IDS = ["household", "store", "basket"]
@@ -136,6 +138,15 @@ def clean_transactions(raw: DataFrame, means: Means | None = None) -> DataFrame:
     return values.dropDuplicates().withColumns(_silver_spellings())
 
 
+def refilled_lines(raw: DataFrame, means: Means) -> DataFrame:
+    """The part of `clean_transactions` that depends on the means: all lines of the keys that have a filled one."""
+    # Structs compare their nulls as equal, which a key without a day or time needs.
+    values = _accepted_values(raw.select(TILL_LINE.names), NO_MEANS).withColumn("_key", F.struct(*LINE_KEY))
+    keys = materialize(values.where(F.isnull("dollar_sales") | F.isnull("units")).select("_key").distinct())
+    sharing = lookup(values, keys, ["_key"], "left_semi").select(TILL_LINE.names)
+    return fill_missing(sharing, means).dropDuplicates().withColumns(_silver_spellings())
+
+
 def rejected_lines(raw_lines: DataFrame) -> DataFrame:
     """The raw lines that cleaning rejects, unchanged, with the first failed check as `reason`."""
     failures = (F.when(~passes, name) for name, passes in line_checks(raw=True).items())
