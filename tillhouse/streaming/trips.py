@@ -95,6 +95,7 @@ def _trip_changes(checkouts: DataFrame) -> DataFrame:
     """
     placed = with_session_start(_slots(checkouts), _VISITOR, "start_minute", MAX_GAP_MINUTES, "trip", "end_minute")
     trip, start = F.col("trip"), F.col("start_minute")
+    # An old checkout after the start of its trip may have begun a stored trip of its own.
     keys = F.when(F.col("is_new") | (start == trip), F.array(trip)).otherwise(F.array(trip, start))
     return (
         placed.withColumn("start_minute", F.explode(keys))
