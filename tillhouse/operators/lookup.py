@@ -65,6 +65,7 @@ def _join(rows: DataFrame, members: DataFrame, key: list[str], how: str, profile
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # Both parts of the salt are the same when a lost task is computed again.
-    dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shares))
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *hashable), shares))
     copied = salted(members, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
