@@ -46,7 +46,7 @@ def unlabelled_page(number: int, texts: list[str]) -> str:
             "a z",
         ),
         ("<form><div class=has-sidebar><article><h1>T</h1>a</article><div class=sidebar>s</div></div></form>", "T a"),
-        ("<div>x</div><div><h1>T</h1><div><p>long text</p></div><div><p>more text</p></div></div>", "T long text more text"),
+        ("<div>x</div><div><h1>T</h1><div><p>first</p></div><div><p>second</p></div></div>", "T first second"),
         ("<div>outside</div><article></article>", ""),
         ("just text</b></div> more<script>never closed", "just text more"),
         ("<div>" * 20_000 + "deep", "deep"),

@@ -32,7 +32,7 @@ def plain_prediction(text: str) -> tuple[str, float]:
                 return mean(math.log10(counts[lang, kind][f] / counts[lang, kind].total() or 1e-8) for f in known)
 
     likelihoods = {lang: 10 ** mean(score(word, lang) for word in words_of(text)) for lang in SYLLABLES}
-    best = max(likelihoods, key=likelihoods.get)
+    best = max(sorted(likelihoods), key=likelihoods.get)
     return best, likelihoods[best] / sum(likelihoods.values())
 
 

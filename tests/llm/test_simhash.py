@@ -49,7 +49,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, cell_varian
     for steps, spread, chained in [(60, 3, False), (25, 4, True), (25, 5, True), (25, 3, True), (25, 6, False)]:
         centre = draw.getrandbits(64)
         for _ in range(steps):
-            moved = centre ^ sum(1 << bit for bit in draw.sample(range(64), spread if chained else draw.randint(0, spread)))
+            flipped = draw.sample(range(64), spread if chained else draw.randint(0, spread))
+            moved = centre ^ sum(1 << bit for bit in flipped)
             prints.add(signed(moved))
             centre = moved if chained else centre
     links = close_links(table(spark, zip(prints), "fingerprint long"), distance, cell_variants).collect()

@@ -24,17 +24,16 @@ def url_path(url: str | Column) -> Column:
     return F.regexp_extract(whole_text(url), _URL_PARTS, 2)
 
 
-def packed() -> Column:
-    """All columns as the one column `row`, so that an operator's own names cannot clash with them."""
-    return F.struct("*").alias("row")
+def carried(rows: DataFrame) -> list[Column]:
+    """All columns under neutral names, so that an operator's own names cannot clash with them."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return [F.col(name).alias(f"carried_{place}") for place, name in enumerate(quoted)]
 
 
-def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
-    """The columns inside `row`, then `added`. An added column replaces one of the same name."""
-    row = F.col("row")
-    for name, column in added.items():
-        row = row.withField(name, column)
-    return rows.select(row.alias("row")).select("row.*")
+def restored(rows: DataFrame, original: DataFrame, **added: Column) -> DataFrame:
+    """The columns that `rows` has `carried` from `original`, and `added`, which replace those of the same names."""
+    columns = {name.lower(): F.col(f"carried_{place}").alias(name) for place, name in enumerate(original.columns)}
+    return rows.select(*(columns | {name: column.alias(name) for name, column in added.items()}).values())
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

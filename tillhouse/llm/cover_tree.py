@@ -8,6 +8,8 @@ them, and the pair is skipped if that bound is below the worst k-th score among
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 
@@ -29,7 +31,6 @@ class Node:
     radius: float
     longest: float
     children: list[Node]
-    worst_score: float = -np.inf
 
 
 def build_tree(points: np.ndarray, leaf_size: int, members: np.ndarray | None = None) -> Node:
@@ -94,22 +95,24 @@ class DualTreeSearch:
         # Doubles hold every partial sum exactly below 2 ** 53; beyond that, Python's integers do.
         exact = float if query_tree.longest * data_tree.longest < 2**52 else object
         self._queries, self._data = queries.astype(exact), data.astype(exact)
-        self._visit(query_tree, data_tree, np.inf)
-
-    def _visit(self, queries: Node, data: Node, bound: float) -> None:
-        if bound < queries.worst_score:
-            return
-        if data.children and (not queries.children or data.radius >= queries.radius):
-            bounds = [score_bound(queries, child) for child in data.children]
-            for child in np.argsort(bounds)[::-1]:
-                self._visit(queries, data.children[child], bounds[child])
-        elif queries.children:
-            for child in queries.children:
-                self._visit(child, data, score_bound(child, data))
-            queries.worst_score = min(child.worst_score for child in queries.children)
-        else:
-            self._compare(queries.members, data.members)
-            queries.worst_score = float(self.scores[queries.members, -1].min())
+        self._descend(query_tree, data_tree)
+
+    def _descend(self, query_tree: Node, data_tree: Node) -> None:
+        """Visit the pairs of nodes with the highest bounds first, so that the k-th scores rise early."""
+        arrival = count()
+        waiting = [(-np.inf, next(arrival), query_tree, data_tree)]
+        while waiting:
+            negated_bound, _, queries, data = heappop(waiting)
+            if -negated_bound < self.scores[queries.members, -1].min():
+                continue
+            if data.children and (not queries.children or data.radius >= queries.radius):
+                pairs = [(queries, child) for child in data.children]
+            else:
+                pairs = [(child, data) for child in queries.children]
+            for pair in pairs:
+                heappush(waiting, (-score_bound(*pair), next(arrival), *pair))
+            if not pairs:
+                self._compare(queries.members, data.members)
 
     def _compare(self, queries: np.ndarray, points: np.ndarray) -> None:
         scores = np.clip(self._queries[queries] @ self._data[points].T, -MAX_SCORE, MAX_SCORE).astype(np.int64)

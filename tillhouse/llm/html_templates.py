@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import packed, unpacked, url_host, whole_text
+from tillhouse.llm.columns import carried, restored, url_host, whole_text
 from tillhouse.llm.html_pages import HEADINGS, Block, Element, Page, token_of
 from tillhouse.llm.tasks import sliced_batches
 from tillhouse.operators.lookup import lookup
@@ -80,8 +80,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         texts = (main_text(Page(each.as_py()), classes.as_py() or []) for each, classes in zip(html, template))
         return pa.array(texts, pa.string())
 
-    fitted = lookup(pages.select(packed(), url_host("url").alias("host")), templates, ["host"])
-    return unpacked(fitted, text=extract(whole_text("row.html"), "template"))
+    others = pages.drop("html")
+    fitted = lookup(pages.select(*carried(others), "html", url_host("url").alias("host")), templates, ["host"])
+    return restored(fitted, others, html=F.col("html"), text=extract(whole_text("html"), "template"))
 
 
 def main_text(page: Page, template: list[list[dict]]) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.llm.columns import packed, unpacked, whole_text
+from tillhouse.llm.columns import carried, restored, whole_text
 from tillhouse.llm.tasks import bounds_of, per_worker, ranges, sliced_batches, text_slices
 from tillhouse.storage.scratch import staged
 
@@ -84,8 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pa.concat_arrays([scorer().predict(texts[part]) for part in text_slices(texts)])
 
-    predicted = docs.select(packed(), predict(whole_text("text")).alias("prediction"))
-    return unpacked(predicted, lang_pred=F.col("prediction.lang_pred"), score=F.col("prediction.score"))
+    predicted = docs.select(*carried(docs), predict(whole_text("text")).alias("prediction"))
+    return restored(predicted, docs, lang_pred=F.col("prediction.lang_pred"), score=F.col("prediction.score"))
 
 
 def keep_identified(
@@ -93,8 +93,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows identified with at least `min_score` as one of `languages`, or as any learned one; columns unchanged."""
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    identified = identify_languages(docs.select(packed(), "text"), model)
-    return unpacked(identified.where(wanted & (F.col("score") >= min_score)))
+    identified = identify_languages(docs.select(*carried(docs), "text"), model)
+    return restored(identified.where(wanted & (F.col("score") >= min_score)), docs)
 
 
 def _most_frequent(features: DataFrame, max_entries: int) -> DataFrame:
@@ -131,7 +131,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches):
         for lang in batch["lang"].unique():
             words, occurrences, _ = _words(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "count": np.bincount(occurrences)})
+            counts = np.bincount(occurrences)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "count": counts})
 
 
 def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:

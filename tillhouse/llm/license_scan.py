@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.llm.columns import packed, unpacked, whole_text
+from tillhouse.llm.columns import carried, restored, whole_text
 
 
 class Notice(NamedTuple):
@@ -92,8 +92,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
         for texts in batches:
             yield pa.array([scanner.scan(text.as_py()) for text in texts], _SCAN)
 
-    scanned = docs.select(packed(), scan(whole_text("text")).alias("scan"))
-    return unpacked(scanned, n_words=F.col("scan.n_words"), notices=F.col("scan.notices"))
+    scanned = docs.select(*carried(docs), scan(whole_text("text")).alias("scan"))
+    return restored(scanned, docs, n_words=F.col("scan.n_words"), notices=F.col("scan.notices"))
 
 
 class NoticeScanner:

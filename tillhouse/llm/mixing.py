@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import computed_once, packed, unpacked
+from tillhouse.llm.columns import carried, computed_once, restored
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizes import shuffle_partitions
 from tillhouse.storage.scratch import materialize
@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     a rate gets no copies, and an empty table stays empty.
     """
     source = F.struct("source").alias("key")
-    drawn = docs.select(packed(), source, F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"))
+    drawn = docs.select(*carried(docs), source, F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"))
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     rated = lookup(drawn, rates.where(F.col("rate") > 0).select(source, "rate"), ["key"], "inner")
     counted = computed_once(rated, copies=poisson_quantile(F.col("rate"), uniform)).where(F.col("copies") > 0)
@@ -70,10 +70,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         # A tiny source with a large weight would have all its copies made by the few tasks that read it.
         runs = runs.repartition(shuffle_partitions(docs), "draw", "first")
     copy = F.explode(F.sequence("first", F.least(F.col("first") + (RUN_COPIES - 1), last)))
-    copies = runs.withColumn("copy", copy).select("row", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
+    copies = runs.withColumn("copy", copy).withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     # The key is uniform, so hashing it shuffles as well as ranges would, without a pass to sample their bounds.
     shuffled = copies.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
-    return unpacked(shuffled, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
+    return restored(shuffled, docs, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bin_plan import Bins, plan_bins
-from tillhouse.llm.columns import packed, unpacked, whole_text
+from tillhouse.llm.columns import carried, restored, whole_text
 from tillhouse.llm.tasks import bounds_of, ranges, sliced_batches
 from tillhouse.llm.tokenizing import TOKEN, Encoder, shared_encoder
 from tillhouse.storage.scratch import materialize
@@ -50,9 +50,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         ValueError: if a `length` is null or not between 1 and `capacity`.
     """
     spark = pieces.sparkSession
-    stored = materialize(
-        pieces.select(packed(), F.col("length").cast("long"), F.monotonically_increasing_id().alias("serial"))
-    )
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(*carried(pieces), F.col("length").cast("long"), serial))
     possible = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(possible).count().collect())
     if None in counts:
@@ -61,8 +60,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = spark.createDataFrame(pa.Table.from_pylist(list(_slots(plan_bins(counts, capacity))), _SLOTS))
     turn = F.col("rank") - F.col("low")
     placed = _ranked(stored, counts).join(F.broadcast(slots), "length")
-    return unpacked(
+    return restored(
         placed.where(F.col("rank").between(F.col("low"), F.col("high"))),
+        pieces,
         sequence_id=F.col("first_sequence") + F.call_function("div", turn, F.col("each")),
         offset=F.col("first_offset") + turn % F.col("each") * F.col("length"),
     )
@@ -114,7 +114,7 @@ def _ranked(stored: DataFrame, counts: dict[int, int]) -> DataFrame:
     carried = grouped.groupBy("length", "group").count().select("length", "group", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy("serial")) - 1
     ranked = grouped.withColumn("within", within).join(carried, ["length", "group"])
-    return ranked.select("row", "length", (F.col("before") + F.col("within")).alias("rank"))
+    return ranked.withColumn("rank", F.col("before") + F.col("within"))
 
 
 def _slots(plan: list[Bins]) -> Iterator[dict[str, int]]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.cascade import first_rejection, order_rules, try_rules
-from tillhouse.llm.columns import computed_once, packed, unpacked, whole_text
+from tillhouse.llm.columns import carried, computed_once, restored, whole_text
 from tillhouse.llm.text_measures import measures, words_of
 
 # A rule looks up `text_measures.measures` by name, and is true for a document that it rejects.
@@ -41,9 +41,9 @@ def judge_quality(
         report: measures to add as columns. They are computed for all rows, and so cost the rules nothing.
         sample_rows: about so many documents, chosen by a hash of `doc_id`, are used to order the rules.
     """
-    texts = docs.select(packed(), whole_text("text").alias("text"))
+    texts = docs.select(*carried(docs), "doc_id", whole_text("text").alias("text"))
     every = max(1, docs.count() // sample_rows)
-    sample = texts.where(F.pmod(F.xxhash64("row.doc_id"), F.lit(every)) == 0)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
 
     expressions = measures(F.col("text"), F.col("words"))
     reported = {name: F.col(name) for name in report}
@@ -55,9 +55,9 @@ def judge_quality(
 
     order = order_rules(list(tests), try_rules(measured(sample), tests))
     judged = computed_once(measured(texts), rejected_by=first_rejection(tests, order))
-    return unpacked(judged, **reported, kept=F.isnull("rejected_by"), rejected_by=F.col("rejected_by"))
+    return restored(judged, docs, **reported, kept=F.isnull("rejected_by"), rejected_by=F.col("rejected_by"))
 
 
 def keep_good_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """The rows that `judge_quality` keeps, with their columns unchanged."""
-    return unpacked(judge_quality(docs.select(packed(), "doc_id", "text"), rules).where("kept"))
+    return restored(judge_quality(docs.select(*carried(docs), "doc_id", "text"), rules).where("kept"), docs)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import packed, unpacked, whole_text
+from tillhouse.llm.columns import carried, restored, whole_text
 from tillhouse.llm.tasks import ranges
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import first_per_key
@@ -67,8 +67,8 @@ def drop_near_duplicates(
     prints = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("identity").alias("identity")))
     staying = _with_groups(distinct, max_distance).groupBy("group").agg(F.min("identity").alias("identity"))
-    kept = docs.select(packed(), identity).join(staying, "identity", "left_semi")
-    return unpacked(first_per_key(kept, ["identity"], ["identity"]))
+    kept = docs.select(*carried(docs), identity).join(staying, "identity", "left_semi")
+    return restored(first_per_key(kept, ["identity"], ["identity"]), docs)
 
 
 def simhash(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:

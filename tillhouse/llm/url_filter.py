@@ -87,7 +87,8 @@ def _expressions(rules: DataFrame) -> Column:
     host, path = F.col("host"), F.col("path")
     labels, slashes = F.regexp_count(host, F.lit(r"\.")) + 1, F.regexp_count(path, F.lit("/"))
     open_length = F.when(~path.endswith("/"), F.length(path))
-    most_labels, most_slashes, open_lengths = rules.agg(F.max(labels), F.max(slashes), F.collect_set(open_length)).first()
+    shapes = rules.agg(F.max(labels), F.max(slashes), F.collect_set(open_length))
+    most_labels, most_slashes, open_lengths = shapes.first()
 
     def up_to(own: Column, most: int | None) -> Column:
         return F.slice(F.lit(list(range(1, (most or 0) + 1))).cast("array<int>"), 1, own)
@@ -99,4 +100,4 @@ def _expressions(rules: DataFrame) -> Column:
     folders = F.transform(up_to(slashes, most_slashes), lambda count: F.concat(cut(path, "/", count), F.lit("/")))
     beginnings = F.transform(F.lit(sorted(open_lengths)).cast("array<int>"), lambda length: F.left(path, length))
     prefixes = F.array_union(folders, beginnings)
-    return F.flatten(F.transform(prefixes, lambda prefix: F.transform(suffixes, lambda suffix: F.concat(suffix, prefix))))
+    return F.flatten(F.transform(prefixes, lambda tail: F.transform(suffixes, lambda head: F.concat(head, tail))))
