@@ -7,7 +7,7 @@ scratch folder as Parquet and read from there, so a lost executor costs one stag
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import language_id, mixing, packing, quality_rules, simhash
-from tillhouse.llm.columns import packed, unpacked
+from tillhouse.llm.columns import carried, restored
 from tillhouse.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table, vocabulary_path
 from tillhouse.storage.scratch import materialize
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The copies of a document keep its id, and a null source is a source of its own.
     """
-    described = docs.select("doc_id", "source", "text", packed())
-    return unpacked(mixing.mix_sources(described, mixing.repetition_rates(docs)))
+    described = docs.select(*carried(docs), "doc_id", "source", "text")
+    return restored(mixing.mix_sources(described, mixing.repetition_rates(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
