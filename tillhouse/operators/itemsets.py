@@ -35,7 +35,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
     """
     holdings = _frequent_items_by_basket(contents, min_baskets, tile_items)
     levels = []
-    for _ in range(2, max_size + 1):
+    for size in range(2, max_size + 1):
         proposals = _proposals(materialize(_siblings(holdings)))
         frequent = materialize(
             proposals.groupBy("prefix", "item", "mask")
@@ -43,7 +43,9 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
             .where(F.col("baskets") >= min_baskets)
         )
         levels.append(frequent.select(F.array_sort(F.array_append("prefix", F.col("item"))).alias("items"), "baskets"))
-        holdings = lookup(proposals, frequent.select("prefix", "item"), ["prefix", "item"], "inner")
+        if size < max_size:
+            counts = frequent.withColumnRenamed("baskets", "count")
+            holdings = lookup(proposals, frequent.select("prefix", "item"), ["prefix", "item"], "inner", counts)
     return reduce(DataFrame.unionByName, levels)
 
 

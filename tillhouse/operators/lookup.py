@@ -1,6 +1,8 @@
 """Looking rows up in a table of members, when one member may own a large share of the rows."""
 
+import json
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +16,49 @@ SHARES_PER_PARTITION = 4
 BUCKETS_PER_SHARE = 16
 
 
-def lookup(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to `members`, which holds each key once or a few times. A null matches nothing.
 
     Members small enough to broadcast are broadcast. Otherwise the keys that are hot in `rows` are
     salted: their rows are dealt over many tasks and their members are copied to each of those.
+    Finding them takes a pass over `rows`, unless `counts` already has the `count` of each frequent key.
     """
-    return _join(rows, members, list(key), how, profile=rows)
+    if fits_broadcast(members):
+        return rows.join(F.broadcast(members), list(key), how)
+    hot = hot_buckets(rows, key) if counts is None else hot_buckets(counts, key, weight=F.col("count"))
+    return _salted_join(rows, members, list(key), how, hot)
 
 
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Left-join `rows` to several `(members, key)` tables, as `lookup` does to one."""
-    joined = rows
-    for members, key in tables:
-        joined = _join(joined, members, list(key), "left", profile=rows)
-    return joined
-
-
-def hot_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join `rows` to several `(members, key)` tables, as `lookup` does to one. One pass finds all hot keys."""
+    small = [fits_broadcast(members) for members, _ in tables]
+    salted_keys = [key for (_, key), is_small in zip(tables, small) if not is_small]
+    hot = hot_buckets(rows, *salted_keys) if salted_keys else None
+    for (members, key), is_small in zip(tables, small):
+        if is_small:
+            rows = rows.join(F.broadcast(members), list(key), "left")
+        else:
+            rows = _salted_join(rows, members, list(key), "left", hot)
+    return rows
+
+
+def hot_buckets(rows: DataFrame, *keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """The hash buckets (`_bucket`) too full for one share of a partition, and the `_shares` that each needs.
 
-    Counting buckets rather than keys shuffles next to nothing. However large `rows` is, there are
-    fewer hot buckets than shares, so the result is safe to broadcast.
+    Counting buckets rather than keys shuffles next to nothing. However large `rows` is, each key has
+    fewer hot buckets than there are shares, so they are safe to collect and to broadcast.
     """
-    counts = rows.groupBy(_bucket(rows, rows, key)).count()
-    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * _all_shares(rows))
-    return counts.select("_bucket", needed.cast("int").alias("_shares")).where(F.col("_shares") > 1)
+    keys, shares = set(map(tuple, keys)), _all_shares(rows)
+    # Every row also counts for the null bucket, which gives the total in the same pass.
+    buckets = F.explode(F.array(F.lit(None), *(_bucket(rows, rows, key) for key in keys))).alias("_bucket")
+    counts = rows.select(buckets, F.lit(weight).alias("weight")).groupBy("_bucket").agg(F.sum("weight").alias("rows"))
+    fullest = dict(counts.orderBy(F.desc("rows")).limit(1 + shares * len(keys)).collect())
+    total = fullest.pop(None, 0)
+    hot = [[bucket, ceil(count * shares / total)] for bucket, count in fullest.items() if count * shares > total]
+    pair = F.explode(F.from_json(F.lit(json.dumps(hot)), "array<array<bigint>>")).alias("pair")
+    return rows.sparkSession.sql("SELECT 1").select(pair).selectExpr("pair[0] AS _bucket", "INT(pair[1]) AS _shares")
 
 
 def _all_shares(rows: DataFrame) -> int:
@@ -50,22 +69,19 @@ def _bucket(side: DataFrame, rows: DataFrame, key: Sequence[str]) -> Column:
     """The bucket of a key of `side`. A hash depends on the type, so both sides hash in the types of `rows`."""
     own, wanted = dict(side.dtypes), dict(rows.dtypes)
     values = (F.col(name) if own[name] == wanted[name] else F.col(name).try_cast(wanted[name]) for name in key)
-    return F.pmod(F.xxhash64(*values), F.lit(BUCKETS_PER_SHARE * _all_shares(rows))).alias("_bucket")
+    number = F.pmod(F.xxhash64(*values), F.lit(BUCKETS_PER_SHARE * _all_shares(rows)))
+    return F.xxhash64(F.lit(",".join(key)), number).alias("_bucket")
 
 
-def _join(rows: DataFrame, members: DataFrame, key: list[str], how: str, profile: DataFrame) -> DataFrame:
-    if fits_broadcast(members):
-        return rows.join(F.broadcast(members), key, how)
-
-    hot = F.broadcast(hot_buckets(profile, key))
+def _salted_join(rows: DataFrame, members: DataFrame, key: list[str], how: str, hot: DataFrame) -> DataFrame:
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", _bucket(side, rows, key)).join(hot, "_bucket", "left")
+        marked = side.select("*", _bucket(side, rows, key)).join(F.broadcast(hot), "_bucket", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # Both parts of the salt are the same when a lost task is computed again.
     hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    # Both parts of the salt are the same when a lost task is computed again.
     dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *hashable), shares))
     copied = salted(members, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
