@@ -158,8 +158,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, rng):
     assert all(group.component in group.nodes for group in groups)
 
 
-@pytest.mark.parametrize(("follow", "block_moves"), [(0.85, 1000), (0.05, 2)], ids=["one block", "many blocks"])
-def test_steady_state_solves_the_balance_equations(spark, follow, block_moves):
+def test_steady_state_solves_the_balance_equations(spark):
+    follow = 0.85
     # State 3 is a dead end and nothing leads to state 4.
     moves = [(0, 0, 0.5), (0, 1, 0.5), (1, 0, 0.2), (1, 2, 0.8), (2, 1, 0.9), (2, 3, 0.1), (4, 0, 1.0)]
     step = np.zeros((5, 5))
@@ -170,7 +170,7 @@ def test_steady_state_solves_the_balance_equations(spark, follow, block_moves):
 
     rows = [("big", str(source), str(target), chance) for source, target, chance in moves] + [("lone", "0", "0", 1.0)]
     chains = frame(spark, "chain string, source string, target string, probability double", rows)
-    found = steady_state(chains, follow, block_moves)
+    found = steady_state(chains, follow, task_moves=2, tolerance=1e-12)
     assert values(found, "chain", "state") == [*(("big", str(state)) for state in range(5)), ("lone", "0")]
     assert [row[2] for row in values(found)] == pytest.approx([*shares, 1.0], abs=1e-12)
 

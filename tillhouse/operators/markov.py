@@ -2,78 +2,93 @@
 
 Restarts are uniform, and so is the move out of a dead end. The steady state is therefore
 proportional to the expected visits `x` between restarts, which solve `x = 1 + follow * P'x`. That
-system is solved by block Jacobi iteration: the states are hashed into blocks of bounded size, each
-task solves one block, and the flow between blocks is exchanged by a shuffle until it settles. A
-chain that fits into one block thus needs a single pass instead of some two hundred shuffles.
+system is solved by Jacobi iteration, each step being a join and a sum. What a state gains from pass
+to pass soon shrinks geometrically, so the rest of that series is added at once (Aitken's method).
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.lookup import lookup, lookup_all
+from tillhouse.storage.scratch import materialize, staged, successive_tables
 
-# A chain gets one block for every so many moves.
-BLOCK_MOVES = 1_000_000
-TOLERANCE = 1e-13
+# The moves out of a state are dealt over one task for every so many.
+TASK_MOVES = 100_000
+STEPS_PER_PASS = 6
+TOLERANCE = 1e-9
+
+_STATE = ["chain", "state", "parts"]
 
 
 def steady_state(
-    moves: DataFrame, follow: float, block_moves: int = BLOCK_MOVES, tolerance: float = TOLERANCE
+    moves: DataFrame, follow: float, task_moves: int = TASK_MOVES, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """The long-run `share` of each `state` of each `chain`.
 
     Args:
         moves: `chain`, `source`, `target` and `probability`; the first three are non-null text.
         follow: the chance, below 1, that a step follows `moves` rather than restarting.
-        tolerance: the relative change in total visits at which the flow counts as settled.
+        tolerance: the result is final when a pass changes no state's estimate by more than this share.
     """
-    sizes = moves.groupBy("chain").agg(F.ceil(F.count("*") / block_moves).alias("blocks"))
-    placed = materialize(
-        lookup(moves, sizes, ["chain"]).select(
-            "chain",
-            "source",
-            "target",
-            (F.col("probability") * follow).alias("weight"),
-            F.pmod(F.xxhash64("source"), "blocks").alias("source_block"),
-            F.pmod(F.xxhash64("target"), "blocks").alias("block"),
-        )
+    with (
+        staged(moves.select("chain", "source", "target", (F.col("probability") * follow).alias("weight"))) as weighted,
+        staged(_states(weighted, task_moves)) as states,
+        staged(_flows(weighted, states)) as flows,
+        successive_tables() as store,
+    ):
+        progress = states.withColumns({"gain": F.lit(0.0), "estimate": F.lit(0.0), "change": F.lit(1.0)})
+        while not progress.where(F.col("change") > tolerance).isEmpty():
+            visits = progress
+            for _ in range(STEPS_PER_PASS):
+                visits = _step(visits, flows, states)
+            progress = store(_extrapolated(visits, progress, follow**STEPS_PER_PASS))
+
+        totals = progress.groupBy("chain").agg(F.sum("estimate").alias("all_visits"))
+        share = F.col("estimate") / F.col("all_visits")
+        return materialize(lookup(progress, totals, ["chain"]).select("chain", "state", share.alias("share")))
+
+
+def _states(moves: DataFrame, task_moves: int) -> DataFrame:
+    """Each state with the `parts` that its moves are dealt into, and the `visits` in a row that one arrival makes."""
+    staying = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
+    sources = moves.select("chain", F.col("source").alias("state"), F.lit(1).alias("moves"), staying.alias("staying"))
+    parts = (1 + F.floor(F.sum("moves") / task_moves)).cast("int")
+    return (
+        sources.union(moves.select("chain", "target", F.lit(0), F.lit(0.0)))
+        .groupBy("chain", "state")
+        .agg(parts.alias("parts"), (1 / (1 - F.sum("staying"))).alias("visits"))
+    )
+
+
+def _flows(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The visits to another state, `target`, that one visit to a `state` leads to."""
+    sources = states.select(_STATE).toDF("chain", "source", "source_parts")
+    ends = [(sources, ["chain", "source"]), (states.withColumnRenamed("state", "target"), ["chain", "target"])]
+    return lookup_all(moves.where(F.col("source") != F.col("target")), ends).select(
+        "chain",
+        F.col("source").alias("state"),
+        F.pmod(F.hash("target"), "source_parts").alias("part"),
+        "target",
+        "parts",
+        (F.col("weight") * F.col("visits")).alias("weight"),
+    )
+
+
+def _step(visits: DataFrame, flows: DataFrame, restarts: DataFrame) -> DataFrame:
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    sent = flows.join(visits.select("chain", "state", part, "visits"), ["chain", "state", "part"])
+    arrivals = sent.select("chain", "target", "parts", F.col("weight") * F.col("visits"))
+    return restarts.union(arrivals).groupBy(_STATE).agg(F.sum("visits").alias("visits"))
+
+
+def _extrapolated(visits: DataFrame, before: DataFrame, slowest_decay: float) -> DataFrame:
+    """Add each state's `gain` in this pass, the `estimate` of its final visits, and the `change` of that."""
+    gain = F.col("visits") - F.col("before.visits")
+    decay = F.greatest(F.least(F.try_divide(gain, "before.gain"), F.lit(slowest_decay)), F.lit(0.0))
+    estimate = F.col("visits") + gain * decay / (1 - decay)
+    earlier = before.select(*_STATE, F.struct("visits", "gain", "estimate").alias("before"))
+    return (
+        visits.join(earlier, _STATE)
+        .withColumns({"gain": gain, "estimate": estimate, "change": F.abs(1 - F.col("before.estimate") / estimate)})
+        .drop("before")
     )
-    within = F.col("source_block") == F.col("block")
-    inner, crossing = placed.where(within).drop("source_block"), placed.where(~within)
-    states = placed.select("chain", "block", "target").union(placed.select("chain", "source_block", "source"))
-    restarts = states.distinct().withColumn("weight", F.lit(1.0))
-
-    visits = _solve_blocks(inner, restarts)
-    total, settled = 0.0, crossing.isEmpty()
-    while not settled:
-        sent = lookup(crossing, visits.withColumnRenamed("state", "source"), ["chain", "source"])
-        arrivals = sent.groupBy("chain", "block", "target").agg(F.sum(sent.weight * sent.visits).alias("weight"))
-        visits = _solve_blocks(inner, restarts.unionByName(arrivals))
-        previous, total = total, visits.agg(F.sum("visits")).first()[0]
-        settled = total - previous <= tolerance * total
-
-    totals = visits.groupBy("chain").agg(F.sum("visits").alias("all_visits"))
-    share = F.col("visits") / F.col("all_visits")
-    return lookup(visits, totals, ["chain"]).select("chain", "state", share.alias("share"))
-
-
-def _solve_blocks(inner: DataFrame, inflows: DataFrame) -> DataFrame:
-    """The visits of every state, given the moves inside its block and the flow into it (no `source`)."""
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        targets, states = pd.factorize(block["target"])
-        weights, is_move = block["weight"].to_numpy(), block["source"].notna().to_numpy()
-        inflow = np.bincount(targets[~is_move], weights[~is_move], len(states))
-        sources, targets, weights = states.get_indexer(block["source"][is_move]), targets[is_move], weights[is_move]
-        visits, wave = inflow, inflow
-        while wave.sum() > np.finfo(float).eps:
-            wave = np.bincount(targets, weights * wave[sources], len(states))
-            visits = visits + wave
-        return pd.DataFrame({"chain": block["chain"].iloc[0], "state": states, "visits": visits})
-
-    blocks = inner.unionByName(inflows, allowMissingColumns=True).groupBy("chain", "block")
-    return materialize(blocks.applyInPandas(solve, "chain string, state string, visits double"))

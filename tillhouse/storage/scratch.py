@@ -1,8 +1,8 @@
 """Shared scratch space, for intermediate results that must survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +43,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the scratch table is removed when the block ends, as endless streams need."""
     with _scratch_root(rows.sparkSession).working_folder("tillhouse_step") as folder:
         yield _through_files(rows, folder)
+
+
+@contextmanager
+def successive_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that stores a table like `staged`, and then removes the one it stored before."""
+    with ExitStack() as current:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(staged(rows))
+
+        yield store
