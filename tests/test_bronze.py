@@ -9,7 +9,7 @@ from tests.rows import LOAD_1, LOAD_2, frame, raw_lines, raw_promotions, source,
 from tillhouse.bronze import extract
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
 from tillhouse.bronze.landed import landed_loads
-from tillhouse.bronze.watermarks import Marks, WatermarkStore, advance, marks_in_force
+from tillhouse.bronze.watermarks import Marks, WatermarkStore, advance, document_in_force, marks_in_force
 from tillhouse.schemas import RAW_CSV_LINES
 from tillhouse.stamps import run_stamp
 
@@ -38,6 +38,13 @@ def test_a_damaged_mark_counts_as_zero(spark, text):
     assert marks_in_force(documents(spark, ("1", text))) == ("1", Marks(0, 0, ""))
 
 
+@pytest.mark.parametrize("end", [', "promotions": {"last_week": 5x}}', "} junk", "} {}", "}, {}", "}]", ', "a": NaN}'])
+def test_a_fault_behind_a_mark_spoils_the_whole_document(spark, end):
+    saved = documents(spark, ("1", '{"transactions": {"last_day": "364"}' + end))
+    assert marks_in_force(saved) == ("1", Marks(0, 0, ""))
+    assert values(document_in_force(saved)) == [("1", None, None, None)]
+
+
 def test_marks_advance_by_number_and_never_fall(spark):
     lines = raw_lines(spark, {"day": "99"}, {"day": " 0100"}, {"day": "x"}, {"day": None})
     promotions = raw_promotions(spark, {"week": 3}, {"week": None})

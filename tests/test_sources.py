@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import LOAD_1, LOAD_2, LOAD_3, raw_lines, source, values
+from tillhouse.plans.scheduled_run import ScheduledRun
 from tillhouse.schemas import RAW_TRANSACTIONS
 from tillhouse.sources.database import DatabaseSource
 from tillhouse.sources.frames import split_newest_load
@@ -91,6 +92,28 @@ def test_rows_of_a_table_without_load_stamps_get_that_of_the_extract(database, t
     assert values(unstamped.products()) == values(tables.products().withColumn("load_stamp", F.lit(LOAD_3)))
 
 
+def test_a_restart_lands_one_copy_of_a_product_list_without_load_stamps(database, tables, warehouse):
+    tables.products().drop("load_stamp").coalesce(1).write.jdbc(database.url, "unstamped_products")
+
+    def start(process_stamp: str, stop_after: str) -> int:
+        unstamped = replace(database, products_table="unstamped_products", load_stamp=process_stamp)
+        ScheduledRun(unstamped, warehouse).run(stop_after)
+        return len(warehouse.bronze_products.batches())
+
+    assert [start(LOAD_1, "extract"), start(LOAD_2, "save_marks"), start(LOAD_3, "merge_fact")] == [1, 1, 1]
+    assert start(LOAD_3, "extract") == 2
+
+
+@pytest.mark.parametrize("readers", [1, 3])
+def test_range_readers_return_every_row_once(database, tables, readers):
+    ranged = replace(database, readers=readers, range_columns={"raw_products": "upc", "raw_promotions": "week"})
+    assert values(ranged.products()) == values(tables.products())
+    for mark in (None, 1, 3):
+        assert values(ranged.promotions(mark)) == values(tables.promotions(mark))
+    assert ranged.promotions().select(F.spark_partition_id()).distinct().count() == readers
+    assert not [condition for condition in ranged.range_conditions("raw_promotions", None) if "MOD" in condition]
+
+
 def test_one_day_is_shared_among_all_readers(database):
     assert database.transactions(after_day=99).select(F.spark_partition_id()).distinct().count() == 4
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ class FrameSource:
         """The promotion rows, all of them or those past a week mark."""
         return past_week(self.raw_promotions, after_week)
 
+    def stamped(self, stamp: str) -> Self:
+        """This source, all of whose rows have a load stamp."""
+        return self
+
 
 def load_stamps(raw: DataFrame) -> list[str]:
     """The loads that a raw table holds, oldest first; there is one per run of the source's export."""

@@ -1,6 +1,7 @@
 """The operational tables as Parquet exports in one folder."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +33,10 @@ class ParquetSource:
         """The promotion rows, all of them or those past a week mark."""
         return past_week(self._table("raw_promotions", schemas.RAW_PROMOTIONS), after_week)
 
+    def stamped(self, stamp: str) -> Self:
+        """This source, all of whose rows have a load stamp."""
+        return self
+
     def csv_lines(self) -> DataFrame:
         """The text lines of the files that some tills deliver."""
         return self._table("raw_csv_lines", schemas.RAW_CSV_LINES)

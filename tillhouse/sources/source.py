@@ -1,6 +1,6 @@
 """What every source of the three operational tables offers, and the schema check they share."""
 
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ class Source(Protocol):
     def promotions(self, after_week: int | None = None) -> DataFrame:
         """The promotion rows whose week is above `after_week`."""
 
+    def stamped(self, stamp: str) -> Self:
+        """This source, giving `stamp` to the rows of a table that has no `load_stamp`."""
+
 
 def _fits(found: DataType, declared: DataType) -> bool:
     kinds = found.simpleString(), declared.simpleString()
