@@ -3,14 +3,18 @@
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.sources.frames import FrameSource
+from tillhouse.storage.location import Location
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -111,6 +115,11 @@ def as_large(stored: Table | Warehouse) -> Table | Warehouse:
     return replace(stored, folder_bytes=0)
 
 
+def rows_written(folder: Location) -> int:
+    """The rows in all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(urlparse(folder.uri).path).rglob("*.parquet"))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows, nulls first: tuples, or bare values for a single column."""
     found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]

@@ -5,7 +5,19 @@ from hashlib import sha256
 
 import pytest
 
-from tests.rows import LOAD_1, LOAD_2, LOAD_3, as_large, code, lines, products, promotions, raw_lines, values
+from tests.rows import (
+    LOAD_1,
+    LOAD_2,
+    LOAD_3,
+    as_large,
+    code,
+    lines,
+    products,
+    promotions,
+    raw_lines,
+    rows_written,
+    values,
+)
 from tillhouse.gold import dimensions, fact
 from tillhouse.gold.weekly_mart import refresh_weekly_mart, weekly_mart
 from tillhouse.operators.keys import DuplicateKeyError
@@ -110,8 +122,8 @@ def test_repair_fills_late_keys_and_touches_nothing_else(spark, warehouse):
 
 @pytest.mark.parametrize("large", [False, True], ids=["one folder", "a folder per day"])
 def test_the_mart_follows_lines_that_corrections_move_to_another_week(spark, warehouse, large):
+    warehouse = as_large(warehouse) if large else warehouse
     table, mart = loads.merged_transactions(warehouse), weekly_mart(warehouse)
-    table = as_large(table) if large else table
     moving, far_away = {"basket": "200", "coupon": True}, {"day": "300"}
     sent = {
         LOAD_1: [{}, far_away, {"store": "4", "week": 9}],
@@ -130,3 +142,36 @@ def test_the_mart_follows_lines_that_corrections_move_to_another_week(spark, war
     before = mart.snapshot()
     refresh_weekly_mart(mart, table)
     assert mart.snapshot() == before
+
+
+def test_five_salted_lookups_read_the_lines_twice(spark, warehouse, no_broadcast):
+    load_star(spark, warehouse, {})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sold = lines(spark, *({"basket": basket} for basket in range(100)))
+    keyed = fact.fact_rows(sold.mapInArrow(counting, sold.schema), fact.checked_dimensions(warehouse))
+    assert (len(keyed.collect()), rows_read.value) == (100, 200)
+
+
+def test_merges_and_the_mart_write_in_proportion_to_the_load(spark, warehouse):
+    warehouse = as_large(warehouse)
+    table, mart = loads.merged_transactions(warehouse), weekly_mart(warehouse)
+    history = [{"day": str(7 * week), "week": week, "store": str(store)} for week in (1, 2, 3) for store in range(100)]
+    corrections = [line | {"dollar_sales": "9"} for line in history[::100]]
+
+    def merge(rows: list[dict], stamp: str) -> list[int]:
+        version = table.snapshot().version
+        loads.merge_transaction_load(table, raw_lines(spark, *rows), stamp)
+        refresh_weekly_mart(mart, table)
+        fact.merge_fact(warehouse, table.written_since(version), run=version + 1)
+        return [rows_written(each.location) for each in (table, mart, fact.fact_table(warehouse))]
+
+    assert merge(history, LOAD_1) == [300] * 3
+    assert merge(corrections, LOAD_2) == [300 + 2 * len(corrections)] * 3
+    for name in (table.name, mart.name, fact.fact_table(warehouse).name):
+        assert values(spark.table(name), "dollar_sales") == [Decimal("2.5")] * 297 + [9] * 3

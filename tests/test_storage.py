@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import as_large, frame, values
+from tests.rows import as_large, frame, rows_written, values
 from tillhouse.operators.keys import DuplicateKeyError
 from tillhouse.operators.sizes import fits_broadcast, input_bytes
 from tillhouse.schemas import INT, TEXT, schema
 from tillhouse.storage.batches import BatchFolder
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
-from tillhouse.storage.scratch import materialize, staged
+from tillhouse.storage.scratch import materialize, staged, successive_tables
 from tillhouse.storage.table import DAY_CYCLE, days_of, retired_folders
 from tillhouse.storage.warehouse import Warehouse
 
@@ -92,7 +92,26 @@ def test_upsert_rewrites_only_the_large_folders_in_which_it_replaces_a_row(large
     assert values(large_table.written_since(version), "day") == [1, 40, 41]
     assert days_of(large_table.snapshot().folders_since(version)) == {1, 40, 41}
     assert values(large_table.read_days({1, 40}), "note") == ["a", "b", "c", "inserted"]
-    assert [folder.rpartition("/")[2] for folder in retired_folders(large_table.location)] == ["from_day=1"]
+    retired = [folder.rpartition("/")[2] for folder in retired_folders(large_table.location)]
+    assert retired == ["from_day=1", "list=rows"]
+
+
+def test_a_few_corrections_leave_a_large_folder_alone_until_half_of_it_is_replaced(large_table, notes, warehouse):
+    table = replace(large_table, day=None)
+    table.upsert(notes(*((number, "old") for number in [None, *range(9)])))
+    (original,), reader = table.snapshot().folders, table.read()
+    for _ in range(2):
+        table.upsert(notes((None, "new"), (1, None)), delete_when=F.isnull("note"))
+    table.upsert(notes((2, "new")))
+
+    expected = [(None, "new"), (0, "old"), (2, "new"), *((number, "old") for number in range(3, 9))]
+    assert values(table.read()) == values(warehouse.read_gold("notes")) == expected
+    assert values(reader, "note") == ["old"] * 10
+    assert table.snapshot().folders[0].path == original.path and rows_written(table.location) < 20
+
+    table.upsert(notes((3, "old"), (4, "old")))
+    assert values(table.read()) == values(warehouse.read_gold("notes")) == expected
+    assert not [folder for folder in table.snapshot().folders if folder.superseded or folder.path == original.path]
 
 
 def test_folders_cover_fewer_days_as_the_table_grows(spark, small_table):
@@ -215,3 +234,14 @@ def test_a_staged_table_is_removed_after_use(spark, notes):
         files = [Location(spark, name) for name in rows.inputFiles()]
         assert values(rows) == [(1, "a")]
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    rows, files = spark.range(1), []
+    with successive_tables() as store:
+        for _ in range(3):
+            rows = store(rows.selectExpr("id + 1 AS id"))
+            files.append(Location(spark, rows.inputFiles()[0]))
+        assert values(rows, "id") == [3]
+        assert [file.exists() for file in files] == [False, False, True]
+    assert not files[-1].exists()

@@ -10,7 +10,19 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import LOAD_1, LOAD_2, LOAD_3, RAW_LINE, arrow_table, code, raw_lines, raw_promotions, source, values
+from tests.rows import (
+    LOAD_1,
+    LOAD_2,
+    LOAD_3,
+    RAW_LINE,
+    arrow_table,
+    code,
+    raw_lines,
+    raw_promotions,
+    rows_written,
+    source,
+    values,
+)
 from tillhouse.gold.dimensions import extend_dimensions
 from tillhouse.schemas import RAW_PROMOTIONS, RAW_TRANSACTIONS
 from tillhouse.silver.frames import Silver
@@ -142,3 +154,25 @@ def test_trips_of_a_busy_card_do_not_depend_on_the_order_of_arrival(spark, home)
     assert values(stored, "start_minute", "end_minute", "line_count", "baskets") == [
         (trip[0][0], trip[-1][0], len(trip), len({basket for _, basket in trip})) for trip in expected
     ]
+
+
+@pytest.mark.parametrize("define", [totals.household_profiles, trips.shopping_trips])
+def test_a_batch_writes_in_proportion_to_its_lines(spark, home, define):
+    rig = Rig(home, partial(define, folder_bytes=0))
+    rig.deliver(raw_lines(spark, *({"household": str(n), "day": day} for n in range(100) for day in ("1", "9", "17"))))
+    before = rows_written(home / "job")
+    stored = rig.deliver(raw_lines(spark, {"upc": "2", "day": "1"}, {"upc": "2", "day": "17"}))
+    assert sum(values(stored, "line_count")) == 302
+    assert rows_written(home / "job") - before <= 6
+
+
+def test_a_late_line_opens_only_nearby_days_but_all_of_a_long_trip(spark, home, tmp_path):
+    rig = Rig(home, partial(trips.shopping_trips, folder_bytes=0))
+    times = [f"{hour}{minute}" for hour in range(24) for minute in ("00", "30")]
+    rig.deliver(raw_lines(spark, {"day": "50"}, *({"day": d, "time_of_transaction": t} for d in "1234" for t in times)))
+    # Made-up damage, which would stop any batch that reads that day.
+    (far_away,) = tmp_path.glob("job/checkouts_by_day/*/from_day=49/*.parquet")
+    far_away.write_bytes(b"unreadable")
+
+    stored = rig.deliver(raw_lines(spark, {"day": "5", "time_of_transaction": "0"}, {"day": "90"}))
+    assert values(stored, "start_minute", "end_minute", "line_count")[0] == (0, 4 * 1440, 4 * 48 + 1)

@@ -3,7 +3,7 @@
 Each row of the mart keeps, unregistered, the subtotal that every seven days of silver
 contribute to it; there can be several, as a line's week may contradict its day. A refresh sums only
 the days that changed and swaps their subtotals, so it never reads the rest of silver, and figures
-that cannot be subtracted, like the newest stamp, stay right.
+that cannot be subtracted, like the newest stamp, stay right. Only the rows that change are written.
 """
 
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillhouse.functions.calendar import DAYS_PER_WEEK
 from tillhouse.functions.measures import coupon_lines, line_count, sums, total_sales, total_units
 from tillhouse.schemas import INT, LONG, TEXT, TOTAL, schema
 from tillhouse.storage.table import Table, days_of
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import WEEK_END, Warehouse
 
 _GROUP = schema(week=INT, store=LONG)
 _FIGURES = schema(line_count=LONG, coupon_lines=LONG, units=LONG, dollar_sales=TOTAL, newest_stamp=TEXT)
@@ -24,7 +24,7 @@ _SILVER_VERSION = "silver_version"
 def weekly_mart(warehouse: Warehouse) -> Table:
     """Where the weekly store totals are stored."""
     columns = schema(_GROUP, _FIGURES, subtotals=ArrayType(_SUBTOTAL))
-    return warehouse.gold("weekly_store_sales", columns, _GROUP.names, hidden=["subtotals"])
+    return warehouse.gold("weekly_store_sales", columns, _GROUP.names, day=WEEK_END, hidden=["subtotals"])
 
 
 def refresh_weekly_mart(mart: Table, lines: Table) -> None:
@@ -37,7 +37,8 @@ def refresh_weekly_mart(mart: Table, lines: Table) -> None:
         return
 
     is_changed = F.expr(f"block IN ({', '.join(map(str, changed))})")
-    kept = mart.read().select(*_GROUP.names, F.inline("subtotals")).where(~is_changed)
+    stored = mart.read()
+    kept = stored.select(*_GROUP.names, F.inline("subtotals")).where(~is_changed)
     fresh = (
         lines.read_days({block * DAYS_PER_WEEK + day for block in changed for day in range(DAYS_PER_WEEK)})
         .withColumn("block", F.floor(lines.filing_day() / DAYS_PER_WEEK))
@@ -45,14 +46,18 @@ def refresh_weekly_mart(mart: Table, lines: Table) -> None:
         .groupBy(*_GROUP.names, "block")
         .agg(line_count(), coupon_lines(), total_units(), total_sales(), F.max("load_stamp").alias("newest_stamp"))
     )
+    subtotal = F.when(F.isnotnull("block"), F.struct(_SUBTOTAL.names))
     totals = (
         fresh.unionByName(kept)
+        .unionByName(stored.select(*_GROUP.names, F.col("subtotals").alias("before")), allowMissingColumns=True)
         .groupBy(_GROUP.names)
         .agg(
             *sums("line_count", "coupon_lines", "units"),
             total_sales(),
             F.max("newest_stamp").alias("newest_stamp"),
-            F.collect_list(F.struct(_SUBTOTAL.names)).alias("subtotals"),
+            F.sort_array(F.collect_list(subtotal)).alias("subtotals"),
+            F.max("before").alias("before"),
         )
+        .where(~F.equal_null("subtotals", "before"))
     )
-    mart.overwrite(totals, notes={_SILVER_VERSION: silver.version})
+    mart.upsert(totals, delete_when=F.isnull("line_count"), notes={_SILVER_VERSION: silver.version})

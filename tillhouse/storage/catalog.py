@@ -1,12 +1,16 @@
 """Making stored data reachable by name in the session's catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tillhouse.storage.location import Location
 
+# A list of superseded rows names each by its file, below the table's folder, and its number there.
+SUPERSEDED = StructType().add("_file", StringType()).add("_row", LongType())
+ROW_PLACE = ("substring_index(_metadata.file_path, '/', -3) AS _file", "_metadata.row_index AS _row")
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -18,26 +22,53 @@ def create_schema(name: str, location: Location) -> None:
 
 
 def register_folders(
-    name: str, location: Location, schema: StructType, folders: Sequence[str], hidden: Sequence[str] = ()
+    name: str,
+    location: Location,
+    schema: StructType,
+    folders: Mapping[str, Collection[str]],
+    hidden: Sequence[str] = (),
 ) -> None:
     """Make `name` stand for these Parquet folders under `location`, without the `hidden` columns.
 
     Each folder becomes a partition of the external table `<name>_folders`, which keeps retired ones
     too. `name` is a view of the current ones, because altering a view swaps them all in one step.
+
+    Args:
+        folders: for each folder, the lists that name its superseded rows. The view leaves those rows out.
     """
     spark, table = location.spark, f"{name}_folders"
-    spark.sql(
+    _add_partitions(table, location, schema, folders)
+    shown = ", ".join(f"`{column}`" for column in schema.names if column not in hidden)
+    view = f"SELECT {shown} FROM {table} WHERE {_among([path for path, lists in folders.items() if not lists])}"
+    if corrected := [path for path, lists in folders.items() if lists]:
+        lists = sorted(set().union(*folders.values()))
+        _add_partitions(f"{name}_superseded", location, SUPERSEDED, lists)
+        view += (
+            f" UNION ALL SELECT {shown} FROM (SELECT *, {', '.join(ROW_PLACE)} FROM {table} WHERE {_among(corrected)})"
+            f" ANTI JOIN (SELECT * FROM {name}_superseded WHERE {_among(lists)}) USING ({', '.join(SUPERSEDED.names)})"
+        )
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {view}")
+
+
+def _add_partitions(table: str, location: Location, schema: StructType, folders: Collection[str]) -> None:
+    location.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
         f"PARTITIONED BY (folder STRING) LOCATION {_literal(location.uri)}"
     )
-    current = "false"
     if folders:
         partitions = (f"PARTITION (folder = {_literal(f)}) LOCATION {_literal((location / f).uri)}" for f in folders)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
-        current = f"folder IN ({', '.join(map(_literal, folders))})"
-    shown = ", ".join(f"`{column}`" for column in schema.names if column not in hidden)
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS SELECT {shown} FROM {table} WHERE {current}")
+        location.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
+def _among(folders: Collection[str]) -> str:
+    return f"folder IN ({', '.join(map(_literal, folders))})" if folders else "false"
+
+
+def register_json(name: str, location: Location, schema: StructType) -> None:
+    """Make `name` stand for the JSON lines that the files in `location` hold now."""
+    definition = f"({schema.toDDL()}) USING json LOCATION {_literal(location.uri)}"
+    location.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    location.spark.catalog.refreshTable(name)
 
 
 def save_as_table(rows: DataFrame, name: str, location: Location) -> DataFrame:

@@ -1,15 +1,17 @@
 """Upserts on plain Parquet that never show a half-written state.
 
 Parquet has no MERGE, and overwriting a folder exposes readers to partial data. So an upsert is an
-anti-join and two writes into new folders, and takes effect by saving the list of folders that now
-make up the table. Each folder covers a span of days, the shorter the larger the table is, and an
-upsert looks only at the folders whose span its rows fall into.
+append of new folders, and takes effect by saving the list of folders that now make up the table.
+Each folder covers a span of days, the shorter the larger the table is, and an upsert looks only at
+the folders whose span its rows fall into. The few rows that it replaces in a large folder go on a
+list, which readers anti-join, so what it writes follows the size of the load and not of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.calendar import LAST_DAY
 from tillhouse.operators.keys import matching, not_matching, require_unique
 from tillhouse.operators.sizes import input_bytes
-from tillhouse.storage.catalog import register_folders
+from tillhouse.storage.catalog import ROW_PLACE, SUPERSEDED, register_folders
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.location import Location
 
@@ -26,6 +28,8 @@ FOLDER_BYTES = 2**30
 # An upsert rewrites the folders below this share of the usual size without first searching them for
 # its keys. That saves a join and keeps small files from piling up.
 SMALL_FOLDER_SHARE = 1 / 8
+# A large folder is rewritten only once this share of its rows has been replaced.
+SUPERSEDED_SHARE = 1 / 2
 
 # Day numbers wrap around after eleven years, so absurd ones cannot create folders without end.
 DAY_CYCLE = 4096
@@ -40,6 +44,7 @@ class Folder:
 
     Attributes:
         version: the version of the table that brought the newest row in this folder.
+        superseded: the lists that name replaced rows of this folder, and how many each names.
     """
 
     path: str
@@ -47,6 +52,7 @@ class Folder:
     last_day: int
     size: int
     version: int = 0
+    superseded: Mapping[str, int] = field(default_factory=dict, hash=False)
 
     @property
     def days(self) -> range:
@@ -86,11 +92,15 @@ def days_of(folders: Iterable[Folder]) -> set[int]:
 
 def retired_folders(table: Location) -> list[str]:
     """The folders that the table at this location no longer uses; they can be cleared when no job is running."""
-    live = {folder.path for folder in Snapshot.current(table).folders}
+    live = {path for folder in Snapshot.current(table).folders for path in (folder.path, *folder.superseded)}
     stored = (f"{write}/{part}" for write in table.names() for part in (table / write).names())
     return [(table / path).uri for path in stored if path not in live]
 
 
+def _rows_per_folder(places: DataFrame) -> dict[str, int]:
+    return dict(places.groupBy(F.substring_index("_file", "/", 2)).count().collect())
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table with one writer at a time.
@@ -121,20 +131,31 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the result."""
-        return self._read(self.snapshot().folders)
+        return self.read_folders(self.snapshot().folders)
 
     def read_days(self, days: set[int]) -> DataFrame:
         """The folders that cover these filing days, so at least the current rows of those days."""
-        return self._read(self.snapshot().folders_of(days))
+        return self.read_folders(self.snapshot().folders_of(days))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the current rows that are filed under the days of `rows`, and so all that can share their keys."""
+        return self.read_days({day for (day,) in rows.select(self.filing_day()).distinct().collect()})
 
     def written_since(self, version: int) -> DataFrame:
         """The rows inserted or updated after `version`, and any older ones that have come to share their folder."""
-        return self._read(self.snapshot().folders_since(version))
+        return self.read_folders(self.snapshot().folders_since(version))
 
-    def append(self, rows: DataFrame) -> None:
+    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
+        """The rows of these stored or prepared folders, without those that were replaced."""
+        rows = self._files((folder.path for folder in folders if not folder.superseded), self.schema)
+        if corrected := [folder for folder in folders if folder.superseded]:
+            return rows.union(self._placed_rows(corrected).select(self.schema.names))
+        return rows
+
+    def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add `rows` without looking at the stored ones."""
         before = self.snapshot()
-        self._publish(before, before.folders, self.prepare(rows))
+        self._publish(before, before.folders, self.prepare(rows), notes)
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace all stored rows by `rows`, which may be computed from them."""
@@ -172,6 +193,7 @@ class Table:
         prepared: list[Folder],
         *,
         key: Sequence[str] | None = None,
+        also: tuple[list[Folder], Sequence[str]] | None = None,
         unique: bool = False,
         notes: dict | None = None,
     ) -> None:
@@ -179,31 +201,32 @@ class Table:
 
         Args:
             key: a finer key than the table's own, to replace only some rows of a key.
+            also: more prepared rows, with a key of their own, that take effect in the same step.
             unique: fail, changing nothing, if two prepared rows claim the same key.
             notes: state that must change together with the rows, such as what has been consumed.
         """
         key, before = list(key or self.key), self.snapshot()
         if unique:
-            require_unique(self._read(prepared), key, f"the upsert into {self.name or self.location.uri}")
-        kept = before.folders
-        if nearby := before.folders_of(days_of(prepared)):
-            claims = self._read(prepared).select(key)
-            if stale := self._folders_to_rewrite(nearby, claims):
-                kept = self._rewrite(before, stale, not_matching(self._read(stale), claims, key))
-        self._publish(before, kept, [folder for folder in prepared if _DELETES not in folder.path], notes)
+            require_unique(self.read_folders(prepared), key, f"the upsert into {self.name or self.location.uri}")
+        changes = [(prepared, key), also or ([], key)]
+        added, kept = [folder for folders, _ in changes for folder in folders], before.folders
+        if nearby := before.folders_of(days_of(added)):
+            claims = [self.read_folders(folders).select(*columns) for folders, columns in changes if folders]
+            kept = self._without_claimed(kept, nearby, claims)
+        self._publish(before, kept, [folder for folder in added if _DELETES not in folder.path], notes)
 
     def compact(self) -> None:
         """Merge the small folders that many small writes leave behind. No row changes."""
         before = self.snapshot()
         small = [folder for folder in before.folders if self._is_small(folder)]
         if len(small) > 1:
-            self._publish(before, self._rewrite(before, small, self._read(small).hint("rebalance")), [])
+            self._publish(before, self._rewrite(before.folders, small, self.read_folders(small).hint("rebalance")), [])
 
     def register(self) -> None:
         """Point the catalog name at the current rows."""
         if self.name is not None:
-            paths = [folder.path for folder in self.snapshot().folders]
-            register_folders(self.name, self.location, self.schema, paths, self.hidden)
+            folders = {folder.path: folder.superseded.keys() for folder in self.snapshot().folders}
+            register_folders(self.name, self.location, self.schema, folders, self.hidden)
 
     def _is_small(self, folder: Folder) -> bool:
         return folder.size < self.folder_bytes * SMALL_FOLDER_SHARE
@@ -214,27 +237,56 @@ class Table:
         size = max(input_bytes(rows), sum(folder.size for folder in self.snapshot().folders))
         return DAY_CYCLE if size <= self.folder_bytes else max(LAST_DAY * self.folder_bytes // size, 1)
 
-    def _folders_to_rewrite(self, folders: list[Folder], claims: DataFrame) -> list[Folder]:
-        """The small ones among `folders`, and the large ones that hold a claimed key."""
-        large = {folder.path: folder for folder in folders if not self._is_small(folder)}
-        small = [folder for folder in folders if folder.path not in large]
-        if not large:
-            return small
-        path = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("_path")
-        holding = matching(self._read(large.values()).select(*claims.columns, path), claims, claims.columns)
-        return small + [large[row["_path"]] for row in holding.select("_path").distinct().collect()]
-
-    def _rewrite(self, before: Snapshot, stale: Collection[Folder], rows: DataFrame) -> list[Folder]:
-        """The folders of `before`, with `rows` in place of the stale ones. They do not count as newly written."""
+    def _is_outgrown(self, folder: Folder) -> bool:
+        """Whether a folder is too large to go on holding all days."""
+        return self.day is not None and len(folder.days) == DAY_CYCLE and folder.size > self.folder_bytes
+
+    def _without_claimed(self, folders: list[Folder], nearby: list[Folder], claims: list[DataFrame]) -> list[Folder]:
+        """`folders` without the rows, all in `nearby` ones, that have a claimed key."""
+        stale = {folder for folder in nearby if self._is_small(folder) or self._is_outgrown(folder)}
+        large = [folder for folder in nearby if folder not in stale]
+        if large and (marked := self._list_superseded(large, claims)):
+            folders = [marked.get(folder.path, folder) for folder in folders]
+            for path, rows in _rows_per_folder(self._files(marked, self.schema).selectExpr(*ROW_PLACE)).items():
+                if sum(marked[path].superseded.values()) >= SUPERSEDED_SHARE * rows:
+                    stale.add(marked[path])
+        if not stale:
+            return folders
+        remaining = reduce(lambda rows, keys: not_matching(rows, keys, keys.columns), claims, self.read_folders(stale))
+        return self._rewrite(folders, stale, remaining)
+
+    def _list_superseded(self, folders: list[Folder], claims: list[DataFrame]) -> dict[str, Folder]:
+        """Write a list of the claimed rows, and return the folders that it concerns by their paths."""
+        stored = self._placed_rows(folders)
+        claimed = reduce(DataFrame.union, (matching(stored, keys, keys.columns) for keys in claims))
+        with self.location.working_folder("superseded", keep_if_filled=True) as written:
+            listed = claimed.select(*SUPERSEDED.names, F.lit("rows").alias("list")).distinct()
+            listed.write.parquet(written.uri, mode="append", partitionBy="list")
+            lists = [f"{written.name}/{name}" for name in written.names()]
+        counts = _rows_per_folder(self._files(lists, SUPERSEDED))
+        return {
+            folder.path: replace(folder, superseded={**folder.superseded, lists[0]: counts[folder.path]})
+            for folder in folders
+            if folder.path in counts
+        }
+
+    def _rewrite(self, folders: list[Folder], stale: Collection[Folder], rows: DataFrame) -> list[Folder]:
+        """`folders`, with `rows` in place of the stale ones. They do not count as newly written."""
         stale, version = set(stale), max(folder.version for folder in stale)
-        untouched = [folder for folder in before.folders if folder not in stale]
+        untouched = [folder for folder in folders if folder not in stale]
         return untouched + [replace(folder, version=version) for folder in self.prepare(rows)]
 
-    def _read(self, folders: Iterable[Folder]) -> DataFrame:
+    def _placed_rows(self, folders: list[Folder]) -> DataFrame:
+        """The current rows of these folders, with their places in the files."""
+        rows = self._files((folder.path for folder in folders), self.schema).selectExpr("*", *ROW_PLACE)
+        lists = {path for folder in folders for path in folder.superseded}
+        return rows.join(self._files(lists, SUPERSEDED), SUPERSEDED.names, "left_anti") if lists else rows
+
+    def _files(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         spark = self.location.spark
-        if paths := [(self.location / folder.path).uri for folder in folders]:
-            return spark.read.schema(self.schema).parquet(*paths)
-        return spark.sql("SELECT 1 WHERE false").to(self.schema)
+        if uris := [(self.location / path).uri for path in paths]:
+            return spark.read.schema(schema).parquet(*uris)
+        return spark.sql("SELECT 1 WHERE false").to(schema)
 
     def _publish(self, before: Snapshot, kept: list[Folder], added: list[Folder], notes: dict | None = None) -> None:
         folders = kept + [replace(folder, version=before.version + 1) for folder in added]

@@ -25,7 +25,7 @@ class Warehouse:
     """A storage root with `bronze`, `silver` and `gold` folders, and the catalog schemas of the last two.
 
     Attributes:
-        folder_bytes: about how much of a table an upsert must rewrite to replace one row, but at least a day.
+        folder_bytes: about how much of a table an upsert must search to replace one row, but at least a day.
     """
 
     root: Location

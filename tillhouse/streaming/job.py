@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.storage.location import Location, unique_name
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import FOLDER_BYTES, Table
 
 # No line is ever too late, so there is no watermark to evict state by. RocksDB keeps that state
 # on disk, and with a change log a batch uploads only what it changed.
@@ -123,7 +123,8 @@ def upserting(
     key: Sequence[str],
     day: str | None = None,
     delete_when: Column | None = None,
+    folder_bytes: int = FOLDER_BYTES,
 ) -> StreamJob:
     """Keep a table equal to a streaming aggregate, by upserting the groups that each batch changes."""
-    table = Table(home / "table", totals.schema.toNullable(), key, day)
+    table = Table(home / "table", totals.schema.toNullable(), key, day, folder_bytes=folder_bytes)
     return per_batch(totals, home, "update", lambda batch, _: table.upsert(batch, delete_when=delete_when), table.read)

@@ -20,6 +20,7 @@ from tillhouse.schemas import PROMOTION_KEY, UNKNOWN_ID
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values
 from tillhouse.silver.transactions import is_accepted, read_values
 from tillhouse.storage.location import Location
+from tillhouse.storage.table import FOLDER_BYTES
 from tillhouse.storage.warehouse import WEEK_END
 from tillhouse.streaming.job import StreamJob, upserting
 from tillhouse.streaming.layers import stream_lines
@@ -36,7 +37,7 @@ def daily_store_sales(raw: DataFrame, home: Location) -> StreamJob:
     return upserting(totals, home, ["day", "store"], day="day")
 
 
-def household_profiles(raw: DataFrame, home: Location) -> StreamJob:
+def household_profiles(raw: DataFrame, home: Location, folder_bytes: int = FOLDER_BYTES) -> StreamJob:
     """Keep every household's first and last day, its totals and the store of its latest line."""
     last_store = F.max(F.struct("day", "time_of_transaction", "store"))["store"].alias("last_store")
     days = F.min("day").alias("first_day"), F.max("day").alias("last_day")
@@ -46,7 +47,7 @@ def household_profiles(raw: DataFrame, home: Location) -> StreamJob:
         .groupBy("household")
         .agg(*days, line_count(), coupon_lines(), sales_or_zero(), last_store)
     )
-    return upserting(profiles, home, ["household"])
+    return upserting(profiles, home, ["household"], folder_bytes=folder_bytes)
 
 
 def promoted_sales(raw_lines: DataFrame, raw_promotions: DataFrame, home: Location) -> StreamJob:

@@ -9,6 +9,8 @@ Lines are summed per slot before they are put in order, and even a card that is
 48 rows a day.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ from tillhouse.functions.measures import known, line_count, sales_or_zero, sums
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sessions import with_session_start
 from tillhouse.schemas import LONG, TOTAL, schema
-from tillhouse.storage.batches import BATCH, BatchFolder
 from tillhouse.storage.location import Location
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import DAY_CYCLE, FOLDER_BYTES, Table
 from tillhouse.streaming.job import StreamJob, per_batch
 from tillhouse.streaming.layers import stream_lines
 
@@ -27,21 +28,27 @@ from tillhouse.streaming.layers import stream_lines
 MAX_GAP_MINUTES = 30
 
 _VISITOR = ["household", "store"]
+_DAY = f"start_minute div {MINUTES_PER_DAY}"
 _STRETCH = schema(household=LONG, store=LONG, start_minute=LONG, end_minute=LONG, line_count=LONG)
-_CHECKOUT = schema(_STRETCH, basket=LONG, dollar_sales=TOTAL)
+_CHECKOUT = schema(_STRETCH, basket=LONG, dollar_sales=TOTAL, batch=LONG)
 _TRIP = schema(_STRETCH, baskets=LONG, dollar_sales=TOTAL)
 
 
-def shopping_trips(raw: DataFrame, home: Location) -> StreamJob:
+def shopping_trips(raw: DataFrame, home: Location, folder_bytes: int = FOLDER_BYTES) -> StreamJob:
     """Keep every trip of a known household to a known store, including those still going on."""
-    checkouts = BatchFolder(home / "checkouts", _CHECKOUT)
-    trips = Table(home / "table", _TRIP, [*_VISITOR, "start_minute"], day=f"start_minute div {MINUTES_PER_DAY}")
+    checkouts = Table(home / "checkouts_by_day", _CHECKOUT, _VISITOR, _DAY, folder_bytes=folder_bytes)
+    trips = Table(home / "table", _TRIP, [*_VISITOR, "start_minute"], _DAY, folder_bytes=folder_bytes)
 
     def add(lines: DataFrame, number: int) -> None:
-        checkouts.land(_checkouts(lines), str(number))
-        if checkouts.has_batch(str(number)):
-            flagged = checkouts.read().withColumn("is_new", F.col(BATCH) == str(number))
-            trips.upsert(_trip_changes(_around_new(flagged, trips.read())), delete_when=F.isnull("end_minute"))
+        if checkouts.snapshot().notes.get("batch") == number:
+            # A batch that is replayed must still be computed, for its state to be saved.
+            lines.write.format("noop").mode("append").save()
+        else:
+            checkouts.append(_checkouts(lines).withColumn("batch", F.lit(number).cast(LONG)), notes={"batch": number})
+        longest = trips.snapshot().notes.get("longest_trip", 0)
+        changes = trips.prepare(_trip_changes(_around_new(checkouts, longest)), delete_when=F.isnull("end_minute"))
+        (lasting,) = trips.read_folders(changes).agg(F.max(F.col("end_minute") - F.col("start_minute"))).first()
+        trips.commit(changes, notes={"longest_trip": max(longest, lasting or 0)})
 
     timed = stream_lines(raw).withColumn("minute", calendar_minute())
     timed = timed.where(known("household") & known("store") & F.isnotnull("minute"))
@@ -62,15 +69,21 @@ def _checkouts(lines: DataFrame) -> DataFrame:
     return per_slot.agg(*_stretch("minute", "minute"), line_count(), sales_or_zero())
 
 
-def _around_new(checkouts: DataFrame, stored_trips: DataFrame) -> DataFrame:
-    """The new checkouts, and all older ones that can share a trip with them."""
-    new = checkouts.where("is_new")
-    first, last = new.agg(*_stretch("start_minute", "end_minute")).first()
-    # A changed trip consists of new checkouts and of stored trips within one gap of them.
-    in_reach = (F.col("end_minute") >= first - MAX_GAP_MINUTES) & (F.col("start_minute") <= last + MAX_GAP_MINUTES)
-    span = F.least(F.min("start_minute"), F.lit(first)), F.greatest(F.max("end_minute"), F.lit(last))
-    nearby = checkouts.where(F.col("start_minute").between(*stored_trips.where(in_reach).agg(*span).first()))
-    return lookup(nearby, new.select(_VISITOR).distinct(), _VISITOR, "left_semi")
+def _around_new(checkouts: Table, longest_trip: int) -> DataFrame:
+    """The checkouts of the last batch (`is_new`), and all older ones that can share a trip with them.
+
+    A changed trip consists of new checkouts and of stored trips within one gap of them. So only the
+    days of the new checkouts are read, with as many neighbours as the longest stored trip can span.
+    """
+    stored = checkouts.snapshot()
+    new = checkouts.written_since(stored.version - 1)
+    reach = ceil((longest_trip + 2 * MAX_GAP_MINUTES) / MINUTES_PER_DAY)
+    new_days = new.select(checkouts.filing_day()).distinct().collect()
+    days = {(day + step) % DAY_CYCLE for (day,) in new_days for step in range(-reach, reach + 1)}
+    on_those_days = F.expr(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
+    nearby = checkouts.read_days(days).withColumn("day", checkouts.filing_day()).where(on_those_days)
+    flagged = nearby.withColumn("is_new", F.col("batch") == stored.notes["batch"])
+    return lookup(flagged, new.select(_VISITOR).distinct(), _VISITOR, "left_semi")
 
 
 def _slots(checkouts: DataFrame) -> DataFrame:
@@ -98,14 +111,14 @@ def _trip_changes(checkouts: DataFrame) -> DataFrame:
     # An old checkout after the start of its trip may have begun a stored trip of its own.
     keys = F.when(F.col("is_new") | (start == trip), F.array(trip)).otherwise(F.array(trip, start))
     return (
-        placed.withColumn("start_minute", F.explode(keys))
+        placed.withColumn("changed", F.bool_or("is_new").over(Window.partitionBy(*_VISITOR, trip)))
+        .where("changed")
+        .withColumn("start_minute", F.explode(keys))
         .groupBy(*_VISITOR, trip, start)
         .agg(
             F.when(start == trip, F.max("end_minute")).alias("end_minute"),
             *sums("line_count"),
             F.sum(F.when(F.col("last_seen") >= _slot("trip"), 0).otherwise(F.col("baskets"))).alias("baskets"),
             sales_or_zero(),
-            F.bool_or("is_new").alias("is_new"),
         )
-        .where(F.col("is_new") | (start != trip))
     )
