@@ -2,10 +2,14 @@
 
 from decimal import Decimal
 
-from tests.rows import LOAD_1, LOAD_2, LOAD_3, code, frame, lines, raw_lines, source, values
+from pyspark.sql import functions as F
+
+from tests.odd_tables import write_tables
+from tests.rows import LOAD_1, LOAD_2, LOAD_3, RAW_LINE, code, frame, lines, raw_lines, source, values
 from tillhouse.gold.dimensions import STORE_DIMENSION
+from tillhouse.gold.fact import fact_table
 from tillhouse.gold.star import build_star
-from tillhouse.quality import feeds, star_checks
+from tillhouse.quality import feeds, queries, star_checks
 from tillhouse.silver.frames import Silver
 
 
@@ -43,7 +47,28 @@ def test_drift_shows_changed_attributes_and_withdrawn_members(spark, warehouse):
 def test_the_same_silence_is_a_gap_for_a_busy_store_only(spark):
     busy = [{"store": store, "day": day} for store in (1, -1) for day in (1, 2, 3, 9, 10, None)] * 8
     quiet = [{"store": 2, "day": day} for day in (1, 3, 9)]
-    assert values(feeds.feed_gaps(lines(spark, *busy, *quiet))) == [(1, 4, 8, 20.0)]
+    steady = [{"store": 3, "day": day} for day in range(1, 11)] * 5
+    assert values(feeds.feed_gaps(lines(spark, *busy, *quiet, *steady))) == [(1, 4, 8, 40.0, False)]
+
+
+def test_a_running_outage_is_reported_and_neither_a_stray_line_nor_a_holiday_is(spark):
+    days = {1: [*range(1, 11), *range(21, 61)], 2: range(1, 31), 3: range(1, 61)}
+    traded = [{"store": store, "day": day} for store, own in days.items() for day in own if day != 40] * 30
+    found = feeds.feed_gaps(lines(spark, *traded, {"store": 1, "day": 99_999}))
+    assert values(found) == [(1, 11, 20, 300.0, False), (2, 31, 60, 870.0, True)]
+
+
+def test_damage_to_the_stored_fact_shows_in_its_audits(spark, tmp_path, monkeypatch):
+    def build_and_damage(tables, warehouse):
+        table = fact_table(build_star(tables, warehouse))
+        table.overwrite(table.read().where("basket <> 101").withColumn("store_key", F.lit(None).cast("long")))
+        return warehouse
+
+    monkeypatch.setattr(queries, "build_star", build_and_damage)
+    data_dir = write_tables(tmp_path, {"raw_transactions": [RAW_LINE, RAW_LINE | {"basket": "101"}]})
+    week = queries.layer_reconciliation(spark, data_dir).first()
+    assert (week.raw_rows, week.rejected_rows, week.duplicate_rows, week.fact_rows) == (2, 0, 0, 1)
+    assert ("store_key", 1) in values(queries.fact_unmatched_keys(spark, data_dir), "key_name", "unmatched_rows")
 
 
 def test_only_lines_sent_again_with_other_figures_are_corrections(spark):

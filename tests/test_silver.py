@@ -103,6 +103,25 @@ def test_a_refresh_writes_only_new_days_and_reports_on_everything(spark, warehou
     assert table.snapshot() == before
 
 
+def test_every_refresh_adds_its_figures_to_a_report_that_is_read_by_name(spark, warehouse):
+    first = [{}, {}, {"upc": 10**11, "brand": None}]
+    for rows in (first, first, [*first, {"upc": None, "load_stamp": LOAD_2}]):
+        refresh.refresh_products(raw_products(spark, *rows), warehouse.silver_products)
+    assert values(spark.table(f"{warehouse.silver_schema}.products_report").where("figure > 0")) == [
+        (LOAD_1, "nulls_in", "brand", 1),
+        (LOAD_1, "removed", None, 1),
+        (LOAD_1, "rows_in", None, 3),
+        (LOAD_1, "rows_out", None, 2),
+        (LOAD_1, "wrong_length_codes", None, 1),
+        (LOAD_2, "nulls_in", "brand", 1),
+        (LOAD_2, "nulls_in", "upc", 1),
+        (LOAD_2, "removed", None, 2),
+        (LOAD_2, "rows_in", None, 4),
+        (LOAD_2, "rows_out", None, 2),
+        (LOAD_2, "wrong_length_codes", None, 1),
+    ]
+
+
 def test_products_and_promotions_report_their_overlong_codes(spark, warehouse):
     listed = refresh.refresh_products(raw_products(spark, {}, {}, {"upc": 10**11}), warehouse.silver_products)
     promoted = raw_promotions(spark, {}, {"upc": "1" * 12}, {"upc": "x"})

@@ -1,32 +1,42 @@
 """The second way through silver: every load merged on its own, so that corrections replace what they correct."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.gold.weekly_mart import refresh_weekly_mart, weekly_mart
+from tillhouse.quality.merge_report import PRODUCTS, PROMOTIONS, TRANSACTIONS
 from tillhouse.session import in_parallel
 from tillhouse.silver import loads
 from tillhouse.sources.source import Source
 from tillhouse.storage.warehouse import Warehouse
 
 
+def _current_totals(warehouse: Warehouse) -> Callable[[], None]:
+    """A function that refreshes the weekly store totals. It runs at once, in case the last run stopped early."""
+    refresh = partial(refresh_weekly_mart, weekly_mart(warehouse), loads.merged_transactions(warehouse))
+    refresh()
+    return refresh
+
+
 def merge_lines_and_totals(raw_lines: DataFrame, warehouse: Warehouse) -> None:
     """Merge the pending loads of till lines, bringing the weekly store totals up to date after each."""
-    lines = loads.merged_transactions(warehouse)
-    refresh_totals = partial(refresh_weekly_mart, weekly_mart(warehouse), lines)
-    # The last run may have stopped between a merge and its refresh.
-    refresh_totals()
-    loads.merge_pending_transactions(lines, raw_lines, after_each=refresh_totals)
+    loads.merge_pending_transactions(loads.merged_transactions(warehouse), raw_lines, _current_totals(warehouse))
 
 
-def merge_loads(source: Source, warehouse: Warehouse) -> None:
-    """Merge the pending loads of all three tables, side by side."""
+def merge_and_report(source: Source, warehouse: Warehouse, after_lines: Callable[[], None] = lambda: None) -> None:
+    """Merge the pending loads of all three tables, side by side, and add each load's figures to their reports."""
     in_parallel(
         warehouse.spark,
         [
-            lambda: merge_lines_and_totals(source.transactions(), warehouse),
-            lambda: loads.merge_pending_products(loads.merged_products(warehouse), source.products()),
-            lambda: loads.merge_pending_promotions(loads.merged_promotions(warehouse), source.promotions()),
+            lambda: TRANSACTIONS.run(source.transactions(), warehouse, after_lines),
+            lambda: PRODUCTS.run(source.products(), warehouse),
+            lambda: PROMOTIONS.run(source.promotions(), warehouse),
         ],
     )
+
+
+def merge_loads(source: Source, warehouse: Warehouse) -> None:
+    """`merge_and_report`, keeping the weekly store totals up to date as well."""
+    merge_and_report(source, warehouse, _current_totals(warehouse))

@@ -3,36 +3,51 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import known, line_count, ratio, total_sales, total_units
+from tillhouse.functions.measures import known, line_count, sums, total_sales, total_units
+from tillhouse.operators.lookup import lookup, lookup_all
+from tillhouse.operators.ordered import number_rows
 from tillhouse.schemas import LINE_KEY, RAW_TRANSACTIONS
 from tillhouse.silver.transactions import accepted_lines
+from tillhouse.storage.scratch import materialize
 
 # A silence is reported if the store would usually have rung this many lines in it.
 MIN_EXPECTED_LINES = 20
+# The chain traded on a day if it rang at least this percentage of the lines of its median day.
+TRADING_DAY_PERCENT = 10
 
 
 def feed_gaps(lines: DataFrame, min_expected_lines: int = MIN_EXPECTED_LINES) -> DataFrame:
-    """The runs of days without any line from a store that are too long for its usual traffic.
+    """The runs of trading days without any line from a store that are too long for its usual traffic.
 
     A high-water mark moves past a store's lost delivery without any error, and this is how it shows.
-    Lines are counted per store and day first, so the window over a store holds one row per day.
+    A gap is `ongoing` if it lasts to the chain's latest trading day, as it does for a closed store.
+    Only days on which the chain traded count, and a store's traffic is its median day over its median
+    pause, so neither a holiday nor a misdated line makes or hides a gap.
     """
-    store, day = Window.partitionBy("store"), F.col("day")
-    all_lines = F.sum("line_count").over(store)
-    days_open = F.max(day).over(store) - F.min(day).over(store) + 1
-    missing_days = day - F.lag(day).over(store.orderBy(day)) - 1
-    return (
-        lines.where(known("store") & day.isNotNull())
-        .groupBy("store", day)
-        .agg(line_count())
-        .select(
-            "store",
-            (day - missing_days).alias("first_day"),
-            (day - 1).alias("last_day"),
-            ratio(missing_days.cast("double") * all_lines, days_open).alias("expected_lines"),
-        )
-        .where(F.col("expected_lines") >= min_expected_lines)
+    daily = materialize(lines.where(F.isnotnull("day")).groupBy("store", "day").agg(line_count()))
+    calendar = _trading_days(daily)
+    (latest,) = calendar.agg(F.max("number")).first()
+
+    store, number = Window.partitionBy("store"), F.col("number")
+    resumed = F.coalesce("resumed", F.lit((latest or 0) + 1))
+    pause = F.coalesce(F.median(F.col("resumed") - number).over(store), F.lit(1))
+    expected = (resumed - number - 1) * F.median("line_count").over(store) / pause
+    gaps = (
+        lookup(daily.where(known("store")), calendar, ["day"], "inner")
+        .withColumn("resumed", F.lead(number).over(store.orderBy(number)))
+        .withColumns({"first": number + 1, "last": resumed - 1, "expected_lines": expected})
+        .where((F.col("first") <= F.col("last")) & (F.col("expected_lines") >= min_expected_lines))
     )
+    dated = lookup_all(gaps, [(calendar.toDF(end, f"{end}_day"), [end]) for end in ("first", "last")])
+    return dated.select("store", "first_day", "last_day", "expected_lines", F.isnull("resumed").alias("ongoing"))
+
+
+def _trading_days(daily: DataFrame) -> DataFrame:
+    """The `number`, from 1, of each `day` on which the chain traded."""
+    days = materialize(daily.groupBy("day").agg(*sums("line_count")))
+    (usual,) = days.agg(F.median("line_count")).first()
+    trading = days.where(100 * F.col("line_count") >= TRADING_DAY_PERCENT * (usual or 0))
+    return number_rows(trading.select("day"), ["day"], "number")
 
 
 def line_corrections(raw_lines: DataFrame) -> DataFrame:

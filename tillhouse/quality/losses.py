@@ -49,34 +49,35 @@ def _copies_of_each_line(raw: DataFrame, means: Means) -> DataFrame:
     )
 
 
+def transaction_steps(raw: DataFrame) -> DataFrame:
+    """How many till lines each cleaning step removes."""
+    lines = _copies_of_each_line(raw, Means.of(raw))
+    return _funnel("transactions", lines, F.sum("copies"), {"duplicates": F.count("*"), **_survivors(line_checks())})
+
+
+def product_steps(raw: DataFrame) -> DataFrame:
+    """How many product rows each cleaning step removes."""
+    has_upc = F.col("upc") >= 0
+    rows_out = {"upc": F.count_if(has_upc), "duplicates": F.count_distinct(F.when(has_upc, F.col("upc")))}
+    return _funnel("products", raw, F.count("*"), rows_out)
+
+
+def promotion_steps(raw: DataFrame) -> DataFrame:
+    """How many promotion rows each cleaning step removes."""
+    rows_out = {"duplicates": F.count("*"), **_survivors(promotion_checks())}
+    return _funnel("promotions", winning_rows(read_promotion_values(raw)), raw.agg(F.count("*")).scalar(), rows_out)
+
+
 def cleaning_steps(source: Source) -> DataFrame:
     """How many rows each cleaning step removes from each table, counted in one pass per table."""
-    raw_lines, raw_promotions = source.transactions(), source.promotions()
-    lines = _copies_of_each_line(raw_lines, Means.of(raw_lines))
-    has_upc = F.col("upc") >= 0
-    funnels = (
-        _funnel("transactions", lines, F.sum("copies"), {"duplicates": F.count("*"), **_survivors(line_checks())}),
-        _funnel(
-            "products",
-            source.products(),
-            F.count("*"),
-            {"upc": F.count_if(has_upc), "duplicates": F.count_distinct(F.when(has_upc, F.col("upc")))},
-        ),
-        _funnel(
-            "promotions",
-            winning_rows(read_promotion_values(raw_promotions)),
-            raw_promotions.agg(F.count("*")).scalar(),
-            {"duplicates": F.count("*"), **_survivors(promotion_checks())},
-        ),
-    )
-    return reduce(DataFrame.unionByName, funnels)
+    steps = transaction_steps(source.transactions()).union(product_steps(source.products()))
+    return steps.union(promotion_steps(source.promotions()))
 
 
-def reconcile(raw_lines: DataFrame, fact: DataFrame, means: Means | None = None) -> DataFrame:
+def reconcile(raw_lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Where each week's raw lines and their money went: rejected, dropped as repeats, or into the fact.
 
-    `fact` needs its lookup values, and `means` saves measuring those of the raw lines again.
-    Nothing was lost or doubled if, in every week,
+    `fact` is the stored one, with its lookup values. Nothing was lost or doubled if, in every week,
     raw_rows = rejected_rows + duplicate_rows + fact_rows, and
     raw_sales + filled_sales = rejected_sales + duplicate_sales + fact_sales.
     """
@@ -90,7 +91,7 @@ def reconcile(raw_lines: DataFrame, fact: DataFrame, means: Means | None = None)
 
     in_fact = fact.select("week", "dollar_sales", F.lit(1).alias("in_fact"))
     return (
-        _copies_of_each_line(raw_lines, means or Means.of(raw_lines))
+        _copies_of_each_line(raw_lines, Means.of(raw_lines))
         .unionByName(in_fact, allowMissingColumns=True)
         .groupBy("week")
         .agg(

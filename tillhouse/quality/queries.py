@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.gold.dimensions import extend_dimensions
-from tillhouse.gold.fact import trial_fact
+from tillhouse.gold.fact import fact_table
 from tillhouse.gold.star import build_star
-from tillhouse.quality import conflicts, feeds, losses, profiles, star_checks
+from tillhouse.plans.load_merge import merge_and_report
+from tillhouse.quality import conflicts, feeds, losses, merge_report, profiles, star_checks
 from tillhouse.schemas import RAW_TRANSACTIONS, TEXT, schema
 from tillhouse.silver.frames import Silver, lines_in, products_in, promotions_in
-from tillhouse.silver.transactions import Means, clean_transactions, rejected_lines
+from tillhouse.silver.transactions import rejected_lines
 from tillhouse.sources.frames import split_newest_load
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.stamps import run_stamp
@@ -16,6 +17,10 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
+def _stored_fact(source: ParquetSource) -> DataFrame:
+    return fact_table(build_star(source, Warehouse.scratch(source.spark))).read()
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the three tables, before and after cleaning."""
     source = ParquetSource(spark, data_dir)
@@ -37,6 +42,13 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.cleaning_steps(ParquetSource(spark, data_dir))
 
 
+def silver_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every load into silver, and return the stored report of what cleaning and the upsert did with each."""
+    warehouse = Warehouse.scratch(spark)
+    merge_and_report(ParquetSource(spark, data_dir), warehouse)
+    return merge_report.cleaning_report(warehouse)
+
+
 def transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the till lines that cleaning rejects to a quarantine table, with the reason, and return them."""
     quarantine = Warehouse.scratch(spark).bronze("transactions_quarantine", schema(RAW_TRANSACTIONS, reason=TEXT))
@@ -54,9 +66,7 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the proof that no till line is lost or doubled between bronze and the fact."""
     source = ParquetSource(spark, data_dir)
-    raw = source.transactions()
-    means = Means.of(raw)
-    return losses.reconcile(raw, trial_fact(Silver.cleaned(source, clean_transactions(raw, means))), means)
+    return losses.reconcile(source.transactions(), _stored_fact(source))
 
 
 def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +76,7 @@ def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows, and the money, that find no member in each dimension."""
-    return conflicts.unmatched_keys(trial_fact(Silver.cleaned(ParquetSource(spark, data_dir))))
+    return conflicts.unmatched_keys(_stored_fact(ParquetSource(spark, data_dir)))
 
 
 def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

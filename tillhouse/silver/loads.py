@@ -42,10 +42,15 @@ def merged_promotions(warehouse: Warehouse) -> Table:
     return warehouse.silver("merged_promotions", columns, schemas.PROMOTION_KEY, day=WEEK_END)
 
 
+def last_merged(table: Table) -> str | None:
+    """The stamp of the last load that was merged into `table`."""
+    return table.snapshot().notes.get(_LAST_LOAD)
+
+
 def pending_loads(raw: DataFrame, table: Table) -> list[tuple[DataFrame, str]]:
     """The rows and stamp of each load newer than the last one merged into `table`, oldest first."""
-    last_merged = table.snapshot().notes.get(_LAST_LOAD)
-    stamps = load_stamps(raw if last_merged is None else raw.where(F.col("load_stamp") > last_merged))
+    last = last_merged(table)
+    stamps = load_stamps(raw if last is None else raw.where(F.col("load_stamp") > last))
     return [(raw.where(F.col("load_stamp") == stamp), stamp) for stamp in stamps]
 
 
@@ -54,8 +59,13 @@ def _prepare_transaction_load(table: Table, load: DataFrame, stamp: str) -> list
 
 
 def merge_transaction_load(table: Table, load: DataFrame, stamp: str) -> None:
-    """Let a load's lines replace all stored lines with the same line key."""
-    table.commit(_prepare_transaction_load(table, load, stamp), notes={_LAST_LOAD: stamp})
+    """Clean a load of till lines and upsert it."""
+    upsert_transactions(table, clean_transactions(load), stamp)
+
+
+def upsert_transactions(table: Table, lines: DataFrame, stamp: str) -> None:
+    """Let a load's cleaned lines replace all stored lines with the same line key."""
+    table.upsert(lines.withColumn("load_stamp", F.lit(stamp)), notes={_LAST_LOAD: stamp})
 
 
 def merge_pending_transactions(table: Table, raw: DataFrame, after_each: Callable[[], None] = lambda: None) -> None:
@@ -68,11 +78,16 @@ def merge_pending_transactions(table: Table, raw: DataFrame, after_each: Callabl
 
 
 def merge_product_load(table: Table, load: DataFrame, stamp: str) -> None:
+    """Clean a copy of the product list and upsert it."""
+    upsert_products(table, clean_products(load), stamp)
+
+
+def upsert_products(table: Table, products: DataFrame, stamp: str) -> None:
     """Insert a load's new products and update the changed ones. The unchanged majority is not upserted."""
     # The standardized size follows from the size text, so it needs no comparing.
     values = F.struct(*schemas.PRODUCT_ATTRIBUTES.names)
     stored = table.read().select("upc", "inserted_stamp", values.alias("_stored"))
-    changes = clean_products(load).join(stored, "upc", "left").where(~values.eqNullSafe(F.col("_stored")))
+    changes = products.join(stored, "upc", "left").where(~values.eqNullSafe(F.col("_stored")))
     stamped = changes.fillna({"inserted_stamp": stamp}).withColumn("changed_stamp", F.lit(stamp))
     table.upsert(stamped, unique=True, notes={_LAST_LOAD: stamp})
 
@@ -84,11 +99,16 @@ def merge_pending_products(table: Table, raw: DataFrame) -> None:
 
 
 def merge_promotion_load(table: Table, load: DataFrame, stamp: str) -> None:
+    """Clean a load of promotions and upsert it."""
+    upsert_promotions(table, clean_promotions(load), stamp)
+
+
+def upsert_promotions(table: Table, promotions: DataFrame, stamp: str) -> None:
     """Insert or update a load's valid promotions; nothing is deleted."""
     # Structs compare their nulls as equal, which a key with an unreadable part needs.
     key = F.struct(*schemas.PROMOTION_KEY).alias("_key")
     stored = table.read().select(key, "inserted_stamp")
-    incoming = clean_promotions(load).select("*", key).join(stored, "_key", "left")
+    incoming = promotions.select("*", key).join(stored, "_key", "left")
     stamped = incoming.fillna({"inserted_stamp": stamp}).withColumn("updated_stamp", F.lit(stamp))
     table.upsert(stamped, notes={_LAST_LOAD: stamp})
 

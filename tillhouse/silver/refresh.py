@@ -2,7 +2,7 @@
 
 Each table always ends up as if all of bronze had been cleaned again, but only the rows that new
 batches can affect are read. For that, a table keeps a short profile of every batch it has taken
-in, saved in the same step as its rows.
+in, saved in the same step as its rows. Every refresh adds its figures to the table's `StoredReport`.
 """
 
 import logging
@@ -17,6 +17,7 @@ from tillhouse.functions.parsing import UPC_LENGTH, read_day
 from tillhouse.session import in_parallel
 from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values, winning_rows
+from tillhouse.silver.stored_report import Figures, StoredReport
 from tillhouse.silver.transactions import Means, clean_transactions, refilled_lines
 from tillhouse.sources.source import Source
 from tillhouse.storage.batches import BATCH
@@ -45,6 +46,12 @@ class CleaningReport:
     null_counts: dict[str, int]
     odd_length_codes: int | None
 
+    def figures(self) -> Figures:
+        """The report by the names under which it is stored. `removed` counts repeated and rejected rows."""
+        rows = {"rows_in": self.rows_before, "rows_out": self.rows_after, "removed": self.rows_before - self.rows_after}
+        codes = {} if self.odd_length_codes is None else {"wrong_length_codes": self.odd_length_codes}
+        return rows | codes | {"nulls_in": self.null_counts}
+
 
 def _profiles(rows: DataFrame, position: Column, totals: Sequence[Column]) -> DataFrame:
     """For each batch: its rows, its nulls per column, its first and last position, and `totals`."""
@@ -92,7 +99,7 @@ class _Backlog:
         return self.bronze.where(self.position < self.first_position)
 
     def report(self, check_codes: bool = True) -> CleaningReport:
-        """Measure the table as it is now, and log the result."""
+        """Measure the table as it is now, and store the result under the name of the newest batch."""
         nulls = Counter()
         for profile in self.profiles.values():
             nulls.update(profile["nulls"])
@@ -100,6 +107,8 @@ class _Backlog:
         rows, odd = self.table.read().agg(F.count("*"), odd_codes).first()
         report = CleaningReport(sum(profile["rows"] for profile in self.profiles.values()), rows, dict(nulls), odd)
         log.info("%s: %s", self.table.name, report)
+        entry = f"version_{self.table.snapshot().version}"
+        StoredReport(self.table).add(entry, max(self.profiles, default=""), report.figures())
         return report
 
 
