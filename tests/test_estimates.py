@@ -67,6 +67,13 @@ def test_heavy_hitters_include_a_value_with_exactly_one_percent(spark):
     ]
 
 
+def test_an_overfilled_sketch_keeps_its_error_bound(spark):
+    household = "CASE WHEN id % 100 = 0 THEN 5 WHEN id % 110 = 1 THEN 6 ELSE id + 10 END"
+    found = values(sketches.heavy_hitters(many_lines(spark, 1_000_000, household=household)))
+    ((_, card, estimate),) = (row for row in found if row[0] == "household")
+    assert card == "5" and 10_000 <= estimate < 10_000 + 0.0002 * 1_000_000
+
+
 def test_heavy_hitters_cope_with_tasks_that_get_no_lines(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert values(sketches.heavy_hitters(lines(spark, {})), "line_count") == [1, 1, 1]

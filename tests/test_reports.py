@@ -3,10 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import code, lines, products, values
-from tillhouse.analytics import pricing
+from tests.rows import code, lines, products, promotions, values
+from tillhouse.analytics import assortment, coupons, households, pricing
+from tillhouse.analytics.promotions import before_and_after, lift
 from tillhouse.analytics.refunds import match_refunds
+from tillhouse.analytics.sales import brand_share_by_year, rollup
 from tillhouse.analytics.successions import store_successions
 
 
@@ -18,9 +21,12 @@ def sales(spark, *rows):
 def test_a_refund_points_to_the_last_purchase_up_to_its_day(spark):
     bought = [{"day": day} for day in (2, 5, 9)] + [{"day": 7, "household": 8}, {"day": 7, "upc": code(2)}]
     refunded = [{"day": day, "dollar_sales": Decimal(-2)} for day in (1, 5, 8, 8, None)]
-    found = match_refunds(lines(spark, *bought, *refunded))
+    cardless = [{"household": -1, "day": 3}, {"household": -1, "day": 4, "dollar_sales": Decimal(-3)}]
+    found = match_refunds(lines(spark, *bought, {"day": None}, *refunded, *cardless))
     assert values(found, "day", "refund_lines", "refunded", "purchase_day") == [
+        (None, 1, 2, None),
         (1, 1, 2, None),
+        (4, 1, 3, None),
         (5, 1, 2, 5),
         (8, 2, 4, 5),
     ]
@@ -32,10 +38,21 @@ def test_a_successor_opens_soon_after_the_closure_and_takes_over_shoppers(spark)
         return [visit | {"household": household} for household in households for visit in visits]
 
     reopened, too_few, too_late = moved(range(3), 2, 38), moved([-1, 3, 4], 3, 11), moved(range(10, 20), 4, 39)
-    long_open = [*moved(range(20, 30), 5, 11), {"store": 5, "day": 1, "household": 99}]
+    long_open = [*moved(range(20, 30), 5, 11), *[{"store": 5, "day": 1, "household": 99}] * 3]
     found = values(store_successions(lines(spark, *reopened, *too_few, *too_late, *long_open)))
-    assert found[0] == (1, 10, 10, 2, 3)
-    assert [successor for *_, successor, _ in found[1:]] == [None] * 4
+    assert found[0] == (1, 10, 10, 2, 3, 1)
+    assert [(successor, site) for *_, successor, _, site in found[1:]] == [(None, 1), (None, 3), (None, 4), (None, 5)]
+
+
+def test_successions_survive_stray_lines_and_a_short_overlap_and_form_one_site(spark):
+    periods = {9: range(1, 51), 2: range(48, 100), 5: range(105, 150)}
+    traded = [{"store": s, "day": day, "household": h} for s, days in periods.items() for day in days for h in range(4)]
+    strays = [{"store": 9, "day": 140, "household": 50}, {"store": 5, "day": 3, "household": 51}]
+    assert values(store_successions(lines(spark, *traded, *strays))) == [
+        (2, 48, 99, 5, 4, 9),
+        (5, 105, 149, None, None, 9),
+        (9, 1, 50, 2, 4, 9),
+    ]
 
 
 def test_the_price_index_follows_prices_but_not_the_product_mix(spark):
@@ -53,4 +70,74 @@ def test_the_price_index_follows_prices_but_not_the_product_mix(spark):
 def test_the_effects_of_the_bridge_add_up_to_the_change(spark):
     kept, lost, new = [(1, 52, 10, 20), (1, 53, 15, 45)], (2, 1, 1, 7), (3, 104, 1, 4)
     found = pricing.sales_bridge(sales(spark, *kept, lost, new, (3, 105, 1, 99)), products(spark))
-    assert values(found) == [("Unknown", "Unknown", 27, 10, 15, 4, -7, 49)]
+    assert values(found) == [("Unknown", "Unknown", 27, 10, 15, 4, -7, 0, 49)]
+
+
+def test_every_negative_line_is_among_the_refunds(silver):
+    matched = match_refunds(silver.lines).agg(F.sum("refund_lines"), -F.sum("refunded"))
+    assert matched.first() == silver.lines.where("dollar_sales < 0").agg(F.count("*"), F.sum("dollar_sales")).first()
+
+
+def test_the_bridge_spans_the_same_yearly_sales_as_the_brand_shares(silver):
+    bridge = pricing.sales_bridge(silver.lines, silver.products)
+    years = ["sales_year_1", "sales_year_2"]
+    shares = brand_share_by_year(silver.lines, silver.products).groupBy("commodity", "brand").sum(*years)
+    assert values(bridge, "commodity", "brand", *years) == values(shares)
+    for _, _, first, *effects, second in bridge.collect():
+        assert sum(map(float, effects)) == pytest.approx(float(second - first), abs=1e-6)
+
+
+def test_the_price_index_goes_on_into_a_third_year(spark):
+    found = pricing.price_index(sales(spark, (1, 104, 1, 2), (1, 105, 1, 3)), products(spark))
+    assert values(found, "period", "price_index") == [(26, 100), (27, pytest.approx(150))]
+
+
+def test_a_basket_counts_once_at_every_level_of_the_rollup(spark):
+    listed = products(spark, {}, {"upc": code(2), "brand": "Brio"})
+    sold = lines(spark, {}, {}, {"geography": 2}, {"upc": code(2)}, {"upc": code(3), "basket": -1})
+    assert values(rollup(sold, listed).drop("units", "dollar_sales")) == [
+        (0, "Unknown", "Unknown", 1, 1, 0),
+        (0, "pasta", "Alba", 1, 2, 1),
+        (0, "pasta", "Alba", 2, 1, 1),
+        (0, "pasta", "Brio", 1, 1, 1),
+        (1, "Unknown", "Unknown", None, 1, 0),
+        (1, "pasta", "Alba", None, 3, 1),
+        (1, "pasta", "Brio", None, 1, 1),
+        (2, "Unknown", None, None, 1, 0),
+        (2, "pasta", None, None, 4, 1),
+        (3, None, None, None, 5, 1),
+    ]
+
+
+def test_households_that_tie_get_the_same_score(spark):
+    spent = {1: 1, 2: 5, 3: 5, 4: 5, 5: 9}
+    scores = households.rfm_scores(lines(spark, *({"household": h, "dollar_sales": d} for h, d in spent.items())))
+    assert values(scores, "household", "monetary_score") == [(1, 1), (2, 2), (3, 2), (4, 2), (5, 5)]
+    assert set(values(scores, "recency_score", "frequency_score")) == {(1, 1)}
+
+
+def test_a_week_between_two_campaigns_counts_for_both(spark):
+    sold = sales(spark, (1, 1, 10, 1), (1, 2, 3, 1), (1, 3, 20, 1))
+    found = before_and_after(sold, products(spark, {}), promotions(spark, {"week": 1}, {"week": 3}))
+    expected = [(-1, 1, 3), (0, 2, 30), (1, 2, 3), (2, 1, 0), (3, 2, 0), (4, 2, 0)]
+    assert values(found, "week_offset", "observations", "units") == expected
+
+
+def test_the_baseline_of_a_promotion_includes_the_weeks_without_sales(spark):
+    sold = sales(spark, (1, 1, 6, 1), (1, 50, 51, 1), (1, 105, 99, 1))
+    found = lift(sold, promotions(spark, {"week": 1}, {"week": 2}))
+    assert values(found, "promotions", "units", "baseline_units", "lift") == [(2, 6, 1.0, 6.0)]
+
+
+def test_a_product_after_exactly_80_or_95_percent_is_in_the_next_class(spark):
+    sold = sales(spark, (1, 1, 1, 80), (2, 1, 1, 15), (3, 1, 1, 5), (4, 1, 1, -9))
+    classed = assortment.abc_classes(sold, products(spark, *({"upc": code(number)} for number in range(1, 6))))
+    found = [row[1:] for row in values(classed, "upc", "cumulative_share", "abc_class")]
+    assert found == [(0.8, "A"), (0.95, "B"), (1.0, "C"), (None, "C"), (None, "C")]
+
+
+def test_a_trial_counts_up_to_the_last_day_that_a_whole_quarter_follows(spark):
+    days = {1: (637, 728), 2: (637, 729), 3: (638, 639)}
+    bought = [{"household": h, "day": day, "coupon": int(day == own[0])} for h, own in days.items() for day in own]
+    found = coupons.trial_and_repeat(lines(spark, *bought), products(spark, {}))
+    assert values(found, "with_coupon", "triers", "repeaters", "plain_repeaters") == [(True, 2, 1, 1)]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import WEEKS_PER_PERIOD, WEEKS_PER_YEAR, block_of, in_calendar
+from tillhouse.functions.calendar import FIRST_WEEK, WEEKS_PER_PERIOD, WEEKS_PER_YEAR, block_of, in_calendar
 from tillhouse.functions.measures import (
     known,
     money_sum,
@@ -77,9 +77,10 @@ def price_index(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     The mean price also moves when shoppers merely pick dearer products. So each `link` compares only
     the products sold in both a period and the one before; it is null, and the index stands still, without any.
+    Periods run from week 1 for as long as there are lines with a price.
     """
     sold = (
-        lines.where(priced_line() & in_calendar())
+        lines.where(priced_line() & (F.col("week") >= FIRST_WEEK))
         .groupBy("upc", block_of("week", WEEKS_PER_PERIOD).alias("period"))
         .agg(total_units(), ratio(F.sum("dollar_sales"), F.sum("units")).alias("price"))
     )
@@ -103,27 +104,31 @@ def price_index(lines: DataFrame, products: DataFrame) -> DataFrame:
 def sales_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Why each brand's sales changed from the first year to the second.
 
-    The four effects add up to the change: for the products sold in both years, more or fewer units at
-    the old price (`volume_effect`) and the new price on the new units (`price_effect`); and the sales of
-    the products sold in one year only (`new_products`, `lost_products`).
+    The five effects add up to the change: for the products sold in both years, more or fewer units at
+    the old price (`volume_effect`) and the new price on the new units (`price_effect`); the sales of
+    the products sold in one year only (`new_products`, `lost_products`); and the change in the lines
+    that have no unit price, which are refunds and lines without units (`unpriced_effect`).
     """
 
-    def in_year(year: int, column: str) -> Column:
-        return F.sum(F.when(block_of("week", WEEKS_PER_YEAR) == year, F.col(column))).alias(f"{column}_{year}")
+    def in_year(year: int, name: str, value: Column) -> Column:
+        return F.sum(F.when(block_of("week", WEEKS_PER_YEAR) == year, value)).alias(f"{name}_{year}")
 
-    yearly = (in_year(year, column) for year in (1, 2) for column in ("units", "dollar_sales"))
-    per_product = lines.where(priced_line() & in_calendar()).groupBy("upc").agg(*yearly)
-    old, new = F.col("dollar_sales_1"), F.col("dollar_sales_2")
+    sales = F.col("dollar_sales")
+    figures = {"sales": sales, "priced": F.when(priced_line(), sales), "units": F.when(priced_line(), F.col("units"))}
+    yearly = (in_year(year, name, value) for year in (1, 2) for name, value in figures.items())
+    per_product = lines.where(in_calendar()).groupBy("upc").agg(*yearly)
+    old, new = F.col("priced_1"), F.col("priced_2")
     at_old_price = ratio(old, "units_1") * F.col("units_2")
     return (
         with_product(per_product, products, "commodity", "brand")
         .groupBy("commodity", "brand")
         .agg(
-            money_sum(old).alias("sales_year_1"),
+            money_sum("sales_1").alias("sales_year_1"),
             or_zero(F.sum(at_old_price - old)).alias("volume_effect"),
             or_zero(F.sum(new - at_old_price)).alias("price_effect"),
             money_sum(F.when(old.isNull(), new)).alias("new_products"),
             money_sum(F.when(new.isNull(), -old)).alias("lost_products"),
-            money_sum(new).alias("sales_year_2"),
+            money_sum(or_zero("sales_2") - or_zero(new) - or_zero("sales_1") + or_zero(old)).alias("unpriced_effect"),
+            money_sum("sales_2").alias("sales_year_2"),
         )
     )

@@ -192,7 +192,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_brand_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated buyers that the twenty leading brands share with each other."""
-    return sketches.brand_overlap(lines_in(spark, data_dir), products_in(spark, data_dir))
+    purchases = purchases_in(spark, data_dir)
+    return sketches.brand_overlap(lines_in(spark, data_dir), products_in(spark, data_dir), purchases=purchases)
 
 
 def approx_household_reach(spark: SparkSession, data_dir: str) -> DataFrame:

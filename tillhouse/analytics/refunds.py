@@ -9,13 +9,14 @@ from tillhouse.functions.measures import dated_shopper_line, money_sum, paid_lin
 def match_refunds(lines: DataFrame) -> DataFrame:
     """A household's refunds of a product on one day, with the last day up to then on which it paid for it.
 
-    `purchase_day` is null if it never did, which points to a forgotten card or to till fraud. This is
+    Every negative line is counted. `purchase_day` is null if the household never paid for the product,
+    or if the refund has no card or no day, which points to a forgotten card or to till fraud. This is
     an as-of join without pairs: lines are summed per day, and a window carries the last purchase along.
     """
     buyer, is_refund = ["household", "upc"], F.col("dollar_sales") < 0
     so_far = Window.partitionBy(buyer).orderBy("day")
     return (
-        lines.where(dated_shopper_line())
+        lines.where(dated_shopper_line() | is_refund)
         .groupBy(*buyer, "day")
         .agg(
             F.count_if(is_refund).alias("refund_lines"),

@@ -4,11 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAYS_PER_WEEK, WEEKS_PER_YEAR, block_of, in_calendar
-from tillhouse.functions.measures import distinct_known, known, line_count, money_sum, ratio, total_sales, total_units
+from tillhouse.functions.measures import (
+    distinct_known,
+    known,
+    line_count,
+    money_sum,
+    or_zero,
+    ratio,
+    sums,
+    total_sales,
+    total_units,
+)
 from tillhouse.operators.keys import top_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.schemas import INT, LONG, TOTAL
+from tillhouse.schemas import GEOGRAPHIES, INT, LONG, TOTAL
 from tillhouse.silver.products import with_product
+from tillhouse.storage.scratch import materialize
 
 MOVING_WEEKS = 4
 TOP_PRODUCTS = 10
@@ -40,13 +51,49 @@ def weekly_trend(lines: DataFrame) -> DataFrame:
 
 
 def rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales by commodity, brand and region; `rollup_level` counts the columns summed over."""
-    needed = lines.select("upc", "geography", "basket", "units", "dollar_sales")
-    sold = with_product(needed, products, "commodity", "brand")
+    """Sales by commodity, brand and region; `rollup_level` counts the columns summed over.
+
+    Lines are summed per basket and brand, and those sums roll up inside each task. Only the baskets
+    of a commodity and of the whole need one more shuffle, in which a basket of any size is one short row.
+    """
+    figures = ["line_count", "units", "dollar_sales"]
+
+    def in_region(geography: int) -> Column:
+        here = (F.sum(F.when(F.col("geography") == geography, F.col(name))).alias(name) for name in figures)
+        return F.struct(F.lit(geography).alias("geography"), *here)
+
+    needed = lines.select("upc", "geography", "basket", F.lit(1).alias("line_count"), "units", "dollar_sales")
+    bought = materialize(
+        with_product(needed, products, "commodity", "brand")
+        .groupBy("basket", "commodity", "brand")
+        .agg(F.array(*map(in_region, GEOGRAPHIES)).alias("regions"))
+    )
+
     levels = ["commodity", "brand", "geography"]
-    level = F.bit_count(F.grouping_id()).alias("rollup_level")
-    totals = sold.rollup(levels).agg(level, line_count(), total_units(), total_sales(), _baskets())
-    return totals.select("rollup_level", *levels, "line_count", "units", "dollar_sales", "baskets")
+    level = F.bit_count(F.grouping_id())
+    regions = F.posexplode(F.filter("regions", lambda region: region["line_count"] > 0)).alias("place", "region")
+    narrow_baskets = F.when(level == 0, F.count_if(known("basket"))).when(
+        level == 1, F.count_if(known("basket") & (F.col("place") == 0))
+    )
+    totals = (
+        bought.select("*", regions)
+        .select("*", "region.*")
+        .rollup(levels)
+        .agg(level.alias("rollup_level"), *sums(*figures), narrow_baskets.alias("baskets"))
+    )
+    wide_baskets = (
+        bought.where(known("basket"))
+        .groupBy("basket")
+        .agg(F.array_append(F.collect_set("commodity"), None).alias("commodities"))
+        .select(F.explode("commodities").alias("commodity"))
+        .groupBy("commodity", F.when(F.isnull("commodity"), 3).otherwise(2).alias("rollup_level"))
+        .agg(F.count("*").alias("baskets"))
+    )
+    return (
+        totals.unionByName(wide_baskets, allowMissingColumns=True)
+        .groupBy("rollup_level", *levels)
+        .agg(*sums("line_count", "units"), total_sales(), or_zero(F.sum("baskets")).alias("baskets"))
+    )
 
 
 def top_products_per_store(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:

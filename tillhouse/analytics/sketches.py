@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_calendar, quarter_of_week
 from tillhouse.functions.measures import known, line_count, sums, total_sales
+from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import UNKNOWN
 from tillhouse.silver.products import with_product
+from tillhouse.storage.scratch import materialize
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -86,15 +88,23 @@ def heavy_hitters(lines: DataFrame, percent: float = HEAVY_PERCENT) -> DataFrame
     )
 
 
-def brand_overlap(lines: DataFrame, products: DataFrame, brands: int = LEADING_BRANDS) -> DataFrame:
-    """For each pair of leading brands, the estimated households that bought either and both."""
-    shoppers = with_product(lines.where(known("household")).select("upc", "household"), products, "brand")
+def brand_overlap(
+    lines: DataFrame, products: DataFrame, brands: int = LEADING_BRANDS, purchases: DataFrame | None = None
+) -> DataFrame:
+    """For each pair of leading brands, the estimated households that bought either and both.
+
+    The brands are chosen from counts per product first, so only their buyers are sketched. A sketch
+    ignores repeats, and so can be filled from `purchases` that were not deduplicated, if given.
+    """
+    counts = lines.where(known("household")).groupBy("upc").agg(line_count())
+    sold = materialize(counts.join(products.select("upc", "brand"), "upc").where(F.col("brand") != UNKNOWN))
+    ranked = sold.groupBy("brand").agg(*sums("line_count")).orderBy(F.desc("line_count"), "brand")
+    chosen = sold.select("upc", "brand").where(F.col("brand").isin([row.brand for row in ranked.take(brands)]))
+    shoppers = (lines if purchases is None else purchases).where(known("household")).select("upc", "household")
     leading = (
-        shoppers.where(F.col("brand") != UNKNOWN)
+        lookup(shoppers, chosen, ["upc"], "inner", counts=sold.withColumnRenamed("line_count", "count"))
         .groupBy("brand")
-        .agg(line_count(), F.theta_sketch_agg("household", SKETCH_BITS).alias("sketch"))
-        .orderBy(F.desc("line_count"), "brand")
-        .limit(brands)
+        .agg(F.theta_sketch_agg("household", SKETCH_BITS).alias("sketch"))
         .agg(F.sort_array(F.collect_list(F.struct("brand", "sketch"))).alias("leading"))
     )
     pairs = leading.select("leading", F.posexplode("leading").alias("place", "b")).select(

@@ -2,7 +2,7 @@ WITH sold AS (
     SELECT commodity, upc, ((week + 3) // 4)::INT AS period, sum(units) AS quantity,
            sum(dollar_sales) / sum(units) AS price
     FROM {{branded_lines}}
-    WHERE dollar_sales > 0 AND units > 0 AND week BETWEEN 1 AND 104
+    WHERE dollar_sales > 0 AND units > 0 AND week >= 1
     GROUP BY ALL
 ),
 links AS (

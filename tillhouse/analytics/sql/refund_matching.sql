@@ -1,4 +1,4 @@
-WITH lines AS (SELECT * FROM {{silver_transactions}} WHERE household <> -1 AND day IS NOT NULL),
+WITH lines AS {{silver_transactions}},
 refunds AS (
     SELECT household, upc, day, count(*) AS refund_lines, sum(-dollar_sales)::DECIMAL(22, 2) AS refunded
     FROM lines
@@ -7,6 +7,6 @@ refunds AS (
 )
 SELECT r.*, (
     SELECT max(p.day) FROM lines p
-    WHERE p.household = r.household AND p.upc = r.upc AND p.day <= r.day AND p.dollar_sales > 0
+    WHERE p.household = nullif(r.household, -1) AND p.upc = r.upc AND p.day <= r.day AND p.dollar_sales > 0
 ) AS purchase_day
 FROM refunds r

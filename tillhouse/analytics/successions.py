@@ -4,17 +4,26 @@ The source has no list of stores, so a renumbered store looks like one closure a
 breaks every comparison over time. Its shoppers give it away: they turn up together at the new number.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import known
+from tillhouse.functions.measures import known, sums
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import lookup_all
+from tillhouse.operators.lookup import lookup, lookup_all
+from tillhouse.operators.sessions import with_session_start
 from tillhouse.storage.scratch import materialize
 
 # A successor opens at most this many days after the closure, and takes over at least this many households.
 MAX_CLOSED_DAYS = 28
 MIN_MOVED_HOUSEHOLDS = 3
+# The old and the new number may both be in use on this many days.
+MAX_SHARED_DAYS = 7
+# Up to this many lines that lie more than so many days from all others of their store are strays.
+STRAY_LINES = 2
+STRAY_DAYS = 7
 
 
 def _moves(visits: DataFrame) -> DataFrame:
@@ -29,15 +38,40 @@ def _moves(visits: DataFrame) -> DataFrame:
     )
 
 
+def _trading_periods(visits: DataFrame) -> DataFrame:
+    """Each store's first and last day, without its strays unless it has nothing else."""
+
+    def end(extreme: Callable[[Column], Column], day: Column) -> Column:
+        return F.coalesce(extreme(F.when(F.col("count") > STRAY_LINES, day)), extreme(day))
+
+    return (
+        with_session_start(visits.groupBy("store", "day").agg(*sums("count")), ["store"], "day", STRAY_DAYS, "start")
+        .groupBy("store", "start")
+        .agg(F.max("day").alias("stop"), *sums("count"))
+        .groupBy("store")
+        .agg(end(F.min, F.col("start")).alias("first_day"), end(F.max, F.col("stop")).alias("last_day"))
+    )
+
+
 def store_successions(lines: DataFrame) -> DataFrame:
-    """Every store's first and last day, and the newly opened store, if any, to which most of its shoppers moved."""
+    """Every store's first and last day, and the newly opened store, if any, to which most of its shoppers moved.
+
+    Stores that succeed each other share a `site`: the number of the one that opened first.
+    """
     visits = materialize(lines.where(known("store") & F.isnotnull("day")).groupBy("household", "day", "store").count())
-    stores = materialize(visits.groupBy("store").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")))
-    closings = stores.select("store", "last_day").toDF("store", "closed")
-    openings = stores.select("store", "first_day").toDF("successor", "opened")
+    stores = materialize(_trading_periods(visits))
+    ends = [(stores, ["store"]), (stores.toDF("successor", "opened", "open_until"), ["successor"])]
     candidates = (
-        lookup_all(_moves(visits), [(closings, ["store"]), (openings, ["successor"])])
-        .where((F.col("opened") - F.col("closed")).between(1, MAX_CLOSED_DAYS))
-        .drop("closed", "opened")
+        lookup_all(_moves(visits), ends)
+        .where((F.col("opened") - F.col("last_day")).between(1 - MAX_SHARED_DAYS, MAX_CLOSED_DAYS))
+        .where((F.col("opened") > F.col("first_day")) & (F.col("open_until") > F.col("last_day")))
+        .select("store", "successor", "moved_households")
     )
-    return stores.join(first_per_key(candidates, ["store"], [F.desc("moved_households"), "successor"]), "store", "left")
+    chosen = materialize(first_per_key(candidates, ["store"], [F.desc("moved_households"), "successor"]))
+
+    links = chosen.select("store", "successor").union(chosen.select("successor", "store")).toDF("node", "neighbour")
+    related = connected_components(links).withColumnRenamed("node", "store").join(stores, "store")
+    firsts = related.groupBy("component").agg(F.min_by("store", F.struct("first_day", "store")).alias("site"))
+    sites = lookup(related, firsts, ["component"]).select("store", "site")
+    described = stores.join(chosen, "store", "left").join(sites, "store", "left")
+    return described.withColumn("site", F.coalesce("site", "store"))
