@@ -121,7 +121,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         "raw_products": listed + relisted,
         "raw_promotions": [promotion() for _ in range(400)],
         "raw_csv_lines": [
-            {"line_id": i, "file_name": "till.csv", "line_text": text} for i, text in enumerate(CSV_LINES)
+            {"line_id": i, "file_name": f"till_{i % 3}.csv", "line_text": text} for i, text in enumerate(CSV_LINES)
         ],
         "watermark_docs": [{"saved_stamp": stamp, "doc_json": text} for stamp, text in documents.items()],
     }

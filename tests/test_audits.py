@@ -1,7 +1,9 @@
 """The audits must find faults that are put there on purpose. All rows are made up for the tests."""
 
+from dataclasses import replace
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
@@ -9,7 +11,7 @@ from tests.rows import LOAD_1, LOAD_2, LOAD_3, RAW_LINE, code, frame, lines, raw
 from tillhouse.gold.dimensions import STORE_DIMENSION
 from tillhouse.gold.fact import fact_table
 from tillhouse.gold.star import build_star
-from tillhouse.quality import feeds, queries, star_checks
+from tillhouse.quality import feeds, merge_report, queries, star_checks
 from tillhouse.silver.frames import Silver
 
 
@@ -83,3 +85,20 @@ def test_only_lines_sent_again_with_other_figures_are_corrections(spark):
         (code(2), LOAD_1, Decimal("2.5"), LOAD_3, Decimal(3)),
         (code(3), LOAD_1, None, LOAD_2, Decimal("2.5")),
     ]
+
+
+def test_a_merge_that_stops_before_its_report_is_complete_reports_the_same_figures(spark, warehouse):
+    raw = raw_lines(spark, {}, {}, {"coupon": None}, {"load_stamp": LOAD_2}, {"upc": "2", "load_stamp": LOAD_2})
+    merge = merge_report.TRANSACTIONS
+
+    def upsert_and_stop(*arguments):
+        merge.upsert(*arguments)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        replace(merge, upsert=upsert_and_stop).run(raw, warehouse)
+    for _ in range(2):
+        merge.run(raw, warehouse)
+    measures = ["rows_in", "duplicates", "rejected", "rows_out", "matched", "inserted", "table_rows"]
+    figures = merge.report(warehouse).groupBy("load_stamp").pivot("measure", measures).sum("figure")
+    assert values(figures) == [(LOAD_1, 3, 1, 1, 1, 0, 1, 1), (LOAD_2, 2, 0, 0, 2, 1, 1, 2)]

@@ -1,17 +1,22 @@
 """Which products carry the range, and how widely they are sold."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_calendar, quarter_of_week
-from tillhouse.functions.measures import known, or_zero, paid_line, ratio, total_sales
+from tillhouse.functions.measures import known, or_zero, paid_line, ratio, sums, total_sales
+from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import running_total
+from tillhouse.silver.products import with_product
 from tillhouse.storage.scratch import materialize
 
 # A product is in the first class whose percentage of sales the products before it have not reached.
 CLASS_LIMITS = {"A": 80, "B": 95}
 TAIL_CLASS = "C"
+CORE_PRODUCTS = 10
 
 
 def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,3 +67,43 @@ def distribution(lines: DataFrame) -> DataFrame:
             ratio("reached_sales", "chain_sales").alias("weighted_distribution"),
         )
     )
+
+
+def core_range(lines: DataFrame, products: DataFrame, size: int = CORE_PRODUCTS) -> DataFrame:
+    """For each store and commodity, up to `size` products, each adding the most households not yet served.
+
+    Ties go to the smaller code, and `reach` is the share of that shelf's households served so far.
+    All shelves make their next pick together, by a sum over the households still unserved, so the
+    largest store is spread over the tasks like any other. Households with the same products count as one row.
+    """
+    shelf = ["store", "commodity"]
+    bought = lines.where(paid_line() & known("household") & known("store")).select("store", "household", "upc")
+    tastes = materialize(
+        with_product(bought.distinct(), products, "commodity")
+        .groupBy(*shelf, "household")
+        .agg(F.sort_array(F.collect_list("upc")).alias("upcs"))
+        .groupBy(*shelf, "upcs")
+        .agg(F.count("*").alias("households"))
+    )
+
+    def buyers_among(households: DataFrame, name: str) -> DataFrame:
+        per_product = households.withColumn("upc", F.explode("upcs")).groupBy(*shelf, "upc", "picked")
+        return per_product.agg(F.sum("households").alias(name))
+
+    unserved = tastes.withColumn("picked", F.array().cast("array<string>"))
+    buyers, picks = buyers_among(unserved, "buyers").drop("picked"), []
+    for _ in range(size):
+        if picks:
+            unserved = lookup(tastes, picks[-1].select(*shelf, "picked"), shelf, "inner")
+        gains = buyers_among(unserved.where(~F.arrays_overlap("upcs", "picked")), "added_households")
+        best = first_per_key(gains, shelf, [F.desc("added_households"), "upc"])
+        picks.append(materialize(best.withColumn("picked", F.array_append("picked", F.col("upc")))))
+
+    served = F.sum("added_households").over(Window.partitionBy(shelf).orderBy("pick_no"))
+    return (
+        reduce(DataFrame.union, picks)
+        .withColumn("pick_no", F.size("picked"))
+        .join(buyers, [*shelf, "upc"])
+        .join(tastes.groupBy(shelf).agg(*sums("households")), shelf)
+        .select(*shelf, "pick_no", "upc", "buyers", "added_households", ratio(served, "households").alias("reach"))
+    )

@@ -4,23 +4,26 @@ Lines are summed per product, store and week before they meet the promotions. Bo
 joins then have one row per key, and a window over a product and store has one row per week.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import FIRST_WEEK, LAST_WEEK, in_calendar
 from tillhouse.functions.measures import (
+    known,
     line_count,
     or_zero,
     ratio,
     sales_or_zero,
+    sums,
     total_sales,
     total_units,
     units_or_zero,
 )
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_all
 from tillhouse.operators.sessions import with_session_start
 from tillhouse.schemas import PROMOTION_KEY
 from tillhouse.silver.products import with_product
+from tillhouse.storage.scratch import materialize
 
 # How many weeks before and after a campaign are compared with it.
 SHOULDER_WEEKS = 4
@@ -122,3 +125,42 @@ def without_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     return lookup(idle, traffic, ["store", "week"]).select(
         *_SHELF_WEEK, "feature_desc", "display_desc", or_zero("store_lines").alias("store_lines"), "last_sold_week"
     )
+
+
+def cannibalization(lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
+    """What sells in the store weeks in which a brand is promoted, against the same stores' other open weeks.
+
+    Units are split into the brand's `own`, those of its commodity's `rival` brands, and those of all
+    `other` commodities. A store that promoted the brand in every open week has no baseline and is left out.
+    The unpromoted weeks are never listed: their units are the store's totals less the promoted weeks'.
+    """
+    item = ["commodity", "brand"]
+    traded = lines.where(in_calendar() & known("store")).select("upc", "store", "week", "units")
+    weekly = materialize(with_product(traded, products, *item).groupBy("store", "week", *item).agg(units_or_zero()))
+    scopes = {"item": item, "commodity": ["commodity"], "all": []}
+
+    def units_by_scope(place: list[str], suffix: str) -> list[tuple[DataFrame, list[str]]]:
+        keys = {f"{scope}_{suffix}": place + columns for scope, columns in scopes.items()}
+        return [(weekly.groupBy(key).agg(F.sum("units").alias(name)), key) for name, key in keys.items()]
+
+    promoted = with_product(_placed(promotions), products, *item).select("store", "week", *item).distinct()
+    per_store = (
+        lookup_all(promoted, units_by_scope(["store", "week"], "promoted"))
+        .dropna(subset="all_promoted")
+        .groupBy("store", *item)
+        .agg(F.count("*").alias("store_weeks"), *sums(*(f"{scope}_promoted" for scope in scopes)))
+    )
+    open_weeks = weekly.groupBy("store").agg(F.count_distinct("week").alias("open_weeks"))
+    plain_weeks = F.col("open_weeks") - F.col("store_weeks")
+
+    def figures(name: str, within: str, without: str | None = None) -> list[Column]:
+        during, total = (
+            or_zero(f"{within}_{suffix}") - (or_zero(f"{without}_{suffix}") if without else 0)
+            for suffix in ("promoted", "total")
+        )
+        baseline = F.col("store_weeks") * ratio(total - during, plain_weeks)
+        return [F.sum(during).alias(f"{name}_units"), F.sum(baseline).alias(f"{name}_baseline")]
+
+    split = [*figures("own", "item"), *figures("rival", "commodity", "item"), *figures("other", "all", "commodity")]
+    compared = lookup_all(materialize(per_store), [*units_by_scope(["store"], "total"), (open_weeks, ["store"])])
+    return compared.where(plain_weeks > 0).groupBy(item).agg(*sums("store_weeks"), *split)

@@ -15,6 +15,7 @@ from tillhouse.analytics import (
     promotions,
     refunds,
     sales,
+    same_store,
     sketches,
     successions,
 )
@@ -22,6 +23,7 @@ from tillhouse.analytics.trade_areas import trade_areas
 from tillhouse.functions.measures import line_count, total_sales
 from tillhouse.silver.frames import Silver, lines_in, lines_with_repeats_in, products_in, promotions_in, purchases_in
 from tillhouse.sources.parquet import ParquetSource
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -45,6 +47,12 @@ def brand_share_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.brand_share_by_year(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+def same_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's sales against the year before, over the sites that traded in both."""
+    lines = lines_in(spark, data_dir).select("household", "store", "day", "week", "dollar_sales")
+    return same_store.same_store_sales(materialize(lines))
+
+
 def daypart_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets and sales per store, day of the week and hour."""
     return sales.daypart_traffic(lines_in(spark, data_dir))
@@ -60,6 +68,11 @@ def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.distribution(lines_in(spark, data_dir))
 
 
+def assortment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every store and commodity, a core range in which each product adds the most unserved households."""
+    return assortment.core_range(lines_with_repeats_in(spark, data_dir), products_in(spark, data_dir))
+
+
 def price_per_ounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands compared by the price paid per ounce."""
     return pricing.price_per_ounce(lines_in(spark, data_dir), products_in(spark, data_dir))
@@ -165,6 +178,11 @@ def promo_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.before_and_after(*Silver.cleaned(ParquetSource(spark, data_dir)))
 
 
+def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a brand's promotions take sales from its rivals, and whether they pull other commodities along."""
+    return promotions.cannibalization(*Silver.cleaned(ParquetSource(spark, data_dir)))
+
+
 def promos_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions under which nothing sold, a sign of empty shelves or displays never built."""
     return promotions.without_sales(lines_in(spark, data_dir), promotions_in(spark, data_dir))

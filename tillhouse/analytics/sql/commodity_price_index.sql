@@ -1,5 +1,5 @@
 WITH sold AS (
-    SELECT commodity, upc, ((week + 3) // 4)::INT AS period, sum(units) AS quantity,
+    SELECT commodity, upc, ((week - 1) // 4 + 1)::INT AS period, sum(units) AS quantity,
            sum(dollar_sales) / sum(units) AS price
     FROM {{branded_lines}}
     WHERE dollar_sales > 0 AND units > 0 AND week >= 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
+from tillhouse.plans.file_feed import load_till_files
 from tillhouse.plans.inventory import compact_tables, table_sizes, unused_folders
 from tillhouse.plans.load_merge import merge_loads
 from tillhouse.plans.reports import REPORTS, run_report
@@ -75,6 +76,10 @@ def _ingest_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     stored.groupBy("status").count().show()
 
 
+def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(load_till_files(read_csv_files(spark, options.files), _open_warehouse(spark, options)), options)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _open_warehouse(spark, options)
     compact_tables(warehouse)
@@ -132,6 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--batch", help="name of the batch, which is landed only once; by default the UTC time")
     ingest.set_defaults(run=_ingest_csv)
 
+    feed = commands.add_parser("load-files", parents=[storage, output], help="take CSV till files into the star")
+    feed.add_argument("--files", required=True, help="folder or glob of the CSV files")
+    feed.set_defaults(run=_load_files)
+
     compact = commands.add_parser("compact", parents=[storage], help="merge small files and list the unused folders")
     compact.set_defaults(run=_compact)
 

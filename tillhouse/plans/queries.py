@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.extract import LOOKBACK_DAYS
+from tillhouse.gold.fact import fact_table
 from tillhouse.gold.star import weekly_commodity_totals
+from tillhouse.plans.file_feed import load_till_files
 from tillhouse.plans.inventory import table_sizes
 from tillhouse.plans.scheduled_run import ScheduledRun
 from tillhouse.sources.frames import split_newest_load
@@ -41,3 +44,19 @@ def warehouse_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     ScheduledRun(source, warehouse).run(stop_after="extend_dimensions")
     ScheduledRun(source, warehouse).run()
     return table_sizes(warehouse)
+
+
+def warehouse_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run before the newest load and, looking back 14 days, after it; return the totals and the added lines."""
+    source = ParquetSource(spark, data_dir)
+    warehouse = _loaded_up_to_newest(spark, source)
+    earlier_fact = fact_table(warehouse).read()
+    ScheduledRun(source, warehouse, LOOKBACK_DAYS).run()
+    return weekly_commodity_totals(warehouse, earlier_fact)
+
+
+def warehouse_file_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, take the CSV till files into its star, and account for every line of every file."""
+    source, warehouse = ParquetSource(spark, data_dir), Warehouse.scratch(spark)
+    ScheduledRun(source, warehouse).run()
+    return load_till_files(source.csv_lines(), warehouse)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.analytics import assortment, baskets, brands, coupons, households, pricing, promotions, sales, sketches
 from tillhouse.analytics.refunds import match_refunds
+from tillhouse.analytics.same_store import same_store_sales
 from tillhouse.analytics.successions import store_successions
 from tillhouse.analytics.trade_areas import trade_areas
 from tillhouse.bronze.landed import bronze_as_raw
@@ -24,7 +25,7 @@ from tillhouse.models.forecast import forecast_demand
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.segments import segment_households
 from tillhouse.plans.inventory import register_tables
-from tillhouse.quality import conflicts, feeds, losses, profiles, star_checks
+from tillhouse.quality import conflicts, feeds, losses, merge_report, profiles, star_checks
 from tillhouse.silver.frames import Silver
 from tillhouse.silver.product_changes import history_with_lines, snapshot_changes
 from tillhouse.silver.transactions import rejected_lines
@@ -53,6 +54,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "transactions_quarantine": rejected_lines,
     "merge_ambiguous_keys": conflicts.ambiguous_merge_keys,
     "cleaning_step_counts": losses.cleaning_steps,
+    "silver_cleaning_report": merge_report.cleaning_report,
     "layer_reconciliation": losses.reconcile,
     "fact_unmatched_keys": conflicts.unmatched_keys,
     "star_key_integrity": star_checks.key_integrity,
@@ -66,9 +68,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sales_rollup": sales.rollup,
     "top_products_per_store": sales.top_products_per_store,
     "brand_share_year_over_year": sales.brand_share_by_year,
+    "same_store_sales": same_store_sales,
     "daypart_traffic": sales.daypart_traffic,
     "product_abc_classes": assortment.abc_classes,
     "product_distribution": assortment.distribution,
+    "assortment_reach": assortment.core_range,
     "price_per_ounce": pricing.price_per_ounce,
     "price_elasticity": pricing.price_elasticity,
     "commodity_price_index": pricing.price_index,
@@ -90,6 +94,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "promo_lift": promotions.lift,
     "promo_spells": promotions.spells,
     "promo_before_after": promotions.before_and_after,
+    "promo_cannibalization": promotions.cannibalization,
     "promos_without_sales": promotions.without_sales,
     "store_trade_areas": trade_areas,
     "store_successions": store_successions,
