@@ -25,7 +25,7 @@ def commodity_cross_purchase(lines: DataFrame, products: DataFrame) -> DataFrame
     names = F.lit([*COMMODITIES, UNKNOWN])
     bit = F.call_function("shiftleft", F.lit(1), (F.array_position(names, F.col("commodity")) - 1).cast("int"))
     mixes = (
-        with_product(lines.select("upc", "household", "basket"), products, "commodity")
+        with_product(lines.select("upc", "household", "basket"), products, "commodity", repeats_matter=False)
         .unpivot(bit.alias("bit"), ["household", "basket"], "kind", "id")
         .groupBy("kind", "id")
         .agg(F.bit_or("bit").alias("mix"))
@@ -56,7 +56,8 @@ def commodity_cross_purchase(lines: DataFrame, products: DataFrame) -> DataFrame
 
 def brand_affinity(lines: DataFrame, products: DataFrame, min_baskets: int = MIN_BRAND_PAIR_BASKETS) -> DataFrame:
     """The brands of different commodities that often share a basket, with confidence and lift."""
-    sold = with_product(lines.where(known("basket")).select("basket", "upc"), products, "commodity", "brand")
+    rung = lines.where(known("basket")).select("basket", "upc")
+    sold = with_product(rung, products, "commodity", "brand", repeats_matter=False)
     contents = materialize(sold.drop("upc").distinct().select("basket", F.struct("commodity", "brand").alias("item")))
     pairs = (
         frequent_itemsets(contents, min_baskets, max_size=2)

@@ -19,10 +19,10 @@ from tillhouse.storage.scratch import materialize
 HABIT = 0.85
 
 
-def dated_purchases(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+def dated_purchases(lines: DataFrame, products: DataFrame, *columns: str, repeats_matter: bool = True) -> DataFrame:
     """The paid lines of known households that have a day: household, day, commodity, brand and `columns`."""
-    paid = lines.where(dated_shopper_line() & paid_line())
-    return with_product(paid.select("upc", "household", "day", *columns), products, "commodity", "brand").drop("upc")
+    paid = lines.where(dated_shopper_line() & paid_line()).select("upc", "household", "day", *columns)
+    return with_product(paid, products, "commodity", "brand", repeats_matter=repeats_matter).drop("upc")
 
 
 def loyalty(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def repeat_purchase(lines: DataFrame, products: DataFrame) -> DataFrame:
     brand = ["commodity", "brand"]
     history = Window.partitionBy(*brand, "household").orderBy("day")
     visits = (
-        dated_purchases(lines, products)
+        dated_purchases(lines, products, repeats_matter=False)
         .distinct()
         .withColumns({"gap": F.col("day") - F.lag("day").over(history), "visit": F.row_number().over(history)})
     )

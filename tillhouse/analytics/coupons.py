@@ -46,7 +46,7 @@ def trial_and_repeat(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     buyer, coupon = ["commodity", "brand", "household"], F.col("coupon") == 1
     days = (
-        dated_purchases(lines, products, "coupon")
+        dated_purchases(lines, products, "coupon", repeats_matter=False)
         .groupBy(*buyer, "day")
         .agg(F.bool_or(coupon).alias("used_coupon"), F.bool_or(~coupon).alias("paid_in_full"))
         .withColumn("trial_day", F.min("day").over(Window.partitionBy(buyer)))

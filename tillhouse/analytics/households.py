@@ -18,11 +18,14 @@ PANEL_SEED = 20240101
 def penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The share of all households that bought each brand, and each commodity (null brand)."""
     shoppers = lines.where(known("household")).select("household", "upc", "dollar_sales")
-    households = shoppers.agg(F.count_distinct("household")).scalar()
-    return (
+    totals = materialize(
         with_product(shoppers, products, "commodity", "brand")
-        .groupingSets([["commodity", "brand"], ["commodity"]], "commodity", "brand")
+        .groupingSets([["commodity", "brand"], ["commodity"], []], "commodity", "brand")
         .agg(F.count_distinct("household").alias("buyers"), total_sales())
+    )
+    households = totals.where(F.isnull("commodity")).select("buyers").scalar()
+    return (
+        totals.where(F.isnotnull("commodity"))
         .withColumns({"penetration": ratio("buyers", households), "sales_per_buyer": ratio("dollar_sales", "buyers")})
         .drop("dollar_sales")
     )
@@ -47,7 +50,7 @@ def rolling_penetration(lines: DataFrame, products: DataFrame) -> DataFrame:
     starts = range(WEEKS_PER_QUARTER, LAST_WEEK + 1, WEEKS_PER_YEAR)
     shoppers = lines.where(known("household") & in_calendar()).select("household", "upc", "week")
     masks = (
-        with_product(shoppers, products, "commodity")
+        with_product(shoppers, products, "commodity", repeats_matter=False)
         .groupingSets([["household", "commodity"], ["household"]], "household", "commodity")
         .agg(F.array(*(F.bit_or(_periods_holding_week(start)) for start in starts)).alias("masks"))
     )

@@ -1,5 +1,6 @@
 """Accounting for the rows that do not make it from the source to the fact."""
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -114,12 +115,14 @@ def late_rows(source: Source, watermark_docs: DataFrame) -> DataFrame:
 
     def audit(name: str, raw: DataFrame, position: Column, mark_name: str) -> DataFrame:
         # The history is newest first, so the first save that precedes a load is the one in force.
-        saves = (F.when(F.col("load_stamp") > stamp, getattr(marks, mark_name)) for stamp, marks in history)
+        saves = json.dumps([{"stamp": stamp, "mark": getattr(marks, mark_name)} for stamp, marks in history])
+        saves = F.from_json(F.lit(saves), "array<struct<stamp: string, mark: int>>")
+        in_force = F.get(F.filter(saves, lambda save: save["stamp"] < F.col("load_stamp")), 0)
         lag, count = F.col("mark").cast(LONG) - position, F.col("count")
         return (
             raw.groupBy(raw.columns)
             .count()
-            .withColumn("mark", F.coalesce(*saves, F.lit(0)))
+            .withColumn("mark", or_zero(in_force["mark"]))
             .groupBy(F.lit(name).alias("source_name"), "load_stamp", "mark")
             .agg(
                 F.sum(count).alias("row_count"),

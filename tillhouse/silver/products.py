@@ -9,7 +9,9 @@ from tillhouse.functions.pack_size import with_pack_size
 from tillhouse.functions.parsing import upc_text
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.schemas import COMMODITIES, NO_SIZE, PRODUCT_ATTRIBUTES, SILVER_PRODUCTS, UNKNOWN
+from tillhouse.storage.scratch import materialize
 
 # What stands in for each missing attribute.
 DEFAULTS = {"product_description": UNKNOWN, "commodity": UNKNOWN, "brand": UNKNOWN, "product_size": NO_SIZE}
@@ -49,6 +51,12 @@ def clean_product_loads(raw: DataFrame) -> DataFrame:
     return _clean(raw, ["upc", "load_stamp"])
 
 
-def with_product(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
-    """Add product attributes to rows that have a `upc`; they are 'Unknown' for an unlisted product."""
-    return lookup(rows, products.select("upc", *attributes), ["upc"]).fillna(UNKNOWN, list(attributes))
+def with_product(rows: DataFrame, products: DataFrame, *attributes: str, repeats_matter: bool = True) -> DataFrame:
+    """Add product attributes to rows that have a `upc`; they are 'Unknown' for an unlisted product.
+
+    No salt can tell equal rows apart, so where they do not matter they are dropped before a salted lookup.
+    """
+    members = products.select("upc", *attributes)
+    if not repeats_matter and not fits_broadcast(members):
+        rows = materialize(rows.distinct())
+    return lookup(rows, members, ["upc"]).fillna(UNKNOWN, list(attributes))
