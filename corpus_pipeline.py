@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 scratch folder as Parquet and read from there, so a lost executor costs one stage's tasks at most.
+All stages but the last pass every column through, extra ones included, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm import language_id, mixing, packing, quality_rules, simhash
 from tillhouse.llm.columns import carried, restored
 from tillhouse.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table, vocabulary_path
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, successive_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +58,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in the folder `sf_dir`."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with successive_tables() as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
