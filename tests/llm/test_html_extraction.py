@@ -45,14 +45,15 @@ def unlabelled_page(number: int, texts: list[str]) -> str:
             "<section class=comments><article>a much longer comment</article></section></main><footer>f</footer>",
             "a z",
         ),
-        ("<form><div class=has-sidebar><article><h1>T</h1>a</article><div class=sidebar>s</div></div></form>", "T a"),
+        ("<form><div class=sidebar-row><article><h1>T</h1>a</article><div class=sidebar>s</div></div></form>", "T a"),
         ("<div>x</div><div><h1>T</h1><div><p>first</p></div><div><p>second</p></div></div>", "T first second"),
+        ("<div class='page has-sidebar'><p>a</p><div class=sidebar>a longer text</div></div>", "a"),
         ("<div>outside</div><article></article>", ""),
         ("just text</b></div> more<script>never closed", "just text more"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>a" + "<a b='" * 20_000, "a"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_page_without_a_template(page, text):
     assert main_text(Page(page), []) == text

@@ -42,7 +42,8 @@ def model(spark):
 
 
 def test_scores_equal_a_plain_backoff(spark, model):
-    texts = [prose(n, n, lang) for n in (1, 2, 30) for lang in SYLLABLES] + ["SCHÜTZ", "xçx", "日本 th", "th-eau 1 ß"]
+    texts = [prose(n, n, lang) for n in (1, 2, 30) for lang in SYLLABLES]
+    texts += ["SCHÜTZ", "xçx", "日本 th", "th-eau 1 ß"]
     for row in identify_languages(table(spark, enumerate(texts)), model).collect():
         lang, score = plain_prediction(row.text)
         assert (row.lang_pred, row.score) == (lang, pytest.approx(score))

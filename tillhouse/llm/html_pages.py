@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# As in `has-sidebar` or `page-with-ads`, which say what stands beside the content.
+_LAYOUT_NOTE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -180,13 +182,14 @@ def _describe(name: str, attributes: str) -> tuple[str, bool]:
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or a link repeats its text, and the class of a whole page lists what is on it.
     keys = () if name in ("html", "body") else ("class", "role") + ("id",) * (name not in HEADINGS and name != "a")
-    words = [word.lower() for key in keys if key in values for word in _NAME_WORD.findall(values[key])]
+    names = _LAYOUT_NOTE.sub("", " ".join(values[key] for key in keys if key in values))
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
     hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"]) is not None
     return " ".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words)
 
 
 def _clear_wrappers(content: Element | None) -> None:
-    """What encloses the declared content is not furniture, even a form or a class such as `has-sidebar`."""
+    """What encloses the declared content is not furniture, even a form or a class such as `sidebar-layout`."""
     while content:
         content.furniture &= content.name in FURNITURE and content.name != "form"
         content = content.parent
