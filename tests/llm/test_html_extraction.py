@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
 from tillhouse.llm import queries
@@ -66,6 +67,15 @@ def test_the_template_tells_the_article_where_markup_does_not(spark, no_broadcas
     assert main_text(Page(pages[0][2]), []) != articles[0][0]
 
 
+def test_boxes_that_look_alike_are_told_apart_by_their_role_in_the_template(spark):
+    articles = {number: " ".join(paragraphs(number)) for number in range(6)} | {6: "Short."}
+    pages = [
+        (n, f"http://site.example/{n}", f"<div>Buy product {n}</div><div>{text}</div><div>Page {n} of 7</div>")
+        for n, text in articles.items()
+    ]
+    assert extracted(spark, pages) == dict.fromkeys(articles.items(), 1)
+
+
 def test_copies_and_shared_paragraphs_are_not_taken_for_the_template(spark):
     articles = {
         "copies": [["Title", "Same text."]] * 5,
@@ -96,10 +106,14 @@ def test_odd_pages_and_an_empty_table(spark):
     assert extracted(spark, []) == {}
 
 
-def test_the_query_returns_the_sample_articles(spark, medium_data):
+def test_the_query_returns_the_sample_articles_even_from_bare_boxes(spark, medium_data, tmp_path):
     expected = {}
     for page in queries.read_table(spark, medium_data, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page.page_id, page.url, text, len(text)] = 1
     assert bag(queries.page_texts(spark, medium_data)) == expected
+
+    bare = F.regexp_replace("html", r"<(/?)(nav|article|footer|div)\b[^>]*>", "<$1div>")
+    queries.read_table(spark, medium_data, "pages").withColumn("html", bare).write.parquet(f"{tmp_path}/pages.parquet")
+    assert bag(queries.page_texts(spark, str(tmp_path))) == expected

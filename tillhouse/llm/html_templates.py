@@ -23,16 +23,18 @@ from tillhouse.storage.scratch import materialize, staged
 # A class is frequent if it is on this many pages of its host, and on this share of them.
 MIN_PAGES = 3
 MIN_SHARE = 0.2
+# A field belongs to the article if it usually has this share of the text of the heaviest one like it.
+MIN_FIELD_SHARE = 0.25
 # A token that every page has once, and that so counts a host's pages.
 _ANY_PAGE = -1
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """The `template` of each `host`: its frequent classes that hold markup, from the outermost inwards.
+    """The `template` of each `host`: its frequent classes that hold markup or are on all its pages.
 
-    A class lists its tokens in page order, each with the mean `weight` of the text in its box.
-    Whatever the size of a host, its template has at most 1 / `min_share` times the tokens of its
-    average page. Pages without a host take no part.
+    They are listed from the outermost inwards. A class lists its tokens in page order, each with the
+    mean `weight` of the text in its box. Whatever the size of a host, its template has at most
+    1 / `min_share` times the tokens of its average page. Pages without a host take no part.
     """
     hosted = pages.select(
         url_host("url").alias("host"), F.xxhash64("url", "html").alias("page"), whole_text("html").alias("text")
@@ -51,12 +53,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     )
     with staged(tokens.where(F.col("pages") >= min_pages)) as shared:
         hosts = shared.where(F.col("token") == _ANY_PAGE).select("host", F.col("pages").alias("host_pages"))
+        structural = F.bool_or(F.col("tag") | (F.col("pages") == F.col("host_pages")))
         classes = (
             lookup(shared.where(F.col("token") != _ANY_PAGE), hosts, ["host"])
             .where(F.col("pages") >= min_share * F.col("host_pages"))
             .groupBy("host", "pages", "occurrences", "vector")
-            .agg(F.max("tag").alias("markup"), F.collect_list(F.struct("place", "token", "weight")).alias("tokens"))
-            .where("markup")
+            .agg(structural.alias("structural"), F.collect_list(F.struct("place", "token", "weight")).alias("tokens"))
+            .where("structural")
         )
         outer_first = F.struct(-F.col("pages"), "occurrences", F.sort_array("tokens").alias("tokens"))
         template = F.sort_array(F.collect_list(outer_first))["tokens"]
@@ -87,7 +90,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 def main_text(page: Page, template: list[list[dict]]) -> str:
     """The text in the slots of the one part of the page that holds the article."""
-    fixed, weights = _fit(page, template)
+    fixed = _fixed_places(page, template)
     # A fixed paragraph among varying ones of the same path is part of the article.
     varying = {block.element.token for block in page.blocks if block.place not in fixed}
     slots = [block for block in page.blocks if block.element.token in varying]
@@ -100,7 +103,8 @@ def main_text(page: Page, template: list[list[dict]]) -> str:
         region = max([each for each in declared if each.name == "article"] or declared, key=held.__getitem__)
     else:
         slots = [block for block in slots if block.weight or block.element.name in HEADINGS]
-        region = _heaviest_region(slots, fixed, weights) if slots else None
+        weights = {member["token"]: member["weight"] for members in template for member in members}
+        region = _heaviest_region(page, slots, weights) if slots else None
     return " ".join(block.text for block in slots if region.start < block.place < region.end)
 
 
@@ -109,10 +113,30 @@ def _content_token(page: Page) -> int:
     return token_of(" ".join(block.text for block in page.blocks), 1)
 
 
-def _box_weights(blocks: Iterable[Block]) -> Counter:
+def _roles(page: Page) -> dict[Element, int]:
+    """For boxes that share a token, a negative one that says "the i-th of n" and has no place in the page.
+
+    It enters the template only if n is the same on all pages of a layout. The boxes are then
+    different fields, and not the items of a list.
+    """
+    alike = defaultdict(list)
+    for element in page.elements:
+        if element.box is element:
+            alike[element.token].append(element)
+    return {
+        box: -token_of(f"{number} of {len(boxes)}", token)
+        for token, boxes in alike.items()
+        for number, box in enumerate(boxes)
+        if len(boxes) > 1
+    }
+
+
+def _box_weights(blocks: Iterable[Block], roles: dict[Element, int]) -> Counter:
     weights = Counter()
     for block in blocks:
         weights[block.element.box.token] += block.weight
+        if block.element.box in roles:
+            weights[roles[block.element.box]] += block.weight
     return weights
 
 
@@ -121,8 +145,9 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for number, html in enumerate(batch["text"].to_pylist()):
             page = Page(html)
-            weights = _box_weights(page.blocks)
-            counts = Counter([*page.tokens, _content_token(page), _ANY_PAGE])
+            roles = _roles(page)
+            weights = _box_weights(page.blocks, roles)
+            counts = Counter([*page.tokens, *roles.values(), _content_token(page), _ANY_PAGE])
             for place, (token, count) in enumerate(counts.items()):
                 rows.append((number, token, count, place, token in page.tags, weights.get(token, 0)))
         numbers, *columns = map(pa.array, zip(*rows))
@@ -130,36 +155,43 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([*pages, *columns], ["host", "page", "token", "count", "place", "tag", "weight"])
 
 
-def _fit(page: Page, template: list[list[dict]]) -> tuple[set[int], dict[int, float]]:
-    """The places of the page's tokens that belong to valid classes, and the host's weights for those tokens."""
+def _fixed_places(page: Page, template: list[list[dict]]) -> set[int]:
+    """The places of the page's tokens that belong to valid classes."""
     places = defaultdict(list)
     for place, token in enumerate(page.tokens):
         places[token].append(place)
     content = _content_token(page)
-    fixed, weights = [], {}
+    fixed = []
     for members in template:
-        tokens = [member["token"] for member in members]
+        tokens = [member["token"] for member in members if member["token"] >= 0]
         own = sorted(place for token in tokens for place in places[token])
+        if not own or content in tokens:
+            continue
         ordered = [page.tokens[place] for place in own] == tokens * (len(own) // len(tokens))
         spans = zip(own[:: len(tokens)], own[len(tokens) - 1 :: len(tokens)])
         nested = all(bisect_left(fixed, first) == bisect_left(fixed, last) for first, last in spans)
-        if own and ordered and nested and content not in tokens:
+        if ordered and nested:
             fixed = sorted(fixed + own)
-            weights.update((member["token"], member["weight"]) for member in members)
-    return set(fixed), weights
+    return set(fixed)
 
 
-def _heaviest_region(slots: list[Block], fixed: set[int], host_weights: dict[int, float]) -> Element:
+def _heaviest_region(page: Page, slots: list[Block], host_weights: dict[int, float]) -> Element:
     """The article of a page that declares none.
 
     It starts from the boxes that hold most text, over the whole host where the template knows them,
     and widens to the template's slot around them and to a heading above.
     """
-    own_weights = _box_weights(slots)
+    own_weights = _box_weights(slots, {})
     heaviest = max(own_weights, key=lambda token: host_weights.get(token, own_weights[token]))
-    boxes = [block.element.box for block in slots if block.element.box.token == heaviest]
+    holders = [block.element for block in slots if block.element.box.token == heaviest]
+    # Among boxes that look alike, bare text gives way to paragraphs, and a light field to a heavy one.
+    boxes = [each.box for each in holders if each is not each.box] or holders
+    roles = _roles(page)
+    usual = [host_weights.get(roles.get(box), 0) for box in boxes]
+    least = MIN_FIELD_SHARE * max(usual)
+    boxes = [box for box, weight in zip(boxes, usual) if weight >= least]
     region = boxes[0]
-    while region.parent and (region.end < boxes[-1].end or fixed and region.start not in fixed):
+    while region.parent and (region.end < boxes[-1].end or host_weights and region.token not in host_weights):
         region = region.parent
     around = region.parent or region
     beside = (b for b in slots if around.start < b.place < region.start or region.end < b.place < around.end)
