@@ -114,6 +114,7 @@ def _most_frequent(features: DataFrame, max_entries: int) -> DataFrame:
         .where(F.isnotnull("cutoff"))
     )
     gain = F.greatest(F.log10(F.col("count") / F.col("total") / UNSEEN_FREQUENCY), F.lit(0.0))
+    # There is one cut-off per language and kind, and none without an entry, so at most `max_entries`.
     kept = features.join(F.broadcast(cutoffs), ["lang", "kind"]).where(F.col("count") >= F.col("cutoff"))
     return kept.select("kind", "feature", "lang", gain.alias("gain"))
 

@@ -57,6 +57,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
+    # The counts, and the slots planned from them, are bounded by the capacity whatever the number of pieces.
     slots = spark.createDataFrame(pa.Table.from_pylist(list(_slots(plan_bins(counts, capacity))), _SLOTS))
     turn = F.col("rank") - F.col("low")
     placed = _ranked(stored, counts).join(F.broadcast(slots), "length")

@@ -67,6 +67,7 @@ def write_token_shards(
         .write.parquet((home / "documents").uri)
     )
     shards = spark.read.parquet((home / "documents").uri).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    # This window holds one short row per file.
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     shards.select("shard", before.alias("shard_start")).write.parquet((home / "shards").uri)
 

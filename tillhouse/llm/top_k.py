@@ -45,7 +45,9 @@ def top_inner_products(
     Returns:
         `query_id`, `rank` from 1, `vec_id` and `score`.
     """
-    query_blocks, data_blocks = (max(1, ceil(rows.count() / block_rows)) for rows in (queries, data))
+    data_rows, query_blocks = data.count(), max(1, ceil(queries.count() / block_rows))
+    one_tile_per_task = min(shuffle_partitions(data) // query_blocks, data_rows // leaf_size)
+    data_blocks = max(1, ceil(data_rows / block_rows), one_tile_per_task)
     tiles = (
         _dealt(_usable(queries).distinct(), "query_block", query_blocks, "data_block", data_blocks),
         _dealt(_usable(data), "data_block", data_blocks, "query_block", query_blocks),
