@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Mapping
-from functools import reduce
 from itertools import accumulate, pairwise
 from operator import and_
 
