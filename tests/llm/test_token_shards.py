@@ -17,7 +17,8 @@ from tillhouse.llm import queries, tokenizing
 from tillhouse.llm.seekable import DamagedFileError, FrameReader, FrameWriter
 from tillhouse.llm.token_shards import read_token_shards, write_token_shards
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,-1é€à日", "  ", "the", "s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,-1é€à日", "  ", "the", "s", "'ll"]
+FRAGMENTS += ["<|endoftext|>", "\x1f", "\u180e", "\ufeff"]
 
 
 def ids_of(row) -> list[int]:

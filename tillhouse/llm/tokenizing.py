@@ -1,5 +1,6 @@
 """Token ids for whole texts, from a vocabulary file of the tokenizers library."""
 
+import os
 import string
 from collections.abc import Callable
 from itertools import chain
@@ -10,24 +11,25 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillhouse.llm.tasks import bounds_of, per_worker, ranges
+from tillhouse.llm.tasks import bounds_of, per_worker
 from tillhouse.storage.location import Location
 
 TOKEN = np.dtype("<u4")
 # A worker starts afresh when the words it remembers, and their ids, take more memory than this.
 MEMORY_BYTES = 48 << 20
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
 
-
-def _byte_table(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_SPACE = _byte_table(string.whitespace.encode())
-_LETTER = _byte_table(string.ascii_letters.encode())
-_PUNCTUATION = _byte_table(string.punctuation.encode())
-# The first bytes of all three-byte white space in UTF-8; two-byte white space starts with C2.
-_WIDE_SPACE_START = _byte_table(b"\xe1\xe2\xe3")
+# The kinds of bytes that decide where a word ends. In UTF-8, all white space outside ASCII starts
+# with C2 if it has two bytes, and with E1, E2 or E3 if it has three.
+_OTHER, _SPACE, _LETTER, _PUNCTUATION, _TWO_BYTE_START, _THREE_BYTE_START = range(6)
+_KINDS = {
+    **dict.fromkeys(string.whitespace.encode(), _SPACE),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(string.punctuation.encode(), _PUNCTUATION),
+    **dict.fromkeys(b"\xc2", _TWO_BYTE_START),
+    **dict.fromkeys(b"\xe1\xe2\xe3", _THREE_BYTE_START),
+}
+_KIND_OF_BYTE = bytes(_KINDS.get(byte, _OTHER) for byte in range(256))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], "Encoder"]:
@@ -44,6 +46,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str, end_id: int):
+        # A task has one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -53,8 +57,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null `texts` in one array, and the bounds of each text's ids in it."""
-        ids, bounds = self._word_by_word(texts) if self._stops_at_words() else self._tokenize(texts)
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        ids = self._word_by_word(texts) if self._stops_at_words() else self._tokenize(texts)
+        bounds = ids.offsets.to_numpy()
+        return np.insert(ids.values.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _stops_at_words(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -66,40 +71,38 @@ class Encoder:
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
 
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
         ids, lengths = [np.empty(0, TOKEN)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN))
             lengths.extend(map(len, encoded))
-        return np.concatenate(ids), bounds_of(lengths)
+        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
 
-    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _word_by_word(self, texts: pa.Array) -> pa.LargeListArray:
         words, first_words = _cut_after_words(texts)
         coded = words.dictionary_encode()
-        entries = self._remember(coded.dictionary)[coded.indices.to_numpy()]
-        starts = self._bounds[entries]
-        lengths = self._bounds[entries + 1] - starts
-        return self._ids[ranges(starts, lengths)], bounds_of(lengths)[first_words]
+        entries = self._remember(coded.dictionary)
+        ids = self._ids.take(entries).take(coded.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Tokenize those of the distinct `words` that are new, and return the entry of each."""
-        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > MEMORY_BYTES:
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
         places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new_words = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        ids, bounds = self._tokenize(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
         return entries
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.large_string()), np.empty(0, TOKEN), bounds_of([])
+        self._words = pa.array([], pa.large_string())
+        self._ids = self._tokenize(self._words)
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -111,13 +114,13 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     texts = pa.concat_arrays([texts]).cast(pa.large_string())
     _, offsets, content = texts.buffers()
     text_bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, text_bounds[-1])
+    kinds = np.frombuffer(content.to_pybytes().translate(_KIND_OF_BYTE), np.uint8, text_bounds[-1])
 
-    ends_word = data > 0x20
-    ends_word[1:] &= data[:-1] != 0xC2
-    ends_word[2:] &= ~_WIDE_SPACE_START[data[:-2]]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ends_word[:-1] & _SPACE[data[1:]] | _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    ends_word = kinds != _SPACE
+    ends_word[1:] &= kinds[:-1] != _TWO_BYTE_START
+    ends_word[2:] &= kinds[:-2] != _THREE_BYTE_START
+    cut = np.zeros(len(kinds) + 1, bool)
+    cut[1:-1] = ends_word[:-1] & (kinds[1:] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
     cut[text_bounds] = True
     cuts = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
