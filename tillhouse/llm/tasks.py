@@ -31,11 +31,15 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     return built
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut `texts` into runs of about `SLICE_BYTES`, which bounds working memory. No text is divided."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
-    return [slice(start, stop) for start, stop in pairwise(cuts) if stop > start]
+    for start, stop in pairwise(cuts):
+        if stop > start:
+            yield slice(start, stop)
+            # Workers outlive their tasks, and Arrow would keep all that it ever needed away from later stages.
+            pa.default_memory_pool().release_unused()
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
