@@ -51,10 +51,11 @@ def unlabelled_page(number: int, texts: list[str]) -> str:
         ("<div class='page has-sidebar'><p>a</p><div class=sidebar>a longer text</div></div>", "a"),
         ("<div>outside</div><article></article>", ""),
         ("just text</b></div> more<script>never closed", "just text more"),
+        ("a&#" + "9" * 5000 + ";b&#xD800;", "a\ufffdb\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>a" + "<a b='" * 20_000, "a"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_page_without_a_template(page, text):
     assert main_text(Page(page), []) == text

@@ -87,3 +87,10 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_da
     held_out = queries.document_languages(spark, str(tmp_path)).where("held_out").join(docs, "doc_id").collect()
     assert len(held_out) == pytest.approx(docs.count() / 4, rel=0.2)
     assert mean(row.lang_pred == row.lang for row in held_out) >= 0.98
+
+
+def test_an_endless_word_is_learned_and_scored_by_its_grams(spark):
+    model = learn_languages(table(spark, [(1, "𐐨𐐩" * 50_000, "zz"), (2, "ab", "yy")]))
+    assert max(map(len, model.entries["feature"].to_pylist())) == 4
+    assert not [feature for feature in model.entries["feature"].to_pylist() if "?" in feature]
+    assert identify_languages(table(spark, [(1, "𐐩𐐨" * 50_000)]), model).first().lang_pred == "zz"

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     rf"|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # As in `has-sidebar` or `page-with-ads`, which say what stands beside the content.
@@ -95,7 +97,7 @@ class Page:
         self._open_names = Counter()
         self._text, self._linked = [], 0
 
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self._add_text(parts[0])
         for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:

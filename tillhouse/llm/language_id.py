@@ -25,6 +25,8 @@ WORD, GRAM_LENGTHS = 0, (4, 3, 2, 1)
 # A feature that a language lacks counts as if it had this frequency there.
 UNSEEN_FREQUENCY = 1e-8
 MODEL_ENTRIES = 2_000_000
+# Longer words are scored by their n-grams, so that an entry of the model has a bounded size too.
+MODEL_WORD_LENGTH = 40
 MIN_SCORE = 0.65
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -57,7 +59,8 @@ def learn_languages(docs: DataFrame, max_entries: int = MODEL_ENTRIES) -> Langua
     words = counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    kinds = {WORD: F.array("word")} | {n: F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))")) for n in GRAM_LENGTHS}
+    kinds = {n: F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}})).")) for n in GRAM_LENGTHS}
+    kinds[WORD] = F.when(F.length("word") <= MODEL_WORD_LENGTH, F.array("word"))
     by_kind = F.array(*(F.struct(F.lit(kind).alias("kind"), each.alias("features")) for kind, each in kinds.items()))
     features = (
         words.select("lang", "count", F.inline(by_kind))
