@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup, lookup_all
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, successive_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` holds `node` and `neighbour`, with each link in both directions.
     """
     steps = []
-    while not links.isEmpty():
-        groups = materialize(_choose_groups(links, seed=len(steps)))
-        links = materialize(_links_between(links, groups))
-        steps.append(groups)
+    with successive_tables() as store:
+        while not links.isEmpty():
+            groups = materialize(_choose_groups(links, seed=len(steps)))
+            links = store(_links_between(links, groups))
+            steps.append(groups)
 
     labels = steps.pop() if steps else links.select("node", F.col("node").alias("component"))
     for groups in reversed(steps):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, successive_tables
 
 # About so many items of one basket make a tile.
 TILE_ITEMS = 256
@@ -35,17 +35,18 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
     """
     holdings = _frequent_items_by_basket(contents, min_baskets, tile_items)
     levels = []
-    for size in range(2, max_size + 1):
-        proposals = _proposals(materialize(_siblings(holdings)))
-        frequent = materialize(
-            proposals.groupBy("prefix", "item", "mask")
-            .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        levels.append(frequent.select(F.array_sort(F.array_append("prefix", F.col("item"))).alias("items"), "baskets"))
-        if size < max_size:
-            counts = frequent.withColumnRenamed("baskets", "count")
-            holdings = lookup(proposals, frequent.select("prefix", "item"), ["prefix", "item"], "inner", counts)
+    with successive_tables() as store:
+        for size in range(2, max_size + 1):
+            proposals = _proposals(store(_siblings(holdings)))
+            frequent = materialize(
+                proposals.groupBy("prefix", "item", "mask")
+                .agg((F.count("*") + F.bit_count("mask")).alias("count"))
+                .where(F.col("count") >= min_baskets)
+            )
+            items = F.array_sort(F.array_append("prefix", F.col("item")))
+            levels.append(frequent.select(items.alias("items"), F.col("count").alias("baskets")))
+            if size < max_size:
+                holdings = lookup(proposals, frequent.select("prefix", "item"), ["prefix", "item"], "inner", frequent)
     return reduce(DataFrame.unionByName, levels)
 
 
