@@ -5,11 +5,14 @@ scratch folder as Parquet and read from there, so a lost executor costs one stag
 All stages but the last pass every column through, extra ones included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import language_id, mixing, packing, quality_rules, simhash
 from tillhouse.llm.columns import carried, restored
 from tillhouse.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table, vocabulary_path
+from tillhouse.session import build_session
 from tillhouse.storage.scratch import materialize, successive_tables
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline as a job of spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
