@@ -70,16 +70,18 @@ def test_best_fit_on_counts_equals_best_fit_item_by_item(items):
     assert sorted(map(sum, spelled_out(best_fit(items, CAPACITY)))) == sorted(loads)
 
 
-def test_the_plan_for_a_trillion_pieces_is_small():
-    counts = dict(enumerate(np.random.default_rng(1).integers(1, 2 * 10**9, 1024).tolist(), 1))
-    plan = plan_bins(counts, 1024)
-    assert sum(len(bins.contents) for bins in plan) < 10_000
+@pytest.mark.parametrize("capacity", [1024, 32_768])
+def test_the_plan_for_trillions_of_pieces_is_small(capacity):
+    counts = dict(enumerate(np.random.default_rng(1).integers(1, 2 * 10**9, capacity).tolist(), 1))
+    plan = plan_bins(counts, capacity)
+    assert sum(len(bins.contents) for bins in plan) < 9 * capacity
     assert sum(bins.count * each for bins in plan for _, each in bins.contents) == sum(counts.values())
 
 
 def test_sequences_hold_every_piece_of_odd_documents(odd_docs, vocabulary, tokenize, no_broadcast):
-    found = Counter()
-    for sequence in pack_documents(odd_docs, vocabulary, end_id=2, capacity=100).collect():
+    found, sequences = Counter(), pack_documents(odd_docs, vocabulary, end_id=2, capacity=100).collect()
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
+    for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) == sequence.n_tokens <= 100
         found.update(zip(sequence.doc_ids, map(tuple, np.split(ids, np.cumsum(sequence.lengths)))))

@@ -32,34 +32,43 @@ def fix_dominant_bins(items: Mapping[int, int], capacity: int) -> tuple[list[Bin
     costing a bin. Taking items away only removes rivals, so it is fixed as often as it can be formed.
     """
     left, fixed = +Counter(items), []
-    shrinking = True
+    lengths, shrinking = sorted(left), True
     while shrinking:
         shrinking = False
-        for length in sorted(left, reverse=True):
-            while left[length] and (dominant := _dominant_set(length, left, capacity)):
+        for length in lengths[::-1]:
+            while left[length] and (dominant := _dominant_set(length, left, lengths, capacity)):
                 needs = Counter(dominant)
                 count = min(left[each] // needed for each, needed in needs.items())
-                left -= {each: needed * count for each, needed in needs.items()}
+                for each, needed in needs.items():
+                    left[each] -= needed * count
+                    if not left[each]:
+                        del lengths[bisect_left(lengths, each)]
                 fixed.append(Bins(count, tuple(needs.items())))
                 shrinking = True
-    return fixed, left
+    return fixed, +left
 
 
-def _dominant_set(length: int, left: Counter, capacity: int) -> tuple[int, ...]:
+def _dominant_set(length: int, left: Counter, lengths: list[int], capacity: int) -> tuple[int, ...]:
     """Up to three lengths that dominate all other ways to fill the bin of an item of `length`, if there are such."""
+
+    def companions(some: list[int]) -> list[int]:
+        return [each for each in some for _ in range(min(3, left[each] - (each == length)))]
+
     room = capacity - length
-    others = sorted(each for each in left if each <= room for _ in range(min(3, left[each] - (each == length))))
-    if not others:
+    fitting = bisect_right(lengths, room)
+    smallest = companions(lengths[: min(fitting, 4)])[:3]
+    if not smallest:
         return (length,)
-    largest = others[-1]
-    if largest == room or len(others) == 1 or others[0] + others[1] > room:
+    largest = companions(lengths[max(0, fitting - 2) : fitting])[-1]
+    if largest == room or len(smallest) == 1 or sum(smallest[:2]) > room:
         return length, largest
-    if len(others) > 2 and sum(others[:3]) <= room:
+    if len(smallest) == 3 and sum(smallest) <= room:
         return ()
 
     # At most two items fit beside it. Each is paired with the largest one below it that still fits.
+    others = companions(lengths[:fitting])
     partners = ((first, bisect_right(others, room - first, hi=place)) for place, first in enumerate(others))
-    pairs = [(first, others[fitting - 1]) for first, fitting in partners if fitting]
+    pairs = [(first, others[below - 1]) for first, below in partners if below]
     rivals = [pair for pair in pairs if sum(pair) > largest]
     if not rivals:
         return length, largest
