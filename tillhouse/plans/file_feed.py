@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
+from tillhouse.bronze.landed import MERGED_ALONE
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.gold.dimensions import HOUSEHOLD_DIMENSION, extend_dimensions
 from tillhouse.gold.fact import fact_table, merge_fact
@@ -71,7 +72,8 @@ def _progress(lines: DataFrame, warehouse: Warehouse) -> Journal:
     progress = Journal(warehouse.root / "deliveries" / name)
     if not progress.version():
         (last_key,) = HOUSEHOLD_DIMENSION.table(warehouse).read().agg(F.max("household_key")).first()
-        progress.save({"batch": f"{run_stamp()}_{name}", "last_household_key": last_key or 0}, after=0)
+        batch = f"{run_stamp()}_{name}{MERGED_ALONE}"
+        progress.save({"batch": batch, "last_household_key": last_key or 0}, after=0)
     return progress
 
 
