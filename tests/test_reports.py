@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.rows import code, lines, products, promotions, values
 from tillhouse.analytics import assortment, coupons, households, pricing
-from tillhouse.analytics.promotions import before_and_after, lift
+from tillhouse.analytics.promotions import before_and_after, cannibalization, lift
 from tillhouse.analytics.refunds import match_refunds
 from tillhouse.analytics.sales import brand_share_by_year, rollup
+from tillhouse.analytics.same_store import same_store_sales
 from tillhouse.analytics.successions import store_successions
 
 
@@ -141,3 +142,30 @@ def test_a_trial_counts_up_to_the_last_day_that_a_whole_quarter_follows(spark):
     bought = [{"household": h, "day": day, "coupon": int(day == own[0])} for h, own in days.items() for day in own]
     found = coupons.trial_and_repeat(lines(spark, *bought), products(spark, {}))
     assert values(found, "with_coupon", "triers", "repeaters", "plain_repeaters") == [(True, 2, 1, 1)]
+
+
+def test_the_core_range_prefers_new_households_to_many_buyers(spark):
+    buyers = {1: [1, 2, 3, 4], 2: [1, 2, 3], 3: [5, 5], 4: [4, 6]}
+    bought = lines(spark, *({"upc": code(upc), "household": h} for upc, own in buyers.items() for h in own))
+    found = values(assortment.core_range(bought, products(spark), size=4).drop("store", "commodity"))
+    assert found == [(1, code(1), 4, 4, 4 / 6), (2, code(3), 1, 1, 5 / 6), (3, code(4), 2, 1, 1.0)]
+
+
+def test_a_promotion_is_compared_with_the_other_open_weeks_of_its_store(spark):
+    listed = products(spark, {}, {"upc": code(2), "brand": "Brio"})
+    sold = sales(spark, (1, 1, 9, 1), (2, 1, 1, 1), (3, 1, 5, 1), (1, 2, 4, 1), (2, 2, 6, 1), (3, 3, 2, 1))
+    found = cannibalization(sold, listed, promotions(spark, {"week": 1}, {"week": 50}))
+    assert values(found) == [("pasta", "Alba", 1, 9, 2.0, 1, 3.0, 5, 1.0)]
+
+
+def test_a_renumbered_store_stays_comparable_and_a_new_one_is_not(spark):
+    def traded(store: int, weeks: range, dollars: int, households: range) -> list[dict]:
+        visits = ({"week": week, "day": 7 * week, "household": h} for week in weeks for h in households)
+        return [visit | {"store": store, "dollar_sales": dollars} for visit in visits]
+
+    renumbered = traded(1, range(1, 41), 2, range(3)) + traded(2, range(41, 66), 3, range(3))
+    found = same_store_sales(lines(spark, *renumbered, *traded(3, range(3, 66), 1, range(9, 10))))
+    assert values(found.where("quarter_no = 1")) == [
+        (1, 1, 13, 13, 78, 117, True, 0.5, 0.5),
+        (3, 1, 11, 13, 11, 13, False, None, 0.5),
+    ]

@@ -17,13 +17,16 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.operators.keys import top_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.schemas import GEOGRAPHIES, INT, LONG, TOTAL
+from tillhouse.schemas import COMMODITIES, GEOGRAPHIES, INT, LONG, TOTAL, UNKNOWN
 from tillhouse.silver.products import with_product
-from tillhouse.storage.scratch import materialize
 
 MOVING_WEEKS = 4
 TOP_PRODUCTS = 10
 
+_LEVELS = ["commodity", "brand", "geography"]
+_FIGURES = ["line_count", "units", "dollar_sales"]
+_COMMODITIES = [*COMMODITIES, UNKNOWN]
+
 
 def _baskets() -> Column:
     return distinct_known("basket").alias("baskets")
@@ -53,46 +56,48 @@ def weekly_trend(lines: DataFrame) -> DataFrame:
 def rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by commodity, brand and region; `rollup_level` counts the columns summed over.
 
-    Lines are summed per basket and brand, and those sums roll up inside each task. Only the baskets
-    of a commodity and of the whole need one more shuffle, in which a basket of any size is one short row.
+    The sums, and the baskets of a brand, roll up from a small aggregate. The baskets of a commodity
+    and of the whole are read off one short row per basket, however large the basket is.
+    """
+    is_basket, level = F.isnull("commodity"), F.col("rollup_level")
+    in_basket = F.filter(F.lit(_COMMODITIES), lambda _, place: F.bit_get("mix", place) == 1)
+    commodities = F.when(is_basket, in_basket).otherwise(F.array("commodity"))
+    wide_basket = known("basket") & ((level == 2) | (F.col("place") == 0))
+    baskets = F.when(is_basket, wide_basket.cast(LONG)).otherwise(F.get("baskets", level))
+    kept = (F.when(level < 3 - place, F.col(name)).alias(name) for place, name in enumerate(_LEVELS))
+    return (
+        _cells_and_baskets(lines, products)
+        .select("*", F.posexplode(commodities).alias("place", "each_commodity"))
+        .withColumn("rollup_level", F.explode(F.sequence(F.when(is_basket, 2).otherwise(0), F.lit(3))))
+        .withColumns({name: F.when(~is_basket, F.col(name)) for name in _FIGURES} | {"baskets": baskets})
+        .withColumn("commodity", F.col("each_commodity"))
+        .groupBy(level, *kept)
+        .agg(*sums("line_count", "units"), total_sales(), or_zero(F.sum("baskets")).alias("baskets"))
+    )
+
+
+def _cells_and_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """A row per commodity, brand and region, and one per `basket` with the `mix` of its commodities as bits.
+
+    `baskets` holds two counts: the cell's baskets, and those of them that no earlier region of its brand has.
     """
-    figures = ["line_count", "units", "dollar_sales"]
 
     def in_region(geography: int) -> Column:
-        here = (F.sum(F.when(F.col("geography") == geography, F.col(name))).alias(name) for name in figures)
+        here = (F.sum(F.when(F.col("geography") == geography, F.col(name))).alias(name) for name in _FIGURES)
         return F.struct(F.lit(geography).alias("geography"), *here)
 
     needed = lines.select("upc", "geography", "basket", F.lit(1).alias("line_count"), "units", "dollar_sales")
-    bought = materialize(
+    regions = F.posexplode(F.filter("regions", lambda region: region["line_count"] > 0)).alias("place", "region")
+    bit = F.coalesce(*(F.when(F.col("commodity") == name, 1 << place) for place, name in enumerate(_COMMODITIES)))
+    counts = F.array(F.count_if("counts"), F.count_if(F.col("counts") & (F.col("place") == 0)))
+    return (
         with_product(needed, products, "commodity", "brand")
         .groupBy("basket", "commodity", "brand")
         .agg(F.array(*map(in_region, GEOGRAPHIES)).alias("regions"))
-    )
-
-    levels = ["commodity", "brand", "geography"]
-    level = F.bit_count(F.grouping_id())
-    regions = F.posexplode(F.filter("regions", lambda region: region["line_count"] > 0)).alias("place", "region")
-    narrow_baskets = F.when(level == 0, F.count_if(known("basket"))).when(
-        level == 1, F.count_if(known("basket") & (F.col("place") == 0))
-    )
-    totals = (
-        bought.select("*", regions)
-        .select("*", "region.*")
-        .rollup(levels)
-        .agg(level.alias("rollup_level"), *sums(*figures), narrow_baskets.alias("baskets"))
-    )
-    wide_baskets = (
-        bought.where(known("basket"))
-        .groupBy("basket")
-        .agg(F.array_append(F.collect_set("commodity"), None).alias("commodities"))
-        .select(F.explode("commodities").alias("commodity"))
-        .groupBy("commodity", F.when(F.isnull("commodity"), 3).otherwise(2).alias("rollup_level"))
-        .agg(F.count("*").alias("baskets"))
-    )
-    return (
-        totals.unionByName(wide_baskets, allowMissingColumns=True)
-        .groupBy("rollup_level", *levels)
-        .agg(*sums("line_count", "units"), total_sales(), or_zero(F.sum("baskets")).alias("baskets"))
+        .select("*", regions)
+        .select("*", "region.*", bit.alias("bit"), known("basket").alias("counts"))
+        .groupingSets([_LEVELS, ["basket"]], *_LEVELS, "basket")
+        .agg(*sums(*_FIGURES), counts.alias("baskets"), F.bit_or("bit").alias("mix"))
     )
 
 

@@ -61,10 +61,11 @@ def _frequent_items_by_basket(contents: DataFrame, min_baskets: int, tile_items:
         .agg(F.count("*").alias("popularity"), F.bit_or(F.coalesce(*bits, F.lit(0)).cast("long")).alias("mask"))
         .where(F.col("popularity") >= min_baskets)
     )
-    proposing = lookup(contents.where(~F.col("basket").isin(set_aside)), items, ["item"], "inner")
+    counts = items.withColumnRenamed("popularity", "count")
+    proposing = lookup(contents.where(~F.col("basket").isin(set_aside)), items, ["item"], "inner", counts)
     tiles = F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1)).cast("int")
     no_items = F.slice(F.array("item"), 1, 0)
-    return lookup(proposing, wide, ["basket"]).select(
+    return lookup(proposing, wide, ["basket"], counts=wide).select(
         "basket", tiles.alias("tiles"), no_items.alias("prefix"), "popularity", "item", "mask"
     )
 

@@ -1,5 +1,7 @@
 """What can be told about the size of a DataFrame, and of its shuffles, without computing it."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -19,6 +21,11 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
+def takes_a_shuffle(rows: DataFrame) -> bool:
+    """Whether computing `rows` involves a shuffle, so that they are better stored than computed twice."""
+    return bool(re.search(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions with which a shuffle of `rows` starts."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from tillhouse.functions.pack_size import with_pack_size
 from tillhouse.functions.parsing import upc_text
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.operators.sizes import fits_broadcast, takes_a_shuffle
 from tillhouse.schemas import COMMODITIES, NO_SIZE, PRODUCT_ATTRIBUTES, SILVER_PRODUCTS, UNKNOWN
 from tillhouse.storage.scratch import materialize
 
@@ -54,9 +54,11 @@ def clean_product_loads(raw: DataFrame) -> DataFrame:
 def with_product(rows: DataFrame, products: DataFrame, *attributes: str, repeats_matter: bool = True) -> DataFrame:
     """Add product attributes to rows that have a `upc`; they are 'Unknown' for an unlisted product.
 
-    No salt can tell equal rows apart, so where they do not matter they are dropped before a salted lookup.
+    A salted lookup reads the rows twice, so costly ones are stored first. No salt can tell equal rows
+    apart, so they are dropped on the way where they do not matter.
     """
     members = products.select("upc", *attributes)
-    if not repeats_matter and not fits_broadcast(members):
-        rows = materialize(rows.distinct())
+    if not fits_broadcast(members):
+        rows = rows if repeats_matter else rows.distinct()
+        rows = materialize(rows) if takes_a_shuffle(rows) else rows
     return lookup(rows, members, ["upc"]).fillna(UNKNOWN, list(attributes))
