@@ -12,7 +12,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bin_plan import Bins, plan_bins
@@ -49,44 +49,61 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Raises:
         ValueError: if a `length` is null or not between 1 and `capacity`.
     """
-    spark = pieces.sparkSession
-    serial = F.monotonically_increasing_id().alias("serial")
-    stored = materialize(pieces.select(*carried(pieces), F.col("length").cast("long"), serial))
+    stored = materialize(pieces.select(*carried(pieces), F.col("length").cast("long"), _serial()))
+    return restored(_placed(stored, capacity), pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+    """The training sequences for `docs`, cut as by `cut_into_pieces` and placed as by `place_pieces`.
+
+    A full piece is a sequence already, so only the shorter ones are shuffled.
+
+    Returns:
+        A unique `sequence_id`; `n_tokens`; the `doc_ids` and `lengths` of the pieces in order; and the `ids`.
+    """
+    stored = materialize(cut_into_pieces(docs, tokenizer_path, end_id, capacity).select("*", _serial()))
+    is_full = F.col("length") == capacity
+    full = stored.where(is_full).select(2 * F.col("serial") + 1, "length", F.array("doc_id"), F.array("length"), "ids")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return (
+        _placed(stored.where(~is_full), capacity)
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+        .select(
+            (2 * F.col("sequence_id")).alias("sequence_id"),
+            "n_tokens",
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        )
+        .union(full)
+    )
+
+
+def _serial() -> Column:
+    """A number for each row, which is stable once it has been stored."""
+    return F.monotonically_increasing_id().alias("serial")
+
+
+def _placed(stored: DataFrame, capacity: int) -> DataFrame:
+    """Add `sequence_id` and `offset` to stored rows that have a `length` and a `serial`."""
     possible = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(possible).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
     # The counts, and the slots planned from them, are bounded by the capacity whatever the number of pieces.
-    slots = spark.createDataFrame(pa.Table.from_pylist(list(_slots(plan_bins(counts, capacity))), _SLOTS))
+    slots = stored.sparkSession.createDataFrame(pa.Table.from_pylist(list(_slots(plan_bins(counts, capacity))), _SLOTS))
     turn = F.col("rank") - F.col("low")
-    placed = _ranked(stored, counts).join(F.broadcast(slots), "length")
-    return restored(
-        placed.where(F.col("rank").between(F.col("low"), F.col("high"))),
-        pieces,
-        sequence_id=F.col("first_sequence") + F.call_function("div", turn, F.col("each")),
-        offset=F.col("first_offset") + turn % F.col("each") * F.col("length"),
-    )
-
-
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `n_tokens`, the `doc_ids` and `lengths` of its pieces in order, and its `ids`."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.length").alias("lengths"),
-        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+    return (
+        _ranked(stored, counts)
+        .join(F.broadcast(slots), "length")
+        .where(F.col("rank").between(F.col("low"), F.col("high")))
+        .withColumn("sequence_id", F.col("first_sequence") + F.call_function("div", turn, F.col("each")))
+        .withColumn("offset", F.col("first_offset") + turn % F.col("each") * F.col("length"))
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Cut, place and assemble: the training sequences for `docs`."""
-    return assemble_sequences(place_pieces(cut_into_pieces(docs, tokenizer_path, end_id, capacity), capacity))
-
-
 def _cut(encoder: Callable[[], Encoder], capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches):
         ids, bounds = encoder().encode(batch["text"])
