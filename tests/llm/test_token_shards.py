@@ -56,7 +56,7 @@ def test_other_vocabularies_get_whole_texts():
 def test_odd_documents_come_back_in_order(spark, odd_docs, vocabulary, tokenize, tmp_path):
     write_token_shards(odd_docs, str(tmp_path), vocabulary, end_id=0, shard_bytes=200)
 
-    in_order = sorted(ODD_DOCUMENTS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    in_order = sorted(ODD_DOCUMENTS, key=lambda row: (row[0] is not None, row[0], zlib.crc32((row[1] or "").encode())))
     expected = [tokenize(text) + [0] for _, text, *_ in in_order]
     stored = read_token_shards(spark, str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in stored] == [row[0] for row in in_order]

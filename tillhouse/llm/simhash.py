@@ -62,14 +62,14 @@ def drop_near_duplicates(
     The row with the smallest id stays, and one with a null id only if its group has no other. Of rows
     that share an id within a group, repeated rows among them, a single one stays.
     """
-    # Joined as a struct, this key would be cast, and the texts shuffled once more to drop repeated rows.
+    # Joined as a struct, this key would be cast, and the texts shuffled a second time.
     identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text"))).alias("identity")
     claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity).alias("claim")
     prints = docs.select(claim, simhash("text", shingle_words).alias("fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("claim").alias("claim")))
     staying = _with_groups(distinct, max_distance).groupBy("group").agg(F.min("claim")["identity"].alias("identity"))
-    kept = docs.select(*carried(docs), identity).join(staying, "identity", "left_semi")
-    return restored(first_per_key(kept, ["identity"], ["identity"]), docs)
+    without_repeats = first_per_key(docs.select(*carried(docs), identity), ["identity"], ["identity"])
+    return restored(without_repeats.join(staying, "identity", "left_semi"), docs)
 
 
 def simhash(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -45,8 +45,9 @@ def write_token_shards(
     """Write the ids of every `text`, each followed by `end_id`, into `folder` in ascending order of `doc_id`.
 
     A null or empty text is stored as the end id alone, and a text of any length as one frame. Every
-    row is a document: rows with the same id follow each other in the order of their texts, and null
-    ids come first. Other columns are ignored. An empty table gives a corpus without shards.
+    row is a document: rows with the same id follow each other in the order of their texts' CRC-32, which
+    also spreads a hot id over the tasks, and null ids come first. Other columns are ignored. An empty
+    table gives a corpus without shards.
 
     Args:
         folder: an absent or empty folder that both Spark and pyarrow can reach from every executor.
@@ -59,10 +60,10 @@ def write_token_shards(
     frames = (home / "frames").make_folder().uri
     write = partial(_write_shards, frames, shared_encoder(spark, tokenizer_path, end_id), shard_bytes)
     (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shuffle_partitions(docs), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", whole_text("text").alias("text"))
+        docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+        .withColumn("checksum", F.crc32("text"))
+        .repartitionByRange(shuffle_partitions(docs), "doc_id", "checksum")
+        .sortWithinPartitions("doc_id", "checksum", "text")
         .mapInArrow(write, "doc_id long, shard string, frame int, n_tokens long")
         .write.parquet((home / "documents").uri)
     )
