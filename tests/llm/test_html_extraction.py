@@ -49,13 +49,14 @@ def unlabelled_page(number: int, texts: list[str]) -> str:
         ("<form><div class=sidebar-row><article><h1>T</h1>a</article><div class=sidebar>s</div></div></form>", "T a"),
         ("<div>x</div><div><h1>T</h1><div><p>first</p></div><div><p>second</p></div></div>", "T first second"),
         ("<div class='page has-sidebar'><p>a</p><div class=sidebar>a longer text</div></div>", "a"),
+        ("<article><h1>T</h1>a</article><article>a reply that is longer</article>", "T a"),
         ("<div>outside</div><article></article>", ""),
         ("just text</b></div> more<script>never closed", "just text more"),
         ("a&#" + "9" * 5000 + ";b&#xD800;", "a\ufffdb\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>a" + "<a b='" * 20_000, "a"),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_a_page_without_a_template(page, text):
     assert main_text(Page(page), []) == text
@@ -70,8 +71,9 @@ def test_the_template_tells_the_article_where_markup_does_not(spark, no_broadcas
 
 def test_boxes_that_look_alike_are_told_apart_by_their_role_in_the_template(spark):
     articles = {number: " ".join(paragraphs(number)) for number in range(6)} | {6: "Short."}
+    terms = f"<div>{prose(0, 200)}</div>"
     pages = [
-        (n, f"http://site.example/{n}", f"<div>Buy product {n}</div><div>{text}</div><div>Page {n} of 7</div>")
+        (n, f"http://site.example/{n}", f"<div>Buy product {n}</div><div>{text}</div><div>Page {n} of 7</div>{terms}")
         for n, text in articles.items()
     ]
     assert extracted(spark, pages) == dict.fromkeys(articles.items(), 1)

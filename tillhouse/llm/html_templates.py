@@ -91,17 +91,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 def main_text(page: Page, template: list[list[dict]]) -> str:
     """The text in the slots of the one part of the page that holds the article."""
     fixed = _fixed_places(page, template)
-    # A fixed paragraph among varying ones of the same path is part of the article.
-    varying = {block.element.token for block in page.blocks if block.place not in fixed}
-    slots = [block for block in page.blocks if block.element.token in varying]
-
-    declared = [each for each in page.elements if each.article is each and not each.furniture]
-    if declared:
-        held = Counter()
-        for block in slots:
-            held[block.element.article] += len(block.text)
-        region = max([each for each in declared if each.name == "article"] or declared, key=held.__getitem__)
-    else:
+    # A fixed paragraph among varying ones of its box is part of the article.
+    varying = {(block.element.box, block.element.token) for block in page.blocks if block.place not in fixed}
+    slots = [block for block in page.blocks if (block.element.box, block.element.token) in varying]
+
+    if not (region := _declared_region(page, slots)):
         slots = [block for block in slots if block.weight or block.element.name in HEADINGS]
         weights = {member["token"]: member["weight"] for members in template for member in members}
         region = _heaviest_region(page, slots, weights) if slots else None
@@ -175,6 +169,15 @@ def _fixed_places(page: Page, template: list[list[dict]]) -> set[int]:
     return set(fixed)
 
 
+def _declared_region(page: Page, slots: list[Block]) -> Element | None:
+    """The article element, or else the main element, if there is any. A title decides between several, then length."""
+    titled, held = {block.element.article for block in slots if block.element.name == "h1"}, Counter()
+    for block in slots:
+        held[block.element.article] += len(block.text)
+    declared = (each for each in page.elements if each.article is each and not each.furniture)
+    return max(declared, key=lambda each: (each.name == "article", each in titled, held[each]), default=None)
+
+
 def _heaviest_region(page: Page, slots: list[Block], host_weights: dict[int, float]) -> Element:
     """The article of a page that declares none.
 
