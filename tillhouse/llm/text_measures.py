@@ -56,17 +56,28 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
     all_starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    hashes = F.transform(all_starts, lambda start: F.xxhash64(*window(start)))
     spelled_out = F.transform(
         all_starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
     )
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(_using(hashes, _repeats) == 0, 0)
+        .when(_using(_window_hashes(words, WINDOW_WORDS), _repeats) == 0, 0)
         .otherwise(_using(_using(F.sort_array(spelled_out), repeated_starts), covered))
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, made from the hashes of the window's two halves."""
+    if width == 1:
+        return words
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return _using(_window_hashes(words, width - width // 2), paired)
+
+
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
