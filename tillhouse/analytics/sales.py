@@ -24,7 +24,7 @@ MOVING_WEEKS = 4
 TOP_PRODUCTS = 10
 
 _LEVELS = ["commodity", "brand", "geography"]
-_FIGURES = ["line_count", "units", "dollar_sales"]
+_FIGURES = ["line_count", "units", "cents"]
 _COMMODITIES = [*COMMODITIES, UNKNOWN]
 
 
@@ -64,6 +64,7 @@ def rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     commodities = F.when(is_basket, in_basket).otherwise(F.array("commodity"))
     wide_basket = known("basket") & ((level == 2) | (F.col("place") == 0))
     baskets = F.when(is_basket, wide_basket.cast(LONG)).otherwise(F.get("baskets", level))
+    dollars = (F.sum("cents").cast(TOTAL) / 100).cast(TOTAL).alias("dollar_sales")
     kept = (F.when(level < 3 - place, F.col(name)).alias(name) for place, name in enumerate(_LEVELS))
     return (
         _cells_and_baskets(lines, products)
@@ -72,7 +73,7 @@ def rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
         .withColumns({name: F.when(~is_basket, F.col(name)) for name in _FIGURES} | {"baskets": baskets})
         .withColumn("commodity", F.col("each_commodity"))
         .groupBy(level, *kept)
-        .agg(*sums("line_count", "units"), total_sales(), or_zero(F.sum("baskets")).alias("baskets"))
+        .agg(*sums("line_count", "units"), dollars, or_zero(F.sum("baskets")).alias("baskets"))
     )
 
 
@@ -86,16 +87,17 @@ def _cells_and_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
         here = (F.sum(F.when(F.col("geography") == geography, F.col(name))).alias(name) for name in _FIGURES)
         return F.struct(F.lit(geography).alias("geography"), *here)
 
-    needed = lines.select("upc", "geography", "basket", F.lit(1).alias("line_count"), "units", "dollar_sales")
-    regions = F.posexplode(F.filter("regions", lambda region: region["line_count"] > 0)).alias("place", "region")
+    # Whole cents add up several times faster than wide decimals.
+    cents = (F.col("dollar_sales") * 100).cast(LONG).alias("cents")
+    needed = lines.select("upc", "geography", "basket", F.lit(1).alias("line_count"), "units", cents)
     bit = F.coalesce(*(F.when(F.col("commodity") == name, 1 << place) for place, name in enumerate(_COMMODITIES)))
-    counts = F.array(F.count_if("counts"), F.count_if(F.col("counts") & (F.col("place") == 0)))
+    counts = F.array(F.count_if("counts"), F.count_if(F.col("counts") & (F.col("geography") == F.col("first"))))
     return (
         with_product(needed, products, "commodity", "brand")
         .groupBy("basket", "commodity", "brand")
-        .agg(F.array(*map(in_region, GEOGRAPHIES)).alias("regions"))
-        .select("*", regions)
-        .select("*", "region.*", bit.alias("bit"), known("basket").alias("counts"))
+        .agg(F.array(*map(in_region, GEOGRAPHIES)).alias("regions"), F.min("geography").alias("first"))
+        .select("*", F.inline("regions"), bit.alias("bit"), known("basket").alias("counts"))
+        .where(F.col("line_count") > 0)
         .groupingSets([_LEVELS, ["basket"]], *_LEVELS, "basket")
         .agg(*sums(*_FIGURES), counts.alias("baskets"), F.bit_or("bit").alias("mix"))
     )
