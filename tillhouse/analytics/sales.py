@@ -87,7 +87,7 @@ def _cells_and_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
         here = (F.sum(F.when(F.col("geography") == geography, F.col(name))).alias(name) for name in _FIGURES)
         return F.struct(F.lit(geography).alias("geography"), *here)
 
-    # Whole cents add up several times faster than wide decimals.
+    # Whole cents add up faster than wide decimals.
     cents = (F.col("dollar_sales") * 100).cast(LONG).alias("cents")
     needed = lines.select("upc", "geography", "basket", F.lit(1).alias("line_count"), "units", cents)
     bit = F.coalesce(*(F.when(F.col("commodity") == name, 1 << place) for place, name in enumerate(_COMMODITIES)))
