@@ -87,6 +87,14 @@ def test_csv_files_are_ingested(storage, tmp_path, capsys):
     assert "|ok|1|" in shown and "|malformed|1|" in shown
 
 
+def test_till_files_are_loaded_into_the_star(spark, storage, tmp_path, capsys):
+    before = spark.table("cli_gold.sales_fact").count()
+    (tmp_path / "till.csv").write_text("1,2.49,1,930,1,1,7,3,100,1,0\n" * 2)
+    main(["load-files", "--files", str(tmp_path), *storage])
+    assert "|till.csv|2|0|0|1|1|" in capsys.readouterr().out.replace(" ", "")
+    assert spark.table("cli_gold.sales_fact").count() == before + 1
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, root, storage, tmp_path):
     raw_lines(spark, {}, {}, {"household": "8"}).write.parquet(str(tmp_path / "transactions"))
     main(["stream", "silver_transactions", "--inbox", str(tmp_path), *storage])

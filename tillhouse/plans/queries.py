@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.extract import LOOKBACK_DAYS
-from tillhouse.gold.fact import fact_table
+from tillhouse.gold.fact import fact_table, keys_added_since
 from tillhouse.gold.star import weekly_commodity_totals
 from tillhouse.plans.file_feed import load_till_files
 from tillhouse.plans.inventory import table_sizes
@@ -50,9 +50,9 @@ def warehouse_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run before the newest load and, looking back 14 days, after it; return the totals and the added lines."""
     source = ParquetSource(spark, data_dir)
     warehouse = _loaded_up_to_newest(spark, source)
-    earlier_fact = fact_table(warehouse).read()
+    earlier = fact_table(warehouse).snapshot()
     ScheduledRun(source, warehouse, LOOKBACK_DAYS).run()
-    return weekly_commodity_totals(warehouse, earlier_fact)
+    return weekly_commodity_totals(warehouse, keys_added_since(warehouse, earlier))
 
 
 def warehouse_file_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
