@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
@@ -13,6 +15,7 @@ from tillhouse.llm.html_pages import Page
 from tillhouse.llm.html_templates import deduce_templates, extract_main_text, main_text
 
 PAGES = "page_id long, url string, html string"
+TAGS = "a article b br div form h1 li main nav p script td tr".split()
 
 
 def extracted(spark, pages: list[tuple]) -> Counter:
@@ -62,6 +65,14 @@ def test_a_page_without_a_template(page, text):
     assert main_text(Page(page), []) == text
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from([*(f"<{end}{name}>" for name in TAGS for end in ("", "/")), *"<&'\"=>"]), max_size=30))
+def test_any_markup_gives_some_of_its_words_in_order(pieces):
+    text = main_text(Page("".join(f"{piece} {number} " for number, piece in enumerate(pieces))), [])
+    numbers = list(map(int, re.findall(r"\d+", text)))
+    assert numbers == sorted(set(numbers)) and text == " ".join(text.split())
+
+
 def test_the_template_tells_the_article_where_markup_does_not(spark, no_broadcast):
     articles = {number: paragraphs(number) for number in range(12)} | {12: ["Short."]}
     pages = [(n, f"http://Site.example/{n}", unlabelled_page(n, texts)) for n, texts in articles.items()]

@@ -4,7 +4,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tests.llm.corpus import bag
+from tests.llm.corpus import ODD_DOCUMENTS, bag, table, with_clashing_columns
 from tillhouse.check_sql import check_sql
 from tillhouse.llm import queries
 
@@ -22,3 +22,44 @@ def test_the_query_equals_its_sql(spark, medium_data, query):
 def test_the_query_stays_in_the_jvm(spark, small_data, query, capsys):
     query(spark, small_data).explain()
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.fixture(scope="module")
+def awkward_folders(spark, tmp_path_factory) -> tuple[str, str]:
+    """A folder of odd tables with extra columns, and one in which they are empty."""
+    pages = [(1, None, None), (2, "", ""), (3, "http://a.example.com/en/", "<p>a")]
+    vectors = [(0, [1.0, 2.0]), (1, [0.5, 0.5]), (50, None), (3, [None, 1.0]), (4, [float("nan"), 1.0])]
+    tables = {
+        "documents": table(spark, ODD_DOCUMENTS),
+        "pages": table(spark, pages, "page_id long, url string, html string"),
+        "embeddings": table(spark, vectors, "vec_id long, embedding array<float>"),
+    }
+    odd, empty = (str(tmp_path_factory.mktemp(name)) for name in ("odd", "empty"))
+    for name, rows in tables.items():
+        with_clashing_columns(rows).write.parquet(f"{odd}/{name}.parquet")
+        with_clashing_columns(rows).limit(0).write.parquet(f"{empty}/{name}.parquet")
+    return odd, empty
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.page_texts,
+        queries.license_labels,
+        queries.stored_token_ids,
+        queries.nearest_embeddings,
+        queries.document_languages,
+        queries.near_duplicates,
+        queries.url_verdicts,
+        queries.source_mixture,
+        queries.quality_verdicts,
+        queries.packed_pieces,
+    ],
+)
+def test_the_query_takes_awkward_tables_and_any_column_can_be_read_alone(spark, awkward_folders, query):
+    on_odd, on_empty = (query(spark, folder) for folder in awkward_folders)
+    assert on_empty.dtypes == on_odd.dtypes and on_empty.collect() == []
+    rows = on_odd.collect()
+    assert len(rows) == on_odd.count() > 0
+    for name in on_odd.columns:
+        assert bag(on_odd.select(name)) == Counter((row[name],) for row in rows)
