@@ -62,4 +62,5 @@ def test_the_query_takes_awkward_tables_and_any_column_can_be_read_alone(spark,
     rows = on_odd.collect()
     assert len(rows) == on_odd.count() > 0
     for name in on_odd.columns:
-        assert bag(on_odd.select(name)) == Counter((row[name],) for row in rows)
+        alone = on_odd.select(f"`{name}`").collect()
+        assert sorted(repr(row[0]) for row in alone) == sorted(repr(row[name]) for row in rows)
