@@ -3,10 +3,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, table, with_clashing_columns
-from tillhouse.llm.cover_tree import EXPANSION, DualTreeSearch, Node, build_tree
+from tillhouse.llm import top_k
+from tillhouse.llm.cover_tree import EXPANSION, NO_SCORE, DualTreeSearch, Node, build_tree
 from tillhouse.llm.top_k import quantize, top_inner_products
+from tillhouse.llm.vector_cells import Cells
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -28,6 +31,20 @@ def searched(points: np.ndarray, k: int, leaf_size: int) -> DualTreeSearch:
     return search
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> dict[str, list]:
+    """The rows that searches send to their tiles, by the side that they are on."""
+    sent, deal = {"query_block": [], "data_block": []}, top_k._dealt
+
+    def recorded(vectors, lot, own, *blocks):
+        dealt = deal(vectors, lot, own, *blocks)
+        sent[own].append(bag(dealt.select("cell", "query_block", "data_block")))
+        return dealt
+
+    monkeypatch.setattr(top_k, "_dealt", recorded)
+    return sent
+
+
 def test_the_tree_nests_covers_and_separates():
     points = np.random.default_rng(1).integers(-99, 99, (300, 3))
 
@@ -58,6 +75,37 @@ def test_clustered_data_is_mostly_pruned():
     assert searched(points, k=3, leaf_size=8).compared < 0.15 * 150 * 1500
 
 
+def test_a_floor_hides_lower_scores_and_keeps_ties():
+    ids, points = np.arange(1, 5), np.array([[1], [2], [2], [3]])
+    search = DualTreeSearch(np.array([8, 9]), np.array([[1], [1]]), ids, points, 4, 1, floors=np.array([2, 4]))
+    assert search.scores.tolist() == [[3, 2, 2, NO_SCORE], [NO_SCORE] * 4]
+    assert search.ids[0, :3].tolist() == [4, 2, 3]
+
+
+def test_cells_cover_every_row_even_one_far_from_the_sample(spark):
+    rows = [*enumerate(np.random.default_rng(3).integers(-9, 9, (999, 2)).tolist()), (999, [0, 0, 5000])]
+    cells = Cells.of(table(spark, rows, VECTORS), len(rows), 3)
+    assert len(cells.centres) == 3 and cells.sizes.sum() == len(rows)
+    reached = table(spark, [(0, [0, 0, 1])], VECTORS).select(cells.within_reach("vector", F.lit(5000))).first()[0]
+    assert reached == [cells.rows.where("vec_id = 999").first().cell]
+
+
+def test_queries_are_not_sent_to_cells_out_of_reach(spark, tiles):
+    draw = np.random.default_rng(4)
+    points = draw.integers(-500, 500, (20, 32))[np.arange(1000) % 20] + draw.integers(-9, 9, (1000, 32))
+    rows = list(enumerate(points.tolist()))
+    found = top_inner_products(table(spark, rows[::7], VECTORS), table(spark, rows, VECTORS), 3, 50, leaf_size=8)
+    assert bag(found) == plain_search(rows[::7], rows, 3)
+    assert sum(sent.total() for sent in tiles["query_block"]) < 2 * len(rows[::7])
+
+
+def test_a_row_repeated_many_times_is_spread_over_blocks(spark, tiles):
+    rows = [*enumerate(np.random.default_rng(5).integers(-5, 6, (100, 4)).tolist()), *[(100, [9, 9, 9, 9])] * 300]
+    found = top_inner_products(table(spark, rows[:20], VECTORS), table(spark, rows, VECTORS), 4, 30, leaf_size=4)
+    assert bag(found) == plain_search(rows[:20], rows, 4)
+    assert max(size for sent in tiles["data_block"] for size in sent.values()) < 60
+
+
 def test_blocks_give_the_same_result_with_a_hot_vector(spark):
     rows = list(enumerate(np.random.default_rng(2).integers(-5, 6, (200, 4)).tolist() + [[5, 5, 5, 5]] * 100))
     found = top_inner_products(table(spark, rows[::4], VECTORS), table(spark, rows, VECTORS), 5, 40, leaf_size=4)

@@ -18,7 +18,8 @@ EXPANSION = 1.3
 # In many dimensions such a cover can need a centre for every point, so it is ended at this many.
 MAX_CHILDREN = 256
 NO_SCORE, MAX_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_ROUNDING = 1e-9
+# Bounds are raised by this share of the greatest possible score, which outweighs any rounding error.
+ROUNDING = 1e-9
 
 
 @dataclass
@@ -42,16 +43,19 @@ def build_tree(points: np.ndarray, leaf_size: int, members: np.ndarray | None =
     radius = np.linalg.norm(own, axis=1).max()
     children = []
     if len(members) > leaf_size and radius > 0:
-        groups = _pooled(_cover(own, radius / EXPANSION), leaf_size)
+        groups = _pooled(cover(own, radius / EXPANSION, MAX_CHILDREN), leaf_size)
         children = [build_tree(points, leaf_size, members[group]) for group in groups]
     return Node(members, centre, lengths[0], radius, lengths.max(), children)
 
 
-def _cover(offsets: np.ndarray, radius: float) -> list[np.ndarray]:
-    """The points around each of a set of centres that lie more than `radius` apart, the centre first."""
+def cover(offsets: np.ndarray, radius: float, max_centres: int) -> list[np.ndarray]:
+    """The points around each of a set of centres that lie more than `radius` apart, the centre first.
+
+    `offsets` are the points as seen from the first one, which is a centre.
+    """
     squares = np.einsum("ij,ij->i", offsets, offsets)
     nearest, owner = squares.copy(), np.zeros(len(offsets), int)
-    for child in range(1, MAX_CHILDREN):
+    for child in range(1, max_centres):
         farthest = nearest.argmax()
         if nearest[farthest] <= radius**2:
             break
@@ -74,20 +78,29 @@ def score_bound(queries: Node, data: Node) -> float:
     """No query of one node scores more than this with a point of the other."""
     slack = queries.radius * data.centre_length + data.radius * (queries.centre_length + queries.radius)
     most = queries.longest * data.longest
-    return max(min(queries.centre @ data.centre + slack, most) + _ROUNDING * most, float(NO_SCORE))
+    return max(min(queries.centre @ data.centre + slack, most) + ROUNDING * most, float(NO_SCORE))
 
 
 class DualTreeSearch:
     """The `scores` and `ids` of each query's best `k` points, best first and ties to the smaller id.
 
-    A point with the query's own id is left out, and places that stay empty hold `NO_SCORE`.
-    `compared` counts the scores that had to be computed.
+    A point with the query's own id is left out, as is one below the query's floor, a k-th score that
+    it has reached elsewhere. Places that stay empty hold `NO_SCORE`. `compared` counts the scores that
+    had to be computed.
     """
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, data_ids: np.ndarray, data: np.ndarray, k: int, leaf_size: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        data_ids: np.ndarray,
+        data: np.ndarray,
+        k: int,
+        leaf_size: int,
+        floors: np.ndarray | int = NO_SCORE,
     ):
         self._query_ids, self._data_ids = query_ids, data_ids
+        self._floors = np.full(len(queries), floors)
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
@@ -103,7 +116,7 @@ class DualTreeSearch:
         waiting = [(-np.inf, next(arrival), query_tree, data_tree)]
         while waiting:
             negated_bound, _, queries, data = heappop(waiting)
-            if -negated_bound < self.scores[queries.members, -1].min():
+            if -negated_bound < self._floors[queries.members].min():
                 continue
             if data.children and (not queries.children or data.radius >= queries.radius):
                 pairs = [(queries, child) for child in data.children]
@@ -117,11 +130,12 @@ class DualTreeSearch:
     def _compare(self, queries: np.ndarray, points: np.ndarray) -> None:
         scores = np.clip(self._queries[queries] @ self._data[points].T, -MAX_SCORE, MAX_SCORE).astype(np.int64)
         ids = np.broadcast_to(self._data_ids[points], scores.shape)
-        scores[ids == self._query_ids[queries, None]] = NO_SCORE
+        scores[(ids == self._query_ids[queries, None]) | (scores < self._floors[queries, None])] = NO_SCORE
         self.compared += scores.size
 
-        gaining = scores.max(axis=1) >= self.scores[queries, -1]
+        gaining = scores.max(axis=1) > NO_SCORE
         queries = queries[gaining]
         scores, ids = np.hstack([self.scores[queries], scores[gaining]]), np.hstack([self.ids[queries], ids[gaining]])
         best = np.lexsort((ids, ~scores))[:, : self.scores.shape[1]]
         self.scores[queries], self.ids[queries] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        self._floors[queries] = np.maximum(self._floors[queries], self.scores[queries, -1])

@@ -1,21 +1,26 @@
 """The exact nearest vectors by inner product, for a set of queries against all rows.
 
-Queries and data are hashed into blocks of bounded size. Each pair of blocks is searched with two
-cover trees, and sends on only k rows per query.
+The top level of the data's cover tree, its cells, is laid out by Spark. Each query first searches its
+most promising cell. The k-th score found there is its floor, and it is then sent only to those other
+cells whose covering radius allows that score. The queries and rows that meet in a cell are cut into
+blocks of bounded size, and each pair of blocks, a tile, is searched with two cover trees.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.cover_tree import NO_SCORE, DualTreeSearch
+from tillhouse.llm.vector_cells import Cells, as_matrix, width_of
 from tillhouse.operators.keys import top_per_key
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizes import shuffle_partitions
+from tillhouse.storage.scratch import materialize, staged
 
 BLOCK_ROWS = 8192
 LEAF_SIZE = 128
@@ -45,20 +50,22 @@ def top_inner_products(
     Returns:
         `query_id`, `rank` from 1, `vec_id` and `score`.
     """
-    data_rows, query_blocks = data.count(), max(1, ceil(queries.count() / block_rows))
-    one_tile_per_task = min(shuffle_partitions(data) // query_blocks, data_rows // leaf_size)
-    data_blocks = max(1, ceil(data_rows / block_rows), one_tile_per_task)
-    tiles = (
-        _dealt(_usable(queries).distinct(), "query_block", query_blocks, "data_block", data_blocks),
-        _dealt(_usable(data), "data_block", data_blocks, "query_block", query_blocks),
-    )
-    # The count is fixed, since Spark would otherwise merge tiles that are few bytes but much work.
-    tile = "query_block", "data_block"
-    asking, asked = (side.repartition(shuffle_partitions(data), *tile).groupBy(*tile) for side in tiles)
-    search = partial(_search_tile, k, leaf_size)
-    found = asking.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    data = _usable(data)
+    data_rows = data.count()
+    # A small table gets smaller blocks, so that every task has some.
+    data_block_rows = min(block_rows, max(leaf_size, ceil(data_rows / shuffle_partitions(data))))
+    cells = Cells.of(data, data_rows, 1 + data_rows // data_block_rows)
+    data_blocks = np.ceil(cells.sizes / data_block_rows).astype(np.int32)
+    search = partial(_search_cells, cells.rows, data_blocks, block_rows, partial(_search_tile, k, leaf_size))
+
+    with staged(_usable(queries).distinct().withColumn("home", cells.most_promising("vector"))) as asking:
+        homeward = asking.withColumns({"floor": F.lit(NO_SCORE), "cells": F.array("home")})
+        at_home = materialize(_best(search(homeward), k))
+        floors = at_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        other_cells = F.array_except(cells.within_reach("vector", "floor"), F.array("home"))
+        floored = lookup(asking, floors, ["vec_id"]).withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+        elsewhere = search(materialize(floored.withColumn("cells", other_cells)))
+    return _best(at_home.drop("rank").unionByName(elsewhere), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -66,24 +73,44 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(whole).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
 
-def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in its own block, once for every block of the other table."""
-    block = F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)).alias(own)
-    return vectors.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+
+def _search_cells(
+    rows: DataFrame, data_blocks: np.ndarray, block_rows: int, search_tile: Callable, queries: DataFrame
+) -> DataFrame:
+    """What each query finds, from its `floor` up, in every block of its `cells`. Unvisited cells are not shuffled."""
+    visits = queries.select("vec_id", "vector", "floor", F.explode("cells").alias("cell"))
+    query_blocks = np.zeros_like(data_blocks)
+    for cell, visitors in visits.groupBy("cell").count().collect():
+        query_blocks[cell] = ceil(visitors / block_rows)
+    tiles = (
+        _dealt(visits, F.xxhash64("vec_id", "vector"), "query_block", query_blocks, "data_block", data_blocks),
+        _dealt(rows, F.xxhash64("serial"), "data_block", data_blocks, "query_block", query_blocks).drop("serial"),
+    )
+    # The count is fixed, since Spark would otherwise merge tiles that are few bytes but much work.
+    tile = "cell", "query_block", "data_block"
+    asking, asked = (side.repartition(shuffle_partitions(rows), *tile).groupBy(*tile) for side in tiles)
+    return asking.cogroup(asked).applyInArrow(search_tile, "query_id long, vec_id long, score long")
+
+
+def _dealt(
+    vectors: DataFrame, lot: Column, own: str, own_blocks: np.ndarray, other: str, other_blocks: np.ndarray
+) -> DataFrame:
+    """Each row in the block of its cell that `lot` picks, once for every block that the other table has there."""
+    own_count, other_count = (F.lit(blocks)[F.col("cell")] for blocks in (own_blocks, other_blocks))
+    block = F.pmod(lot, own_count).cast("int").alias(own)
+    partner = F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other)
+    return vectors.where(other_count > 0).select("*", block, partner)
 
 
 def _search_tile(k: int, leaf_size: int, queries: pa.Table, data: pa.Table) -> pa.Table:
     if not len(queries) or not len(data):
         return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, np.int64)))
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, data))
-    query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-    search = DualTreeSearch(query_ids, _matrix(queries, width), data_ids, _matrix(data, width), k, leaf_size)
+    width = width_of(queries["vector"], data["vector"])
+    query_ids, data_ids = (side["vec_id"].to_numpy() for side in (queries, data))
+    query_points, data_points = (as_matrix(side["vector"], width) for side in (queries, data))
+    search = DualTreeSearch(query_ids, query_points, data_ids, data_points, k, leaf_size, queries["floor"].to_numpy())
     found = np.nonzero(search.scores != NO_SCORE)
     return pa.table({"query_id": query_ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]})
-
-
-def _matrix(vectors: pa.Table, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(vectors["vector"]).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors["vector"]).to_numpy()
-    return matrix
