@@ -24,6 +24,14 @@ def url_path(url: str | Column) -> Column:
     return F.regexp_extract(whole_text(url), _URL_PARTS, 2)
 
 
+def input_split() -> Column:
+    """The partition that a row is read in, which is the same when a lost task runs again.
+
+    As part of a shuffle key it spreads a row that is repeated all over a table, which none of its values can.
+    """
+    return F.spark_partition_id().alias("split")
+
+
 def carried(rows: DataFrame) -> list[Column]:
     """All columns under neutral names, so that an operator's own names cannot clash with them."""
     quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)

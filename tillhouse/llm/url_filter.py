@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import computed_once, url_host, url_path
+from tillhouse.llm.columns import computed_once, input_split, url_host, url_path
 from tillhouse.operators.lookup import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -52,15 +52,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
     page = ["page_id", "url", "host", "path"]
     expanded = (
-        computed_once(pages.select("page_id", "url"), host=url_host("url"), path=url_path("url"))
-        .select(*page, F.posexplode_outer(_expressions(rules)).alias("place", "expression"))
-        .select(*page, "place", digest.alias("digest"))
+        computed_once(pages.select("page_id", "url", input_split()), host=url_host("url"), path=url_path("url"))
+        .select(*page, "split", F.posexplode_outer(_expressions(rules)).alias("place", "expression"))
+        .select(*page, "split", "place", digest.alias("digest"))
         .select("*", prefix)
     )
     confirmed = F.get(F.filter("listed", lambda entry: entry["digest"] == F.col("digest")), 0)["decision"]
     judged = (
         lookup(expanded, listed, ["prefix"])
-        .groupBy(*page)
+        .groupBy(*page, "split")
         .agg(F.max(confirmed).alias("decision"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies"))
     )
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
