@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import carried, computed_once, restored
+from tillhouse.llm.columns import carried, computed_once, input_split, restored
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizes import shuffle_partitions
 from tillhouse.storage.scratch import materialize
@@ -53,13 +53,14 @@ def repetition_rates(
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The copies of `docs` that the `repetition_rates` call for, in a random order over the whole table.
 
-    Adds `copy`, from 0, and `shuffle_key`, by which the rows are dealt out and sorted; they replace
-    columns of the same names. The draw depends on `doc_id`, `source` and the whole `text`, any of
-    which may be null or empty, so repeated rows get the same number of copies each. A source without
-    a rate gets no copies, and an empty table stays empty.
+    Adds `copy`, from 0, and `shuffle_key`, by which each partition is sorted; they replace columns of
+    the same names. Both depend only on `doc_id`, `source` and the whole `text`, any of which may be
+    null or empty. So repeated rows get the same number of copies each, though not the same partitions.
+    A source without a rate gets no copies, and an empty table stays empty.
     """
     source = F.struct("source").alias("key")
-    drawn = docs.select(*carried(docs), source, F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw")
+    drawn = docs.select(*carried(docs), source, draw, input_split())
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     rated = lookup(drawn, rates.where(F.col("rate") > 0).select(source, "rate"), ["key"], "inner")
     counted = computed_once(rated, copies=poisson_quantile(F.col("rate"), uniform)).where(F.col("copies") > 0)
@@ -68,11 +69,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(RUN_COPIES))))
     if not rates.where(F.col("rate") > RUN_COPIES).isEmpty():
         # A tiny source with a large weight would have all its copies made by the few tasks that read it.
-        runs = runs.repartition(shuffle_partitions(docs), "draw", "first")
+        runs = runs.repartition(shuffle_partitions(docs), "draw", "first", "split")
     copy = F.explode(F.sequence("first", F.least(F.col("first") + (RUN_COPIES - 1), last)))
     copies = runs.withColumn("copy", copy).withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     # The key is uniform, so hashing it shuffles as well as ranges would, without a pass to sample their bounds.
-    shuffled = copies.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    shuffled = copies.repartition("shuffle_key", "split").sortWithinPartitions("shuffle_key")
     return restored(shuffled, docs, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
 
 
