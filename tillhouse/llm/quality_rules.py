@@ -39,11 +39,10 @@ def judge_quality(
 
     Args:
         report: measures to add as columns. They are computed for all rows, and so cost the rules nothing.
-        sample_rows: about so many documents, chosen by a hash of `doc_id`, are used to order the rules.
+        sample_rows: about so many documents, drawn from the whole table, are used to order the rules.
     """
-    texts = docs.select(*carried(docs), "doc_id", whole_text("text").alias("text"))
-    every = max(1, docs.count() // sample_rows)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    texts = docs.select(*carried(docs), whole_text("text").alias("text"))
+    sample = texts.sample(sample_rows / max(1, sample_rows, docs.count()), seed=0)
 
     expressions = measures(F.col("text"), F.col("words"))
     reported = {name: F.col(name) for name in report}
@@ -60,4 +59,4 @@ def judge_quality(
 
 def keep_good_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """The rows that `judge_quality` keeps, with their columns unchanged."""
-    return restored(judge_quality(docs.select(*carried(docs), "doc_id", "text"), rules).where("kept"), docs)
+    return restored(judge_quality(docs.select(*carried(docs), "text"), rules).where("kept"), docs)
