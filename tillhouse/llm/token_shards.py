@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import whole_text
+from tillhouse.llm.columns import input_split, whole_text
 from tillhouse.llm.seekable import FrameReader, FrameWriter
 from tillhouse.llm.tasks import SLICE_BYTES, sliced_batches
 from tillhouse.llm.tokenizing import TOKEN, Encoder, shared_encoder
@@ -60,9 +60,9 @@ def write_token_shards(
     frames = (home / "frames").make_folder().uri
     write = partial(_write_shards, frames, shared_encoder(spark, tokenizer_path, end_id), shard_bytes)
     (
-        docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+        docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"), input_split())
         .withColumn("checksum", F.crc32("text"))
-        .repartitionByRange(shuffle_partitions(docs), "doc_id", "checksum")
+        .repartitionByRange(shuffle_partitions(docs), "doc_id", "checksum", "split")
         .sortWithinPartitions("doc_id", "checksum", "text")
         .mapInArrow(write, "doc_id long, shard string, frame int, n_tokens long")
         .write.parquet((home / "documents").uri)
