@@ -10,7 +10,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table
 from tillhouse.llm import queries, tokenizing
@@ -47,6 +47,18 @@ def test_a_full_memory_of_words_changes_no_id(encoder, tokenize, monkeypatch):
         assert encoded(encoder, pa.array([text])) == [tokenize(text) + [7]]
 
 
+def test_many_new_words_and_none_at_all_get_the_same_ids(encoder, tokenize):
+    text = prose(99, 5000, "de") + "'ll 'em" + prose(99, 5000, "fr")
+    for texts in ([text], [text, ""], [""], []):
+        assert encoded(encoder, pa.array(texts, pa.string())) == [tokenize(each) + [7] for each in texts]
+
+
+def test_a_vocabulary_that_lacks_some_bytes_gets_whole_texts():
+    tokenizer = Tokenizer(models.BPE({"a": 1, "b": 2, "ab": 3}, [("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert encoded(tokenizing.Encoder(tokenizer.to_str(), 0), pa.array(["xyz ab", "b a"])) == [[3, 0], [2, 1, 0]]
+
+
 def test_other_vocabularies_get_whole_texts():
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(str(path)).encode(prose(1), add_special_tokens=False).ids

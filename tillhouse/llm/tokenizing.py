@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillhouse.llm.tasks import bounds_of, per_worker
 from tillhouse.storage.location import Location
@@ -18,6 +18,7 @@ TOKEN = np.dtype("<u4")
 # A worker starts afresh when the words it remembers, and their ids, take more memory than this.
 MEMORY_BYTES = 48 << 20
 _TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 64
 
 # The kinds of bytes that decide where a word ends. In UTF-8, all white space outside ASCII starts
 # with C2 if it has two bytes, and with E1, E2 or E3 if it has three.
@@ -53,39 +54,49 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        self._encode = self._word_by_word if self._stops_at_words() else self._tokenize
+        tokens = self._tokenizer.get_vocab()
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null `texts` in one array, and the bounds of each text's ids in it."""
-        ids = self._word_by_word(texts) if self._stops_at_words() else self._tokenize(texts)
-        bounds = ids.offsets.to_numpy()
-        return np.insert(ids.values.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        ids, bounds = self._encode(texts)
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _stops_at_words(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         return (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and isinstance(model, models.BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, splitter.alphabet())
             and self._tokenizer.normalizer is None
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
 
-    def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, TOKEN)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN))
             lengths.extend(map(len, encoded))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
-
-    def _word_by_word(self, texts: pa.Array) -> pa.LargeListArray:
-        words, first_words = _cut_after_words(texts)
-        coded = words.dictionary_encode()
+        return np.concatenate(ids), bounds_of(lengths)
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        content, text_bounds = _joined(texts)
+        cut = _word_ends(content)
+        cut[text_bounds] = True
+        word_bounds = np.flatnonzero(cut)
+        coded = _pieces(content, word_bounds).dictionary_encode()
         entries = self._remember(coded.dictionary)
-        ids = self._ids.take(entries).take(coded.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        ids, id_bounds = _joined(self._ids.take(entries).take(coded.indices))
+        return np.frombuffer(ids, TOKEN), id_bounds[np.searchsorted(word_bounds, text_bounds)] // TOKEN.itemsize
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Tokenize those of the distinct `words` that are new, and return the entry of each."""
@@ -97,31 +108,47 @@ class Encoder:
         new_words = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
         return entries
 
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes.
+
+        Starting a text costs the tokenizer more than a word does. So words that are sure to stay apart
+        are joined into texts, and their ids are told apart again by the bytes that they stand for.
+        """
+        content, word_bounds = _joined(words)
+        text_ends = ~_word_ends(content)[word_bounds]
+        text_ends[::_WORDS_PER_TEXT] = text_ends[-1] = True
+        ids, _ = self._tokenize(_pieces(content, word_bounds[text_ends]).cast(pa.large_string()))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
+        return _pieces(pa.py_buffer(ids), id_bounds * TOKEN.itemsize)
+
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = self._tokenize(self._words)
+        self._words = self._ids = pa.array([], pa.large_binary())
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces, and the bounds of each text's pieces.
+def _joined(pieces: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all `pieces`, one after the other, and the bounds of each piece in them."""
+    pieces = pieces.cast(pa.large_binary())
+    _, offsets, content = pieces.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[pieces.offset :][: len(pieces) + 1]
+    return content[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-    Cuts fall only where the byte-level split pattern is sure to cut too: where white space begins,
-    and between a letter and punctuation.
-    """
-    texts = pa.concat_arrays([texts]).cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    text_bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    kinds = np.frombuffer(content.to_pybytes().translate(_KIND_OF_BYTE), np.uint8, text_bounds[-1])
 
+def _pieces(content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), content])
+
+
+def _word_ends(content: pa.Buffer) -> np.ndarray:
+    """For each place around the bytes of a text, whether the byte-level split pattern is sure to cut there.
+
+    It is where white space begins, and between a letter and punctuation.
+    """
+    kinds = np.frombuffer(content.to_pybytes().translate(_KIND_OF_BYTE), np.uint8)
     ends_word = kinds != _SPACE
     ends_word[1:] &= kinds[:-1] != _TWO_BYTE_START
     ends_word[2:] &= kinds[:-2] != _THREE_BYTE_START
     cut = np.zeros(len(kinds) + 1, bool)
     cut[1:-1] = ends_word[:-1] & (kinds[1:] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
-    cut[text_bounds] = True
-    cuts = np.flatnonzero(cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return pieces, np.searchsorted(cuts, text_bounds)
+    return cut
