@@ -1,10 +1,12 @@
 """Dimensions, the fact, its repair and the weekly mart."""
 
+import re
 from decimal import Decimal
 from hashlib import sha256
 
 import pytest
 
+from tests.comparison import plan_of
 from tests.rows import (
     LOAD_1,
     LOAD_2,
@@ -158,6 +160,16 @@ def test_five_salted_lookups_read_the_lines_twice(spark, warehouse, no_broadcast
     assert (len(keyed.collect()), rows_read.value) == (100, 200)
 
 
+@pytest.mark.parametrize(("times_the_limit", "salted"), [(3, False), (5, True)])
+def test_the_time_dimension_has_a_broadcast_limit_of_its_own(spark, warehouse, configure, times_the_limit, salted):
+    load_star(spark, warehouse, {})
+    (folder,) = dimensions.TIME_DIMENSION.table(warehouse).snapshot().folders
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(folder.size // times_the_limit)})
+    keyed = fact.fact_rows(lines(spark, {}), fact.checked_dimensions(warehouse))
+    (join_keys,) = re.findall(r"Left keys.*time_of_transaction#\d+(?:, _salt#\d+)?\]", plan_of(keyed))
+    assert ("_salt" in join_keys, values(keyed, "time_key")) == (salted, [1])
+
+
 def test_merges_and_the_mart_write_in_proportion_to_the_load(spark, warehouse):
     warehouse = as_large(warehouse)
     table, mart = loads.merged_transactions(warehouse), weekly_mart(warehouse)

@@ -54,6 +54,7 @@ class Dimension:
         natural_key: what identifies a member, in the order by which new members are numbered.
         source: the field of `Silver` from which the members come.
         derive: reduces those silver rows to one row per natural key.
+        headroom: it may be broadcast up to this multiple of the session's size limit.
     """
 
     subject: str
@@ -61,6 +62,7 @@ class Dimension:
     natural_key: tuple[str, ...]
     source: str
     derive: Callable[[DataFrame, Sequence[str]], DataFrame]
+    headroom: int = 1
 
     @property
     def name(self) -> str:
@@ -108,6 +110,8 @@ TIME_DIMENSION = Dimension(
     natural_key=("day", "week", "time_of_transaction"),
     source="lines",
     derive=_each_distinct_key,
+    # It grows with the calendar and not with the sales, so a larger broadcast goes on saving a shuffle of all lines.
+    headroom=4,
 )
 PRODUCT_DIMENSION = Dimension(
     subject="product",

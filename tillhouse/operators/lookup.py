@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,18 @@ SHARES_PER_PARTITION = 4
 BUCKETS_PER_SHARE = 16
 
 
+class Members(NamedTuple):
+    """A `table` to look rows up in by `key`. It is broadcast up to `headroom` times the session's size limit."""
+
+    table: DataFrame
+    key: Sequence[str]
+    headroom: int = 1
+
+    def are_few(self) -> bool:
+        """Whether they can be broadcast, so that looking them up takes no shuffle."""
+        return fits_broadcast(self.table, self.headroom)
+
+
 def lookup(
     rows: DataFrame, members: DataFrame, key: Sequence[str], how: str = "left", counts: DataFrame | None = None
 ) -> DataFrame:
@@ -31,12 +44,13 @@ def lookup(
     return _salted_join(rows, members, list(key), how, hot)
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+def lookup_all(rows: DataFrame, tables: Sequence[Members | tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join `rows` to several `(members, key)` tables, as `lookup` does to one. One pass finds all hot keys."""
-    small = [fits_broadcast(members) for members, _ in tables]
-    salted_keys = [key for (_, key), is_small in zip(tables, small) if not is_small]
+    tables = [Members(*each) for each in tables]
+    small = [members.are_few() for members in tables]
+    salted_keys = [members.key for members, is_small in zip(tables, small) if not is_small]
     hot = hot_buckets(rows, *salted_keys) if salted_keys else None
-    for (members, key), is_small in zip(tables, small):
+    for (members, key, _), is_small in zip(tables, small):
         if is_small:
             rows = rows.join(F.broadcast(members), list(key), "left")
         else:

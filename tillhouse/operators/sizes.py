@@ -5,14 +5,14 @@ import re
 from pyspark.sql import DataFrame
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+def fits_broadcast(rows: DataFrame, headroom: int = 1) -> bool:
+    """Whether Spark's size estimate for `rows` is within `headroom` times `spark.sql.autoBroadcastJoinThreshold`.
 
     The estimate starts from the size of the files that `rows` is read from and takes no credit for
     filters or aggregation, so it grows with the data.
     """
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= headroom * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def input_bytes(rows: DataFrame) -> int:
