@@ -16,7 +16,7 @@ from tillhouse.storage.location import Location
 
 TOKEN = np.dtype("<u4")
 # A worker starts afresh when the words it remembers, and their ids, take more memory than this.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 24 << 20
 _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 64
 
@@ -54,7 +54,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._encode = self._word_by_word if self._stops_at_words() else self._tokenize
+        self._by_words = self._stops_at_words()
         tokens = self._tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
@@ -63,7 +63,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null `texts` in one array, and the bounds of each text's ids in it."""
-        ids, bounds = self._encode(texts)
+        ids, bounds = self._word_by_word(texts) if self._by_words else self._tokenize(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _stops_at_words(self) -> bool:
