@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bounded import with_bounded_tasks
 from tillhouse.functions.pack_size import with_pack_size
 from tillhouse.schemas import NO_SIZE
 from tillhouse.silver import loads, product_changes, refresh
@@ -9,6 +10,7 @@ from tillhouse.sources.parquet import ParquetSource
 from tillhouse.storage.warehouse import Warehouse
 
 
+@with_bounded_tasks
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the till lines into the silver table, and return it."""
     table = Warehouse.scratch(spark).silver_transactions
@@ -35,6 +37,7 @@ def product_size_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pack_size(ParquetSource(spark, data_dir).products().select("product_size").fillna(NO_SIZE).distinct())
 
 
+@with_bounded_tasks
 def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the till lines load by load, so that corrections win, and return the final table."""
     table = loads.merged_transactions(Warehouse.scratch(spark))
@@ -61,6 +64,7 @@ def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_changes.snapshot_changes(ParquetSource(spark, data_dir).products())
 
 
+@with_bounded_tasks
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product, with its period of validity and the till lines of that period."""
     source = ParquetSource(spark, data_dir)
