@@ -151,7 +151,7 @@ def refilled_lines(raw: DataFrame, means: Means) -> DataFrame:
     # Structs compare their nulls as equal, which a key without a day or time needs.
     values = _accepted_values(raw.select(TILL_LINE.names), NO_MEANS).withColumn("_key", F.struct(*LINE_KEY))
     keys = materialize(values.where(F.isnull("dollar_sales") | F.isnull("units")).select("_key").distinct())
-    sharing = lookup(values, keys, ["_key"], "left_semi").select(TILL_LINE.names)
+    sharing = lookup(candidates(values, keys, ["_key"]), keys, ["_key"], "left_semi").select(TILL_LINE.names)
     return fill_missing(sharing, means).dropDuplicates().withColumns(_silver_spellings())
 
 
