@@ -13,6 +13,7 @@ from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.gold.dimensions import HOUSEHOLD_DIMENSION, extend_dimensions
 from tillhouse.gold.fact import fact_table, merge_fact
 from tillhouse.operators.keys import matching
+from tillhouse.operators.sieve import candidates
 from tillhouse.schemas import CSV_TRANSACTIONS, LINE_KEY, SILVER_TRANSACTIONS, TEXT, schema
 from tillhouse.silver.frames import Silver
 from tillhouse.silver.transactions import Means, accepted_lines, rejected_lines
@@ -93,7 +94,7 @@ def _found_in_fact(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     # Structs compare their nulls as equal, which a line with an unreadable value needs.
     line = F.struct(*(name for name in SILVER_TRANSACTIONS.names if name != "geography")).alias("line")
     stored = (
-        matching(fact_table(warehouse).read_near(cleaned), cleaned, LINE_KEY)
+        matching(candidates(fact_table(warehouse).read_near(cleaned), cleaned, LINE_KEY), cleaned, LINE_KEY)
         .groupBy(line)
         .agg(F.count("*").alias("copies"), *(F.max(key).alias(key) for key in ("trade_key", "household_key")))
     )
