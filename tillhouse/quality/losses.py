@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.watermarks import saved_marks
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.parsing import read_day
+from tillhouse.operators.groups import per_group
 from tillhouse.schemas import LONG, TILL_LINE
 from tillhouse.silver.promotions import promotion_checks, read_promotion_values, winning_rows
 from tillhouse.silver.transactions import Means, fill_missing, is_accepted, line_checks, read_values
@@ -42,11 +43,8 @@ def _funnel(source_name: str, rows: DataFrame, raw_rows: Column, rows_out: Mappi
 def _copies_of_each_line(raw: DataFrame, means: Means) -> DataFrame:
     """Each distinct read and filled line, with its raw `copies` and how many of those had an amount."""
     values = read_values(raw).withColumn("has_amount", F.isnotnull("dollar_sales"))
-    return (
-        fill_missing(values, means)
-        .groupBy(TILL_LINE.names)
-        .agg(F.count("*").alias("copies"), F.count_if("has_amount").alias("copies_with_amount"))
-    )
+    counts = F.count("*").alias("copies"), F.count_if("has_amount").alias("copies_with_amount")
+    return per_group(fill_missing(values, means), ["store"], lambda lines: lines.groupBy(TILL_LINE.names).agg(*counts))
 
 
 def transaction_steps(raw: DataFrame) -> DataFrame:

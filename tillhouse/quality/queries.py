@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bounded import with_bounded_tasks
 from tillhouse.gold.dimensions import extend_dimensions
 from tillhouse.gold.fact import fact_table
 from tillhouse.gold.star import build_star
@@ -21,6 +22,7 @@ def _stored_fact(source: ParquetSource) -> DataFrame:
     return fact_table(build_star(source, Warehouse.scratch(source.spark))).read()
 
 
+@with_bounded_tasks
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the three tables, before and after cleaning."""
     source = ParquetSource(spark, data_dir)
@@ -37,11 +39,13 @@ def distinct_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.standardized_values(products_in(spark, data_dir), promotions_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning step removes from each source."""
     return losses.cleaning_steps(ParquetSource(spark, data_dir))
 
 
+@with_bounded_tasks
 def silver_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every load into silver, and return the stored report of what cleaning and the upsert did with each."""
     warehouse = Warehouse.scratch(spark)
@@ -63,27 +67,32 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.late_rows(source, source.watermark_docs())
 
 
+@with_bounded_tasks
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the proof that no till line is lost or doubled between bronze and the fact."""
     source = ParquetSource(spark, data_dir)
     return losses.reconcile(source.transactions(), _stored_fact(source))
 
 
+@with_bounded_tasks
 def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several different rows would claim in the next upserts."""
     return conflicts.ambiguous_merge_keys(lines_in(spark, data_dir), ParquetSource(spark, data_dir))
 
 
+@with_bounded_tasks
 def fact_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows, and the money, that find no member in each dimension."""
     return conflicts.unmatched_keys(_stored_fact(ParquetSource(spark, data_dir)))
 
 
+@with_bounded_tasks
 def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and check that its surrogate keys are unique, dense and never orphaned."""
     return star_checks.key_integrity(build_star(ParquetSource(spark, data_dir), Warehouse.scratch(spark)))
 
 
+@with_bounded_tasks
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimensions before the newest load, and list the attributes that this load outdates."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.scratch(spark)
@@ -92,26 +101,31 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_checks.attribute_drift(warehouse, Silver.members_of(source))
 
 
+@with_bounded_tasks
 def store_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a store sent no lines although it usually would have."""
     return feeds.feed_gaps(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till lines that a later load restated, with their figures before and after."""
     return feeds.line_corrections(ParquetSource(spark, data_dir).transactions())
 
 
+@with_bounded_tasks
 def geography_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households and stores seen in both regions."""
     return conflicts.geography_conflicts(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till lines whose week contradicts their day, summed by day and week."""
     return conflicts.calendar_conflicts(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till lines whose unit price is far from the product's usual one."""
     return conflicts.price_outliers(materialize(lines_in(spark, data_dir).drop("household", "time_of_transaction")))
