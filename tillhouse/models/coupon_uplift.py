@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import coupon_lines, known, line_count, or_zero, paid_line, ratio
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.groups import lookup_per_group
+from tillhouse.operators.lookup import Members
 from tillhouse.schemas import PROMOTION_KEY
 from tillhouse.silver.products import with_product
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import computed_once, materialize
 
 # Variation in coupon use below this is numerical noise, and gives no estimate.
 _MIN_VARIATION = 1e-9
@@ -36,7 +37,14 @@ _MOMENTS = (
 
 def _household_moments(lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
     paid = lines.where(known("household") & paid_line()).select("household", *PROMOTION_KEY, "coupon", "dollar_sales")
-    flagged = lookup(paid, promotions.select(*PROMOTION_KEY, F.lit(1).alias("promoted")), PROMOTION_KEY)
+    promoted = Members(promotions.select(*PROMOTION_KEY, F.lit(1).alias("promoted")), PROMOTION_KEY)
+    if not promoted.are_few():
+        paid = computed_once(paid.sortWithinPartitions("store", "household", "week"))
+    with lookup_per_group(paid, [promoted], "store") as flagged:
+        return materialize(_moments_of(flagged.drop("store", "week"), products))
+
+
+def _moments_of(flagged: DataFrame, products: DataFrame) -> DataFrame:
     return (
         with_product(flagged.fillna({"promoted": 0}), products, "commodity")
         .withColumn("amount", F.log("dollar_sales"))
@@ -74,7 +82,7 @@ def coupon_uplift(lines: DataFrame, products: DataFrame, promotions: DataFrame)
     dollars that the coupons caused. The estimates are null where no household bought both with and
     without a coupon.
     """
-    moments = materialize(_household_moments(lines, products, promotions))
+    moments = _household_moments(lines, products, promotions)
 
     def residual_moment(regressor: str) -> Column:
         with_coupon = F.col(f"coupon_{regressor}") * F.col("uplift")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bounded import with_bounded_tasks
 from tillhouse.models.churn import predict_churn
 from tillhouse.models.commodity_classifier import classify_products
 from tillhouse.models.coupon_propensity import predict_coupon_use
@@ -13,6 +14,7 @@ from tillhouse.silver.frames import Silver, lines_in, products_in, purchases_in
 from tillhouse.sources.parquet import ParquetSource
 
 
+@with_bounded_tasks
 def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households in five segments, by the mix of commodities they buy."""
     return segment_households(lines_in(spark, data_dir), products_in(spark, data_dir))
@@ -23,26 +25,31 @@ def commodity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_products(products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def coupon_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each household was to use a coupon in the last quarter, predicted from the time before."""
     return predict_coupon_use(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def coupon_causal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra spending that coupons cause, allowing for who uses them and for promotions."""
     return coupon_uplift(*Silver.cleaned(ParquetSource(spark, data_dir)))
 
 
+@with_bounded_tasks
 def household_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each active household was to buy nothing in the last quarter, predicted from the time before."""
     return predict_churn(purchases_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last eight weeks' units of every store and commodity, forecast from the weeks before."""
     return forecast_demand(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for every household that it had not bought before the last quarter."""
     return recommend_products(purchases_in(spark, data_dir))
