@@ -20,6 +20,7 @@ from tillhouse.analytics import (
     successions,
 )
 from tillhouse.analytics.trade_areas import trade_areas
+from tillhouse.bounded import with_bounded_tasks
 from tillhouse.functions.measures import line_count, total_sales
 from tillhouse.silver.frames import Silver, lines_in, lines_with_repeats_in, products_in, promotions_in, purchases_in
 from tillhouse.sources.parquet import ParquetSource
@@ -27,199 +28,238 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
+@with_bounded_tasks
 def sales_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales with a four-week moving average and the change on the week before."""
     return sales.weekly_trend(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by commodity, brand and region, with subtotals and a grand total."""
     return sales.rollup(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of every store."""
     return sales.top_products_per_store(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def brand_share_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of its commodity in the two years, by region."""
     return sales.brand_share_by_year(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def same_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's sales against the year before, over the sites that traded in both."""
     lines = lines_in(spark, data_dir).select("household", "store", "day", "week", "dollar_sales")
     return same_store.same_store_sales(materialize(lines))
 
 
+@with_bounded_tasks
 def daypart_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets and sales per store, day of the week and hour."""
     return sales.daypart_traffic(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product classed as core range or tail by its share of the commodity's sales."""
     return assortment.abc_classes(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def product_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many stores, and how large ones, each product sells per quarter."""
     return assortment.distribution(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def assortment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every store and commodity, a core range in which each product adds the most unserved households."""
     return assortment.core_range(lines_with_repeats_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def price_per_ounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands compared by the price paid per ounce."""
     return pricing.price_per_ounce(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each product's weekly store demand responds to its price."""
     return pricing.price_elasticity(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def commodity_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's price level per four-week period, free of changes in the product mix."""
     return pricing.price_index(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's change in sales between the two years, split into volume, price and range."""
     return pricing.sales_bridge(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund with the day of the purchase it undoes, or without one if there was none."""
     return refunds.match_refunds(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def household_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all households that bought each commodity and each brand."""
     return households.penetration(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def rolling_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's household penetration over a moving 13 weeks."""
     return households.rolling_penetration(purchases_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def household_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household graded by how recently, how often and how much it buys."""
     return households.rfm_scores(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households followed from the period of their first purchase through the later ones."""
     return households.cohort_retention(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their spending in a commodity a brand's buyers give to that brand."""
     return brands.loyalty(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a brand's buyers come back, and after how many days."""
     return brands.repeat_purchase(lines_with_repeats_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which brand to which households move between purchases of a commodity."""
     return brands.switching(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def brand_long_run_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share each brand would settle at if households kept switching as they do now."""
     return brands.long_run_share(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def commodity_cross_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often buyers of one commodity also buy another, ever and in the same basket."""
     return baskets.commodity_cross_purchase(purchases_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def basket_brand_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands of different commodities that are bought together."""
     return baskets.brand_affinity(purchases_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products that at least ten baskets hold."""
     return baskets.frequent_product_sets(purchases_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def coupon_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines bought with and without a coupon, by commodity and brand."""
     return coupons.effectiveness(lines_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def coupon_trial_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether households that first try a brand with a coupon buy it again."""
     return coupons.trial_and_repeat(lines_with_repeats_in(spark, data_dir), products_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more sells under each kind of advert and display than in other weeks."""
     return promotions.lift(lines_in(spark, data_dir), promotions_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def promo_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive promotion weeks joined into campaigns, with what each sold."""
     return promotions.spells(lines_in(spark, data_dir), promotions_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def promo_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales in the four weeks before and after campaigns, which show purchases moved in time."""
     return promotions.before_and_after(*Silver.cleaned(ParquetSource(spark, data_dir)))
 
 
+@with_bounded_tasks
 def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a brand's promotions take sales from its rivals, and whether they pull other commodities along."""
     return promotions.cannibalization(*Silver.cleaned(ParquetSource(spark, data_dir)))
 
 
+@with_bounded_tasks
 def promos_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions under which nothing sold, a sign of empty shelves or displays never built."""
     return promotions.without_sales(lines_in(spark, data_dir), promotions_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores grouped into trade areas by the shoppers they share."""
     return trade_areas(purchases_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def store_successions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's trading period, and the new number under which it reopened, if any."""
     return successions.store_successions(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of basket totals per region and quarter."""
     return sketches.basket_quantiles(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, products and stores that hold one percent of the lines or more."""
     return sketches.heavy_hitters(lines_in(spark, data_dir))
 
 
+@with_bounded_tasks
 def approx_brand_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated buyers that the twenty leading brands share with each other."""
     purchases = purchases_in(spark, data_dir)
     return sketches.brand_overlap(lines_in(spark, data_dir), products_in(spark, data_dir), purchases=purchases)
 
 
+@with_bounded_tasks
 def approx_household_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per commodity and week, and estimate quarters and totals from those."""
     weekly = sketches.weekly_reach_sketches(lines_in(spark, data_dir), products_in(spark, data_dir))
     return sketches.reach_by_quarter(Warehouse.scratch(spark).export("weekly_reach", weekly))
 
 
+@with_bounded_tasks
 def household_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all lines of a stable 5% of the households, and return each member's totals."""
     panel = Warehouse.scratch(spark).export("household_panel", households.panel_lines(lines_in(spark, data_dir)))
