@@ -16,15 +16,22 @@ from tillhouse.functions.measures import (
     sales_or_zero,
     units_or_zero,
 )
-from tillhouse.schemas import PROMOTION_KEY, UNKNOWN_ID
+from tillhouse.operators.keys import matching
+from tillhouse.operators.sieve import flag_candidates
+from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.schemas import AMOUNT, FLAG, INT, LONG, PROMOTION_KEY, TEXT, TOTAL, UNKNOWN_ID, schema
 from tillhouse.silver.promotions import is_valid_promotion, read_promotion_values
 from tillhouse.silver.transactions import is_accepted, read_values
 from tillhouse.storage.location import Location
-from tillhouse.storage.table import FOLDER_BYTES
+from tillhouse.storage.table import FOLDER_BYTES, Table
 from tillhouse.storage.warehouse import WEEK_END
-from tillhouse.streaming.job import StreamJob, upserting
+from tillhouse.streaming.job import StreamJob, per_batch, upserting
 from tillhouse.streaming.layers import stream_lines
 
+_SHELF_WEEK = schema(upc=TEXT, store=LONG, week=INT)
+_ARRIVAL = schema(_SHELF_WEEK, units=INT, dollar_sales=AMOUNT, promotion=FLAG, batch=LONG)
+_PROMOTED_SALES = schema(_SHELF_WEEK, line_count=LONG, units=LONG, dollar_sales=TOTAL)
+
 
 def daily_store_sales(raw: DataFrame, home: Location) -> StreamJob:
     """Keep the totals of every day and store, however late their lines come."""
@@ -53,25 +60,45 @@ def household_profiles(raw: DataFrame, home: Location, folder_bytes: int = FOLDE
 def promoted_sales(raw_lines: DataFrame, raw_promotions: DataFrame, home: Location) -> StreamJob:
     """Keep the sales of every promoted product, store and week, whichever stream brings its part first.
 
-    A stream-stream join would hold every line in its state for ever. Aggregating the union of the
-    two streams holds one row per key, which is published once it has both lines and a promotion.
+    A promotion may come any time after its lines, so all lines must be kept, though few are ever promoted.
+    They are appended to a table, which costs far less than a state entry each, and only those that may
+    have a promotion are summed. A key is published once it has both lines and a promotion.
     """
+    arrivals = Table(home / "arrivals_by_week", _ARRIVAL, PROMOTION_KEY, WEEK_END)
+    sales = Table(home / "table", _PROMOTED_SALES, PROMOTION_KEY, WEEK_END)
+
+    def add(rows: DataFrame, number: int) -> None:
+        if arrivals.snapshot().notes.get("batch") == number:
+            # A batch that is replayed must still be computed, for its state to be saved.
+            rows.write.format("noop").mode("append").save()
+        else:
+            arrivals.append(rows.withColumn("batch", F.lit(number).cast(LONG)), notes={"batch": number})
+        sales.upsert(_changed_promoted_sales(arrivals, number))
+
     lines = stream_lines(raw_lines).where(in_calendar()).select(*PROMOTION_KEY, "units", "dollar_sales")
     promotions = read_promotion_values(raw_promotions).where(is_valid_promotion()).select(*PROMOTION_KEY).dropna()
-    is_promotion = F.isnotnull("promotion")
-    totals = (
-        lines.unionByName(promotions.withColumn("promotion", F.lit(True)), allowMissingColumns=True)
+    both = lines.unionByName(promotions.withColumn("promotion", F.lit(True)), allowMissingColumns=True)
+    return per_batch(both, home, "append", add, sales.read)
+
+
+def _changed_promoted_sales(arrivals: Table, last_batch: int) -> DataFrame:
+    """The totals so far of the promoted keys for which the last batch brought a line or a promotion."""
+    new = arrivals.written_since(arrivals.snapshot().version - 1).select(*PROMOTION_KEY)
+    nearby, is_promotion = arrivals.read_near(new), F.isnotnull("promotion")
+    if fits_broadcast(new):
+        nearby = matching(nearby, new, PROMOTION_KEY)
+    return (
+        flag_candidates(nearby, nearby.where(is_promotion), PROMOTION_KEY, "may_be_promoted")
+        .where("may_be_promoted")
         .groupBy(*PROMOTION_KEY)
         .agg(
             F.count_if(~is_promotion).alias("line_count"),
             units_or_zero(),
             sales_or_zero(),
-            F.bool_or(is_promotion).alias("promoted"),
+            (F.bool_or(is_promotion) & (F.max("batch") == last_batch)).alias("due"),
         )
-        .where(F.col("promoted") & (F.col("line_count") > 0))
-        .drop("promoted")
+        .where(F.col("due") & (F.col("line_count") > 0))
     )
-    return upserting(totals, home, PROMOTION_KEY, day=WEEK_END)
 
 
 def quality_counts(raw: DataFrame, home: Location) -> StreamJob:
