@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import MINUTES_PER_DAY, calendar_minute
 from tillhouse.functions.measures import known, line_count, sales_or_zero, sums
+from tillhouse.operators.groups import per_group
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sessions import with_session_start
+from tillhouse.operators.sieve import candidates
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.schemas import LONG, TOTAL, schema
 from tillhouse.storage.location import Location
 from tillhouse.storage.table import DAY_CYCLE, FOLDER_BYTES, Table
@@ -46,7 +49,8 @@ def shopping_trips(raw: DataFrame, home: Location, folder_bytes: int = FOLDER_BY
         else:
             checkouts.append(_checkouts(lines).withColumn("batch", F.lit(number).cast(LONG)), notes={"batch": number})
         longest = trips.snapshot().notes.get("longest_trip", 0)
-        changes = trips.prepare(_trip_changes(_around_new(checkouts, longest)), delete_when=F.isnull("end_minute"))
+        changed = per_group(_around_new(checkouts, longest), _VISITOR, _trip_changes)
+        changes = trips.prepare(changed, delete_when=F.isnull("end_minute"))
         (lasting,) = trips.read_folders(changes).agg(F.max(F.col("end_minute") - F.col("start_minute"))).first()
         trips.commit(changes, notes={"longest_trip": max(longest, lasting or 0)})
 
@@ -83,7 +87,11 @@ def _around_new(checkouts: Table, longest_trip: int) -> DataFrame:
     on_those_days = F.expr(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
     nearby = checkouts.read_days(days).withColumn("day", checkouts.filing_day()).where(on_those_days)
     flagged = nearby.withColumn("is_new", F.col("batch") == stored.notes["batch"])
-    return lookup(flagged, new.select(_VISITOR).distinct(), _VISITOR, "left_semi")
+    visitors = new.select(_VISITOR).distinct()
+    if fits_broadcast(visitors):
+        return lookup(flagged, visitors, _VISITOR, "left_semi")
+    # The few other visitors that this lets through have no new checkout, so none of their trips changes.
+    return candidates(flagged, new, _VISITOR)
 
 
 def _slots(checkouts: DataFrame) -> DataFrame:
