@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import UPC_LENGTH
 from tillhouse.operators.keys import matching
+from tillhouse.operators.sieve import candidates
 from tillhouse.quality import losses
 from tillhouse.session import in_parallel
 from tillhouse.silver import loads
@@ -67,7 +68,7 @@ class ReportedMerge:
                 lambda: load.agg(*rows_and_nulls("in")).first().asDict(recursive=True),
                 lambda: cleaned.agg(*rows_and_nulls("out"), wrong_length).first().asDict(recursive=True),
                 lambda: dict(self.steps(load).select("step_name", "rows_removed").collect()),
-                lambda: matching(cleaned, table.read_near(cleaned), table.key).count(),
+                lambda: matching(cleaned, candidates(table.read_near(cleaned), cleaned, table.key), table.key).count(),
             ],
         )
         cleaning = {"duplicates": removed.pop("duplicates"), "rejected": sum(removed.values())}
