@@ -113,7 +113,7 @@ def before_and_after(lines: DataFrame, products: DataFrame, promotions: DataFram
 
 def without_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """The promotions under which nothing sold, with the store's traffic that week and the last earlier sale."""
-    weekly_sales = _weekly_sales(lines.where(F.isnotnull("week")))
+    weekly_sales = materialize(_weekly_sales(lines.where(F.isnotnull("week"))).select(*_SHELF_WEEK, "line_count"))
     sold = F.isnotnull("line_count")
     idle = (
         _shelf_weeks(weekly_sales, promotions)
@@ -122,7 +122,7 @@ def without_sales(lines: DataFrame, promotions: DataFrame) -> DataFrame:
         .select(*_SHELF_WEEK, "feature_desc", "display_desc", "last_sold_week")
     )
     traffic = weekly_sales.groupBy("store", "week").agg(F.sum("line_count").alias("store_lines"))
-    return lookup(idle, traffic, ["store", "week"]).select(
+    return lookup(materialize(idle), materialize(traffic), ["store", "week"]).select(
         *_SHELF_WEEK, "feature_desc", "display_desc", or_zero("store_lines").alias("store_lines"), "last_sold_week"
     )
 
