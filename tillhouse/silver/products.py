@@ -9,9 +9,9 @@ from tillhouse.functions.pack_size import with_pack_size
 from tillhouse.functions.parsing import upc_text
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizes import fits_broadcast, takes_a_shuffle
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.schemas import COMMODITIES, NO_SIZE, PRODUCT_ATTRIBUTES, SILVER_PRODUCTS, UNKNOWN
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import computed_once
 
 # What stands in for each missing attribute.
 DEFAULTS = {"product_description": UNKNOWN, "commodity": UNKNOWN, "brand": UNKNOWN, "product_size": NO_SIZE}
@@ -59,6 +59,8 @@ def with_product(rows: DataFrame, products: DataFrame, *attributes: str, repeats
     """
     members = products.select("upc", *attributes)
     if not fits_broadcast(members):
-        rows = rows if repeats_matter else rows.distinct()
-        rows = materialize(rows) if takes_a_shuffle(rows) else rows
+        # Until they are stored, cleaned products are taken to be as large as all copies of the raw list.
+        members = computed_once(members)
+    if not fits_broadcast(members):
+        rows = computed_once(rows if repeats_matter else rows.distinct())
     return lookup(rows, members, ["upc"]).fillna(UNKNOWN, list(attributes))
