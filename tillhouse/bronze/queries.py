@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.bounded import with_bounded_tasks
 from tillhouse.bronze import extract, watermarks
 from tillhouse.bronze.csv_ingest import ingest_csv_lines
 from tillhouse.functions.parsing import read_day
@@ -38,6 +39,7 @@ def bronze_products_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read().drop("load_stamp")
 
 
+@with_bounded_tasks
 def bronze_lookback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recent till lines that the loads up to the saved marks did not bring, flagging the late ones."""
     source, bronze = ParquetSource(spark, data_dir), Warehouse.scratch(spark).bronze_transactions
