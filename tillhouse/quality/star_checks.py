@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bits import mask_bit, mask_number
 from tillhouse.functions.measures import or_zero
 from tillhouse.gold.dimensions import DIMENSIONS, Dimension
 from tillhouse.gold.fact import fact_table
 from tillhouse.schemas import TEXT
 from tillhouse.silver.frames import Silver
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -17,7 +19,8 @@ def key_integrity(warehouse: Warehouse) -> DataFrame:
     """For each surrogate key, what a database's key constraints would guard, which Parquet lacks.
 
     In a sound star, `repeated_keys`, `skipped_keys` and `orphan_rows` (fact rows that point to no member)
-    are 0. `unused_members` are those that no fact row points to. The fact is read once for all keys.
+    are 0. `unused_members` are those that no fact row points to. The fact is read once for all keys,
+    which are compared as bit masks. Only where those show a repeat or an orphan is it read again to count them.
     """
     references = (
         fact_table(warehouse)
@@ -27,10 +30,39 @@ def key_integrity(warehouse: Warehouse) -> DataFrame:
         .withColumn("is_member", F.lit(False))
     )
     members = (d.table(warehouse).read().select(F.lit(d.key), d.key, F.lit(True)) for d in DIMENSIONS)
+    keys = reduce(DataFrame.union, members, references)
+    compared = materialize(_compared_as_masks(keys))
+    damaged = [name for (name,) in compared.where("is_damaged").select("key_name").collect()]
+    counted = _counted_key_by_key(keys.where(F.col("key_name").isin(damaged)))
+    intact = compared.where("NOT is_damaged").withColumns(dict.fromkeys(("repeated_keys", "orphan_rows"), F.lit(0)))
+    return counted.unionByName(intact.drop("is_damaged"))
+
+
+def _compared_as_masks(keys: DataFrame) -> DataFrame:
+    key, is_member, held, used = map(F.col, ("key", "is_member", "held", "used"))
+    repeats, orphans = F.col("members") > F.bit_count(held), used.bitwiseAND(F.bitwise_not(held)) != 0
+    return (
+        keys.groupBy("key_name", mask_number(key))
+        .agg(
+            F.count_if(is_member).alias("members"),
+            F.max(F.when(is_member, key)).alias("last_key"),
+            or_zero(F.bit_or(F.when(is_member, mask_bit(key)))).alias("held"),
+            or_zero(F.bit_or(F.when(~is_member, mask_bit(key)))).alias("used"),
+        )
+        .groupBy("key_name")
+        .agg(
+            F.sum("members").alias("members"),
+            F.sum(F.bit_count(held.bitwiseAND(F.bitwise_not(used)))).alias("unused_members"),
+            (or_zero(F.max("last_key")) - F.sum(F.bit_count(held))).alias("skipped_keys"),
+            F.bool_or(repeats | orphans).alias("is_damaged"),
+        )
+    )
+
+
+def _counted_key_by_key(keys: DataFrame) -> DataFrame:
     copies, fact_rows = F.col("copies"), F.col("fact_rows")
     return (
-        reduce(DataFrame.union, members, references)
-        .groupBy("key_name", "key")
+        keys.groupBy("key_name", "key")
         .agg(F.count_if("is_member").alias("copies"), F.count_if(~F.col("is_member")).alias("fact_rows"))
         .groupBy("key_name")
         .agg(
