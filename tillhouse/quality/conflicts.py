@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bits import mask_bit, mask_number
 from tillhouse.functions.calendar import week_of_day
 from tillhouse.functions.measures import (
     distinct_known,
@@ -87,6 +88,23 @@ def price_outliers(lines: DataFrame) -> DataFrame:
     return lookup(priced, medians, ["upc"]).where((price > median * OUTLIER_FACTOR) | (price * OUTLIER_FACTOR < median))
 
 
+def _failed_lookups(fact: DataFrame) -> DataFrame:
+    """The totals per failed lookup. Most lines have no promotion, so up to 64 `weeks` share a row as a bit mask."""
+
+    def failed_lookup(dimension: Dimension) -> Column:
+        values = (F.when(F.lit(n in dimension.natural_key), F.col(n)).alias(n) for n in LOOKUP_VALUES.names)
+        return F.when(F.isnull(dimension.key), F.struct(F.lit(dimension.key).alias("key_name"), *values))
+
+    lookups = F.array_append(F.array_compact(F.array(*map(failed_lookup, DIMENSIONS))), None)
+    unknown = (F.count_if(F.isnotnull(f"{e}_key") & ~known(e)).alias(f"unknown_{e}") for e in _REGIONAL_ENTITIES)
+    week = F.col("lookup.week")
+    return (
+        fact.withColumn("lookup", F.explode(lookups))
+        .groupBy(*(f"lookup.{n}" for n in ("key_name", *LOOKUP_VALUES.names) if n != "week"), mask_number(week))
+        .agg(F.bit_or(mask_bit(week)).alias("weeks"), line_count(), total_sales(), *unknown)
+    )
+
+
 def unmatched_keys(fact: DataFrame) -> DataFrame:
     """For each of the five keys, the fact rows, money and lookup values that found no member.
 
@@ -94,10 +112,6 @@ def unmatched_keys(fact: DataFrame) -> DataFrame:
     and under no key name for the totals.
     """
 
-    def failed_lookup(dimension: Dimension) -> Column:
-        values = (F.when(F.lit(n in dimension.natural_key), F.col(n)).alias(n) for n in LOOKUP_VALUES.names)
-        return F.when(F.isnull(dimension.key), F.struct(F.lit(dimension.key).alias("key_name"), *values))
-
     def total(column: str | Column, key_name: str | None) -> Column:
         value = F.col(column) if isinstance(column, str) else column
         return or_zero(F.sum(F.when(F.col("key_name").eqNullSafe(key_name), value)))
@@ -109,16 +123,8 @@ def unmatched_keys(fact: DataFrame) -> DataFrame:
             total("line_count", None).alias("fact_rows"),
             total("line_count", dimension.key).alias("unmatched_rows"),
             total("dollar_sales", dimension.key).cast(TOTAL).alias("unmatched_sales"),
-            total(F.lit(1), dimension.key).alias("unmatched_members"),
+            total(F.bit_count("weeks"), dimension.key).alias("unmatched_members"),
             total(f"unknown_{dimension.subject}" if has_unknown else F.lit(0), None).alias("unknown_rows"),
         )
 
-    lookups = F.array_append(F.array_compact(F.array(*map(failed_lookup, DIMENSIONS))), None)
-    unknown = (F.count_if(F.isnotnull(f"{e}_key") & ~known(e)).alias(f"unknown_{e}") for e in _REGIONAL_ENTITIES)
-    return (
-        fact.withColumn("lookup", F.explode(lookups))
-        .groupBy(*(f"lookup.{name}" for name in ("key_name", *LOOKUP_VALUES.names)))
-        .agg(line_count(), total_sales(), *unknown)
-        .agg(F.array(*map(figures, DIMENSIONS)).alias("keys"))
-        .select(F.inline("keys"))
-    )
+    return _failed_lookups(fact).agg(F.array(*map(figures, DIMENSIONS)).alias("keys")).select(F.inline("keys"))
