@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import fits_broadcast, shuffle_partitions
+from tillhouse.storage.scratch import computed_once
 
 # The rows of a hot key are cut into shares of which this many fill an average shuffle partition.
 SHARES_PER_PARTITION = 4
@@ -37,10 +38,15 @@ def lookup(
     Members small enough to broadcast are broadcast. Otherwise the keys that are hot in `rows` are
     salted: their rows are dealt over many tasks and their members are copied to each of those.
     Finding them takes a pass over `rows`, unless `counts` already has the `count` of each frequent key.
+    Rows that take a shuffle are stored for that pass, so that they are not computed twice.
     """
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(key), how)
-    hot = hot_buckets(rows, key) if counts is None else hot_buckets(counts, key, weight=F.col("count"))
+    if counts is None:
+        rows = computed_once(rows)
+        hot = hot_buckets(rows, key)
+    else:
+        hot = hot_buckets(counts, key, weight=F.col("count"))
     return _salted_join(rows, members, list(key), how, hot)
 
 
