@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import dated_shopper_line, known, paid_line, ratio, total_sales
+from tillhouse.operators.groups import per_group
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.markov import steady_state
 from tillhouse.operators.ordered import middle_values
+from tillhouse.operators.sizes import is_small_input
 from tillhouse.operators.totals import with_group_totals
 from tillhouse.silver.products import with_product
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import computed_once, materialize
 
 # The chance that a shopper's next brand follows the observed switching rather than pure chance.
 HABIT = 0.85
@@ -76,16 +78,28 @@ def repeat_purchase(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def switching(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The moves between the main brands of a household's consecutive shopping days in a commodity."""
+def _household_moves(purchases: DataFrame) -> DataFrame:
     shopper = ["household", "commodity"]
-    spending = dated_purchases(lines, products, "dollar_sales").groupBy(*shopper, "day", "brand").agg(total_sales())
+    spending = purchases.groupBy(*shopper, "day", "brand").agg(total_sales())
     choices = first_per_key(spending, [*shopper, "day"], [F.desc("dollar_sales"), "brand"])
-    moves = (
+    return (
         choices.withColumn("from_brand", F.lag("brand").over(Window.partitionBy(shopper).orderBy("day")))
         .dropna(subset="from_brand")
-        .groupBy("commodity", "from_brand", F.col("brand").alias("to_brand"))
-        .agg(F.count("*").alias("transitions"), F.count_distinct("household").alias("households"))
+        .groupBy(*shopper, "from_brand", F.col("brand").alias("to_brand"))
+        .agg(F.count("*").alias("transitions"))
+    )
+
+
+def switching(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The moves between the main brands of a household's consecutive shopping days in a commodity."""
+    purchases = dated_purchases(lines, products, "dollar_sales")
+    if not is_small_input(purchases):
+        # The search for very busy cards reads them too. In this order they take the least room.
+        purchases = computed_once(purchases.sortWithinPartitions("household", "commodity", "brand", "day"))
+    moves = (
+        per_group(purchases, ["household"], _household_moves)
+        .groupBy("commodity", "from_brand", "to_brand")
+        .agg(F.sum("transitions").alias("transitions"), F.count("*").alias("households"))
     )
     counted = with_group_totals(materialize(moves), ["commodity", "from_brand"], {"departures": F.sum("transitions")})
     return counted.select(*moves.columns, ratio("transitions", "departures").alias("probability"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup, lookup_all
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.storage.scratch import materialize, staged, successive_tables
 
 # The moves out of a state are dealt over one task for every so many.
@@ -64,7 +65,7 @@ def _flows(moves: DataFrame, states: DataFrame) -> DataFrame:
     """The visits to another state, `target`, that one visit to a `state` leads to."""
     sources = states.select(_STATE).toDF("chain", "source", "source_parts")
     ends = [(sources, ["chain", "source"]), (states.withColumnRenamed("state", "target"), ["chain", "target"])]
-    return lookup_all(moves.where(F.col("source") != F.col("target")), ends).select(
+    flows = lookup_all(moves.where(F.col("source") != F.col("target")), ends).select(
         "chain",
         F.col("source").alias("state"),
         F.pmod(F.hash("target"), "source_parts").alias("part"),
@@ -72,11 +73,14 @@ def _flows(moves: DataFrame, states: DataFrame) -> DataFrame:
         "parts",
         (F.col("weight") * F.col("visits")).alias("weight"),
     )
+    # Few states are sent to the flows, which never move again. Stored by target, they are summed before any shuffle.
+    return flows.hint("rebalance", "chain", "target") if fits_broadcast(states) else flows
 
 
 def _step(visits: DataFrame, flows: DataFrame, restarts: DataFrame) -> DataFrame:
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    sent = flows.join(visits.select("chain", "state", part, "visits"), ["chain", "state", "part"])
+    leaving = visits.select("chain", "state", part, "visits")
+    sent = flows.join(F.broadcast(leaving) if fits_broadcast(restarts) else leaving, ["chain", "state", "part"])
     arrivals = sent.select("chain", "target", "parts", F.col("weight") * F.col("visits"))
     return restarts.union(arrivals).groupBy(_STATE).agg(F.sum("visits").alias("visits"))
 
