@@ -1,7 +1,8 @@
 """The Spark session and the sample data folders that the tests share."""
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -89,6 +90,31 @@ def configure(spark) -> Iterator:
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory) -> Callable[[Callable[[], object]], int]:
+    """Calls a function and gives the number of rows that its tasks read from files, by Spark's event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(work: Callable[[], object]) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            work()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in events if "Task Metrics" in task)
+
+    return measure
+
+
 @pytest.fixture
 def no_broadcast(configure) -> None:
     """Makes every table count as too large to broadcast, as on a large cluster."""

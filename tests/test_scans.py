@@ -1,12 +1,27 @@
 """Filters and column lists must reach the files, and no more files may be opened than a job needs."""
 
 import re
+from dataclasses import replace
+
+import pytest
 
 from tests.comparison import plan_of
-from tests.rows import raw_lines
+from tests.rows import lines, products, promotions, raw_lines, source, values
 from tillhouse.analytics import sales
+from tillhouse.gold import dimensions, fact, star
+from tillhouse.operators import lookup
+from tillhouse.operators.sizes import takes_a_shuffle
 from tillhouse.silver.transactions import NO_MEANS, clean_transactions
 from tillhouse.sources.parquet import ParquetSource
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import DAY_CYCLE, MOST_SMALL_FOLDERS
+
+# Made up for the tests: 300 stores with a basket each, on the days 1 to 300.
+HISTORY = [{"store": str(n), "basket": str(n), "day": str(n + 1)} for n in range(300)]
+
+
+def stored_lines(spark, *rows):
+    return materialize(lines(spark, *rows).coalesce(1))
 
 
 def test_the_week_mark_is_applied_by_the_scan(spark, small_data):
@@ -28,3 +43,66 @@ def test_cleaning_takes_one_scan_and_one_shuffle(spark, small_data):
 def test_a_report_on_stored_lines_reads_only_its_columns(silver):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(sales.weekly_trend(silver.lines)))
     assert set(re.findall(r"(\w+):", columns)) == {"week", "basket", "units", "dollar_sales"}
+
+
+def test_a_load_of_new_days_neither_reads_nor_rewrites_stored_rows(spark, warehouse, no_broadcast, rows_read):
+    table, days = warehouse.silver_transactions, [None, *range(300)]
+    table.upsert(stored_lines(spark, *({"day": day} for day in days)))
+    before, load = table.snapshot().folders, stored_lines(spark, {"day": 300}, {"day": 300}, {"day": 301})
+    assert rows_read(lambda: table.upsert(load)) < 20
+    assert set(before) < set(table.snapshot().folders)
+    assert values(table.read(), "day") == [*days, 300, 300, 301]
+
+
+@pytest.mark.parametrize("sent", [[], [None], [0], [None, 9], [5, 5], [-3, 7], [5 + DAY_CYCLE], [2**31 - 1]])
+def test_a_load_replaces_the_rows_of_its_days_however_odd_they_are(spark, warehouse, no_broadcast, sent):
+    table, days = warehouse.silver_transactions, [None, None, -3, 0, 5, 5, 2**31 - 1]
+    table.upsert(stored_lines(spark, *({"day": day} for day in days)))
+    table.upsert(stored_lines(spark, *({"day": day, "units": 9} for day in sent)))
+    assert values(table.read().where("units = 1"), "day") == [day for day in days if day not in sent]
+    assert values(table.read().where("units = 9"), "day") == sent
+
+
+def test_loads_of_new_days_do_not_pile_up_small_folders(spark, warehouse, no_broadcast):
+    table, days = warehouse.silver_transactions, list(range(MOST_SMALL_FOLDERS + 2))
+    for day in days:
+        table.upsert(stored_lines(spark, {"day": day}))
+    assert (len(table.snapshot().folders), values(table.read(), "day")) == (2, days)
+
+
+@pytest.mark.parametrize(("day", "passes"), [(400, 2), (1, 3)], ids=["new day", "stored day"])
+def test_a_merge_with_late_members_repeats_no_pass_over_the_fact(
+    spark, warehouse, no_broadcast, rows_read, day, passes
+):
+    """A small fact is read for the repair and for its rewrite, and for its days if the load reaches them."""
+    unpromoted = [{"store": "4", "basket": str(basket)} for basket in range(300)]
+    star.build_star(source(spark, [{"store": "9"}, *unpromoted]), warehouse)
+    late_products = dimensions.PRODUCT_DIMENSION.extend(warehouse, products(spark))
+    late_trades = dimensions.TRADE_DIMENSION.extend(warehouse, promotions(spark, {"store": 9}))
+    load = stored_lines(spark, {"day": day, "week": 58, "basket": 1000})
+    assert rows_read(lambda: fact.merge_fact(warehouse, load, 2, [late_products, late_trades])) // 300 == passes
+    assert values(fact.fact_table(warehouse).read().where("trade_key IS NOT NULL"), "store") == [9]
+
+
+def test_a_large_folder_is_not_counted_for_a_few_replaced_rows(spark, warehouse, rows_read):
+    table = replace(warehouse.silver_transactions, day=None, folder_bytes=0)
+    table.upsert(stored_lines(spark, *({"basket": basket} for basket in range(300))))
+    correction = stored_lines(spark, {"basket": 200, "units": 9})
+    assert rows_read(lambda: table.upsert(correction)) < 1.5 * 300
+    assert values(table.read(), "units") == [1] * 299 + [9]
+
+
+def test_the_hot_keys_of_a_corrected_fact_are_found_without_a_join(spark, warehouse, no_broadcast, monkeypatch):
+    table = fact.fact_table(star.build_star(source(spark, HISTORY), warehouse))
+    replace(table, day=None, folder_bytes=0).upsert(table.read().where("basket = 5"))
+    assert takes_a_shuffle(warehouse.read_gold(fact.FACT_NAME))
+    find, found = lookup.hot_buckets, []
+
+    def watched(rows, *keys):
+        hot = find(rows, *keys)
+        found.append((takes_a_shuffle(rows), hot.count()))
+        return hot
+
+    monkeypatch.setattr(lookup, "hot_buckets", watched)
+    assert values(star.weekly_commodity_totals(warehouse), "line_count", "stores") == [(300, 300)]
+    assert found == [(False, 1)]
