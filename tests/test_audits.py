@@ -102,3 +102,19 @@ def test_a_merge_that_stops_before_its_report_is_complete_reports_the_same_figur
     measures = ["rows_in", "duplicates", "rejected", "rows_out", "matched", "inserted", "table_rows"]
     figures = merge.report(warehouse).groupBy("load_stamp").pivot("measure", measures).sum("figure")
     assert values(figures) == [(LOAD_1, 3, 1, 1, 1, 0, 1, 1), (LOAD_2, 2, 0, 0, 2, 1, 1, 2)]
+
+
+def test_rejected_repeats_and_null_keys_count_once_in_the_report(spark, warehouse, no_broadcast):
+    # The mean of the whole load is 3, which makes the line without an amount a repeat of the first.
+    rejected = [{"coupon": None, "dollar_sales": amount} for amount in ("3", None, "5")]
+    undated = {"day": None, "store": None, "time_of_transaction": None, "dollar_sales": "2"}
+    later = [undated | {"load_stamp": LOAD_2, "units": units} for units in (1, 2, 2)]
+    raw = raw_lines(spark, *rejected, undated, undated, *later, {"upc": None, "load_stamp": LOAD_3})
+    merge_report.TRANSACTIONS.run(raw, warehouse)
+    measures = ["rows_in", "duplicates", "rejected", "rows_out", "matched", "inserted", "table_rows"]
+    figures = merge_report.TRANSACTIONS.report(warehouse).groupBy("load_stamp").pivot("measure", measures).sum("figure")
+    assert values(figures) == [
+        (LOAD_1, 5, 2, 2, 1, 0, 1, 1),
+        (LOAD_2, 3, 1, 0, 2, 2, 0, 2),
+        (LOAD_3, 1, 0, 1, 0, 0, 0, 2),
+    ]

@@ -6,11 +6,12 @@ from dataclasses import replace
 import pytest
 
 from tests.comparison import plan_of
-from tests.rows import lines, products, promotions, raw_lines, source, values
+from tests.rows import LOAD_2, lines, products, promotions, raw_lines, source, values
 from tillhouse.analytics import sales
 from tillhouse.gold import dimensions, fact, star
 from tillhouse.operators import lookup
 from tillhouse.operators.sizes import takes_a_shuffle
+from tillhouse.quality import merge_report
 from tillhouse.silver.transactions import NO_MEANS, clean_transactions
 from tillhouse.sources.parquet import ParquetSource
 from tillhouse.storage.scratch import materialize
@@ -106,3 +107,29 @@ def test_the_hot_keys_of_a_corrected_fact_are_found_without_a_join(spark, wareho
     monkeypatch.setattr(lookup, "hot_buckets", watched)
     assert values(star.weekly_commodity_totals(warehouse), "line_count", "stores") == [(300, 300)]
     assert found == [(False, 1)]
+
+
+def test_a_reported_merge_cleans_each_load_once(spark, warehouse, no_broadcast):
+    """The lines are read for their stamps, and then for means, rejects, large stores, cleaning and nulls."""
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_seen.add(len(batch))
+            yield batch
+
+    raw = raw_lines(spark, *HISTORY)
+    merge_report.TRANSACTIONS.run(raw.mapInArrow(counting, raw.schema), warehouse)
+    assert rows_seen.value == 6 * len(HISTORY)
+
+
+def test_a_reported_merge_gives_the_upsert_only_the_matched_keys(spark, warehouse, no_broadcast):
+    later = [row | {"load_stamp": LOAD_2} for row in (HISTORY[5], {"basket": "1000"}, {"day": "400"})]
+    merge, given = merge_report.TRANSACTIONS, []
+
+    def upsert(table, cleaned, stamp, replacing):
+        given.append(values(replacing, "basket"))
+        merge.upsert(table, cleaned, stamp, replacing)
+
+    replace(merge, upsert=upsert).run(raw_lines(spark, *HISTORY, *later), warehouse)
+    assert (given, merge.table(warehouse).read().count()) == ([[], [5]], len(HISTORY) + 2)

silver_cleaning_report: reuse a load's cleaning and matches

Symptom: Every load of till lines was cleaned twice, and the report and the upsert each searched silver for all of its keys.
Evidence: On the large input each raw load of lines was scanned seven times, the second cleaning shuffled 125 MB, and the two searches shuffled 106 MB and 436 MB.
Fix: Measure the means once and send only failing lines through the step counts. Search for the keys on stored days only, and hand the matched ones to the upsert.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3027 -> 2571 s, shuffle 5.64 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 8.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 14761 -> 10800 s, shuffle 68.54 -> 46.17 GB, spill 0.00 -> 0.00 GB, read 63.35 -> 51.49 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 524 -> 465 MB; with hot keys, at 1 GB of input CPU 3080 -> 2208 s, shuffle 5.41 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 9.87 -> 8.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -47,9 +47,9 @@ def _copies_of_each_line(raw: DataFrame, means: Means) -> DataFrame:
     return per_group(fill_missing(values, means), ["store"], lambda lines: lines.groupBy(TILL_LINE.names).agg(*counts))
 
 
-def transaction_steps(raw: DataFrame) -> DataFrame:
-    """How many till lines each cleaning step removes."""
-    lines = _copies_of_each_line(raw, Means.of(raw))
+def transaction_steps(raw: DataFrame, means: Means | None = None) -> DataFrame:
+    """How many till lines each cleaning step removes. Without `means`, those of `raw` itself are measured first."""
+    lines = _copies_of_each_line(raw, means or Means.of(raw))
     return _funnel("transactions", lines, F.sum("copies"), {"duplicates": F.count("*"), **_survivors(line_checks())})
 
 

@@ -1,6 +1,7 @@
 """Merging loads into silver while keeping a report of what cleaning and the upsert did with each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import UPC_LENGTH
 from tillhouse.operators.keys import matching
 from tillhouse.operators.sieve import candidates
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.quality import losses
 from tillhouse.session import in_parallel
 from tillhouse.silver import loads
 from tillhouse.silver.products import clean_products
 from tillhouse.silver.promotions import clean_promotions
 from tillhouse.silver.stored_report import Figures, StoredReport
-from tillhouse.silver.transactions import clean_transactions
+from tillhouse.silver.transactions import Means, clean_transactions, is_accepted
 from tillhouse.storage.scratch import staged
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -23,13 +25,17 @@ from tillhouse.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class ReportedMerge:
-    """How the loads of one source table are cleaned, counted and merged."""
+    """How the loads of one source table are cleaned, counted and merged.
+
+    Attributes:
+        clean: gives a load's cleaned rows, and the number of rows that its checks reject.
+        upsert: takes the table, the cleaned rows, their stamp and those of their keys that may be stored already.
+    """
 
     source_name: str
     table: Callable[[Warehouse], Table]
-    clean: Callable[[DataFrame], DataFrame]
-    steps: Callable[[DataFrame], DataFrame]
-    upsert: Callable[[Table, DataFrame, str], None]
+    clean: Callable[[DataFrame], tuple[DataFrame, int]]
+    upsert: Callable[[Table, DataFrame, str, DataFrame], None]
 
     def run(self, raw: DataFrame, warehouse: Warehouse, after_each: Callable[[], None] = lambda: None) -> None:
         """Merge the pending loads, oldest first.
@@ -46,9 +52,10 @@ class ReportedMerge:
 
         report_size()
         for load, stamp in loads.pending_loads(raw, table):
-            with staged(self.clean(load)) as cleaned:
-                report.add(f"{stamp}_before", stamp, self._figures(load, cleaned, table))
-                self.upsert(table, cleaned, stamp)
+            rows, rejected = self.clean(load)
+            with staged(rows) as cleaned, _matches(cleaned, table) as (matched, replacing):
+                report.add(f"{stamp}_before", stamp, self._figures(load, cleaned, rejected, matched))
+                self.upsert(table, cleaned, stamp, replacing)
             report_size()
             after_each()
 
@@ -56,31 +63,62 @@ class ReportedMerge:
         """The stored figures of all loads merged so far."""
         return StoredReport(self.table(warehouse)).read().select(F.lit(self.source_name).alias("source_name"), "*")
 
-    def _figures(self, load: DataFrame, cleaned: DataFrame, table: Table) -> Figures:
+    def _figures(self, load: DataFrame, cleaned: DataFrame, rejected: int, matched: int) -> Figures:
         def rows_and_nulls(side: str) -> list[Column]:
             nulls = (F.count_if(F.isnull(name)).alias(name) for name in load.drop("load_stamp").columns)
             return [F.count("*").alias(f"rows_{side}"), F.struct(*nulls).alias(f"nulls_{side}")]
 
         wrong_length = F.count_if(F.length("upc") != UPC_LENGTH).alias("wrong_length_codes")
-        before, after, removed, matched = in_parallel(
+        before, after = in_parallel(
             load.sparkSession,
             [
                 lambda: load.agg(*rows_and_nulls("in")).first().asDict(recursive=True),
                 lambda: cleaned.agg(*rows_and_nulls("out"), wrong_length).first().asDict(recursive=True),
-                lambda: dict(self.steps(load).select("step_name", "rows_removed").collect()),
-                lambda: matching(cleaned, candidates(table.read_near(cleaned), cleaned, table.key), table.key).count(),
             ],
         )
-        cleaning = {"duplicates": removed.pop("duplicates"), "rejected": sum(removed.values())}
+        cleaning = {"duplicates": before["rows_in"] - rejected - after["rows_out"], "rejected": rejected}
         return before | after | cleaning | {"matched": matched, "inserted": after["rows_out"] - matched}
 
 
-TRANSACTIONS = ReportedMerge(
-    "transactions", loads.merged_transactions, clean_transactions, losses.transaction_steps, loads.upsert_transactions
+@contextmanager
+def _matches(cleaned: DataFrame, table: Table) -> Iterator[tuple[int, DataFrame]]:
+    """How many cleaned rows have a stored key, and at least those keys, so that the upsert need not search again."""
+
+    def stored_already(rows: DataFrame) -> DataFrame:
+        return matching(rows, candidates(table.read_near(rows), rows, table.key), table.key)
+
+    if table.day is None or fits_broadcast(cleaned):
+        yield stored_already(cleaned).count(), cleaned
+        return
+    on_stored_days = table.on_stored_days(cleaned, table.snapshot().folders)
+    with staged(on_stored_days.select(*table.key)) as keys, staged(stored_already(keys)) as matched:
+        yield matched.count(), matched
+
+
+def _rejected(steps: DataFrame) -> int:
+    return sum(step.rows_removed for step in steps.collect() if step.step_name != "duplicates")
+
+
+def _clean_lines(load: DataFrame) -> tuple[DataFrame, int]:
+    """A line that fails a check never repeats one that passes, so only the failing ones go through the steps."""
+    means = Means.of(load)
+    with staged(load.where(~is_accepted(raw=True))) as failing:
+        return clean_transactions(load, means), _rejected(losses.transaction_steps(failing, means))
+
+
+TRANSACTIONS = ReportedMerge("transactions", loads.merged_transactions, _clean_lines, loads.upsert_transactions)
+PRODUCTS = ReportedMerge(
+    "products",
+    loads.merged_products,
+    lambda load: (clean_products(load), _rejected(losses.product_steps(load))),
+    # An unchanged product is matched but not replaced, so this upsert finds its own keys.
+    lambda table, products, stamp, _: loads.upsert_products(table, products, stamp),
 )
-PRODUCTS = ReportedMerge("products", loads.merged_products, clean_products, losses.product_steps, loads.upsert_products)
 PROMOTIONS = ReportedMerge(
-    "promotions", loads.merged_promotions, clean_promotions, losses.promotion_steps, loads.upsert_promotions
+    "promotions",
+    loads.merged_promotions,
+    lambda load: (clean_promotions(load), _rejected(losses.promotion_steps(load))),
+    loads.upsert_promotions,
 )
 
 

@@ -63,9 +63,9 @@ def merge_transaction_load(table: Table, load: DataFrame, stamp: str) -> None:
     upsert_transactions(table, clean_transactions(load), stamp)
 
 
-def upsert_transactions(table: Table, lines: DataFrame, stamp: str) -> None:
-    """Let a load's cleaned lines replace all stored lines with the same line key."""
-    table.upsert(lines.withColumn("load_stamp", F.lit(stamp)), notes={_LAST_LOAD: stamp})
+def upsert_transactions(table: Table, lines: DataFrame, stamp: str, replacing: DataFrame | None = None) -> None:
+    """Let a load's cleaned lines replace all stored lines with the same line key. `replacing` goes to the commit."""
+    table.upsert(lines.withColumn("load_stamp", F.lit(stamp)), replacing=replacing, notes={_LAST_LOAD: stamp})
 
 
 def merge_pending_transactions(table: Table, raw: DataFrame, after_each: Callable[[], None] = lambda: None) -> None:
@@ -103,14 +103,14 @@ def merge_promotion_load(table: Table, load: DataFrame, stamp: str) -> None:
     upsert_promotions(table, clean_promotions(load), stamp)
 
 
-def upsert_promotions(table: Table, promotions: DataFrame, stamp: str) -> None:
-    """Insert or update a load's valid promotions; nothing is deleted."""
+def upsert_promotions(table: Table, promotions: DataFrame, stamp: str, replacing: DataFrame | None = None) -> None:
+    """Insert or update a load's valid promotions; nothing is deleted. `replacing` goes to the commit."""
     # Structs compare their nulls as equal, which a key with an unreadable part needs.
     key = F.struct(*schemas.PROMOTION_KEY).alias("_key")
     stored = table.read().select(key, "inserted_stamp")
     incoming = promotions.select("*", key).join(stored, "_key", "left")
     stamped = incoming.fillna({"inserted_stamp": stamp}).withColumn("updated_stamp", F.lit(stamp))
-    table.upsert(stamped, notes={_LAST_LOAD: stamp})
+    table.upsert(stamped, replacing=replacing, notes={_LAST_LOAD: stamp})
 
 
 def merge_pending_promotions(table: Table, raw: DataFrame) -> None:
